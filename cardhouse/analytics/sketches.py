@@ -63,6 +63,7 @@ def busiest_keys(transactions: DataFrame, share: float) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.expr(f"map({sketches}) AS frequent"))
         .selectExpr("day", "n_rows", "explode(frequent) AS (kind, items)")
         .selectExpr("day", "n_rows", "kind", "inline(items) AS (key_value, est_rows)")
+        .where("key_value IS NOT NULL")
         .where(F.col("est_rows") >= 0.75 * share * F.col("n_rows"))
         .drop("n_rows")
     )

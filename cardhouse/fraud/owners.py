@@ -1,12 +1,13 @@
 """Who held a card at a given time."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.text import full_name
 from cardhouse.operators.periods import Periods, intersect
+from cardhouse.runtime import concurrently
 from cardhouse.sources.tables import Tables
 
 
@@ -25,22 +26,28 @@ class Owners:
     def __init__(self, tables: Tables):
         self._tables = tables
 
-    @cached_property
+    def store(self) -> None:
+        """Work out all timelines once, side by side, for a job that applies several rules."""
+        cards, accounts, clients = self._tables.cards, self._tables.accounts, self._tables.clients
+        jobs = [history.store_timeline for history in (cards, accounts, clients)]
+        concurrently(cards.rows.sparkSession, [*jobs, partial(cards.store_timeline, deleted=False)])
+
+    @property
     def any_card(self) -> Periods:
         """A card's account, also while it is deleted and before its first version."""
         return self._tables.cards.timeline("account_num", backdate=True)
 
-    @cached_property
+    @property
     def issued_card(self) -> Periods:
         """A card's account while the card exists."""
         return self._tables.cards.timeline("account_num", deleted=False)
 
-    @cached_property
+    @property
     def holder(self) -> Periods:
         """An account's client and their expiry dates. First versions also cover earlier times."""
         return self._holder(backdate=True)
 
-    @cached_property
+    @property
     def recorded_holder(self) -> Periods:
         """Like ``holder``, but only at times that both histories cover."""
         return self._holder(backdate=False)

@@ -87,6 +87,7 @@ class Screening:
 
     def all_hits(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """The hits of all four rules."""
+        self._owners.store()
         return union_all(
             [
                 self.invalid_documents(transactions),
@@ -100,6 +101,7 @@ class Screening:
 
         Late rows are thus screened whenever they come, and a pattern may begin before its day.
         """
+        self._owners.store()
         lookback = max(self._thresholds.travel_seconds, self._thresholds.probing_seconds)
         context = on_days(self._tables.transactions, days, lookback)
         patterns = self.multi_city(context).unionByName(self.amount_probing(context))

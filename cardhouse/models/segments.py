@@ -42,7 +42,8 @@ def fit(cards: DataFrame, folder: str, segments: int, starts: int = 3) -> None:
     points = cards.select(array_to_vector(F.array(_scaled(means, deviations))).alias("features"))
 
     def cluster(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # The block solver fails where there are fewer distinct points than segments.
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
 
     _, centres = min(concurrently(spark, (partial(cluster, seed) for seed in range(starts))))

@@ -1,18 +1,15 @@
 """Cutting transactions into business days."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date, timedelta
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.functions.time import DAY, day_of, epoch_second, seconds
-
-
-def business_day(transactions: DataFrame) -> Column:
-    """The day of a transaction: the stored column if there is one, which scans can skip by."""
-    return F.col("trans_day") if "trans_day" in transactions.columns else day_of("trans_date")
+from cardhouse.functions.time import DAY, day_of, epoch_second, instant, seconds
 
 
 def days_reached(before: int, after: int) -> Column:
@@ -51,12 +48,25 @@ def on_days(
     transactions: DataFrame, days: Collection[date], lookback: int = 0, lookahead: int = 0
 ) -> DataFrame:
     """The transactions of the given days, and of so many seconds before and after each."""
-    scanned = days_around(days, lookback, lookahead)
-    rows = transactions.where(business_day(transactions).isin(scanned))
-    if len(scanned) == len(set(days)):
+    if not days:
+        return transactions.limit(0)
+    time = F.col("trans_date")
+    spans = (
+        (time >= instant(first) - seconds(lookback)) & (time < instant(last) + seconds(DAY + lookahead))
+        for first, last in _stretches(days)
+    )
+    rows = transactions.where(reduce(or_, spans))
+    if "trans_day" not in rows.columns:
         return rows
-    wanted = F.array(*map(F.lit, days))
-    return rows.where(F.arrays_overlap(days_reached(lookahead, lookback), wanted))
+    # This adds nothing to the result, but it is what lets a scan skip folders and row groups.
+    return rows.where(F.col("trans_day").isin(days_around(days, lookback, lookahead)))
+
+
+def _stretches(days: Collection[date]) -> Iterator[tuple[date, date]]:
+    """The first and last day of each run of consecutive days."""
+    firsts = (day for day in sorted(days) if day - timedelta(1) not in days)
+    lasts = (day for day in sorted(days) if day + timedelta(1) not in days)
+    return zip(firsts, lasts)
 
 
 def day_bounds(transactions: DataFrame) -> DataFrame:

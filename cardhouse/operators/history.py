@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.time import instant
 from cardhouse.operators.periods import CROWDED_PERIODS, Periods
-from cardhouse.operators.rows import greatest_per_key
+from cardhouse.operators.rows import greatest_per_key, group_hash
+from cardhouse.operators.skew import large_groups
+from cardhouse.runtime import materialize
 from cardhouse.schemas import OPEN_END
 
 IS_OPEN = f"effective_to = TIMESTAMP_NTZ '{OPEN_END}'"
@@ -25,6 +27,7 @@ class History:
     def __init__(self, rows: DataFrame, key: str):
         self.rows = rows
         self.key = key
+        self._winners: dict[bool, DataFrame] = {}
 
     @property
     def attributes(self) -> list[str]:
@@ -73,18 +76,28 @@ class History:
         start = F.col("valid_from")
         if backdate:
             start = F.when(start == F.col("first_start"), instant(datetime.min)).otherwise(start)
-        rows = _winning_periods(self._rows(deleted), self.key).select(
+        rows = self._winning(deleted).select(
             self.key, *columns, start.alias("valid_from"), "valid_until"
         )
         return Periods(rows, self.key, self._crowded)
 
+    def store_timeline(self, deleted: bool = True) -> None:
+        """Work the timeline out now and keep it, for a job that joins it more than once."""
+        self._winners[deleted] = materialize(self._winning(deleted))
+
+    def _winning(self, deleted: bool) -> DataFrame:
+        if deleted not in self._winners:
+            # Without its repeats, a key's history grows with the number of loads and no further.
+            rows = self._rows(deleted).distinct() if self._crowded else self._rows(deleted)
+            self._winners[deleted] = _winning_periods(rows, self.key)
+        return self._winners[deleted]
+
     def _rows(self, deleted: bool) -> DataFrame:
         return self.rows if deleted else self.rows.where(NOT_DELETED)
 
     @cached_property
     def _crowded(self) -> bool:
-        sizes = self.rows.groupBy(self.key).count()
-        return not sizes.where(f"count > {CROWDED_PERIODS}").isEmpty()
+        return not large_groups(self.rows, [self.key], CROWDED_PERIODS).isEmpty()
 
 
 # From its start until the next start, a version wins for as long as it lasts. After that, earlier
@@ -110,14 +123,13 @@ _SHOWING = """
 def _winning_periods(rows: DataFrame, key: str) -> DataFrame:
     """Cut versions down to the seconds in which they win.
 
-    Repeats are removed before the window, so a key's group grows with the number of loads and not
-    with the size of the table. A *nest* is a version together with those that end inside it; in
-    a sound history every nest has one member and nothing is collected.
+    A *nest* is a version together with the later ones that end inside it. Only versions that
+    enclose another are collected, and only within their nest, so a sound history collects nothing.
     """
     row = ", ".join(f"`{name}`" for name in rows.columns)
     order = f"ORDER BY effective_from, {row}"
-    in_key = f"PARTITION BY `{key}` {order}"
-    neighbours = rows.distinct().selectExpr(
+    in_key = f"PARTITION BY key_hash, `{key}` {order}"
+    neighbours = rows.withColumn("key_hash", group_hash([key])).selectExpr(
         "*",
         f"struct({row}) AS version",
         f"first(effective_from) OVER ({in_key} ROWS UNBOUNDED PRECEDING) AS first_start",
@@ -128,7 +140,8 @@ def _winning_periods(rows: DataFrame, key: str) -> DataFrame:
     nested = neighbours.selectExpr(
         "*",
         f"""collect_list(IF(encloses_next, version, NULL)) OVER (
-            PARTITION BY `{key}`, nest {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            PARTITION BY key_hash, `{key}`, nest {order}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS enclosing""",
     )
     # The key is taken from the generated rows. A later join then shuffles the periods afresh,
@@ -142,4 +155,5 @@ def _winning_periods(rows: DataFrame, key: str) -> DataFrame:
             "least(version.effective_to, next_start - INTERVAL 1 SECOND) AS valid_until",
         )
         .where("valid_from <= valid_until")
+        .drop("effective_from", "effective_to")
     )

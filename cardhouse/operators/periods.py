@@ -70,10 +70,11 @@ def intersect(left: Periods, right: Periods, on: str, how: str = "inner") -> Per
         other = _with_cells(other, grid, "_key", right_cells, _cell("_from").alias("_first"))
         # Two periods may share many cells; they are paired in the first of them only.
         condition += " AND _row_cell = _cell AND _cell = greatest(_row_first, _first)"
-    shared = (
-        rows.join(other, F.expr(condition), how)
-        .withColumns({"valid_from": F.expr(start), "valid_until": F.expr(end)})
-        .drop("_key", "_from", "_until", "_cell", "_row_cell", "_first", "_row_first")
+    pairs = rows.join(other, F.expr(condition), how)
+    if right.crowded:
+        pairs = pairs.where("_key IS NOT NULL OR _row_cell = _row_first")
+    shared = pairs.withColumns({"valid_from": F.expr(start), "valid_until": F.expr(end)}).drop(
+        "_key", "_from", "_until", "_cell", "_row_cell", "_first", "_row_first"
     )
     return Periods(shared, left.key, left.crowded or right.crowded)
 

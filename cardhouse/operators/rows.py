@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def where_equal(rows: DataFrame, **values: object) -> DataFrame:
     return rows
 
 
+def group_hash(keys: Sequence[str]) -> Column:
+    """A column to put first when partitioning a window by the keys.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows on a tie.
+    Account and card numbers mostly begin alike, so without the hash nearly everything ties.
+    """
+    return F.xxhash64(*keys)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest by ``first``, then by all columns from left to right.
 
@@ -26,7 +35,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str]
     a key may have any number of rows.
     """
     order = [*first, *(name for name in rows.columns if name not in (*keys, *first))]
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    window = Window.partitionBy(group_hash(keys), *keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 

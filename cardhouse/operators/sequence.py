@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import MINUTE, epoch_second
+from cardhouse.operators.rows import group_hash
 
 
 def minute_of_row() -> Column:
@@ -34,12 +35,12 @@ def with_lags(
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(source, back).over(window) for name, (source, back) in lags.items()}
 
-    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    whole_key = Window.partitionBy(group_hash(keys), *keys).orderBy(*order)
     if busy is None:
         return rows.withColumns(lagged(whole_key))
 
     depth = max(back for _, back in lags.values())
-    minute = Window.partitionBy(*keys, "_minute").orderBy(*order)
+    minute = Window.partitionBy("_minute", *keys).orderBy(*order)
     by_minute = (
         rows.where(busy)
         .withColumn("_minute", minute_of_row())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MAX_GROUP_ROWS = "spark.cardhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-_SIGHTINGS = 100
+_SIGHTINGS = 32
 _MAX_LISTED_KEYS = 2_000
 _STORED_BYTES_PER_ROW = 20
 
@@ -22,6 +22,25 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def large_groups(
+    rows: DataFrame,
+    group: Sequence[str | Column],
+    limit: int,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The groups with more than about ``limit`` rows, and the ``count`` of them that was seen.
+
+    Sizes are estimated from a random draw just large enough to see such a group a few dozen times.
+
+    Args:
+        prepare: Joins group columns to the drawn rows, where the table does not have them itself.
+    """
+    fraction = min(1.0, _SIGHTINGS / limit)
+    drawn = rows.sample(fraction=fraction, seed=0)
+    sizes = (prepare(drawn) if prepare else drawn).groupBy(*group).count()
+    return sizes.where(F.col("count") > limit * fraction)
+
+
 def busy_keys(
     rows: DataFrame,
     key: str,
@@ -30,8 +49,7 @@ def busy_keys(
 ) -> Column | None:
     """A condition that holds for the keys with oversized groups, or None if there are none.
 
-    Group sizes are estimated from a random draw that sees an oversized group about a hundred
-    times. A table too small to hold such a group is not read at all.
+    A table too small to hold such a group is not read at all.
 
     Args:
         per: Further columns that divide a key's rows into groups, such as the day.
@@ -40,11 +58,8 @@ def busy_keys(
     limit = max_group_rows(rows.sparkSession)
     if _estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
         return None
-    fraction = min(1.0, _SIGHTINGS / limit)
-    drawn = rows.sample(fraction=fraction, seed=0)
-    sizes = (add_key(drawn) if add_key else drawn).groupBy(key, *per).count()
     busiest = (
-        sizes.where(F.col("count") > limit * fraction)
+        large_groups(rows, [key, *per], limit, add_key)
         .groupBy(key)
         .agg(F.max("count").alias("largest"))
         .orderBy(F.desc("largest"))

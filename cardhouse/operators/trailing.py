@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.time import epoch_second
 from cardhouse.operators.days import in_day_groups
+from cardhouse.operators.rows import group_hash
 
 Measure = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -38,19 +39,19 @@ def over_trailing_seconds(
     """
 
     def measured(part: DataFrame) -> DataFrame:
-        groups = measure(in_day_groups(part, reach), [key, "group_day"])
-        return groups.where("NOT is_lookback").drop("is_lookback", "group_day")
+        helpers = {"second": epoch_second("trans_date"), "hash": group_hash([key, "group_day"])}
+        groups = measure(in_day_groups(part, reach).withColumns(helpers), ["hash", key, "group_day"])
+        return groups.where("NOT is_lookback").drop("is_lookback", "group_day", *helpers)
 
-    timed = rows.withColumn("second", epoch_second("trans_date"))
     if busy is None:
-        return measured(timed).drop("second")
+        return measured(rows)
 
-    crowd = timed.where(busy)
-    moment = [key, "second", *grain]
+    crowd = rows.where(busy)
+    moment = [key, "trans_date", *grain]
     moments = crowd.groupBy(moment).agg(*summaries) if summaries else crowd.select(moment).distinct()
     found = measured(moments)
     added = [name for name in found.columns if name not in moments.columns]
     spread = crowd.withColumn("moment", F.struct(moment)).join(
         found.select(F.struct(moment).alias("moment"), *added), "moment"
     )
-    return measured(timed.where(~busy)).unionByName(spread.drop("moment")).drop("second")
+    return measured(rows.where(~busy)).unionByName(spread.drop("moment"))

@@ -23,7 +23,7 @@ class Delivery:
     """The files that one load takes. Files that arrive while it runs wait for the next.
 
     Args:
-        files: Stored rows of ``file_path``, ``kind`` and ``batch_date``.
+        files: Stored rows of ``file_uri``, ``file_path``, ``kind`` and ``batch_date``.
     """
 
     def __init__(self, files: DataFrame):
@@ -34,9 +34,9 @@ class Delivery:
         """Record the pending ones among classified files as the current delivery."""
         return cls(warehouse[schemas.STAGED_FILES].replace(files.where("status = 'pending'")))
 
-    def only(self, rows: DataFrame) -> DataFrame:
-        """The rows that come from these files."""
-        return rows.join(self.files, "file_path", "left_semi")
+    def workbooks(self, drop: DropFolder, kind: str) -> DataFrame:
+        """Those of the files that are workbooks of the kind, with their ``content``."""
+        return drop.workbooks(kind).join(self.files, "file_uri")
 
     def dates(self, kind: str) -> list[date]:
         return sorted(row.batch_date for row in self._batches if row.kind == kind)
@@ -46,21 +46,20 @@ class Delivery:
         return self.files.select("kind", "batch_date").distinct().collect()
 
 
-def stage_transactions(warehouse: Warehouse, drop: DropFolder, delivery: Delivery) -> None:
-    """Parse the delivery's text files into staging."""
-    lines = delivery.only(stage_lines(drop.transaction_lines()))
-    warehouse[schemas.STAGED_TRANSACTIONS].replace(lines)
+def stage_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Parse lines from ``DropFolder.transaction_lines`` into staging."""
+    return warehouse[schemas.STAGED_TRANSACTIONS].replace(stage_lines(lines))
 
 
 def stage_blacklist(warehouse: Warehouse, drop: DropFolder, delivery: Delivery) -> None:
     """Read the delivery's blacklist workbooks into staging."""
-    entries = read_blacklist(delivery.only(drop.workbooks(BLACKLIST)))
+    entries = read_blacklist(delivery.workbooks(drop, BLACKLIST))
     warehouse[schemas.STAGED_BLACKLIST].replace(entries)
 
 
 def stage_terminals(warehouse: Warehouse, drop: DropFolder, delivery: Delivery) -> None:
     """Read the delivery's terminal workbooks into staging and quarantine the unreadable ones."""
-    rows = read_terminals(delivery.only(drop.workbooks(TERMINALS)))
+    rows = read_terminals(delivery.workbooks(drop, TERMINALS))
     problems = warehouse[schemas.STAGED_TERMINALS].replace(rows).where("reason IS NOT NULL")
     _store(warehouse, delivery, TERMINALS, [(schemas.QUARANTINED_TERMINALS, problems)])
 
@@ -87,7 +86,7 @@ def stage_source(
 
 def store_transactions(warehouse: Warehouse, delivery: Delivery, load_date: date) -> None:
     """Move staged lines into the fact or the quarantine, and note what each file brought."""
-    lines = number_lines(warehouse[schemas.STAGED_TRANSACTIONS].read())
+    lines = number_lines(warehouse[schemas.STAGED_TRANSACTIONS].read(), delivery.files)
     lines = lines.withColumn("load_date", F.lit(load_date))
     good, bad = "line_no > 1 AND reason IS NULL", "line_no > 1 AND reason IS NOT NULL"
     per_file = lines.groupBy("file_path", "batch_date", "load_date").agg(
@@ -116,7 +115,7 @@ def store_blacklist(warehouse: Warehouse, delivery: Delivery) -> None:
 def load_transactions(warehouse: Warehouse, drop: DropFolder, load_date: date) -> None:
     """Load and archive the pending transaction files, outside the nightly run."""
     delivery = Delivery.take(warehouse, drop.files(TRANSACTIONS))
-    stage_transactions(warehouse, drop, delivery)
+    stage_transactions(warehouse, drop.transaction_lines())
     store_transactions(warehouse, delivery, load_date)
     drop.archive(delivery.files)
 

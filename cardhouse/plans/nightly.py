@@ -121,9 +121,12 @@ class NightlyJob:
         return Location(self.warehouse.spark, "/".join([self.warehouse.root, "_runs", *names]))
 
     def _stage(self, delivery: Delivery, run_date: date) -> None:
-        stages = (loads.stage_transactions, loads.stage_blacklist, loads.stage_terminals)
-        jobs = [partial(stage, self.warehouse, self._drop, delivery) for stage in stages]
-        jobs.append(partial(loads.stage_source, self.warehouse, self._source))
+        jobs = [
+            lambda: loads.stage_transactions(self.warehouse, self._drop.transaction_lines()),
+            lambda: loads.stage_blacklist(self.warehouse, self._drop, delivery),
+            lambda: loads.stage_terminals(self.warehouse, self._drop, delivery),
+            lambda: loads.stage_source(self.warehouse, self._source),
+        ]
         concurrently(self.warehouse.spark, jobs)
 
     def _store_facts(self, delivery: Delivery, run_date: date) -> None:

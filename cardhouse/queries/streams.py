@@ -27,7 +27,7 @@ DELIVERIES = 2
 def ingest_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load each transactions file exactly once as it appears. Returns what each file brought."""
     drop = empty_drop(spark)
-    job = FileIngest(empty_warehouse(spark), _folder(spark), run_date)
+    job = FileIngest(empty_warehouse(spark), _folder(spark), drop, run_date)
     for lines in _in_any_order(read_table(spark, data_dir, schemas.DROP_LINES), "file_path"):
         drop.deliver(text_pieces(lines))
         job.drain(drop.transaction_lines(streaming=True))

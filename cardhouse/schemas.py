@@ -193,12 +193,14 @@ LOADED_FILES = TableSpec(
     partition="batch_date",
 )
 
-STAGED_FILES = TableSpec("stg_files", {"file_path": TEXT, "kind": TEXT, "batch_date": DATE})
+STAGED_FILES = TableSpec(
+    "stg_files", {"file_uri": TEXT, "file_path": TEXT, "kind": TEXT, "batch_date": DATE}
+)
 STAGED_TRANSACTIONS = TableSpec(
     "stg_transactions",
     {
-        **TRANSACTION,
-        "file_path": TEXT,
+        **OPERATION,
+        "file_uri": TEXT,
         "split_start": LONG,
         "read_order": LONG,
         "line": TEXT,

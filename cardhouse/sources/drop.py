@@ -12,10 +12,10 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cardhouse.functions.text import parse_date
 from cardhouse.sources.filesystem import Location
 
 # The task functions travel with the job, so executors do not need the package installed.
@@ -28,37 +28,41 @@ BLACKLIST = "passport_blacklist"
 EXTENSIONS = {TRANSACTIONS: "txt", TERMINALS: "xlsx", BLACKLIST: "xlsx"}
 ARCHIVE_SUFFIX = ".blackup"
 
+_NAME = "substring_index(file_path, '/', -1)"
+_URI = "_metadata.file_path AS file_uri"
+
 
 def classify(files: DataFrame) -> DataFrame:
     """Add the ``kind``, ``batch_date`` and ``status`` that the name in ``file_path`` gives.
 
     The status is ``pending``, ``bad_date``, ``archived`` or ``ignored``.
     """
-    name = "substring_index(file_path, '/', -1)"
     kinds = " ".join(
-        f"WHEN startswith({name}, '{kind}_') AND endswith(file_path, '.{extension}') THEN '{kind}'"
+        f"WHEN startswith({_NAME}, '{kind}_') AND endswith(file_path, '.{extension}') THEN '{kind}'"
         for kind, extension in EXTENSIONS.items()
     )
-    stamp = F.regexp_extract(F.expr(f"substring({name}, length(kind) + 2)"), r"\A(\d{8})\.\w+\z", 1)
-    return (
-        files.withColumn("kind", F.expr(f"CASE {kinds} END"))
-        .withColumn("batch_date", parse_date(F.regexp_replace(stamp, "(..)(..)(....)", "$3-$2-$1")))
-        .withColumn(
-            "status",
-            F.expr(f"""CASE
-                WHEN batch_date IS NOT NULL THEN 'pending'
-                WHEN kind IS NOT NULL THEN 'bad_date'
-                WHEN endswith(file_path, '{ARCHIVE_SUFFIX}') THEN 'archived'
-                ELSE 'ignored'
-            END"""),
-        )
+    status = f"""CASE
+        WHEN batch_date IS NOT NULL THEN 'pending'
+        WHEN kind IS NOT NULL THEN 'bad_date'
+        WHEN endswith(file_path, '{ARCHIVE_SUFFIX}') THEN 'archived'
+        ELSE 'ignored'
+    END"""
+    named = files.withColumns(
+        {"kind": F.expr(f"CASE {kinds} END"), "batch_date": F.coalesce(*map(_date, EXTENSIONS))}
     )
+    return named.withColumn("status", F.expr(status))
 
 
 def pending(rows: DataFrame, kind: str) -> DataFrame:
     """The rows whose ``file_path`` names a pending file of the kind, with its ``batch_date``."""
-    wanted = (F.col("kind") == kind) & F.isnotnull("batch_date")
-    return classify(rows).where(wanted).drop("kind", "status")
+    return rows.withColumn("batch_date", _date(kind)).where("batch_date IS NOT NULL")
+
+
+def _date(kind: str) -> Column:
+    """The date in a file's name, if the name is exactly one of this kind and the date is real."""
+    pattern = rf"\A{kind}_(\d\d)(\d\d)(?!0000)(\d{{4}})\.{EXTENSIONS[kind]}\z"
+    name = F.regexp_extract(F.expr(_NAME), pattern, 0)
+    return F.regexp_replace(name, pattern, "$3-$2-$1").try_cast("date")
 
 
 @dataclass(frozen=True)
@@ -74,25 +78,30 @@ class DropFolder:
     escaped: bool = False
 
     def files(self, kind: str | None = None) -> DataFrame:
-        """All files, or those of a kind, classified by name. No content is read."""
-        listing = self._reader(_pattern(kind) if kind else "*").format("binaryFile").load(self.path)
-        return classify(listing.select(self._file_path()))
+        """All files, or those that may be pending ones of a kind. No content is read."""
+        listing = self._reader(kind).format("binaryFile").load(self.path)
+        return self.describe(listing.selectExpr(_URI))
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Add the relative ``file_path`` to rows with a ``file_uri``, and ``classify`` it."""
+        root = self._uri().partition(":")[2].lstrip("/")
+        # Unlike in a web form, a plus sign in a URI's path does not stand for a space.
+        full = "url_decode(replace(regexp_replace(file_uri, '^[^:]*:/*', ''), '+', '%2B'))"
+        path = F.expr(f"substring({full}, {len(root) + 2})")
+        return classify(files.withColumn("file_path", F.url_decode(path) if self.escaped else path))
 
     def workbooks(self, kind: str) -> DataFrame:
-        """``file_path``, ``content`` and ``batch_date`` of the pending workbooks of a kind."""
-        books = self._reader(_pattern(kind)).format("binaryFile").load(self.path)
-        return pending(books.select(self._file_path(), "content"), kind)
+        """The ``file_uri`` and ``content`` of the workbooks of a kind."""
+        return self._reader(kind).format("binaryFile").load(self.path).selectExpr(_URI, "content")
 
     def transaction_lines(self, streaming: bool = False) -> DataFrame:
-        """Each ``line`` of the pending transaction files. Large files are read in splits.
+        """The ``file_uri`` and text of each ``line`` of the transaction files.
 
-        ``split_start`` is the byte offset of the split from which a line was read.
+        A large file is read by several tasks. ``split_start`` is the byte offset of a task's part.
         """
-        reader = self._reader(_pattern(TRANSACTIONS), streaming).schema("line string")
-        lines = reader.text(self.path, lineSep="\n").select(
-            self._file_path(), F.expr("_metadata.file_block_start AS split_start"), "line"
-        )
-        return pending(lines, TRANSACTIONS)
+        reader = self._reader(TRANSACTIONS, streaming).schema("line string")
+        lines = reader.text(self.path, lineSep="\n")
+        return lines.selectExpr(_URI, "_metadata.file_block_start AS split_start", "line")
 
     def archive(self, files: DataFrame) -> None:
         """Rename the listed files so that they are no longer pending. Safe to repeat."""
@@ -112,16 +121,12 @@ class DropFolder:
     def _uri(self) -> str:
         return Location(self.spark, self.path).uri.rstrip("/")
 
-    def _reader(self, pattern: str, streaming: bool = False):
+    def _reader(
+        self, kind: str | None, streaming: bool = False
+    ) -> DataFrameReader | DataStreamReader:
+        names = f"{kind}_????????.{EXTENSIONS[kind]}" if kind else "*"
         reader = self.spark.readStream if streaming else self.spark.read
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-
-    def _file_path(self) -> Column:
-        """The relative path. Spark reports a URI, in which a plus sign is just a plus sign."""
-        root = self._uri().partition(":")[2].lstrip("/")
-        full = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]*:/*', ''), '+', '%2B'))"
-        relative = F.expr(f"substring({full}, {len(root) + 2})")
-        return (F.url_decode(relative) if self.escaped else relative).alias("file_path")
+        return reader.options(recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def text_pieces(lines: DataFrame) -> DataFrame:
@@ -136,10 +141,6 @@ def workbook_pieces(workbooks: DataFrame) -> DataFrame:
     return workbooks.selectExpr("file_path", "0L AS position", "content AS piece")
 
 
-def _pattern(kind: str) -> str:
-    return f"{kind}_*.{EXTENSIONS[kind]}"
-
-
 def _stored_name(file_path: str, escaped: bool) -> str:
     if not escaped:
         return file_path

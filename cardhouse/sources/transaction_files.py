@@ -54,21 +54,22 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 
-def number_lines(staged: DataFrame) -> DataFrame:
-    """Give staged lines their ``line_no``, in which the header is 1.
+def number_lines(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """The staged lines of the ``files``, with those files' columns and their ``line_no``.
 
     A line's number is its place in its split plus the lines of the splits before, so no file has
-    to pass through a single task.
+    to pass through a single task. The header is line 1.
     """
-    split = ["file_path", "split_start"]
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = (
+    split = ["file_uri", "split_start"]
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
+    splits = (
         staged.groupBy(split)
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
         .select(*split, (lines_so_far - F.col("last_read")).alias("line_offset"))
+        .join(files, "file_uri")
     )
     return (
-        staged.join(materialize(offsets), split)
+        staged.join(materialize(splits), split)
         .withColumn("line_no", F.expr("read_order + line_offset"))
-        .drop("split_start", "read_order", "line_offset")
+        .drop(*split, "read_order", "line_offset")
     )

@@ -75,8 +75,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows = with_derived_columns(rows, self._spec).withColumn("batch_id", F.lit(batch_id))
-        writer = rows.select(self._spec.columns).hint("rebalance", self._partition).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
+        rows.select(self._spec.columns).write.option("partitionOverwriteMode", "dynamic").parquet(
             self._path, mode="overwrite", partitionBy=[self._partition, "batch_id"]
         )
 

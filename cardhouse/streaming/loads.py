@@ -4,15 +4,13 @@ from datetime import date
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardhouse import schemas
-from cardhouse.plans.loads import Delivery, store_transactions
+from cardhouse.plans.loads import Delivery, stage_transactions, store_transactions
 from cardhouse.plans.merges import merge_changes
 from cardhouse.schemas import Dimension
 from cardhouse.sources.database import as_changes, conform
-from cardhouse.sources.drop import TRANSACTIONS
-from cardhouse.sources.transaction_files import stage_lines
+from cardhouse.sources.drop import DropFolder
 from cardhouse.streaming.base import MicroBatchJob
 from cardhouse.warehouse.store import Warehouse
 
@@ -24,15 +22,19 @@ class FileIngest(MicroBatchJob):
         load_date: The date under which rows are loaded; by default the day of each batch.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, load_date: date | None = None):
+    def __init__(
+        self, warehouse: Warehouse, folder: str, drop: DropFolder, load_date: date | None = None
+    ):
         super().__init__(warehouse.spark, folder)
         self._warehouse = warehouse
+        self._drop = drop
         self._load_date = load_date
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self._warehouse[schemas.STAGED_TRANSACTIONS].replace(stage_lines(batch))
-        files = staged.select("file_path", F.lit(TRANSACTIONS).alias("kind"), "batch_date")
-        store_transactions(self._warehouse, Delivery(files.distinct()), self._load_date or date.today())
+        staged = stage_transactions(self._warehouse, batch)
+        files = self._drop.describe(staged.select("file_uri").distinct())
+        delivery = Delivery.take(self._warehouse, files)
+        store_transactions(self._warehouse, delivery, self._load_date or date.today())
 
     def results(self) -> DataFrame:
         """What each file brought."""

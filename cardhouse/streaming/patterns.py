@@ -75,7 +75,8 @@ class WindowPatternStream(PatternStream):
     def _revise(self, days: list[date]) -> None:
         buffered = self._buffer.read(days_around(days, self.lookback, self.lookahead))
         found = self._detect(on_days(buffered, days, self.lookback, self.lookahead))
-        self._table.replace_dates(on_days(with_derived_columns(found, self.output), days), days)
+        dated = with_derived_columns(found, self.output)
+        self._table.replace_dates(dated.where(F.col("trans_day").isin(days)), days)
 
     @abstractmethod
     def _detect(self, transactions: DataFrame) -> DataFrame:
@@ -168,7 +169,8 @@ class CardBursts(PatternStream):
     def _revise(self, days: list[date]) -> None:
         eve = days[0] - timedelta(1)
         since = [day for day in self._buffer.dates() if day > eve]
-        bursts = burst_days(self._buffer.read(since), carried=on_days(self._table.read(), [eve]))
+        carried = self._table.read().where(F.col("trans_day") == eve)
+        bursts = burst_days(self._buffer.read(since), carried=carried)
         may_go_on = (F.col("last_dt") + seconds(BURST_PAUSE)).cast("date") > day_of("last_dt")
         kept = bursts.where(may_go_on | (F.col("n_rejects") >= BURST_REJECTS))
         self._table.replace_dates(kept, [eve, *since])
