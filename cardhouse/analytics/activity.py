@@ -25,15 +25,14 @@ def enriched_transactions(tables: Tables) -> DataFrame:
     owners = intersect(cards, holders, "account_num", how="left").transform(materialize)
     terminals = tables.terminals.timeline("terminal_type", "terminal_city")
     rows = tables.transactions.select("trans_id", "trans_date", "card_num", "amt", "terminal")
-    owned = join_at(rows, owners, "card_num", how="left")
-    return join_at(owned, terminals, "terminal", how="left")
+    owned = join_at(rows, owners, "card_num", how="left", like=tables.transactions)
+    return join_at(owned, terminals, "terminal", how="left", like=tables.transactions)
 
 
 def daily_account_totals(tables: Tables) -> DataFrame:
     """Totals per day and account, with each card under the account it had at midnight."""
-    per_card = tables.transactions.groupBy("card_num", midnight("trans_date").alias("midnight")).agg(
-        *outcome_totals("n_transactions")
-    )
+    dated = tables.transactions.withColumn("midnight", midnight("trans_date"))
+    per_card = dated.groupBy("card_num", "midnight").agg(*outcome_totals("n_transactions"))
     per_account = (
         join_at(per_card, tables.cards.timeline("account_num"), "card_num", at="midnight")
         .where("account_num IS NOT NULL")

@@ -64,7 +64,8 @@ def _job(warehouse: Warehouse, options: Namespace) -> NightlyJob:
         source = SnapshotSource(Tables.in_folder(spark, options.source_dir))
     else:
         source = JdbcSource(spark, **json.loads(options.source_jdbc.read_text()))
-    return NightlyJob(warehouse, DropFolder(spark, options.drop), source, _thresholds(options))
+    drop = DropFolder(spark, options.drop, options.archive)
+    return NightlyJob(warehouse, drop, source, _thresholds(options))
 
 
 def _thresholds(options: Namespace) -> Thresholds:
@@ -78,6 +79,7 @@ def _parser() -> ArgumentParser:
 
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--drop", required=True, help="the folder into which branches deliver")
+    inputs.add_argument("--archive", help="the folder to which loaded files move")
     source = inputs.add_mutually_exclusive_group(required=True)
     source.add_argument("--source-dir", help="a folder with src_<table>.parquet exports")
     source.add_argument(

@@ -21,14 +21,18 @@ ATTEMPT_ORDER = ("trans_date", "trans_id", "batch_date", "amt", "oper_result")
 
 def with_account(transactions: DataFrame, cards: History) -> DataFrame:
     """The transactions whose card had an account at the time, with its ``account_num``."""
-    accounts = cards.timeline("account_num")
-    return join_at(transactions, accounts, "card_num").where("account_num IS NOT NULL")
+    joined = join_at(transactions, cards.timeline("account_num"), "card_num", like=transactions)
+    return joined.where("account_num IS NOT NULL")
 
 
-def _busy_accounts(
+def busy_accounts(
     transactions: DataFrame, cards: History, per: Sequence[Column] = ()
 ) -> Column | None:
-    return busy_keys(transactions, "account_num", per, lambda rows: with_account(rows, cards))
+    """The condition for accounts with more rows, in all or ``per`` group, than suits one task."""
+    accounts = cards.coverage("account_num")
+    return busy_keys(
+        transactions, "account_num", per, add_key=lambda rows: join_at(rows, accounts, "card_num")
+    )
 
 
 def attempt_lags(depth: int) -> dict[str, tuple[str, int]]:
@@ -61,7 +65,7 @@ def previous_attempts(
         ["account_num"],
         ATTEMPT_ORDER,
         attempt_lags(depth),
-        _busy_accounts(transactions, cards),
+        busy_accounts(transactions, cards),
     )
 
 
@@ -82,7 +86,7 @@ def probing_successes(
         ["account_num", "group_day"],
         [*ATTEMPT_ORDER, *tie_break],
         attempt_lags(rejects),
-        _busy_accounts(transactions, cards, per=[day_of("trans_date")]),
+        busy_accounts(transactions, cards, per=[day_of("trans_date")]),
     )
     return attempts.where(~F.col("is_lookback") & ends_probing(rejects, within)).select(
         *transactions.columns, "account_num", F.expr(f"prev_date_{rejects} AS first_reject_dt")

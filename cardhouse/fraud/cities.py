@@ -15,10 +15,17 @@ from cardhouse.operators.trailing import over_trailing_seconds
 TRAVEL_SECONDS = HOUR
 
 
-def with_city(transactions: DataFrame, terminals: History) -> DataFrame:
-    """Add the ``city`` in which the terminal stood at the time; null if that is unknown."""
+def with_city(
+    transactions: DataFrame, terminals: History, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``city`` in which the terminal stood at the time; null if that is unknown.
+
+    Args:
+        like: Where to look for busy terminals, if the transactions are costly to compute.
+    """
     cities = terminals.timeline(F.expr("terminal_city AS city"), deleted=False)
-    return join_at(transactions, cities, "terminal", how="left")
+    like = transactions if like is None else like
+    return join_at(transactions, cities, "terminal", how="left", like=like)
 
 
 def card_successes(transactions: DataFrame) -> DataFrame:
@@ -111,10 +118,10 @@ def other_city_evidence(
 
     def measure(rows: DataFrame, group: list[str]) -> DataFrame:
         sighting = F.struct("second", "trans_id", "city")
-        before = F.lag(sighting).over(Window.partitionBy(group).orderBy("second", "trans_id", "city"))
+        in_order = Window.partitionBy(group).orderBy("second", "trans_id", "city")
         departure = F.expr("IF(before.city != city, before, NULL)")
         return (
-            rows.withColumn("before", before)
+            rows.withColumn("before", F.lag(sighting).over(in_order))
             .withColumns(
                 {
                     "latest": F.max(sighting).over(_by_second(group)),

@@ -86,10 +86,11 @@ def top_terminals(
         .selectExpr("terminal", "trans_date", "n AS n_reported", "n * amt AS reported_amt")
     )
     successes = transactions.where(IS_SUCCESS).selectExpr("terminal", "trans_date", "1 AS success")
-    located = with_city(reported.unionByName(successes, allowMissingColumns=True), terminals)
+    both = reported.unionByName(successes, allowMissingColumns=True)
     ranking = Window.partitionBy("city").orderBy(F.desc("n_reported"), "terminal")
     return (
-        located.groupBy("city", "terminal")
+        with_city(both, terminals, like=transactions)
+        .groupBy("city", "terminal")
         .agg(
             F.sum("n_reported").alias("n_reported"),
             F.sum("reported_amt").cast("decimal(17,2)").alias("reported_amt"),
@@ -125,6 +126,7 @@ def rescreen(tables: Tables, entries: DataFrame) -> DataFrame:
     owners = Owners(tables)
     holders = intersect(owners.holder, Periods(spans, "passport_num"), "passport")
     suspects = intersect(owners.any_card, holders, "account_num").transform(materialize)
-    return join_at(card_successes(tables.transactions), suspects, "card_num").selectExpr(
+    successes = card_successes(tables.transactions)
+    return join_at(successes, suspects, "card_num", like=successes).selectExpr(
         "trans_id", "trans_date AS event_dt", "passport", "listed_dt"
     )

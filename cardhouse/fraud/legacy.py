@@ -13,17 +13,18 @@ from cardhouse.fraud.attempts import (
     PROBING_REJECTS,
     PROBING_SECONDS,
     attempt_lags,
+    busy_accounts,
     ends_probing,
 )
 from cardhouse.fraud.cities import TRAVEL_SECONDS, busy_cards, card_successes, with_move_span
 from cardhouse.fraud.owners import identity
-from cardhouse.functions.time import midnight
+from cardhouse.functions.time import day_of, midnight
 from cardhouse.operators.days import daily_working_sets
 from cardhouse.operators.history import NOT_DELETED
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.operators.rows import union_all
 from cardhouse.operators.sequence import with_lags
-from cardhouse.operators.skew import busy_keys
+from cardhouse.operators.skew import salted_join
 from cardhouse.operators.trailing import over_trailing_seconds
 from cardhouse.runtime import materialize
 from cardhouse.sources.tables import Tables
@@ -36,7 +37,8 @@ def bad_passport(tables: Tables) -> DataFrame:
     expired = _expired(tables, holders, "least(passport_valid_to, entry_dt)")
     cards = tables.cards.rows.where(NOT_DELETED).select("card_num", "account_num")
     suspects = materialize(cards.join(expired, "account_num"))
-    hits = card_successes(tables.transactions).join(suspects, "card_num")
+    successes = card_successes(tables.transactions)
+    hits = salted_join(successes, suspects, "card_num", like=successes)
     return _report(hits.where("expiry <= trans_date"), rules.BAD_PASSPORT)
 
 
@@ -45,7 +47,8 @@ def expired_account(tables: Tables) -> DataFrame:
     entries = tables.blacklist.selectExpr("passport_num AS passport")
     expired = _expired(tables, _all_holders(tables), "least(passport_valid_to, valid_to)")
     suspects = _cards_with(tables, expired.join(entries, "passport", "left")).transform(materialize)
-    hits = join_at(card_successes(tables.transactions), suspects, "card_num")
+    successes = card_successes(tables.transactions)
+    hits = join_at(successes, suspects, "card_num", like=successes)
     return _report(hits.where("expiry <= trans_date"), rules.EXPIRED_ACCOUNT)
 
 
@@ -60,7 +63,8 @@ def multi_city(tables: Tables) -> DataFrame:
 
     transactions = tables.transactions
     cities = tables.terminals.versions(F.expr("terminal_city AS city"), deleted=False)
-    located = join_at(card_successes(transactions), cities, "terminal", how="left")
+    successes = card_successes(transactions)
+    located = join_at(successes, cities, "terminal", how="left", like=successes)
     moves = over_trailing_seconds(
         located, "card_num", TRAVEL_SECONDS, measure, busy=busy_cards(transactions), grain=["city"]
     )
@@ -78,24 +82,15 @@ def multi_city(tables: Tables) -> DataFrame:
 
 def amount_probing(tables: Tables) -> DataFrame:
     """Probing within each day's working set, with the owners of that day's midnight."""
-
-    def on_accounts(rows: DataFrame, day: str) -> DataFrame:
-        dated = rows.withColumn("report_dt", midnight(day))
-        return join_at(dated, tables.cards.versions("account_num"), "card_num", at="report_dt")
-
-    transactions = tables.transactions
-    busy = busy_keys(
-        transactions,
-        "account_num",
-        per=[F.col("report_dt")],
-        add_key=lambda rows: on_accounts(rows, "trans_date"),
-    )
+    transactions, cards = tables.transactions, tables.cards.versions("account_num")
+    days = daily_working_sets(transactions, PROBING_SECONDS)
+    days = days.withColumn("report_dt", midnight("day"))
     attempts = with_lags(
-        on_accounts(daily_working_sets(transactions, PROBING_SECONDS), "day"),
+        join_at(days, cards, "card_num", at="report_dt", like=transactions),
         ["account_num", "report_dt"],
         ATTEMPT_ORDER,
         attempt_lags(PROBING_REJECTS),
-        busy,
+        busy_accounts(transactions, tables.cards, per=[day_of("trans_date")]),
     )
     found = attempts.where(ends_probing(PROBING_REJECTS, PROBING_SECONDS))
     holders = intersect(

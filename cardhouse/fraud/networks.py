@@ -7,6 +7,7 @@ from cardhouse.fraud.cities import card_successes
 from cardhouse.operators.graph import connected_components, nearest_sources
 from cardhouse.operators.history import History
 from cardhouse.operators.periods import intersect
+from cardhouse.operators.skew import fits_broadcast
 from cardhouse.runtime import materialize
 
 PLACEHOLDER_PHONE = "+0 000 000 00 00"
@@ -29,7 +30,7 @@ def _shared_contacts(clients: History) -> DataFrame:
         .agg(F.min("client_id").alias("first_client"), F.max("client_id").alias("last_client"))
         .where("first_client < last_client")
     )
-    return contacts.join(shared, "contact").select("client_id", "contact", "first_client").distinct()
+    return contacts.join(shared, "contact").drop("last_client").distinct()
 
 
 def linked_groups(clients: History) -> DataFrame:
@@ -55,7 +56,7 @@ def blacklist_distances(clients: History, blacklist: DataFrame) -> DataFrame:
     # Contacts are nodes too, so one link between clients is two hops.
     return (
         nearest_sources(edges, listed)
-        .where("hops % 2 = 0")
+        .where(F.col("node").startswith(prefix))
         .selectExpr(
             f"substring(node, {len(prefix) + 1}) AS client_id",
             "CAST(hops / 2 AS INT) AS hops",
@@ -91,7 +92,10 @@ def terminal_risk(
     """
     used = card_successes(transactions).where("terminal IS NOT NULL").select("card_num", "terminal")
     flagged = flagged_cards.selectExpr("card_num", "1D AS prior").distinct()
-    edges = materialize(used.distinct().join(flagged, "card_num", "left").fillna({"prior": 0.0}))
+    pairs = used.distinct().join(materialize(flagged), "card_num", "left").fillna({"prior": 0.0})
+    # Kept in card order, a card's edges are summed up before they reach a shuffle.
+    order = ["card_num", "terminal"]
+    edges = materialize(pairs.repartitionByRange(*order).sortWithinPartitions(order))
     terminals = materialize(
         edges.groupBy("terminal").agg(
             F.count("*").alias("n_cards"),
@@ -101,9 +105,13 @@ def terminal_risk(
     )
     risk = terminals.select("terminal", "risk")
     blend = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
+    few_cards = False
     for _ in range(passes - 1):
-        cards = materialize(edges.join(risk, "terminal").groupBy("card_num").agg(blend.alias("score")))
+        # The card scores are as many in every pass, so their first stored size decides for all.
+        scores = edges.join(risk, "terminal").groupBy("card_num").agg(blend.alias("score"))
+        scores = F.broadcast(scores) if few_cards else materialize(scores)
+        few_cards = few_cards or fits_broadcast(scores)
         risk = materialize(
-            edges.join(cards, "card_num").groupBy("terminal").agg(F.avg("score").alias("risk"))
+            edges.join(scores, "card_num").groupBy("terminal").agg(F.avg("score").alias("risk"))
         )
     return terminals.drop("risk").join(risk, "terminal")

@@ -64,7 +64,8 @@ class Screening:
             latest = transactions.select(F.max("trans_date")).scalar()
             suspects = suspects.where(F.col("valid_from") <= latest)
         stored = Periods(materialize(suspects), "card_num", any(part.crowded for part in periods))
-        return _hits(join_at(card_successes(transactions), stored, "card_num"), F.col("event_type"))
+        hits = join_at(card_successes(transactions), stored, "card_num", like=transactions)
+        return _hits(hits, F.col("event_type"))
 
     def multi_city(self, transactions: DataFrame) -> DataFrame:
         """Successes on a card that has been used in two cities within the travel time."""

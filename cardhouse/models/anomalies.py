@@ -24,14 +24,9 @@ def anomaly_scores(transactions: DataFrame, terminals: History) -> DataFrame:
     is higher than usual. A row without a card is judged by the habits of all cards; one without
     a city has no surprise of place.
     """
+    shown = ["trans_id", "trans_date", "card_num", "amt", "city"]
     rows = with_city(transactions, terminals).selectExpr(
-        "trans_id",
-        "trans_date",
-        "card_num",
-        "amt",
-        "city",
-        f"hour(trans_date) DIV {HOURS_PER_BAND} AS band",
-        "ln(1 + abs(amt)) AS size",
+        *shown, f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
     )
     cell = F.struct("card_num", "band", "city").alias("cell")
     habits = materialize(_habits(rows).withColumn("cell", cell).drop("card_num", "band", "city"))
@@ -54,7 +49,7 @@ def anomaly_scores(transactions: DataFrame, terminals: History) -> DataFrame:
     return (
         judged.withColumns(measures)
         .withColumns({"score": score, "is_anomaly": score >= ALERT_SCORE})
-        .select("trans_id", "trans_date", "card_num", "amt", "city", *measures, "score", "is_anomaly")
+        .select(*shown, *measures, "score", "is_anomaly")
     )
 
 

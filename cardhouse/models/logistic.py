@@ -7,32 +7,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def feature_vector(features: Sequence[str]) -> Column:
-    """SQL expressions as the column ``features``."""
-    values = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+from cardhouse.runtime import materialize
 
 
 def fit_and_save(rows: DataFrame, features: Sequence[str], label: str, path: str) -> None:
-    """Fit a model for the SQL condition ``label`` and save it to a path that does not exist yet.
+    """Fit a model on SQL expressions and save it to a path that does not exist yet.
 
     One pseudo-observation of each outcome acts as a weak prior. It keeps the fit defined where the
     history is empty or knows a single outcome.
     """
+    names = [f"feature_{index}" for index in range(len(features))]
+    examples = materialize(rows.selectExpr(*features, f"DOUBLE({label})").toDF(*names, "label"))
     prior = rows.sparkSession.range(2, numPartitions=1).select(
-        feature_vector(["0"] * len(features)), F.expr("DOUBLE(id) AS label")
+        _vector(["0"] * len(features)), F.expr("DOUBLE(id) AS label")
     )
-    examples = rows.select(feature_vector(features), F.expr(f"DOUBLE({label}) AS label"))
-    regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, aggregationDepth=3)
-    training = examples.unionByName(prior).persist()
-    try:
-        regression.fit(training).save(path)
-    finally:
-        training.unpersist()
+    regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
+    regression.fit(examples.select(_vector(names), "label").unionByName(prior)).save(path)
 
 
 def score(rows: DataFrame, features: Sequence[str], path: str, name: str) -> DataFrame:
     """Add the probability that the saved model gives each row, as the column ``name``."""
-    scored = LogisticRegressionModel.load(path).transform(rows.select("*", feature_vector(features)))
+    scored = LogisticRegressionModel.load(path).transform(rows.select("*", _vector(features)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _vector(features: Sequence[str]) -> Column:
+    values = ", ".join(f"DOUBLE({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({values})")).alias("features")

@@ -47,8 +47,12 @@ def fit(cards: DataFrame, folder: str, segments: int, starts: int = 3) -> None:
         return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
 
     _, centres = min(concurrently(spark, (partial(cluster, seed) for seed in range(starts))))
-    stored = {"features": list(FEATURES), "means": means, "deviations": deviations, "centres": centres}
-    model = spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in stored.items()))
+    model = spark.range(1, numPartitions=1).select(
+        F.lit(list(FEATURES)).alias("features"),
+        F.lit(means).alias("means"),
+        F.lit(deviations).alias("deviations"),
+        F.lit(centres).alias("centres"),
+    )
     model.write.parquet(f"{folder}/model")
 
 

@@ -52,7 +52,8 @@ def on_days(
         return transactions.limit(0)
     time = F.col("trans_date")
     spans = (
-        (time >= instant(first) - seconds(lookback)) & (time < instant(last) + seconds(DAY + lookahead))
+        (time >= instant(first) - seconds(lookback))
+        & (time < instant(last) + seconds(DAY + lookahead))
         for first, last in _stretches(days)
     )
     rows = transactions.where(reduce(or_, spans))

@@ -48,7 +48,8 @@ class History:
 
     def as_of(self, time: datetime) -> DataFrame:
         """Every stored row that covers the time, deleted or not."""
-        return self.rows.where(instant(time).between(F.col("effective_from"), F.col("effective_to")))
+        covers = instant(time).between(F.col("effective_from"), F.col("effective_to"))
+        return self.rows.where(covers)
 
     def versions(self, *columns: str | Column, deleted: bool = True) -> Periods:
         """The versions as they are stored, so that a join yields each one that covers a time."""
@@ -81,6 +82,10 @@ class History:
         )
         return Periods(rows, self.key, self._crowded)
 
+    def coverage(self, *columns: str | Column) -> Periods:
+        """The cheapest periods for a question that an occasional overlap does not disturb."""
+        return self.timeline(*columns) if self._crowded else self.versions(*columns)
+
     def store_timeline(self, deleted: bool = True) -> None:
         """Work the timeline out now and keep it, for a job that joins it more than once."""
         self._winners[deleted] = materialize(self._winning(deleted))

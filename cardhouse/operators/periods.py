@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import epoch_second, instant, seconds
+from cardhouse.operators.skew import salted
 from cardhouse.runtime import materialize
 from cardhouse.schemas import INITIAL_START
 
 CROWDED_PERIODS = 256
 
 _PERIODS_PER_CELL = 8
+_MAX_CELLS = 4_096
 _MAX_GRID_KEYS = 200_000
 
 
@@ -36,18 +38,32 @@ class Periods:
 
 
 def join_at(
-    rows: DataFrame, periods: Periods, on: str, at: str = "trans_date", how: str = "inner"
+    rows: DataFrame,
+    periods: Periods,
+    on: str,
+    at: str = "trans_date",
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each row to the periods of the key in ``on`` that contain the time in ``at``."""
-    other = periods.rows.withColumnRenamed(periods.key, "_key")
+    """Join each row to the periods of the key in ``on`` that contain the time in ``at``.
+
+    Args:
+        like: Stored transactions whose busy keys are to be ``salted``. Without them, a busy key is
+            left to adaptive execution, which splits it once its partition is large.
+    """
+    other = periods.rows.withColumnRenamed(periods.key, on)
     condition = f"{on} = _key AND valid_from <= {at} AND {at} <= valid_until"
+    if like is not None:
+        rows, other = salted(rows, other, on, like)
+        condition += " AND salt = _salt"
+    other = other.withColumnsRenamed({on: "_key", "salt": "_salt"})
     if periods.crowded:
         grid = _grid(periods)
         rows = _with_cells(rows, grid, on, _cell(at).alias("_row_cell"))
         other = _with_cells(other, grid, "_key", _cells("valid_from", "valid_until").alias("_cell"))
         condition += " AND _row_cell = _cell"
     joined = rows.join(other, F.expr(condition), how)
-    return joined.drop("_key", "_cell", "_row_cell", "valid_from", "valid_until")
+    return joined.drop("_key", "salt", "_salt", "_cell", "_row_cell", "valid_from", "valid_until")
 
 
 def intersect(left: Periods, right: Periods, on: str, how: str = "inner") -> Periods:
@@ -94,14 +110,15 @@ def merge_adjacent(periods: Periods) -> DataFrame:
 
 def _with_gaps(periods: Periods) -> DataFrame:
     """The periods, with periods of nulls before, between and after them."""
-    bounds = ("valid_from", "valid_until")
-    values = F.struct(*(name for name in periods.rows.columns if name not in (periods.key, *bounds)))
-    in_order = Window.partitionBy(periods.key).orderBy("valid_from")
+    key, bounds = periods.key, ("valid_from", "valid_until")
+    values = F.struct(periods.rows.drop(key, *bounds).columns)
+    in_order = Window.partitionBy(key).orderBy("valid_from")
     start, end = map(F.col, bounds)
 
     def period(content: Column, first: Column, last: Column) -> Column:
-        key = F.col(periods.key)
-        return F.struct(key, content.alias("content"), first.alias(bounds[0]), last.alias(bounds[1]))
+        return F.struct(
+            key, content.alias("content"), first.alias("valid_from"), last.alias("valid_until")
+        )
 
     free_from = F.coalesce(F.lag(end).over(in_order) + seconds(1), instant(datetime.min))
     free_until = F.when(F.lead(start).over(in_order).isNull(), instant(datetime.max))
@@ -114,7 +131,7 @@ def _with_gaps(periods: Periods) -> DataFrame:
         periods.rows.select(around.alias("around"))
         .select(F.inline("around"))
         .where(start <= end)
-        .select(periods.key, "content.*", *bounds)
+        .select(key, "content.*", *bounds)
     )
 
 
@@ -137,7 +154,7 @@ def _with_cells(rows: DataFrame, grid: DataFrame, key: str, *cells: Column) -> D
 
 
 def _cell(time: str) -> Column:
-    count = F.expr(f"_size DIV {_PERIODS_PER_CELL}")
+    count = F.expr(f"least(_size DIV {_PERIODS_PER_CELL}, {_MAX_CELLS})")
     return F.coalesce(F.width_bucket(epoch_second(time), "_low", "_high", count), F.lit(0))
 
 

@@ -35,24 +35,20 @@ def with_lags(
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(source, back).over(window) for name, (source, back) in lags.items()}
 
-    whole_key = Window.partitionBy(group_hash(keys), *keys).orderBy(*order)
+    whole_key = Window.partitionBy(group_hash(keys), *keys)
     if busy is None:
-        return rows.withColumns(lagged(whole_key))
+        return rows.withColumns(lagged(whole_key.orderBy(*order)))
 
     depth = max(back for _, back in lags.values())
     minute = Window.partitionBy("_minute", *keys).orderBy(*order)
-    by_minute = (
-        rows.where(busy)
-        .withColumn("_minute", minute_of_row())
-        .withColumns(
-            {
-                **lagged(minute),
-                "_is_head": F.row_number().over(minute) <= depth,
-                "_is_tail": F.lead("_minute", depth).over(minute).isNull(),
-            }
-        )
-    )
-    heads = by_minute.where("_is_head OR _is_tail").withColumns(lagged(whole_key)).where("_is_head")
-    crowd = by_minute.where("NOT _is_head").unionByName(heads)
-    quiet = rows.where(~busy).withColumns(lagged(whole_key))
-    return quiet.unionByName(crowd.drop("_minute", "_is_head", "_is_tail"))
+    position = {
+        "_place": F.row_number().over(minute),
+        "_is_tail": F.lead("_minute", depth).over(minute).isNull(),
+    }
+    crowd = rows.where(busy).withColumn("_minute", minute_of_row())
+    crowd = crowd.withColumns(lagged(minute) | position)
+    is_head = F.col("_place") <= depth
+    ends = crowd.where(is_head | F.col("_is_tail"))
+    heads = ends.withColumns(lagged(whole_key.orderBy("_minute", "_place"))).where(is_head)
+    settled = crowd.where(~is_head).unionByName(heads).drop("_minute", *position)
+    return with_lags(rows.where(~busy), keys, order, lags).unionByName(settled)

@@ -1,4 +1,4 @@
-"""Finding the keys that have too many rows for one task.
+"""Finding the keys that have too many rows for one task, and spreading them in joins.
 
 What is found here only chooses between two exact ways to compute a result. Missing a busy key,
 or naming a quiet one, costs time and changes no row.
@@ -14,6 +14,7 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 
 _SIGHTINGS = 32
 _MAX_LISTED_KEYS = 2_000
+_SALTS_PER_TASK = 8
 _STORED_BYTES_PER_ROW = 20
 
 
@@ -55,11 +56,10 @@ def busy_keys(
         per: Further columns that divide a key's rows into groups, such as the day.
         add_key: Joins the key to the drawn rows, where the table does not have it itself.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if _estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+    if _is_small(rows):
         return None
     busiest = (
-        large_groups(rows, [key, *per], limit, add_key)
+        large_groups(rows, [key, *per], max_group_rows(rows.sparkSession), add_key)
         .groupBy(key)
         .agg(F.max("count").alias("largest"))
         .orderBy(F.desc("largest"))
@@ -71,5 +71,47 @@ def busy_keys(
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(values - {None}))
 
 
+def salted(
+    rows: DataFrame, lookup: DataFrame, key: str, like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give transactions and a lookup table a ``salt`` column, to be joined on along with the key.
+
+    The rows of a busy key get many salts, by their time, and its lookup rows are repeated under
+    each. All others get 0, as does everything if the lookup is small enough to be broadcast.
+
+    Args:
+        like: Stored rows in which the same keys are busy. They are read to find those keys, so
+            they should not be costly to compute.
+    """
+    spark = rows.sparkSession
+    needless = like.isStreaming or _is_small(like) or fits_broadcast(lookup)
+    busy = None if needless else busy_keys(like, key)
+    if busy is None:
+        return rows.withColumn("salt", F.lit(0)), lookup.withColumn("salt", F.lit(0))
+    salts = F.when(busy, _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        rows.withColumn("salt", F.pmod(F.hash("trans_date"), salts.otherwise(1))),
+        lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts.otherwise(1) - 1))),
+    )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, like: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join transactions to a lookup table on a shared column, with busy keys ``salted``."""
+    rows, lookup = salted(rows, lookup, key, like)
+    return rows.join(lookup, [key, "salt"], how).drop("salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) < max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -40,18 +40,18 @@ def over_trailing_seconds(
 
     def measured(part: DataFrame) -> DataFrame:
         helpers = {"second": epoch_second("trans_date"), "hash": group_hash([key, "group_day"])}
-        groups = measure(in_day_groups(part, reach).withColumns(helpers), ["hash", key, "group_day"])
-        return groups.where("NOT is_lookback").drop("is_lookback", "group_day", *helpers)
+        days = in_day_groups(part, reach).withColumns(helpers)
+        own_days = measure(days, ["hash", key, "group_day"]).where("NOT is_lookback")
+        return own_days.drop("is_lookback", "group_day", *helpers)
 
     if busy is None:
         return measured(rows)
 
-    crowd = rows.where(busy)
-    moment = [key, "trans_date", *grain]
-    moments = crowd.groupBy(moment).agg(*summaries) if summaries else crowd.select(moment).distinct()
+    # Nulls are equal inside a struct, so a row without a city, say, finds its second too.
+    crowd = rows.where(busy).withColumn("kind", F.struct(key, *grain))
+    moments = crowd.groupBy("trans_date", "kind").agg(F.count("*"), *summaries)
+    moments = moments.select("*", "kind.*")
     found = measured(moments)
     added = [name for name in found.columns if name not in moments.columns]
-    spread = crowd.withColumn("moment", F.struct(moment)).join(
-        found.select(F.struct(moment).alias("moment"), *added), "moment"
-    )
-    return measured(rows.where(~busy)).unionByName(spread.drop("moment"))
+    spread = crowd.join(found.select("trans_date", "kind", *added), ["trans_date", "kind"])
+    return measured(rows.where(~busy)).unionByName(spread.drop("kind"))

@@ -134,8 +134,6 @@ def _store(
     kind: str,
     outputs: Sequence[tuple[TableSpec, DataFrame]],
 ) -> None:
-    dates = delivery.dates(kind)
-    concurrently(
-        warehouse.spark,
-        (partial(warehouse[spec].replace_files, rows, delivery.files, dates) for spec, rows in outputs),
-    )
+    files, dates = delivery.files, delivery.dates(kind)
+    jobs = (partial(warehouse[spec].replace_files, rows, files, dates) for spec, rows in outputs)
+    concurrently(warehouse.spark, jobs)

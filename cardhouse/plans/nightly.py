@@ -13,7 +13,7 @@ from cardhouse.operators.days import distinct_dates
 from cardhouse.plans import loads, merges
 from cardhouse.plans.loads import Delivery
 from cardhouse.plans.report import publish_report
-from cardhouse.runtime import concurrently, materialize
+from cardhouse.runtime import concurrently, materialize, scratch_scope
 from cardhouse.sources.database import Source
 from cardhouse.sources.drop import DropFolder
 from cardhouse.sources.filesystem import Location
@@ -112,7 +112,8 @@ class NightlyJob:
         for name, step in self._steps.items():
             if name not in finished:
                 log.info("Run %s: %s", run, name)
-                step(delivery, run_date)
+                with scratch_scope():
+                    step(delivery, run_date)
                 self._journal(run, name).touch()
             if name == stop_after:
                 return
@@ -145,7 +146,8 @@ class NightlyJob:
     def _report(self, delivery: Delivery, run_date: date) -> None:
         """Report on all files loaded under this date, which a second run that night adds to."""
         tonight = F.col("load_date") == run_date
-        days = distinct_dates(self.warehouse[schemas.LOADED_FILES].read().where(tonight), "batch_date")
+        files = self.warehouse[schemas.LOADED_FILES].read().where(tonight)
+        days = distinct_dates(files, "batch_date")
         transactions = self.warehouse[schemas.TRANSACTIONS].read()
         arrived = transactions.where(tonight & F.col("batch_date").isin(days))
         publish_report(
@@ -158,6 +160,7 @@ class NightlyJob:
     def _advance_marks(self, delivery: Delivery, run_date: date) -> None:
         tables = self.warehouse.tables()
         staged = {d.name: tables.read(d.staged_changes) for d in schemas.SOURCE_DIMENSIONS}
-        staged[schemas.TERMINALS.name] = tables.read(schemas.STAGED_TERMINALS).where("reason IS NULL")
+        terminals = tables.read(schemas.STAGED_TERMINALS)
+        staged[schemas.TERMINALS.name] = terminals.where("reason IS NULL")
         marks = advance_marks(tables.read(schemas.LOAD_MARKS), staged, run_date)
         self.warehouse[schemas.LOAD_MARKS].replace(marks)

@@ -29,7 +29,9 @@ def publish_report(
     tables = warehouse.tables()
     if arrived is None:
         arrived = tables.transactions.where(F.col("batch_date") == report_date)
-    hits = Screening(tables, thresholds).nightly_hits(arrived, [report_date] if days is None else days)
+    if days is None:
+        days = [report_date]
+    hits = Screening(tables, thresholds).nightly_hits(arrived, days)
     rows = report_rows(hits, instant(report_date).alias("report_dt"))
     warehouse[REPORT].replace_dates(rows, [report_date])
 

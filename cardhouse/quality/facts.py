@@ -15,33 +15,34 @@ from cardhouse.sources.tables import Tables
 
 def broken_links(tables: Tables) -> DataFrame:
     """The values that point nowhere: ``null``, ``unknown``, or ``uncovered`` at their time."""
+    transactions, cards, accounts = tables.transactions, tables.cards, tables.accounts
+    links = {
+        "transaction_card": _dangling_at_the_time(transactions, "card_num", cards),
+        "transaction_terminal": _dangling_at_the_time(transactions, "terminal", tables.terminals),
+        "card_account": _dangling(cards.rows, "account_num", accounts),
+        "account_client": _dangling(accounts.rows, "client", tables.clients),
+    }
+    return union_all(rows.select(F.lit(link).alias("link"), "*") for link, rows in links.items())
 
-    def uncovered(column: str, parent: History) -> DataFrame:
-        return join_at(tables.transactions, parent.versions(), column, how="left_anti")
 
-    def by_value(link: str, rows: DataFrame, column: str, parent: History) -> DataFrame:
-        known = parent.rows.selectExpr(f"`{parent.key}` AS ref_value", "true AS known").distinct()
-        counts = rows.groupBy(F.col(column).alias("ref_value")).count()
-        return counts.join(known, "ref_value", "left").selectExpr(
-            f"'{link}' AS link",
-            "ref_value",
-            "IF(ref_value IS NULL, 'null', IF(known, 'uncovered', 'unknown')) AS problem",
-            "count AS n_rows",
-        )
+def _dangling_at_the_time(transactions: DataFrame, column: str, parent: History) -> DataFrame:
+    unmatched = join_at(transactions, parent.coverage(), column, how="anti", like=transactions)
+    return _dangling(unmatched, column, parent, if_known="uncovered")
 
-    timed = {
-        "transaction_card": ("card_num", tables.cards),
-        "transaction_terminal": ("terminal", tables.terminals),
-    }
-    timeless = {
-        "card_account": (tables.cards.rows, "account_num", tables.accounts),
-        "account_client": (tables.accounts.rows, "client", tables.clients),
-    }
-    return union_all(
-        [
-            *(by_value(link, uncovered(*ends), *ends) for link, ends in timed.items()),
-            *(by_value(link, *ends).where("problem != 'uncovered'") for link, ends in timeless.items()),
-        ]
+
+def _dangling(
+    rows: DataFrame, column: str, parent: History, if_known: str | None = None
+) -> DataFrame:
+    known = parent.rows.selectExpr(f"`{parent.key}` AS ref_value", "true AS known").distinct()
+    problem = (
+        F.when(F.isnull("ref_value"), "null").when(F.col("known"), if_known).otherwise("unknown")
+    )
+    return (
+        rows.groupBy(F.col(column).alias("ref_value"))
+        .agg(F.count("*").alias("n_rows"))
+        .join(known, "ref_value", "left")
+        .select("ref_value", problem.alias("problem"), "n_rows")
+        .where("problem IS NOT NULL")
     )
 
 

@@ -78,4 +78,5 @@ def _by_start(history: History) -> WindowSpec:
 def _with_previous(history: History) -> DataFrame:
     """One version per key and start, with the state of the one before as ``previous``."""
     versions = greatest_per_key(history.rows, [history.key, "effective_from"])
-    return versions.withColumn("previous", F.lag(F.struct(_state(history))).over(_by_start(history)))
+    previous = F.lag(F.struct(_state(history))).over(_by_start(history))
+    return versions.withColumn("previous", previous)

@@ -50,7 +50,10 @@ def key_changes(source_keys: DataFrame, history: History) -> DataFrame:
     sightings = source_keys.selectExpr(key, "true AS in_source").unionByName(
         history.rows.where(IS_LIVE).selectExpr(key, "false AS in_source")
     )
-    change = "CASE WHEN bool_and(in_source) THEN 'new' WHEN NOT bool_or(in_source) THEN 'vanished' END"
+    change = """CASE
+        WHEN bool_and(in_source) THEN 'new'
+        WHEN NOT bool_or(in_source) THEN 'vanished'
+    END"""
     changes = sightings.groupBy("record_key").agg(F.expr(change).alias("change"))
     return changes.where("change IS NOT NULL")
 

@@ -67,7 +67,8 @@ SELECT * FROM fact_transactions WHERE oper_type = 'WITHDRAW' AND oper_result = '
 
 ENRICHED_TRANSACTIONS = f"""
 SELECT trans_id, trans_date, t.card_num, amt, terminal, card.account_num,
-    card.deleted_flg AS card_deleted_flg, client, valid_to, passport_num, terminal_type, terminal_city
+    card.deleted_flg AS card_deleted_flg, client, valid_to, passport_num,
+    terminal_type, terminal_city
 FROM fact_transactions t
 LEFT JOIN {sql.version_at(CARDS, "t.card_num", "t.trans_date")} card ON true
 LEFT JOIN {sql.version_at(ACCOUNTS, "card.account_num", "t.trans_date")} account ON true
@@ -92,9 +93,11 @@ SELECT trans_id, trans_date, card_num, band.* FROM fact_transactions t, LATERAL
 WHERE card_num IS NOT NULL"""
 
 CITY_TURNOVER = f"""
-SELECT (3 - grouping(day) - grouping(city) - grouping(oper_type))::INT AS depth, day, city, oper_type,
+SELECT (3 - grouping(day) - grouping(city) - grouping(oper_type))::INT AS depth,
+    day, city, oper_type,
     count(*) AS n_rows, {sql.REJECTS} AS n_rejects, {sql.SUCCESS_AMOUNT} AS success_amt
-FROM (SELECT *, trans_date::DATE AS day FROM {sql.located()}) GROUP BY ROLLUP (day, city, oper_type)"""
+FROM (SELECT *, trans_date::DATE AS day FROM {sql.located()})
+GROUP BY ROLLUP (day, city, oper_type)"""
 
 DAY_BOUNDS = """
 SELECT trans_date::DATE AS day, min(trans_date) AS day_first, max(trans_date) AS day_last

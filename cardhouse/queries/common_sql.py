@@ -29,7 +29,9 @@ def precedence(dimension: Dimension) -> str:
 def current(dimension: Dimension, condition: str = "true") -> str:
     return f"""(
         SELECT * FROM {dimension.history.name} WHERE effective_to = {OPEN} AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY {dimension.key} ORDER BY {precedence(dimension)}) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY {dimension.key} ORDER BY {precedence(dimension)}
+        ) = 1
     )"""
 
 
@@ -122,7 +124,8 @@ def probing(rows: str, group: str = "account_num") -> str:
             min(trans_date) OVER w AS first_reject_dt
         FROM {rows}
         WINDOW w AS (
-            PARTITION BY {group} ORDER BY {ATTEMPT_ORDER}, card_num NULLS FIRST, terminal NULLS FIRST
+            PARTITION BY {group}
+            ORDER BY {ATTEMPT_ORDER}, card_num NULLS FIRST, terminal NULLS FIRST
             ROWS 3 PRECEDING
         )
         QUALIFY results IS NOT DISTINCT FROM ['REJECT', 'REJECT', 'REJECT', 'SUCCESS']

@@ -103,6 +103,13 @@ def backdated_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.rescreen(Tables.in_folder(spark, data_dir), backdated_entries(entries))
 
 
+def city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successes with two cities in the last hour, and the shortest span that shows both."""
+    tables = Tables.in_folder(spark, data_dir)
+    moves = cities.card_moves(tables.transactions, tables.terminals).where("city_changed")
+    return moves.select("trans_id", "trans_date", "card_num", "city", "move_span")
+
+
 def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successful operation with the number of cities its card was in during the hour."""
     tables = Tables.in_folder(spark, data_dir)

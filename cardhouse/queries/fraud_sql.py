@@ -6,6 +6,7 @@ from cardhouse.schemas import ACCOUNTS, CARDS, CLIENTS
 _REPORT = "trans_id, trans_date AS event_dt, passport, fio, phone, event_type"
 _IDENTITY = """person.passport_num AS passport,
     person.last_name || ' ' || person.first_name || ' ' || person.patronymic AS fio, person.phone"""
+_ANY_CARD = sql.version_at(CARDS, "t.card_num", "t.trans_date", backdate=True)
 _ISSUED_CARD = sql.version_at(CARDS, "t.card_num", "t.trans_date", deleted=False)
 _HOLDER = f"""
     {sql.version_at(ACCOUNTS, "card.account_num", "t.trans_date", backdate=True)} account,
@@ -21,7 +22,7 @@ HITS = f"""
 WITH facts AS MATERIALIZED (SELECT *, row_number() OVER () AS fact_id FROM fact_transactions),
 rule_1 AS (
     SELECT {_hit(1)}
-    FROM facts t, {sql.version_at(CARDS, "t.card_num", "t.trans_date", backdate=True)} card, {_HOLDER}
+    FROM facts t, {_ANY_CARD} card, {_HOLDER}
     WHERE t.oper_result = 'SUCCESS' AND (
         person.passport_valid_to <= t.trans_date::DATE OR EXISTS (
             FROM fact_blacklist b
@@ -111,7 +112,8 @@ attempts AS (
 holders AS (
     SELECT report_dt, account_num, {_IDENTITY}
     FROM days
-    JOIN dim_accounts_hist account ON report_dt BETWEEN account.effective_from AND account.effective_to
+    JOIN dim_accounts_hist account
+        ON report_dt BETWEEN account.effective_from AND account.effective_to
     JOIN dim_clients_hist person ON person.client_id = account.client
         AND report_dt BETWEEN person.effective_from AND person.effective_to
 )
@@ -133,7 +135,8 @@ SELECT event_type, trans_id, coalesce(a.n, 0) AS n_as_of, coalesce(b.n, 0) AS n_
     CASE WHEN b.n IS NULL THEN 'only_as_of' WHEN a.n IS NULL THEN 'only_reference' ELSE 'count' END
         AS difference
 FROM (SELECT event_type, trans_id, count(*) AS n FROM hits GROUP BY ALL) a
-FULL JOIN (SELECT *, count(*) AS n FROM ({_LEGACY_HITS}) GROUP BY ALL) b USING (event_type, trans_id)
+FULL JOIN (SELECT *, count(*) AS n FROM ({_LEGACY_HITS}) GROUP BY ALL) b
+    USING (event_type, trans_id)
 WHERE a.n IS DISTINCT FROM b.n"""
 
 DAILY_SUMMARY = f"""{HITS},
@@ -179,6 +182,15 @@ SELECT city,
     terminal, n_reported, reported_amt, n_success
 FROM totals WHERE n_reported > 0 QUALIFY position <= 10"""
 
+CITY_CHANGES = f"""
+WITH {sql.located_successes()},
+sightings AS (
+    SELECT t.*, o.city AS seen_in, min(date_diff('second', o.trans_date, t.trans_date)) AS move_span
+    FROM s t JOIN s o ON {sql.in_band()} WHERE o.city IS NOT NULL GROUP BY ALL
+)
+SELECT trans_id, trans_date, card_num, city, move_span FROM sightings
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY move_span) = 2"""
+
 CITY_COUNTS = f"""
 SELECT trans_id, trans_date, card_num, city, n_cities, n_cities >= 2 AS city_changed
 FROM {sql.city_counts()}"""

@@ -28,13 +28,14 @@ def merged(dimension: Dimension, decided: str, editable: str = "true") -> str:
     """The history after the decisions. Only open versions that are ``editable`` change."""
     is_open = f"effective_to = {sql.OPEN} AND {editable}"
     adds = "action NOT IN ('overwrite', 'reject')"
+    overwritten = f"{is_open} AND action = 'overwrite' AND effective_from = start"
     attributes = ", ".join(
-        f"if({is_open} AND action = 'overwrite' AND effective_from = start, d.{name}, h.{name}) {name}"
-        for name in dimension.attributes
+        f"if({overwritten}, d.{name}, h.{name}) AS {name}" for name in dimension.attributes
     )
     return f"""
         SELECT {dimension.key}, {attributes}, effective_from,
-            if({is_open} AND {adds}, start - to_seconds(1), effective_to) AS effective_to, deleted_flg
+            if({is_open} AND {adds}, start - to_seconds(1), effective_to) AS effective_to,
+            deleted_flg
         FROM {dimension.history.name} h LEFT JOIN {decided} d USING ({dimension.key})
         UNION ALL
         SELECT * EXCLUDE (action), {sql.OPEN}, if(action = 'delete', 'Y', 'N')
@@ -51,7 +52,8 @@ MERGE_ACCOUNTS = merged(ACCOUNTS, _tonight(ACCOUNTS))
 MERGE_CARDS = merged(CARDS, _tonight(CARDS))
 
 MERGE_PREVIEW = sql.union_all(
-    f"""SELECT '{each.name}' AS table_name, {each.key} AS record_key, action, start AS effective_from
+    f"""SELECT '{each.name}' AS table_name, {each.key} AS record_key, action,
+        start AS effective_from
     FROM {_tonight(each)}"""
     for each in SOURCE_DIMENSIONS
 )

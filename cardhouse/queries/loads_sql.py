@@ -12,7 +12,8 @@ WITH named AS (
         regexp_extract(name[length(kind) + 2:], '^([0-9]{8})\.(txt|xlsx)$', 1) AS stamp
     FROM (SELECT file_path FROM drop_lines UNION SELECT file_path FROM drop_workbooks)
 )
-SELECT file_path, kind, if(stamp[5:] != '0000', try_strptime(stamp, '%d%m%Y')::DATE, NULL) batch_date,
+SELECT file_path, kind,
+    if(stamp[5:] != '0000', try_strptime(stamp, '%d%m%Y')::DATE, NULL) AS batch_date,
     CASE WHEN batch_date IS NOT NULL THEN 'pending' WHEN kind IS NOT NULL THEN 'bad_date'
         WHEN name GLOB '*.blackup' THEN 'archived' ELSE 'ignored' END AS status
 FROM named"""

@@ -44,7 +44,8 @@ GROUP BY ALL"""
 
 _PASSES = ", ".join(
     f"""risk_{n} AS MATERIALIZED (
-        SELECT terminal, avg(score) AS risk FROM edges JOIN score_{n - 1} USING (card_num) GROUP BY 1
+        SELECT terminal, avg(score) AS risk
+        FROM edges JOIN score_{n - 1} USING (card_num) GROUP BY 1
     ),
     score_{n} AS MATERIALIZED (
         SELECT card_num, (max(prior) + avg(risk)) / 2 AS score

@@ -37,3 +37,8 @@ def first_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     warehouse = empty_warehouse(spark)
     NightlyJob(warehouse, unpack_drop(spark, data_dir), source_of(spark, data_dir)).run(run_date)
     return load_status(warehouse)
+
+
+def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table is loaded and how many rows it holds, before any run."""
+    return load_status(working_copy(spark, data_dir))

@@ -139,7 +139,8 @@ LATENESS_PROFILE = """
 WITH t AS (
     SELECT trans_date::DATE AS day, (batch_date - day)::INT AS days_late, amt FROM fact_transactions
 )
-SELECT *, (SELECT avg((t.days_late <= g.days_late)::INT) FROM t WHERE t.day = g.day) AS share_arrived
+SELECT *,
+    (SELECT avg((t.days_late <= g.days_late)::INT) FROM t WHERE t.day = g.day) AS share_arrived
 FROM (
     SELECT day, days_late, count(*) AS n_rows, sum(amt)::DECIMAL(17, 2) AS total_amt
     FROM t GROUP BY ALL

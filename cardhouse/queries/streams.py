@@ -20,6 +20,7 @@ from cardhouse.sources.tables import Tables, read_table
 from cardhouse.streaming import ledgers, patterns
 from cardhouse.streaming.base import Feed, StreamJob
 from cardhouse.streaming.loads import FileIngest, HistoryUpdates
+from cardhouse.streaming.monitor import FeedMonitor
 
 DELIVERIES = 2
 
@@ -79,6 +80,11 @@ def card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(patterns.CardBursts(spark, _folder(spark)), data_dir)
 
 
+def feed_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each batch date brought, and how many of them late or too late."""
+    return _replay(FeedMonitor(spark, _folder(spark)), data_dir)
+
+
 def _folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 

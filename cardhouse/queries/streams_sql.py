@@ -60,3 +60,8 @@ numbered AS (
 SELECT card_num, min(trans_date) AS first_dt, max(trans_date) AS last_dt, count(*) AS n_rows,
     {sql.REJECTS} AS n_rejects
 FROM numbered GROUP BY card_num, burst HAVING n_rejects >= 3"""
+
+FEED_FIGURES = """
+SELECT batch_date, count(*) AS n_rows, count(*) FILTER (trans_date < batch_date) AS n_late,
+    count(*) FILTER (trans_date < batch_date - 3) AS n_too_late, min(trans_date) AS oldest
+FROM fact_transactions GROUP BY ALL"""

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,14 +17,29 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach. It goes when the application ends."""
+    """Make a new folder that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     folder = Location(spark, f"{_checkpoint_dir(spark)}/cardhouse-{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside, so that a long-running job does not hoard them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -49,5 +66,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """Run independent jobs side by side. A failure is raised only once all have ended."""
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        in_session = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, job) for job in in_session]
     return [future.result() for future in futures]

@@ -47,7 +47,7 @@ class TableSpec:
 
 
 def by_day(name: str, time: str, **types: T.DataType) -> TableSpec:
-    """A table of the given columns, partitioned by ``trans_day``, the day of its column ``time``."""
+    """A table of the given columns, partitioned by ``trans_day``: the day of column ``time``."""
     derived = {"trans_day": f"CAST({time} AS DATE)"}
     return TableSpec(name, {**types, "trans_day": DATE}, partition="trans_day", derived=derived)
 

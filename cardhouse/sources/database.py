@@ -11,14 +11,22 @@ from cardhouse.functions.time import instant, whole_seconds
 from cardhouse.schemas import SINCE_EVER, Dimension
 from cardhouse.sources.tables import Tables
 
+_JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+
 
 def conform(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Source rows under the warehouse's names and types, without padding or ``create_dt``."""
-    columns = []
-    for name, kind in dimension.staged_changes.types.items():
-        value = f"CAST(`{dimension.source_names.get(name, name)}` AS {kind.simpleString()})"
-        columns.append(f"rtrim({value}) AS {name}" if name in dimension.padded else f"{value} {name}")
-    return rows.selectExpr(*columns)
+    """Source rows under the warehouse's names and types, without padding or ``create_dt``.
+
+    The key and the attributes are matched by position, so the source may name them as it likes.
+    """
+    named = rows.select(*_business_columns(rows), "update_dt").toDF(*dimension.staged_changes.types)
+    trimmed = named.withColumns({name: F.rtrim(name) for name in dimension.padded})
+    types = dimension.staged_changes.types.items()
+    return trimmed.selectExpr(*(f"CAST({name} AS {kind.simpleString()})" for name, kind in types))
+
+
+def _business_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.lower() not in ("create_dt", "update_dt")]
 
 
 def as_changes(rows: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ class JdbcSource(Source):
     ):
         self._spark = spark
         self._url = url
-        self._properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
+        self._properties = {**_JDBC_DEFAULTS, **(properties or {})}
         self._schema = schema
         self._partitions = partitions
         self._ranges: dict[str, list[str]] = {}
@@ -92,12 +100,7 @@ class JdbcSource(Source):
     def raw(self, dimension: Dimension) -> DataFrame:
         if dimension.name not in self._ranges:
             self._ranges[dimension.name] = self._key_ranges(dimension)
-        return self._spark.read.jdbc(
-            self._url,
-            self._table(dimension),
-            predicates=self._ranges[dimension.name],
-            properties=self._properties,
-        )
+        return self._read(self._table(dimension), self._ranges[dimension.name])
 
     def _updated(self, dimension: Dimension, since: datetime) -> DataFrame:
         (latest,) = self._values(f"SELECT MAX(update_dt) AS latest FROM {self._table(dimension)}")
@@ -107,7 +110,8 @@ class JdbcSource(Source):
 
     def _key_ranges(self, dimension: Dimension) -> list[str]:
         """Conditions that share out all keys. The database picks the cuts, in its own collation."""
-        table, key = self._table(dimension), dimension.source.columns[0]
+        table = self._table(dimension)
+        key = _business_columns(self._read(table))[0]
         (size,) = self._values(f"SELECT COUNT(*) AS n_rows FROM {table}")
         step = size // self._partitions + 1
         places = ", ".join(str(step * index) for index in range(self._partitions))
@@ -127,5 +131,9 @@ class JdbcSource(Source):
 
     def _values(self, query: str) -> list:
         """The first column of a query with few rows, in the order of its last column."""
-        rows = self._spark.read.jdbc(self._url, f"({query}) answer", properties=self._properties)
-        return [row[0] for row in sorted(rows.collect(), key=lambda row: row[-1])]
+        rows = self._read(f"({query}) answer").collect()
+        return [row[0] for row in sorted(rows, key=lambda row: row[-1])]
+
+    def _read(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        reader = self._spark.read
+        return reader.jdbc(self._url, table, predicates=ranges, properties=self._properties)

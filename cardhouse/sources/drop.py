@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
 from posixpath import dirname
@@ -69,12 +70,16 @@ def _date(kind: str) -> Column:
 class DropFolder:
     """A drop with any depth of subfolders. Files go by their path relative to it.
 
-    As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden. In an ``escaped`` drop
-    all names are stored percent-encoded, so that any path can be kept and none is hidden.
+    As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+
+    Attributes:
+        archive_path: Where loaded files go, on the same storage; by default they stay in place.
+        escaped: All names are stored percent-encoded, so that any path fits and none is hidden.
     """
 
     spark: SparkSession
     path: str
+    archive_path: str | None = None
     escaped: bool = False
 
     def files(self, kind: str | None = None) -> DataFrame:
@@ -84,7 +89,7 @@ class DropFolder:
 
     def describe(self, files: DataFrame) -> DataFrame:
         """Add the relative ``file_path`` to rows with a ``file_uri``, and ``classify`` it."""
-        root = self._uri().partition(":")[2].lstrip("/")
+        root = self._uri(self.path).partition(":")[2].lstrip("/")
         # Unlike in a web form, a plus sign in a URI's path does not stand for a space.
         full = "url_decode(replace(regexp_replace(file_uri, '^[^:]*:/*', ''), '+', '%2B'))"
         path = F.expr(f"substring({full}, {len(root) + 2})")
@@ -105,21 +110,19 @@ class DropFolder:
 
     def archive(self, files: DataFrame) -> None:
         """Rename the listed files so that they are no longer pending. Safe to repeat."""
-        root, escaped = self._uri(), self.escaped
-        paths = files.select("file_path").hint("rebalance")
-        paths.foreachPartition(lambda rows: _archive(rows, root, escaped))
+        target = self._uri(self.archive_path or self.path)
+        move = partial(_archive, self._uri(self.path), target, self.escaped)
+        tasks = self.spark.sparkContext.defaultParallelism
+        files.select("file_path").repartition(tasks).foreachPartition(move)
 
     def deliver(self, pieces: DataFrame) -> None:
         """Write files from rows of ``file_path``, ``position`` and a ``piece`` of their bytes."""
-        root, escaped = self._uri(), self.escaped
+        write = partial(_write, self._uri(self.path), self.escaped)
         in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "position")
-        written = in_order.select("file_path", "piece").mapInArrow(
-            lambda batches: _write(batches, root, escaped), "file_path string"
-        )
-        written.write.format("noop").mode("append").save()
+        in_order.mapInArrow(write, pieces.schema).write.format("noop").mode("append").save()
 
-    def _uri(self) -> str:
-        return Location(self.spark, self.path).uri.rstrip("/")
+    def _uri(self, path: str) -> str:
+        return Location(self.spark, path).uri.rstrip("/")
 
     def _reader(
         self, kind: str | None, streaming: bool = False
@@ -138,7 +141,7 @@ def text_pieces(lines: DataFrame) -> DataFrame:
 
 def workbook_pieces(workbooks: DataFrame) -> DataFrame:
     """Whole files as input for ``DropFolder.deliver``."""
-    return workbooks.selectExpr("file_path", "0L AS position", "content AS piece")
+    return workbooks.selectExpr("file_path", "1L AS position", "content AS piece")
 
 
 def _stored_name(file_path: str, escaped: bool) -> str:
@@ -154,26 +157,33 @@ def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _archive(rows: Iterator[Row], uri: str, escaped: bool) -> None:
-    system, root = _open_root(uri)
+def _archive(drop_uri: str, archive_uri: str, escaped: bool, rows: Iterator[Row]) -> None:
+    """Move each file to a free archived name, so that an earlier copy of it is kept too."""
+    system, drop = _open_root(drop_uri)
+    _, archive = _open_root(archive_uri)
     for row in rows:
-        path = f"{root}/{_stored_name(row.file_path, escaped)}"
-        if system.get_file_info(path).is_file:
-            stems = chain([path], (f"{path}.{number}" for number in count(2)))
-            names = (stem + ARCHIVE_SUFFIX for stem in stems)
-            system.move(path, next(n for n in names if not system.get_file_info(n).is_file))
+        name = _stored_name(row.file_path, escaped)
+        if system.get_file_info(f"{drop}/{name}").is_file:
+            copies = chain([""], (f".{number}" for number in count(2)))
+            targets = (f"{archive}/{name}{copy}{ARCHIVE_SUFFIX}" for copy in copies)
+            target = next(path for path in targets if not system.get_file_info(path).is_file)
+            system.create_dir(dirname(target))
+            system.move(f"{drop}/{name}", target)
 
 
-def _write(batches: Iterator[pa.RecordBatch], uri: str, escaped: bool) -> Iterator[pa.RecordBatch]:
+def _write(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file to a hidden name and then move it into place, so a retry is harmless."""
     system, root = _open_root(uri)
-    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for file_path, rows in groupby(pieces, key=itemgetter(0)):
+    pieces = (row for batch in batches for row in batch.to_pylist())
+    for file_path, rows in groupby(pieces, key=itemgetter("file_path")):
         path = f"{root}/{_stored_name(file_path, escaped)}"
         unfinished = f"{dirname(path)}/.{uuid4().hex}"
         system.create_dir(dirname(path))
         with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
-            for _, piece in rows:
-                file.write(piece)
+            for index, row in enumerate(rows):
+                if index == 0 and row["position"] > 1:
+                    # Without a line for the lost header, the first record would be taken for it.
+                    file.write(b"\n")
+                file.write(row["piece"])
         system.move(unfinished, path)
     return iter(())

@@ -1,5 +1,6 @@
 """Small file operations on any storage that Spark is set up for."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,19 @@ class Location:
         """Create an empty file, which appears at once or not at all."""
         self._system.createNewFile(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, for the life of the application.
+
+        Returns:
+            A function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove

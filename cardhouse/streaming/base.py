@@ -1,13 +1,14 @@
 """What the streaming jobs share: the feed they read, their life cycle and their logs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardhouse.runtime import scratch_scope
 from cardhouse.schemas import LONG, TableSpec
 from cardhouse.sources.filesystem import Location
 from cardhouse.sources.tables import no_rows, with_derived_columns
@@ -61,7 +62,11 @@ class MicroBatchJob(StreamJob):
         """Apply one batch. After a stop Spark hands over the last one again, to the same effect."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.process(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(process)
 
 
 class BatchLog:
@@ -73,11 +78,18 @@ class BatchLog:
         self._partition = spec.partition
         self._path = f"{root}/{spec.name}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, as_arrived: bool = False) -> None:
+        """Store a batch's rows, in place of any that it has stored before.
+
+        Args:
+            as_arrived: The rows are still in the order of the feed, so each task holds few dates.
+                Other rows are regrouped by date first, which avoids a flood of small files.
+        """
         rows = with_derived_columns(rows, self._spec).withColumn("batch_id", F.lit(batch_id))
-        rows.select(self._spec.columns).write.option("partitionOverwriteMode", "dynamic").parquet(
-            self._path, mode="overwrite", partitionBy=[self._partition, "batch_id"]
-        )
+        if not as_arrived:
+            rows = rows.hint("rebalance", self._partition)
+        writer = rows.select(self._spec.columns).write.partitionBy(self._partition, "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
     def dates(self) -> list[date]:
         return Location(self._spark, self._path).partition_dates(self._partition)
@@ -89,3 +101,8 @@ class BatchLog:
             return no_rows(self._spark, self._spec)
         reader = self._spark.read.schema(self._spec.schema).option("basePath", self._path)
         return reader.parquet(*(f"{self._path}/{self._partition}={day}" for day in wanted))
+
+
+def latest_values(logged: DataFrame, keys: Iterable[str], values: Iterable[str]) -> DataFrame:
+    """Read a ``BatchLog`` as upserts: for each key, the values that the latest batch stored."""
+    return logged.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))

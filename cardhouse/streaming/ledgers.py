@@ -14,7 +14,7 @@ from cardhouse.functions.time import day_of, hour_start
 from cardhouse.operators.days import distinct_dates
 from cardhouse.schemas import DATE, HIT, LONG, OPERATION, TEXT, TIME, TOTAL, TableSpec, by_day
 from cardhouse.sources.tables import Tables
-from cardhouse.streaming.base import BatchLog, MicroBatchJob, StreamJob
+from cardhouse.streaming.base import BatchLog, MicroBatchJob, StreamJob, latest_values
 
 
 class DocumentAlerts(StreamJob):
@@ -44,7 +44,8 @@ class UniqueTransactions(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = _earlier_rows(self._log, batch, batch_id)
-        both = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(seen, True)
+        new = batch.withColumn("batch_id", F.lit(batch_id))
+        both = new.unionByName(seen, allowMissingColumns=True)
         first_seen = both.groupBy(*OPERATION).agg(F.min("batch_id").alias("batch_id"))
         self._log.append(first_seen.where(F.col("batch_id") == batch_id), batch_id)
 
@@ -66,7 +67,8 @@ class TerminalHours(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = batch.withColumn("hour_start", hour_start("trans_date"))
         added = hours.groupBy(*self._KEY).agg(*outcome_totals(), F.lit(True).alias("changed"))
-        both = added.unionByName(self._latest(_earlier_rows(self._log, batch, batch_id)), True)
+        stored = latest_values(_earlier_rows(self._log, batch, batch_id), self._KEY, self._TOTALS)
+        both = added.unionByName(stored, allowMissingColumns=True)
         totals = both.groupBy(*self._KEY).agg(
             *(F.sum(name).cast(kind).alias(name) for name, kind in self._TOTALS.items()),
             F.bool_or("changed").alias("changed"),
@@ -74,11 +76,7 @@ class TerminalHours(MicroBatchJob):
         self._log.append(totals.where("changed"), batch_id)
 
     def results(self) -> DataFrame:
-        return self._latest(self._log.read())
-
-    def _latest(self, logged: DataFrame) -> DataFrame:
-        latest = (F.max_by(name, "batch_id").alias(name) for name in self._TOTALS)
-        return logged.groupBy(*self._KEY).agg(*latest)
+        return latest_values(self._log.read(), self._KEY, self._TOTALS)
 
 
 def _earlier_rows(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -50,7 +50,7 @@ class PatternStream(MicroBatchJob):
         timely = batch.where(~too_late)
         jobs = [
             lambda: distinct_dates(timely, F.explode(days_reached(self.lookahead, self.lookback))),
-            lambda: self._buffer.append(timely, batch_id),
+            lambda: self._buffer.append(timely, batch_id, as_arrived=True),
             lambda: self._late.append(batch.where(too_late), batch_id),
         ]
         touched, _, _ = concurrently(self.spark, jobs)
@@ -86,11 +86,17 @@ class WindowPatternStream(PatternStream):
 class MultiCityAlerts(WindowPatternStream):
     """Successes on a card that has been used in two or more cities within the hour."""
 
-    output = by_day("alerts", "event_dt", trans_id=TEXT, event_dt=TIME, card_num=TEXT, n_cities=LONG)
+    output = by_day(
+        "alerts", "event_dt", trans_id=TEXT, event_dt=TIME, card_num=TEXT, n_cities=LONG
+    )
     lookback = TRAVEL_SECONDS
 
     def __init__(
-        self, spark: SparkSession, folder: str, terminals: History, max_days_late: int = MAX_DAYS_LATE
+        self,
+        spark: SparkSession,
+        folder: str,
+        terminals: History,
+        max_days_late: int = MAX_DAYS_LATE,
     ):
         super().__init__(spark, folder, max_days_late)
         self._terminals = terminals
@@ -164,7 +170,8 @@ class CardBursts(PatternStream):
     )
 
     def results(self) -> DataFrame:
-        return super().results().where(f"is_whole AND n_rejects >= {BURST_REJECTS}").drop("is_whole")
+        whole = super().results().where("is_whole").drop("is_whole")
+        return whole.where(F.col("n_rejects") >= BURST_REJECTS)
 
     def _revise(self, days: list[date]) -> None:
         eve = days[0] - timedelta(1)

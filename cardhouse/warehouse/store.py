@@ -34,7 +34,8 @@ class StoredTable:
     @property
     def version(self) -> str:
         """The name of the folder that holds the current rows."""
-        return max(Location(self._spark, f"{self._folder}/_versions").names(), default=_FIRST_VERSION)
+        markers = Location(self._spark, f"{self._folder}/_versions").names()
+        return max(markers, default=_FIRST_VERSION)
 
     @property
     def path(self) -> str:
@@ -50,7 +51,7 @@ class StoredTable:
             parts.append(read_table(self._spark, self._base, self._spec))
         if Location(self._spark, path).exists():
             parts.append(self._spark.read.schema(self._spec.schema).parquet(path))
-        return union_all(parts).select(self._spec.columns) if parts else no_rows(self._spark, self._spec)
+        return union_all(parts or [no_rows(self._spark, self._spec)]).select(self._spec.columns)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Store the rows, or none, unless the table exists."""
@@ -112,7 +113,8 @@ class StoredTable:
             return rows.write
         # Rebalancing splits a large date over many tasks and gives a small one a single file.
         sized = rows.hint("rebalance", spec.partition)
-        return sized.sortWithinPartitions(spec.partition, *spec.order).write.partitionBy(spec.partition)
+        in_order = sized.sortWithinPartitions(spec.partition, *spec.order)
+        return in_order.write.partitionBy(spec.partition)
 
     def _rests_on_base(self) -> bool:
         return (

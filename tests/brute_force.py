@@ -29,7 +29,8 @@ def sheet_cells(content: bytes, sheet: str) -> dict[int, dict[str, str | date]]:
     target = re.search(f'Id="{link[1]}"[^>]* Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]
     shared = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""))
     rows = {}
-    for letter, number, kind, xml in re.findall(r'<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', parts[target]):
+    cells = re.findall(r'<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', parts[target])
+    for letter, number, kind, xml in cells:
         text = re.sub("<.*?>", "", xml)
         if 't="s"' in kind:
             text = re.sub("<.*?>", "", shared[int(text)])
@@ -107,7 +108,8 @@ def apply_one_by_one(
 def winner(versions: list[dict], dimension: schemas.Dimension) -> dict | None:
     """The version with the latest start, then the greatest row."""
     order = ["effective_from", *dimension.history.columns]
-    return max(versions, key=lambda row: [(row[c] is not None, row[c]) for c in order], default=None)
+    ranked = sorted(versions, key=lambda row: [(row[c] is not None, row[c]) for c in order])
+    return ranked[-1] if ranked else None
 
 
 def nightly_run(db: Database, run_date: date, only_that_date: bool = False) -> list[tuple]:
@@ -116,7 +118,8 @@ def nightly_run(db: Database, run_date: date, only_that_date: bool = False) -> l
     for table in ("drop_lines", "drop_workbooks"):
         db.execute(f"CREATE TABLE IF NOT EXISTS all_{table} AS FROM {table}")
         names = f"%{run_date:%d%m%Y}.%" if only_that_date else "%"
-        db.execute(f"CREATE OR REPLACE TABLE {table} AS FROM all_{table} WHERE file_path LIKE '{names}'")
+        files = f"FROM all_{table} WHERE file_path LIKE '{names}'"
+        db.execute(f"CREATE OR REPLACE TABLE {table} AS {files}")
 
     db.execute(f"CREATE OR REPLACE TABLE arrived AS {loads_sql.LOAD_TRANSACTIONS}")
     db.execute("INSERT INTO fact_transactions FROM arrived")

@@ -152,10 +152,15 @@ def _lines(random: Random, stored: list[dict]) -> list[dict]:
         lambda line: line.replace(";", "\N{NO-BREAK SPACE};\t") + "\r",
         lambda line: line + ';"extra',
     ]
-    files = {"a/transactions_31022024.txt": ["x"], "a/notes.txt": [], "transactions_01032024.txt": []}
+    files = {
+        "a/transactions_31022024.txt": ["x"],
+        "a/notes.txt": [],
+        "transactions_01032024.txt": [],
+    }
     for folder in FOLDERS:
         for day in FILE_DATES:
-            rows = _transactions(random, [at(f"{day:%m-%d}")], episodes=8) + random.sample(stored, 5)
+            rows = _transactions(random, [at(f"{day:%m-%d}")], episodes=8)
+            rows += random.sample(stored, 5)
             lines = [_line(row) for row in rows]
             lines += [spoil(random.choice(lines)) for spoil in random.sample(damage, 3)]
             files[f"{folder}/transactions_{day:%d%m%Y}.txt"] = lines
@@ -181,7 +186,8 @@ def _workbooks(random: Random) -> list[dict]:
                 for key in random.choices([*KEYS["terminals"], None], k=4)
             ]
             dates = [*EXPIRIES, *FILE_DATES, "2024-03-01", "2024-02-20", "2024-02-30", "soon"]
-            entries = [[when, random.choice(POOLS["passport_num"])] for when in random.sample(dates, 9)]
+            passports = POOLS["passport_num"]
+            entries = [[when, random.choice(passports)] for when in random.sample(dates, 9)]
             files[f"{folder}/terminals_{day:%d%m%Y}.xlsx"] = workbook(
                 {"cover": [["x"], ["y"]], "terminals": [["id"], [], *terminals]}
             )

@@ -113,7 +113,8 @@ def workbook(sheets: dict[str, Sequence[Sequence] | str], properties: str = "")
             return f'<c r="{address}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
         text = f"<t>{escape(value)}</t>"
         if turn % 3 == 0:
-            text = f"<r><rPr><b/></rPr><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r>"
+            bold, plain = escape(value[:1]), escape(value[1:])
+            text = f"<r><rPr><b/></rPr><t>{bold}</t></r><r><t>{plain}</t></r>"
         if turn % 2:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
         shared.append(f"<si>{text}</si>")
@@ -128,7 +129,8 @@ def workbook(sheets: dict[str, Sequence[Sequence] | str], properties: str = "")
         return f'<row r="{number}">{"".join(cells)}</row>' if cells else ""
 
     formats = "http://schemas.openxmlformats.org"
-    main, links = f"{formats}/spreadsheetml/2006/main", f"{formats}/officeDocument/2006/relationships"
+    main = f"{formats}/spreadsheetml/2006/main"
+    links = f"{formats}/officeDocument/2006/relationships"
     parts, entries = {}, ""
     targets = f'<Relationship Id="s" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>'
     for index, (name, rows) in enumerate(sheets.items()):
@@ -140,7 +142,8 @@ def workbook(sheets: dict[str, Sequence[Sequence] | str], properties: str = "")
     parts["sharedStrings.xml"] = f'<sst xmlns="{main}">{"".join(shared)}</sst>'
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{targets}</Relationships>"
     parts["workbook.xml"] = (
-        f'<workbook xmlns="{main}" xmlns:r="{links}">{properties}<sheets>{entries}</sheets></workbook>'
+        f'<workbook xmlns="{main}" xmlns:r="{links}">'
+        f"{properties}<sheets>{entries}</sheets></workbook>"
     )
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:

@@ -90,7 +90,8 @@ def test_many_changes_at_once_equal_one_after_another(spark, seed):
         for tick in random.sample(TICKS, random.randint(0, 5))
     ]
     history = history_of(spark, rows)
-    plan = plan_merge(history.live(), frame(spark, CARDS.staged_changes, changes), CARDS.key, RUN_DATE)
+    staged = frame(spark, CARDS.staged_changes, changes)
+    plan = plan_merge(history.live(), staged, CARDS.key, RUN_DATE)
     assert bag(apply_merge(history, plan)) == tuples(apply_one_by_one(rows, changes, CARDS))
 
 

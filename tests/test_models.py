@@ -15,7 +15,8 @@ from tests.support import at, bag, database, transaction, version, write_tables
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +51,13 @@ def test_alert_propensity_labels_every_earlier_card(spark, small_dir):
         )
         FROM facts WHERE card_num IS NOT NULL AND trans_date < DATE '2024-02-22'
     """)
-    assert bag(models.alert_propensities(spark, small_dir).drop("score")) == bag(expected.fetchall())
+    labels = models.alert_propensities(spark, small_dir).drop("score")
+    assert bag(labels) == bag(expected.fetchall())
 
 
 @pytest.mark.parametrize(
-    ("query", "outcome"), [(models.reject_risks, "is_reject"), (models.alert_propensities, "was_hit")]
+    ("query", "outcome"),
+    [(models.reject_risks, "is_reject"), (models.alert_propensities, "was_hit")],
 )
 def test_scores_do_not_depend_on_the_future(spark, messy_dir, other_future_dir, query, outcome):
     one, other = query(spark, messy_dir), query(spark, other_future_dir)
@@ -93,7 +96,8 @@ def test_the_same_purchase_is_anomalous_only_for_the_card_that_never_makes_it(sp
     habits = {"modest": (12, 20, "north"), "lavish": (3, 9000, "south")}
     for card, (hour, amount, place) in habits.items():
         for day in range(40):
-            time, spent = at("01-01") + timedelta(day, hours=hour), amount + random.randrange(amount)
+            time = at("01-01") + timedelta(day, hours=hour)
+            spent = amount + random.randrange(amount)
             rows.append(transaction("usual", time, spent, card_num=card, terminal=place))
         rows.append(transaction(card, at("02-20 03:00"), 12000, card_num=card, terminal="south"))
     terminals = [version(terminal_id=name, terminal_city=name) for name in ("north", "south")]
@@ -113,6 +117,8 @@ def test_the_same_purchase_is_anomalous_only_for_the_card_that_never_makes_it(sp
 
 def test_every_messy_row_gets_a_score(spark, messy_dir):
     scored = models.anomaly_scores(spark, messy_dir).collect()
-    stored = database(messy_dir).execute("SELECT trans_id, trans_date, card_num FROM fact_transactions")
+    stored = database(messy_dir).execute(
+        "SELECT trans_id, trans_date, card_num FROM fact_transactions"
+    )
     assert bag(row[:3] for row in scored) == bag(stored.fetchall())
     assert all(isfinite(row.score) and row.score >= 0 for row in scored)

@@ -105,6 +105,15 @@ def test_marks_advance(spark, messy_dir):
     assert bag(loads.advance_marks(spark, messy_dir)) == bag(expected.fetchall())
 
 
+def test_status_before_any_run(spark, small_dir):
+    status = {row.table_name: row for row in nightly.warehouse_status(spark, small_dir).collect()}
+    (expected,) = database(small_dir).sql("""
+        SELECT table_name, schema_name, max_update_dt, (SELECT count(*) FROM dim_cards_hist)
+        FROM load_marks WHERE table_name = 'cards'
+    """).fetchall()
+    assert len(status) == 6 and tuple(status["cards"]) == expected
+
+
 def test_an_empty_drop_changes_nothing(spark, small_dir):
     warehouse = working_copy(spark, small_dir)
     NightlyJob(warehouse, empty_drop(spark), source_of(spark, small_dir)).run(RUN_DATE)
@@ -127,10 +136,11 @@ def test_command_line_with_a_branch_that_delivers_late(spark, tmp_path, capsys):
         (inbox / branch).mkdir(parents=True)
         text = f"header\n{branch};2024-02-25 10:00:00;1;K;PAYMENT;SUCCESS;T\n"
         (inbox / branch / "transactions_02032024.txt").write_text(text)
-        inputs = ["--drop", str(inbox), "--source-dir", base]
+        inputs = ["--drop", str(inbox), "--archive", str(tmp_path / "done"), "--source-dir", base]
         cli.main(["nightly", "--warehouse", root, "--date", "2024-03-02", *inputs])
     create_warehouse(warehouse)
 
+    assert (tmp_path / "done/late/transactions_02032024.txt.blackup").exists()
     report = read_report(warehouse).select("trans_id", "event_type")
     assert bag(report) == bag([("early", "2"), ("late", "2")])
     cli.main(["status", "--warehouse", root])

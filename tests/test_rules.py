@@ -116,7 +116,8 @@ def hits(spark, data_dir):
 
 @pytest.mark.parametrize("name", sorted({row["trans_id"].split("-")[0] for row in TRANSACTIONS}))
 def test_rules_broken(hits, name):
-    assert "".join(sorted(hit.event_type for hit in hits if hit.trans_id == name)) == EXPECTED.get(name, "")
+    broken = sorted(hit.event_type for hit in hits if hit.trans_id == name)
+    assert broken == list(EXPECTED.get(name, ""))
 
 
 def test_nothing_else_is_reported(hits):

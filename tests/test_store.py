@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cardhouse.runtime import CHECKPOINT_DIR, concurrently, scratch_folder
+from cardhouse.runtime import CHECKPOINT_DIR, concurrently, scratch_folder, scratch_scope
 from cardhouse.schemas import DATE, TEXT, TableSpec
+from cardhouse.sources.filesystem import Location
 from cardhouse.warehouse.store import Warehouse
 from tests.support import bag, frame
 
@@ -60,6 +61,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder.parent == Path(shared.removeprefix("file:"))
 
 
+def test_a_scope_removes_just_the_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = concurrently(spark, [lambda: scratch_folder(spark, "test")])
+    after = scratch_folder(spark, "test")
+    left = [path for path in (before, inside, after) if Location(spark, path).exists()]
+    assert left == [before, after]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

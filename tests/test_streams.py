@@ -13,6 +13,7 @@ from cardhouse.sources.tables import Tables
 from cardhouse.streaming import ledgers, patterns
 from cardhouse.streaming.base import Feed
 from cardhouse.streaming.loads import FileIngest, HistoryUpdates
+from cardhouse.streaming.monitor import FeedMonitor
 from tests.support import assert_matches_sql, at, frame, transaction, version, write_tables
 
 CUTS = ["2000-01-01", "2024-02-27", "2024-02-28", "2024-03-01", "2100-01-01"]
@@ -43,8 +44,9 @@ def drain_with_failure(job, stream):
         (patterns.ProbingAlerts, schemas.CARDS, streams_sql.PROBING_ALERTS),
         (patterns.RejectRetries, None, streams_sql.REJECT_RETRIES),
         (patterns.CardBursts, None, streams_sql.CARD_BURSTS),
+        (FeedMonitor, None, streams_sql.FEED_FIGURES),
     ],
-    ids=["unique", "hours", "cities", "probing", "retries", "bursts"],
+    ids=["unique", "hours", "cities", "probing", "retries", "bursts", "monitor"],
 )
 def test_batches_and_failures_do_not_matter(spark, messy_dir, tmp_path, kind, history, sql):
     tables = Tables.in_folder(spark, messy_dir)
@@ -74,7 +76,9 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path):
         job.drain(feed.stream())
         return [alert.trans_id for alert in job.results().collect()]
 
-    rejects = [transaction("r", at(f"02-01 23:5{n}"), 900 - n, oper_result="REJECT") for n in range(3)]
+    rejects = [
+        transaction("r", at(f"02-01 23:5{n}"), 900 - n, oper_result="REJECT") for n in range(3)
+    ]
     assert alerts_after(*rejects) == []
     assert alerts_after(transaction("paid", at("02-02 00:01"))) == ["paid"]
     assert alerts_after(transaction("between", at("02-01 23:59"), 5000)) == []

@@ -94,7 +94,8 @@ def deliver(spark, warehouse, inbox):
 
     def write_and_load(branch, lines):
         (inbox / branch).mkdir(parents=True, exist_ok=True)
-        (inbox / branch / NAME).write_bytes("\n".join(["\N{BYTE ORDER MARK}header", *lines]).encode())
+        text = "\n".join(["\N{BYTE ORDER MARK}header", *lines])
+        (inbox / branch / NAME).write_bytes(text.encode())
         load_transactions(warehouse, DropFolder(spark, str(inbox)), MARCH_1)
         return sorted(row.trans_id for row in warehouse[schemas.TRANSACTIONS].read().collect())
 
@@ -106,7 +107,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(configure, wareh
     lines = {n: line(str(n)) if n % 7 else f"broken\r{n}\r" for n in range(2, 300)}
     loaded = deliver("ветка 50%", lines.values())
 
-    assert warehouse[schemas.STAGED_TRANSACTIONS].read().select("split_start").distinct().count() > 9
+    staged = warehouse[schemas.STAGED_TRANSACTIONS].read()
+    assert staged.select("split_start").distinct().count() > 9
     assert loaded == sorted(str(n) for n in lines if n % 7)
     assert bag(warehouse[schemas.QUARANTINED_LINES].read()) == bag(
         (f"ветка 50%/{NAME}", n, text, "too_few_fields", MARCH_1)
