@@ -60,8 +60,16 @@ def city_turnover(tables: Tables) -> DataFrame:
         .agg(*outcome_totals())
     )
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = finest.rollup(levels).agg(depth, *_summed("n_rows"))
-    return totals.select("depth", *finest.columns)
+    # A rollup of nothing has no grand total, so one row of zeros is always summed in.
+    zeros = finest.sparkSession.range(1, numPartitions=1).selectExpr(
+        "0 AS n_rows", "0 AS n_rejects", "0 AS success_amt"
+    )
+    totals = finest.unionByName(zeros, allowMissingColumns=True).rollup(levels)
+    return (
+        totals.agg(depth, *_summed("n_rows"))
+        .where("n_rows > 0 OR depth = 0")
+        .select("depth", *finest.columns)
+    )
 
 
 def _summed(count_name: str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.text import full_name
-from cardhouse.operators.periods import Periods, intersect
+from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.runtime import concurrently
 from cardhouse.sources.tables import Tables
 
@@ -19,8 +19,8 @@ def identity() -> list[Column]:
 class Owners:
     """The timelines that lead from a card through its account to a client.
 
-    The histories are combined with each other first, so that transactions, which are far more
-    numerous, go through as few joins as possible.
+    A rule that tests every transaction combines the timelines first, so that the transactions go
+    through one join. A rule that has already narrowed them down to hits looks those up in turn.
     """
 
     def __init__(self, tables: Tables):
@@ -45,18 +45,16 @@ class Owners:
     @property
     def holder(self) -> Periods:
         """An account's client and their expiry dates. First versions also cover earlier times."""
-        return self._holder(backdate=True)
-
-    @property
-    def recorded_holder(self) -> Periods:
-        """Like ``holder``, but only at times that both histories cover."""
-        return self._holder(backdate=False)
-
-    def _holder(self, backdate: bool) -> Periods:
-        accounts = self._tables.accounts.timeline("client", "valid_to", backdate=backdate)
-        clients = self._tables.clients.timeline(*identity(), "passport_valid_to", backdate=backdate)
+        accounts = self._tables.accounts.timeline("client", "valid_to", backdate=True)
+        clients = self._tables.clients.timeline(*identity(), "passport_valid_to", backdate=True)
         return intersect(accounts, clients, "client")
 
+    def identify(self, hits: DataFrame, *, backdate: bool, how: str) -> DataFrame:
+        """Add the ``identity`` of the client who held each hit's account at the time."""
+        accounts = self._tables.accounts.timeline("client", backdate=backdate)
+        clients = self._tables.clients.timeline(*identity(), backdate=backdate)
+        return join_at(join_at(hits, accounts, "account_num", how=how), clients, "client", how=how)
+
 
 def blocked_passports(blacklist: DataFrame) -> DataFrame:
     """Each listed ``passport_num`` with its ``n_entries`` and the date it is ``blocked_from``."""

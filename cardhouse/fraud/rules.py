@@ -70,8 +70,9 @@ class Screening:
     def multi_city(self, transactions: DataFrame) -> DataFrame:
         """Successes on a card that has been used in two cities within the travel time."""
         moves = card_moves(transactions, self._tables.terminals, self._thresholds.travel_seconds)
-        on_cards = join_at(moves.where("city_changed"), self._owners.issued_card, "card_num")
-        return _hits(join_at(on_cards, self._owners.holder, "account_num"), F.lit(MULTI_CITY))
+        cards = self._owners.issued_card
+        found = join_at(moves.where("city_changed"), cards, "card_num", like=transactions)
+        return _hits(self._owners.identify(found, backdate=True, how="inner"), F.lit(MULTI_CITY))
 
     def amount_probing(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Successes that end a run of falling rejects on an account, with or without a client."""
@@ -83,7 +84,7 @@ class Screening:
             limits.probing_seconds,
             tie_break,
         )
-        named = join_at(found, self._owners.recorded_holder, "account_num", how="left")
+        named = self._owners.identify(found, backdate=False, how="left")
         return _hits(named, F.lit(AMOUNT_PROBING))
 
     def all_hits(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:

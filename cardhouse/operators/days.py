@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 from cardhouse.functions.time import DAY, day_of, epoch_second, instant, seconds
 
 
-def days_reached(before: int, after: int) -> Column:
-    """The days from ``before`` seconds before a transaction to ``after`` seconds after it."""
-    time = F.col("trans_date")
-    return F.sequence((time - seconds(before)).cast("date"), (time + seconds(after)).cast("date"))
-
-
 def in_day_groups(rows: DataFrame, lookback: int) -> DataFrame:
     """Put each row under its own ``group_day`` and under each later day that looks back to it.
 
@@ -77,6 +71,13 @@ def day_bounds(transactions: DataFrame) -> DataFrame:
     )
 
 
+def days_in_reach(transactions: DataFrame, before: int, after: int) -> list[date]:
+    """The days from ``before`` seconds before any transaction to ``after`` seconds after it."""
+    first, last = F.col("day_first") - seconds(before), F.col("day_last") + seconds(after)
+    reached = F.explode(F.sequence(first.cast("date"), last.cast("date")))
+    return sorted({row[0] for row in day_bounds(transactions).select(reached).collect()})
+
+
 def daily_working_sets(transactions: DataFrame, lookback: int) -> DataFrame:
     """Each day's transactions and those up to ``lookback`` seconds before its first one.
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import instant
@@ -27,7 +27,7 @@ class History:
     def __init__(self, rows: DataFrame, key: str):
         self.rows = rows
         self.key = key
-        self._winners: dict[bool, DataFrame] = {}
+        self._stored: dict[bool, DataFrame] = {}
 
     @property
     def attributes(self) -> list[str]:
@@ -88,14 +88,17 @@ class History:
 
     def store_timeline(self, deleted: bool = True) -> None:
         """Work the timeline out now and keep it, for a job that joins it more than once."""
-        self._winners[deleted] = materialize(self._winning(deleted))
+        if deleted not in self._stored:
+            self._stored[deleted] = materialize(self._winning(deleted))
 
     def _winning(self, deleted: bool) -> DataFrame:
-        if deleted not in self._winners:
-            # Without its repeats, a key's history grows with the number of loads and no further.
-            rows = self._rows(deleted).distinct() if self._crowded else self._rows(deleted)
-            self._winners[deleted] = _winning_periods(rows, self.key)
-        return self._winners[deleted]
+        if deleted in self._stored:
+            return self._stored[deleted]
+        rows = self._rows(deleted)
+        if self._crowded:
+            # With one version per period, a key's rows grow with time and not with the table.
+            rows = greatest_per_key(rows, [self.key, "effective_from", "effective_to"])
+        return _winning_periods(rows, self.key)
 
     def _rows(self, deleted: bool) -> DataFrame:
         return self.rows if deleted else self.rows.where(NOT_DELETED)
@@ -107,17 +110,15 @@ class History:
 
 # From its start until the next start, a version wins for as long as it lasts. After that, earlier
 # versions that are still running show through again, the latest first, each until its own end.
-_SHOWING = """
+_LAST_END = "element_at(shown, -1).version.effective_to"
+_SHOWING = f"""
     aggregate(
         reverse(enclosing),
-        array(struct(version, effective_from AS valid_from)),
+        array(struct(version, starts AS valid_from)),
         (shown, earlier) -> IF(
-            earlier.effective_to > element_at(shown, -1).version.effective_to,
+            earlier.effective_to > {_LAST_END},
             array_append(shown, struct(
-                earlier AS version,
-                greatest(
-                    effective_from, element_at(shown, -1).version.effective_to + INTERVAL 1 SECOND
-                ) AS valid_from
+                earlier AS version, greatest(starts, {_LAST_END} + INTERVAL 1 SECOND) AS valid_from
             )),
             shown
         )
@@ -131,24 +132,28 @@ def _winning_periods(rows: DataFrame, key: str) -> DataFrame:
     A *nest* is a version together with the later ones that end inside it. Only versions that
     enclose another are collected, and only within their nest, so a sound history collects nothing.
     """
-    row = ", ".join(f"`{name}`" for name in rows.columns)
-    order = f"ORDER BY effective_from, {row}"
-    in_key = f"PARTITION BY key_hash, `{key}` {order}"
-    neighbours = rows.withColumn("key_hash", group_hash([key])).selectExpr(
-        "*",
-        f"struct({row}) AS version",
-        f"first(effective_from) OVER ({in_key} ROWS UNBOUNDED PRECEDING) AS first_start",
-        f"lead(effective_from) OVER ({in_key}) AS next_start",
-        f"effective_to > lead(effective_to) OVER ({in_key}) AS encloses_next",
-        f"max(struct(effective_to, effective_from)) OVER ({in_key} ROWS UNBOUNDED PRECEDING) nest",
+    versions = rows.select(
+        group_hash([key]).alias("key_hash"),
+        F.col(key).alias("key"),
+        F.col("effective_from").alias("starts"),
+        F.col("effective_to").alias("ends"),
+        F.struct(rows.columns).alias("version"),
     )
-    nested = neighbours.selectExpr(
-        "*",
-        f"""collect_list(IF(encloses_next, version, NULL)) OVER (
-            PARTITION BY key_hash, `{key}`, nest {order}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS enclosing""",
+    in_key = Window.partitionBy("key_hash", "key").orderBy("starts", "version")
+    so_far = in_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_in_nest = (
+        Window.partitionBy("key_hash", "key", "nest")
+        .orderBy("starts", "version")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    neighbours = {
+        "first_start": F.first("starts").over(so_far),
+        "next_start": F.lead("starts").over(in_key),
+        "next_end": F.lead("ends").over(in_key),
+        "nest": F.max(F.struct("ends", "starts")).over(so_far),
+    }
+    enclosing = F.collect_list(F.expr("IF(ends > next_end, version, NULL)")).over(earlier_in_nest)
+    nested = versions.withColumns(neighbours).withColumn("enclosing", enclosing)
     # The key is taken from the generated rows. A later join then shuffles the periods afresh,
     # without which adaptive execution could not split a busy key on the other side.
     return (

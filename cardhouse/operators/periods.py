@@ -53,15 +53,16 @@ def join_at(
     """
     other = periods.rows.withColumnRenamed(periods.key, on)
     condition = f"{on} = _key AND valid_from <= {at} AND {at} <= valid_until"
-    if like is not None:
-        rows, other = salted(rows, other, on, like)
-        condition += " AND salt = _salt"
-    other = other.withColumnsRenamed({on: "_key", "salt": "_salt"})
     if periods.crowded:
         grid = _grid(periods)
+        cells = _cells("valid_from", "valid_until").alias("_cell")
+        other = materialize(_with_cells(other, grid, on, cells))
         rows = _with_cells(rows, grid, on, _cell(at).alias("_row_cell"))
-        other = _with_cells(other, grid, "_key", _cells("valid_from", "valid_until").alias("_cell"))
         condition += " AND _row_cell = _cell"
+    if like is not None:
+        rows, other = salted(rows, other, on, like)
+        condition += " AND salt = _salt"
+    other = other.withColumnsRenamed({on: "_key", "salt": "_salt"})
     joined = rows.join(other, F.expr(condition), how)
     return joined.drop("_key", "salt", "_salt", "_cell", "_row_cell", "valid_from", "valid_until")
 
@@ -88,6 +89,7 @@ def intersect(left: Periods, right: Periods, on: str, how: str = "inner") -> Per
         condition += " AND _row_cell = _cell AND _cell = greatest(_row_first, _first)"
     pairs = rows.join(other, F.expr(condition), how)
     if right.crowded:
+        # A left period that found nothing counts once, and not once for each of its cells.
         pairs = pairs.where("_key IS NOT NULL OR _row_cell = _row_first")
     shared = pairs.withColumns({"valid_from": F.expr(start), "valid_until": F.expr(end)}).drop(
         "_key", "_from", "_until", "_cell", "_row_cell", "_first", "_row_first"

@@ -15,6 +15,7 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 _SIGHTINGS = 32
 _MAX_LISTED_KEYS = 2_000
 _SALTS_PER_TASK = 8
+_MAX_SALTS = 8_192
 _STORED_BYTES_PER_ROW = 20
 
 
@@ -83,15 +84,15 @@ def salted(
         like: Stored rows in which the same keys are busy. They are read to find those keys, so
             they should not be costly to compute.
     """
-    spark = rows.sparkSession
     needless = like.isStreaming or _is_small(like) or fits_broadcast(lookup)
     busy = None if needless else busy_keys(like, key)
     if busy is None:
         return rows.withColumn("salt", F.lit(0)), lookup.withColumn("salt", F.lit(0))
-    salts = F.when(busy, _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(busy, min(_SALTS_PER_TASK * tasks, _MAX_SALTS)).otherwise(1)
     return (
-        rows.withColumn("salt", F.pmod(F.hash("trans_date"), salts.otherwise(1))),
-        lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts.otherwise(1) - 1))),
+        rows.withColumn("salt", F.pmod(F.hash("trans_date"), salts)),
+        lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 

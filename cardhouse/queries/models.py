@@ -35,6 +35,8 @@ def alert_propensities(spark: SparkSession, data_dir: str, cut: datetime = CUT)
 def card_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Cards clustered by how they are used, which gives analysts peer groups."""
     cards = materialize(segments.card_features(Tables.in_folder(spark, data_dir).transactions))
+    if cards.isEmpty():
+        return cards.selectExpr("card_num", "n_rows", "0 AS segment")
     folder = scratch_folder(spark, "model")
     segments.fit(cards, folder, count)
     return segments.assign(cards, folder).select("card_num", "n_rows", "segment")

@@ -20,7 +20,7 @@ from cardhouse.fraud.attempts import PROBING_SECONDS, probing_successes
 from cardhouse.fraud.bursts import BURST_PAUSE, BURST_REJECTS, RETRY_SECONDS, burst_days, retries
 from cardhouse.fraud.cities import TRAVEL_SECONDS, city_counts
 from cardhouse.functions.time import day_of, seconds
-from cardhouse.operators.days import days_around, days_reached, distinct_dates, on_days
+from cardhouse.operators.days import days_around, days_in_reach, on_days
 from cardhouse.operators.history import History
 from cardhouse.runtime import concurrently
 from cardhouse.schemas import AMOUNT, FLAG, LONG, TEXT, TIME, TRANSACTION, TableSpec, by_day
@@ -49,7 +49,7 @@ class PatternStream(MicroBatchJob):
         too_late = F.datediff("batch_date", day_of("trans_date")) > self._max_days_late
         timely = batch.where(~too_late)
         jobs = [
-            lambda: distinct_dates(timely, F.explode(days_reached(self.lookahead, self.lookback))),
+            lambda: days_in_reach(timely, before=self.lookahead, after=self.lookback),
             lambda: self._buffer.append(timely, batch_id, as_arrived=True),
             lambda: self._late.append(batch.where(too_late), batch_id),
         ]
