@@ -13,6 +13,7 @@ from cardhouse.operators.periods import join_at
 from cardhouse.operators.sequence import minute_of_row, with_lags
 from cardhouse.operators.skew import busy_keys
 
+# A probe is this many rejects and a success, all in less than this time.
 PROBING_SECONDS = 20 * MINUTE
 PROBING_REJECTS = 3
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.outcomes import IS_REJECT, IS_SUCCESS, reject_count
 from cardhouse.functions.time import MINUTE, day_of, epoch_second, seconds
 
+# How soon a retry follows, the pause that ends a burst, and the rejects that make one suspect.
 RETRY_SECONDS = 20 * MINUTE
 BURST_PAUSE = 20 * MINUTE
 BURST_REJECTS = 3

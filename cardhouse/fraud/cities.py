@@ -12,6 +12,7 @@ from cardhouse.operators.periods import join_at
 from cardhouse.operators.skew import busy_keys
 from cardhouse.operators.trailing import over_trailing_seconds
 
+# No holder can use a card in two cities within this time.
 TRAVEL_SECONDS = HOUR
 
 

@@ -4,6 +4,8 @@ These joins take every stored version of an owner, not the one in force. They te
 expiry dates and repeat a hit for each version and blacklist entry. New reports use ``rules``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from cardhouse.operators.rows import union_all
 from cardhouse.operators.sequence import with_lags
 from cardhouse.operators.skew import salted_join
 from cardhouse.operators.trailing import over_trailing_seconds
-from cardhouse.runtime import materialize
+from cardhouse.runtime import concurrently, materialize
 from cardhouse.sources.tables import Tables
 
 
@@ -102,11 +104,14 @@ def amount_probing(tables: Tables) -> DataFrame:
 
 def parity(tables: Tables) -> DataFrame:
     """The rules and transaction ids for which the legacy joins give another number of hits."""
-    current = rules.Screening(tables).all_hits(tables.transactions)
-    marked = [current.selectExpr("event_type", "trans_id", "false AS is_legacy")]
+    jobs = [partial(rules.Screening(tables).all_hits, tables.transactions)]
     for rule in (bad_passport, expired_account, multi_city, amount_probing):
-        marked.append(rule(tables).selectExpr("event_type", "trans_id", "true AS is_legacy"))
-    counts = union_all(marked).groupBy("event_type", "trans_id").agg(
+        jobs.append(partial(rule, tables))
+    current, *issued = concurrently(tables.transactions.sparkSession, jobs)
+    marked = [current.selectExpr("event_type", "trans_id", "false AS is_legacy")]
+    marked += [hits.selectExpr("event_type", "trans_id", "true AS is_legacy") for hits in issued]
+    per_id = union_all(marked).groupBy("event_type", "trans_id")
+    counts = per_id.agg(
         F.expr("count_if(NOT is_legacy) AS n_as_of"), F.expr("count_if(is_legacy) AS n_reference")
     )
     return counts.where("n_as_of != n_reference").selectExpr(

@@ -10,6 +10,7 @@ from cardhouse.operators.periods import intersect
 from cardhouse.operators.skew import fits_broadcast
 from cardhouse.runtime import materialize
 
+# What is entered for a client without a phone. It links nobody.
 PLACEHOLDER_PHONE = "+0 000 000 00 00"
 
 

@@ -1,6 +1,6 @@
 """The four fraud rules. Each judges a transaction by its owner at the time it was made."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,10 +13,11 @@ from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.operators.days import on_days
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.operators.rows import union_all
-from cardhouse.runtime import materialize
+from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import HIT, TRANSACTION
 from cardhouse.sources.tables import Tables
 
+# The event type under which each rule appears in the report.
 BAD_PASSPORT = "1"
 EXPIRED_ACCOUNT = "2"
 MULTI_CITY = "3"
@@ -89,13 +90,10 @@ class Screening:
 
     def all_hits(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """The hits of all four rules."""
-        self._owners.store()
-        return union_all(
-            [
-                self.invalid_documents(transactions),
-                self.multi_city(transactions),
-                self.amount_probing(transactions, tie_break),
-            ]
+        return self._together(
+            lambda: self.invalid_documents(transactions),
+            lambda: self.multi_city(transactions),
+            lambda: self.amount_probing(transactions, tie_break),
         )
 
     def nightly_hits(self, arrived: DataFrame, days: Collection[date]) -> DataFrame:
@@ -103,11 +101,17 @@ class Screening:
 
         Late rows are thus screened whenever they come, and a pattern may begin before its day.
         """
-        self._owners.store()
         lookback = max(self._thresholds.travel_seconds, self._thresholds.probing_seconds)
         context = on_days(self._tables.transactions, days, lookback)
-        patterns = self.multi_city(context).unionByName(self.amount_probing(context))
-        return self.invalid_documents(arrived).unionByName(on_days(patterns, days))
+        return self._together(
+            lambda: self.invalid_documents(arrived),
+            lambda: on_days(self.multi_city(context), days),
+            lambda: on_days(self.amount_probing(context), days),
+        )
+
+    def _together(self, *rules: Callable[[], DataFrame]) -> DataFrame:
+        self._owners.store()
+        return union_all(concurrently(self._tables.cards.rows.sparkSession, rules))
 
     def _suspect_periods(self, rule: str) -> Periods:
         holders = self._owners.holder

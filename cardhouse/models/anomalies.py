@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.fraud.cities import with_city
 from cardhouse.operators.history import History
+from cardhouse.operators.skew import salted
 from cardhouse.runtime import materialize
 
 # A card's habits start out as those of all cards, with the weight of this many transactions.
@@ -28,9 +29,12 @@ def anomaly_scores(transactions: DataFrame, terminals: History) -> DataFrame:
     rows = with_city(transactions, terminals).selectExpr(
         *shown, f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
     )
-    cell = F.struct("card_num", "band", "city").alias("cell")
-    habits = materialize(_habits(rows).withColumn("cell", cell).drop("card_num", "band", "city"))
-    judged = rows.withColumn("cell", cell).join(habits, "cell")
+    rows, habits = salted(rows, materialize(_habits(rows)), "card_num", like=transactions)
+    cell = ("card_num", "band", "city", "salt")
+    judged = rows.join(
+        habits.withColumnsRenamed({name: f"_{name}" for name in cell}),
+        F.expr(" AND ".join(f"{name} <=> _{name}" for name in cell)),
+    )
 
     def expected(own: str, total: str, overall: str) -> Column:
         """The mean over the card's other rows and the prior, from its total over all of them."""

@@ -7,6 +7,7 @@ and only what reaches beyond a task needs further passes.
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count, groupby, islice
 from operator import itemgetter
 
@@ -30,29 +31,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The ``root``, or smallest member, of each ``node``'s component. Roots have no row.
 
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), until only stars remain. The small-star step is widened to contract all
-    edges of a task. The number of edges never grows, and a node with many neighbours is spread
-    over tasks.
+    and Beyond" (2014), until only stars remain. Before each pass every task collapses the edges
+    that it happens to hold, which saves most passes. The number of edges never grows.
 
     Args:
         edges: Two text columns, in either direction.
     """
     a, b = edges.columns
-    chunk = max_group_rows(edges.sparkSession)
+    collapse = partial(_collapse, max_group_rows(edges.sparkSession))
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     )
     while True:
-        together = links.hint("rebalance", "node").sortWithinPartitions("node")
-        links = materialize(
-            together.mapInArrow(lambda part: _contract(part, chunk), "node string, root string")
-        )
+        in_tasks = links.hint("rebalance", "root").sortWithinPartitions("root")
+        links = materialize(in_tasks.mapInArrow(collapse, "node string, root string"))
         if _only_stars(links):
             return links
-        lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-        links = links.join(lowest, F.expr("root = via"), "left").selectExpr(
-            "node", "coalesce(lowest, root) AS root"
-        )
+        # Copies of an edge in different tasks would otherwise never meet, and never form a star.
+        links = _small_star(_large_star(links)).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node past its root, to the lowest node that this root points to."""
+    return links.join(_lowest_roots(links), F.expr("root = member"), "left").selectExpr(
+        "node", "coalesce(lowest, root) AS root"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node only its lowest root, and point its other roots there too."""
+    return links.join(_lowest_roots(links), F.expr("node = member")).selectExpr(
+        "IF(root = lowest, node, root) AS node", "lowest AS root"
+    )
+
+
+def _lowest_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("node").alias("member")).agg(F.min("root").alias("lowest"))
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -62,7 +76,7 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.where("unsettled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[pa.RecordBatch]:
+def _collapse(chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of edges by stars that connect the same nodes."""
     edges = _tuples(batches)
     while part := list(islice(edges, chunk)):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Delivery:
 
     def __init__(self, files: DataFrame):
         self.files = files
+        self._batches = files.select("kind", "batch_date").distinct().collect()
 
     @classmethod
     def take(cls, warehouse: Warehouse, files: DataFrame) -> "Delivery":
@@ -36,15 +37,16 @@ class Delivery:
 
     def workbooks(self, drop: DropFolder, kind: str) -> DataFrame:
         """Those of the files that are workbooks of the kind, with their ``content``."""
-        return drop.workbooks(kind).join(self.files, "file_uri")
+        return drop.workbooks(kind, self.dates(kind)).join(self.files, "file_uri")
+
+    def lines(self, drop: DropFolder) -> DataFrame:
+        """The lines of the transaction files of the delivery's dates."""
+        return drop.transaction_lines(self.dates(TRANSACTIONS))
 
     def dates(self, kind: str) -> list[date]:
+        """The batch dates of the files of a kind."""
         return sorted(row.batch_date for row in self._batches if row.kind == kind)
 
-    @cached_property
-    def _batches(self) -> list:
-        return self.files.select("kind", "batch_date").distinct().collect()
-
 
 def stage_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Parse lines from ``DropFolder.transaction_lines`` into staging."""
@@ -115,7 +117,7 @@ def store_blacklist(warehouse: Warehouse, delivery: Delivery) -> None:
 def load_transactions(warehouse: Warehouse, drop: DropFolder, load_date: date) -> None:
     """Load and archive the pending transaction files, outside the nightly run."""
     delivery = Delivery.take(warehouse, drop.files(TRANSACTIONS))
-    stage_transactions(warehouse, drop.transaction_lines())
+    stage_transactions(warehouse, delivery.lines(drop))
     store_transactions(warehouse, delivery, load_date)
     drop.archive(delivery.files)
 

@@ -93,21 +93,21 @@ class NightlyJob:
         return self._drop.files().where("status = 'pending'")
 
     def _recover(self) -> None:
+        """Finish what an earlier start has left undone: the warehouse itself, or its last run."""
         if not self.warehouse[schemas.LOAD_MARKS].exists():
             create_warehouse(self.warehouse)
-        runs = self._journal().names()
-        if runs:
-            self._carry_on(runs[-1])
+        for run in self._journal().names()[-1:]:
+            if self._steps.keys() - self._journal(run).names():
+                self._carry_on(run, Delivery(self.warehouse[schemas.STAGED_FILES].read()))
 
     def _begin(self, run_date: date, files: DataFrame, stop_after: str | None = None) -> None:
-        Delivery.take(self.warehouse, files)
+        delivery = Delivery.take(self.warehouse, files)
         run = f"{len(self._journal().names()) + 1:06d}_{run_date}"
         self._journal(run, "begun").touch()
-        self._carry_on(run, stop_after)
+        self._carry_on(run, delivery, stop_after)
 
-    def _carry_on(self, run: str, stop_after: str | None = None) -> None:
+    def _carry_on(self, run: str, delivery: Delivery, stop_after: str | None = None) -> None:
         run_date = date.fromisoformat(run.partition("_")[2])
-        delivery = Delivery(self.warehouse[schemas.STAGED_FILES].read())
         finished = self._journal(run).names()
         for name, step in self._steps.items():
             if name not in finished:
@@ -123,7 +123,7 @@ class NightlyJob:
 
     def _stage(self, delivery: Delivery, run_date: date) -> None:
         jobs = [
-            lambda: loads.stage_transactions(self.warehouse, self._drop.transaction_lines()),
+            lambda: loads.stage_transactions(self.warehouse, delivery.lines(self._drop)),
             lambda: loads.stage_blacklist(self.warehouse, self._drop, delivery),
             lambda: loads.stage_terminals(self.warehouse, self._drop, delivery),
             lambda: loads.stage_source(self.warehouse, self._source),

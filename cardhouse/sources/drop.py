@@ -1,8 +1,9 @@
 """The folder into which branches drop their daily files."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -95,16 +96,19 @@ class DropFolder:
         path = F.expr(f"substring({full}, {len(root) + 2})")
         return classify(files.withColumn("file_path", F.url_decode(path) if self.escaped else path))
 
-    def workbooks(self, kind: str) -> DataFrame:
-        """The ``file_uri`` and ``content`` of the workbooks of a kind."""
-        return self._reader(kind).format("binaryFile").load(self.path).selectExpr(_URI, "content")
+    def workbooks(self, kind: str, dates: Collection[date] | None = None) -> DataFrame:
+        """The ``file_uri`` and ``content`` of the workbooks of a kind, for the dates or for any."""
+        books = self._reader(kind, dates).format("binaryFile").load(self.path)
+        return books.selectExpr(_URI, "content")
 
-    def transaction_lines(self, streaming: bool = False) -> DataFrame:
+    def transaction_lines(
+        self, dates: Collection[date] | None = None, streaming: bool = False
+    ) -> DataFrame:
         """The ``file_uri`` and text of each ``line`` of the transaction files.
 
         A large file is read by several tasks. ``split_start`` is the byte offset of a task's part.
         """
-        reader = self._reader(TRANSACTIONS, streaming).schema("line string")
+        reader = self._reader(TRANSACTIONS, dates, streaming).schema("line string")
         lines = reader.text(self.path, lineSep="\n")
         return lines.selectExpr(_URI, "_metadata.file_block_start AS split_start", "line")
 
@@ -125,9 +129,10 @@ class DropFolder:
         return Location(self.spark, path).uri.rstrip("/")
 
     def _reader(
-        self, kind: str | None, streaming: bool = False
+        self, kind: str | None, dates: Collection[date] | None = None, streaming: bool = False
     ) -> DataFrameReader | DataStreamReader:
-        names = f"{kind}_????????.{EXTENSIONS[kind]}" if kind else "*"
+        stamps = "????????" if dates is None else ",".join(f"{d:%d%m}{d.year:04}" for d in dates)
+        names = f"{kind}_{{{stamps}}}.{EXTENSIONS[kind]}" if kind else "*"
         reader = self.spark.readStream if streaming else self.spark.read
         return reader.options(recursiveFileLookup=True, pathGlobFilter=names)
 

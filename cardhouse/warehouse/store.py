@@ -46,12 +46,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist."""
-        parts, path = [], self.path
+        spec, path, parts = self._spec, self.path, []
         if self._rests_on_base():
-            parts.append(read_table(self._spark, self._base, self._spec))
+            base = read_table(self._spark, self._base, spec)
+            if replaced := self.stored_dates():
+                base = base.where(~F.col(spec.partition).isin(replaced) | F.isnull(spec.partition))
+            parts.append(base)
         if Location(self._spark, path).exists():
-            parts.append(self._spark.read.schema(self._spec.schema).parquet(path))
-        return union_all(parts or [no_rows(self._spark, self._spec)]).select(self._spec.columns)
+            parts.append(self._spark.read.schema(spec.schema).parquet(path))
+        return union_all(parts or [no_rows(self._spark, spec)]).select(spec.columns)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Store the rows, or none, unless the table exists."""
@@ -98,11 +101,9 @@ class StoredTable:
             files: The ``file_path`` of each of the files, also of those that give no rows.
             dates: Their batch dates.
         """
-        reloaded = sorted(set(dates).intersection(self.stored_dates()))
         rows = with_derived_columns(rows, self._spec).select(self._spec.columns)
-        if reloaded:
-            stored = self._spark.read.schema(self._spec.schema).parquet(self.path)
-            same_dates = stored.where(F.col(self._spec.partition).isin(reloaded))
+        if self._rests_on_base() or set(dates).intersection(self.stored_dates()):
+            same_dates = self.read().where(F.col(self._spec.partition).isin(list(dates)))
             rows = rows.unionByName(same_dates.join(files, "file_path", "left_anti"))
         self.replace_dates(rows, dates)
 
@@ -129,8 +130,7 @@ class Warehouse:
 
     Args:
         base: A read-only folder of ``<name>.parquet`` tables that the warehouse continues without
-            copying them. Its facts are read together with the dates added here, and each of its
-            other tables counts until it is replaced here.
+            copying them. Each of its tables and dates counts until it is replaced here.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):

@@ -39,7 +39,7 @@ def distances(edges, start) -> dict[str, int]:
 def edges_of(request, spark, configure):
     if request.param == "many tasks":
         configure(MAX_GROUP_ROWS, 8)
-        configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+        configure("spark.sql.adaptive.enabled", False)
     return lambda edges: frame(spark, EDGES, [{"a": a, "b": b} for a, b in edges])
 
 
@@ -60,5 +60,9 @@ def test_nearest_sources(edges_of):
     assert bag(found) == bag((node, *path) for node, path in best.items())
 
 
+def test_copies_of_one_edge(edges_of):
+    assert bag(connected_components(edges_of([("a", "b"), ("b", "a")] * 40))) == bag([("b", "a")])
+
+
 def test_no_edges(edges_of):
     assert connected_components(edges_of([])).isEmpty()

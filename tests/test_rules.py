@@ -1,4 +1,4 @@
-"""The rules at their boundaries, with results worked out by hand."""
+"""The rules at their boundaries, on made-up people and with results worked out by hand."""
 
 from datetime import date
 

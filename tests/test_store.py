@@ -51,6 +51,8 @@ def test_a_base_is_continued_and_never_written(spark, tmp_path, notes):
 
     table.replace_dates(notes(("added", TUESDAY)), [TUESDAY])
     assert bag(table.read()) == bag([("base", MONDAY), ("added", TUESDAY)])
+    table.replace_dates(notes(("revised", MONDAY)), [MONDAY])
+    assert bag(table.read()) == bag([("revised", MONDAY), ("added", TUESDAY)])
     assert bag(table.replace(notes(("all new", MONDAY)))) == bag([("all new", MONDAY)])
     assert set(base.rglob("*")) == files
 
