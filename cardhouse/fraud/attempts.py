@@ -10,8 +10,7 @@ from cardhouse.functions.time import MINUTE, day_of
 from cardhouse.operators.days import in_day_groups
 from cardhouse.operators.history import History
 from cardhouse.operators.periods import join_at
-from cardhouse.operators.sequence import minute_of_row, with_lags
-from cardhouse.operators.skew import busy_keys
+from cardhouse.operators.sequence import Skew, find_skew, in_slices, with_lags
 
 # A probe is this many rejects and a success, all in less than this time.
 PROBING_SECONDS = 20 * MINUTE
@@ -26,12 +25,10 @@ def with_account(transactions: DataFrame, cards: History) -> DataFrame:
     return joined.where("account_num IS NOT NULL")
 
 
-def busy_accounts(
-    transactions: DataFrame, cards: History, per: Sequence[Column] = ()
-) -> Column | None:
-    """The condition for accounts with more rows, in all or ``per`` group, than suits one task."""
+def account_skew(transactions: DataFrame, cards: History, per: Sequence[Column] = ()) -> Skew:
+    """Which accounts have more rows, in all or ``per`` group, than suits one task."""
     accounts = cards.coverage("account_num")
-    return busy_keys(
+    return find_skew(
         transactions, "account_num", per, add_key=lambda rows: join_at(rows, accounts, "card_num")
     )
 
@@ -66,7 +63,7 @@ def previous_attempts(
         ["account_num"],
         ATTEMPT_ORDER,
         attempt_lags(depth),
-        busy_accounts(transactions, cards),
+        account_skew(transactions, cards),
     )
 
 
@@ -87,7 +84,7 @@ def probing_successes(
         ["account_num", "group_day"],
         [*ATTEMPT_ORDER, *tie_break],
         attempt_lags(rejects),
-        busy_accounts(transactions, cards, per=[day_of("trans_date")]),
+        account_skew(transactions, cards, per=[day_of("trans_date")]),
     )
     return attempts.where(~F.col("is_lookback") & ends_probing(rejects, within)).select(
         *transactions.columns, "account_num", F.expr(f"prev_date_{rejects} AS first_reject_dt")
@@ -103,31 +100,32 @@ def probing_runs(
     """Whole runs of rejects with falling amounts, and whether a smaller success ended them.
 
     An attempt is *linked* if it carries on from the reject before it. Linked attempts are folded
-    into pieces of runs minute by minute, and the pieces that reach into another minute, at most
+    into pieces of runs slice by slice, and the pieces that reach into another slice, at most
     two for each, are folded once more. No group ever holds all attempts of a busy account.
     """
     linked = f"""(
         prev_r_1 = 'REJECT' AND ({IS_REJECT} OR {IS_SUCCESS}) AND amt < prev_a_1
         AND trans_date < prev_date_1 + INTERVAL {max_pause} SECONDS
     ) IS TRUE"""
-    attempt = F.struct(*ATTEMPT_ORDER)
+    skew, attempt = account_skew(transactions, cards), F.struct(*ATTEMPT_ORDER)
+    attempts = with_account(transactions, cards).select("account_num", *ATTEMPT_ORDER)
     members = (
-        previous_attempts(transactions, cards, depth=1)
+        with_lags(attempts, ["account_num"], ATTEMPT_ORDER, attempt_lags(1), skew)
         .withColumn("linked", F.expr(linked))
         .where(f"linked OR {IS_REJECT}")
-        .select(
-            "account_num",
-            minute_of_row().alias("minute"),
-            "linked",
-            attempt.alias("head"),
-            F.when(F.expr(IS_REJECT), attempt).alias("tail"),
-            F.expr(f"IF({IS_REJECT}, 1, 0) AS n_rejects"),
-            F.expr(f"{IS_SUCCESS} AS paid_out"),
-        )
     )
-    pieces = _fold(members, ["account_num", "minute"])
+    singles = in_slices(members, ["account_num", *ATTEMPT_ORDER, F.desc("linked")], skew).select(
+        "account_num",
+        "slice",
+        "linked",
+        attempt.alias("head"),
+        F.when(F.expr(IS_REJECT), attempt).alias("tail"),
+        F.expr(f"IF({IS_REJECT}, 1, 0) AS n_rejects"),
+        F.expr(f"{IS_SUCCESS} AS paid_out"),
+    )
+    pieces = _fold(singles, ["account_num", "slice"])
     crossing = F.expr("linked OR is_last")
-    runs = pieces.where(~crossing).drop("minute")
+    runs = pieces.where(~crossing).drop("slice")
     runs = runs.unionByName(_fold(pieces.where(crossing), ["account_num"]))
     return runs.where(F.col("n_rejects") >= min_rejects).selectExpr(
         "account_num",

@@ -14,8 +14,8 @@ from cardhouse.fraud.attempts import (
     ATTEMPT_ORDER,
     PROBING_REJECTS,
     PROBING_SECONDS,
+    account_skew,
     attempt_lags,
-    busy_accounts,
     ends_probing,
 )
 from cardhouse.fraud.cities import TRAVEL_SECONDS, busy_cards, card_successes, with_move_span
@@ -92,7 +92,7 @@ def amount_probing(tables: Tables) -> DataFrame:
         ["account_num", "report_dt"],
         ATTEMPT_ORDER,
         attempt_lags(PROBING_REJECTS),
-        busy_accounts(transactions, tables.cards, per=[day_of("trans_date")]),
+        account_skew(transactions, tables.cards, per=[day_of("trans_date")]),
     )
     found = attempts.where(ends_probing(PROBING_REJECTS, PROBING_SECONDS))
     holders = intersect(

@@ -59,6 +59,8 @@ class Screening:
         The expiry day itself counts as expired. The periods in which each card is suspect are
         worked out on the histories alone, and the transactions meet them in a single join.
         """
+        if len(rules) > 1:
+            self._owners.store()
         periods = [self._suspect_periods(rule) for rule in rules]
         suspects = union_all(part.rows for part in periods)
         if not transactions.isStreaming:

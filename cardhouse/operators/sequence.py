@@ -1,17 +1,55 @@
 """Looking back along the ordered rows of a key, however many it has."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import MINUTE, epoch_second
 from cardhouse.operators.rows import group_hash
+from cardhouse.operators.skew import busy_keys, max_group_rows
+from cardhouse.runtime import materialize
 
 
-def minute_of_row() -> Column:
-    """The stretch of time by which the rows of a busy key are spread over tasks."""
-    return F.floor(epoch_second("trans_date") / MINUTE)
+@dataclass(frozen=True)
+class Skew:
+    """How unevenly rows are spread.
+
+    Attributes:
+        busy: The condition for keys with too many rows for one task, if there are any.
+        dense: Whether even a single minute of some key has too many, as after a flood of copies.
+    """
+
+    busy: Column | None = None
+    dense: bool = False
+
+
+def find_skew(
+    rows: DataFrame,
+    key: str,
+    per: Sequence[Column] = (),
+    add_key: Callable[[DataFrame], DataFrame] | None = None,
+) -> Skew:
+    """The skew of a table, with the arguments of ``busy_keys``."""
+    busy = busy_keys(rows, key, per, add_key)
+    return Skew(busy, busy is not None and busy_keys(rows, key, [_minute()], add_key) is not None)
+
+
+def in_slices(rows: DataFrame, order: Sequence[str | Column], skew: Skew) -> DataFrame:
+    """Add a ``slice`` number that rises along a key's rows and holds few enough for one task.
+
+    A slice is a minute. Where that is too coarse, the rows are cut into even ranges of ``order``
+    instead, which costs a shuffle and two writes but divides even identical rows.
+    """
+    if not skew.dense:
+        return rows.withColumn("slice", _minute())
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    # Copies compress to almost nothing, so Spark's sizing by bytes would put them back together.
+    count = 2 * numbered.count() // max_group_rows(rows.sparkSession) + 1
+    ranges = numbered.repartitionByRange(count, *order, "_row").drop("_row")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    return sliced.repartition(count, "slice")
 
 
 def with_lags(
@@ -19,36 +57,39 @@ def with_lags(
     keys: Sequence[str],
     order: Sequence[str],
     lags: Mapping[str, tuple[str, int]],
-    busy: Column | None = None,
+    skew: Skew = Skew(),
 ) -> DataFrame:
     """Add values from earlier rows of the same key.
 
-    A busy key is sorted minute by minute. Only the first rows of a minute need to look further
-    back, and they do so in a second window that holds just the two ends of every minute.
+    A busy key is sorted slice by slice. Only the first rows of a slice need to look further back,
+    and they do so in a second window that holds just the two ends of every slice.
 
     Args:
         order: The sort columns, starting with ``trans_date``.
         lags: For each new column, the column to read and how many rows back.
-        busy: The condition for busy keys, from ``busy_keys``.
     """
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(source, back).over(window) for name, (source, back) in lags.items()}
 
     whole_key = Window.partitionBy(group_hash(keys), *keys)
-    if busy is None:
+    if skew.busy is None:
         return rows.withColumns(lagged(whole_key.orderBy(*order)))
 
     depth = max(back for _, back in lags.values())
-    minute = Window.partitionBy("_minute", *keys).orderBy(*order)
+    in_slice = Window.partitionBy("slice", *keys).orderBy(*order)
     position = {
-        "_place": F.row_number().over(minute),
-        "_is_tail": F.lead("_minute", depth).over(minute).isNull(),
+        "_place": F.row_number().over(in_slice),
+        "_is_tail": F.lead("slice", depth).over(in_slice).isNull(),
     }
-    crowd = rows.where(busy).withColumn("_minute", minute_of_row())
-    crowd = crowd.withColumns(lagged(minute) | position)
+    crowd = in_slices(rows.where(skew.busy), [*keys, *order], skew)
+    crowd = crowd.withColumns(lagged(in_slice) | position)
     is_head = F.col("_place") <= depth
     ends = crowd.where(is_head | F.col("_is_tail"))
-    heads = ends.withColumns(lagged(whole_key.orderBy("_minute", "_place"))).where(is_head)
-    settled = crowd.where(~is_head).unionByName(heads).drop("_minute", *position)
-    return with_lags(rows.where(~busy), keys, order, lags).unionByName(settled)
+    heads = ends.withColumns(lagged(whole_key.orderBy("slice", "_place"))).where(is_head)
+    settled = crowd.where(~is_head).unionByName(heads).drop("slice", *position)
+    return with_lags(rows.where(~skew.busy), keys, order, lags).unionByName(settled)
+
+
+def _minute() -> Column:
+    return F.floor(epoch_second("trans_date") / MINUTE)

@@ -100,6 +100,7 @@ class MultiCityAlerts(WindowPatternStream):
     ):
         super().__init__(spark, folder, max_days_late)
         self._terminals = terminals
+        terminals.store_timeline(deleted=False)
 
     def _detect(self, transactions: DataFrame) -> DataFrame:
         counted = city_counts(transactions, self._terminals)
@@ -125,6 +126,7 @@ class ProbingAlerts(WindowPatternStream):
     ):
         super().__init__(spark, folder, max_days_late)
         self._cards = cards
+        cards.store_timeline()
 
     def _detect(self, transactions: DataFrame) -> DataFrame:
         found = probing_successes(transactions, self._cards)

@@ -5,13 +5,32 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cardhouse.operators.sequence import with_lags
+from cardhouse.fraud.attempts import account_skew
+from cardhouse.operators.sequence import Skew, with_lags
+from cardhouse.operators.skew import MAX_GROUP_ROWS
+from cardhouse.queries import fraud, fraud_sql
 from cardhouse.schemas import TRANSACTION_FEED
-from tests.support import SECOND, at, bag, frame, transaction
+from cardhouse.sources.tables import Tables
+from tests.support import (
+    SECOND,
+    assert_matches_sql,
+    at,
+    bag,
+    frame,
+    transaction,
+    version,
+    write_tables,
+)
 
 
-@pytest.mark.parametrize("depth", [1, 3])
-def test_a_busy_key_gets_the_same_lags_as_a_quiet_one(spark, depth):
+@pytest.fixture
+def small_slices(configure):
+    configure(MAX_GROUP_ROWS, 25)
+
+
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize(("depth", "dense"), [(1, False), (3, False), (3, True)])
+def test_a_busy_key_gets_the_same_lags_as_a_quiet_one(spark, depth, dense):
     random, rows = Random(depth), []
     for amount in range(150):
         time = at("02-01") + SECOND * random.choice([1, 30, 90]) * random.randrange(100)
@@ -29,6 +48,22 @@ def test_a_busy_key_gets_the_same_lags_as_a_quiet_one(spark, depth):
         ["card_num"],
         ["trans_date", "amt"],
         {"earlier": ("amt", depth)},
-        busy=F.expr("card_num IS DISTINCT FROM 'quiet'"),
+        Skew(F.expr("card_num IS DISTINCT FROM 'quiet'"), dense),
     )
     assert bag(lagged.select("amt", "earlier")) == bag(expected)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_runs_lead_into_and_out_of_a_flood_of_copies(spark, tmp_path):
+    rejects = [
+        transaction("r", at("02-01") + SECOND * n, 900 - n, oper_result="REJECT") for n in range(90)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        fact_transactions=[*rejects, *[rejects[40]] * 100, transaction("s", at("02-01 00:05"))],
+        dim_cards_hist=[version(card_num="card", account_num="account")],
+    )
+    tables = Tables.in_folder(spark, data_dir)
+    assert account_skew(tables.transactions, tables.cards).dense
+    runs = fraud.probing_runs(spark, data_dir)
+    assert assert_matches_sql(runs, fraud_sql.PROBING_RUNS, data_dir) == 2
