@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from cardhouse.fraud.cities import busy_cards, with_city
 from cardhouse.functions.outcomes import IS_REJECT, outcome_totals
 from cardhouse.functions.time import HOUR, day_of, midnight
-from cardhouse.operators.periods import intersect, join_at
-from cardhouse.operators.skew import fits_broadcast
+from cardhouse.operators.periods import join_at, join_chain
 from cardhouse.operators.trailing import over_trailing_seconds
-from cardhouse.runtime import materialize
 from cardhouse.schemas import TOTAL
 from cardhouse.sources.tables import Tables
 
@@ -17,22 +15,17 @@ from cardhouse.sources.tables import Tables
 def enriched_transactions(tables: Tables) -> DataFrame:
     """Every transaction with its account, client and terminal as they were at that moment.
 
-    Where a link is missing, its columns and those further down are null. Owner histories too large
-    to broadcast are combined first, so that they cost the fact one shuffle instead of three.
+    Where a link is missing, its columns and those further down are null.
     """
-    cards = tables.cards.timeline("account_num", F.expr("deleted_flg AS card_deleted_flg"))
-    accounts = tables.accounts.timeline("client", "valid_to")
-    clients = tables.clients.timeline("passport_num")
+    card_flag = F.expr("deleted_flg AS card_deleted_flg")
+    owners = {
+        "card_num": tables.cards.timeline("account_num", card_flag),
+        "account_num": tables.accounts.timeline("client", "valid_to"),
+        "client": tables.clients.timeline("passport_num"),
+    }
     terminals = tables.terminals.timeline("terminal_type", "terminal_city")
     facts = tables.transactions.select("trans_id", "trans_date", "card_num", "amt", "terminal")
-    if fits_broadcast(accounts.rows) and fits_broadcast(clients.rows):
-        owned = join_at(facts, cards, "card_num", how="left", like=facts)
-        owned = join_at(owned, accounts, "account_num", how="left")
-        owned = join_at(owned, clients, "client", how="left")
-    else:
-        holders = intersect(accounts, clients, "client", how="left")
-        owners = intersect(cards, holders, "account_num", how="left").transform(materialize)
-        owned = join_at(facts, owners, "card_num", how="left", like=facts)
+    owned = join_chain(facts, owners, how="left", like=facts)
     return join_at(owned, terminals, "terminal", how="left", like=facts)
 
 

@@ -78,7 +78,8 @@ def multi_city(tables: Tables) -> DataFrame:
         .where("two_cities")
     )
     flagged = transactions.join(materialize(alerts), "trans_id")
-    hits = join_at(flagged, _cards_with(tables, _all_holders(tables)), "card_num")
+    owners = _cards_with(tables, _all_holders(tables))
+    hits = join_at(flagged, owners, "card_num", like=transactions)
     return _report(hits, rules.MULTI_CITY, "report_dt")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.text import full_name
-from cardhouse.operators.periods import Periods, intersect, join_at
+from cardhouse.operators.periods import Periods, intersect
 from cardhouse.runtime import concurrently
 from cardhouse.sources.tables import Tables
 
@@ -17,20 +17,20 @@ def identity() -> list[Column]:
 
 
 class Owners:
-    """The timelines that lead from a card through its account to a client.
-
-    A rule that tests every transaction combines the timelines first, so that the transactions go
-    through one join. A rule that has already narrowed them down to hits looks those up in turn.
-    """
+    """The timelines that lead from a card through its account to a client."""
 
     def __init__(self, tables: Tables):
         self._tables = tables
+        self._histories = (tables.cards, tables.accounts, tables.clients)
+        self._spark = tables.cards.rows.sparkSession
+        # Every timeline needs this answer, and it is quicker to get the three at once.
+        concurrently(self._spark, (history.is_crowded for history in self._histories))
 
     def store(self) -> None:
         """Work out all timelines once, side by side, for a job that applies several rules."""
-        cards, accounts, clients = self._tables.cards, self._tables.accounts, self._tables.clients
-        jobs = [history.store_timeline for history in (cards, accounts, clients)]
-        concurrently(cards.rows.sparkSession, [*jobs, partial(cards.store_timeline, deleted=False)])
+        jobs = [history.store_timeline for history in self._histories]
+        jobs.append(partial(self._tables.cards.store_timeline, deleted=False))
+        concurrently(self._spark, jobs)
 
     @property
     def any_card(self) -> Periods:
@@ -49,11 +49,12 @@ class Owners:
         clients = self._tables.clients.timeline(*identity(), "passport_valid_to", backdate=True)
         return intersect(accounts, clients, "client")
 
-    def identify(self, hits: DataFrame, *, backdate: bool, how: str) -> DataFrame:
-        """Add the ``identity`` of the client who held each hit's account at the time."""
-        accounts = self._tables.accounts.timeline("client", backdate=backdate)
-        clients = self._tables.clients.timeline(*identity(), backdate=backdate)
-        return join_at(join_at(hits, accounts, "account_num", how=how), clients, "client", how=how)
+    def identity_links(self, *, backdate: bool) -> dict[str, Periods]:
+        """The links from an account to its client's ``identity``, for ``join_chain``."""
+        return {
+            "account_num": self._tables.accounts.timeline("client", backdate=backdate),
+            "client": self._tables.clients.timeline(*identity(), backdate=backdate),
+        }
 
 
 def blocked_passports(blacklist: DataFrame) -> DataFrame:

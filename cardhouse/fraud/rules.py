@@ -11,7 +11,7 @@ from cardhouse.fraud.attempts import PROBING_REJECTS, PROBING_SECONDS, probing_s
 from cardhouse.fraud.cities import TRAVEL_SECONDS, card_moves, card_successes
 from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.operators.days import on_days
-from cardhouse.operators.periods import Periods, intersect, join_at
+from cardhouse.operators.periods import Periods, intersect, join_at, join_chain
 from cardhouse.operators.rows import union_all
 from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import HIT, TRANSACTION
@@ -73,9 +73,9 @@ class Screening:
     def multi_city(self, transactions: DataFrame) -> DataFrame:
         """Successes on a card that has been used in two cities within the travel time."""
         moves = card_moves(transactions, self._tables.terminals, self._thresholds.travel_seconds)
-        cards = self._owners.issued_card
-        found = join_at(moves.where("city_changed"), cards, "card_num", like=transactions)
-        return _hits(self._owners.identify(found, backdate=True, how="inner"), F.lit(MULTI_CITY))
+        owners = {"card_num": self._owners.issued_card} | self._owners.identity_links(backdate=True)
+        named = join_chain(moves.where("city_changed"), owners, like=transactions)
+        return _hits(named, F.lit(MULTI_CITY))
 
     def amount_probing(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Successes that end a run of falling rejects on an account, with or without a client."""
@@ -87,7 +87,7 @@ class Screening:
             limits.probing_seconds,
             tie_break,
         )
-        named = self._owners.identify(found, backdate=False, how="left")
+        named = join_chain(found, self._owners.identity_links(backdate=False), how="left")
         return _hits(named, F.lit(AMOUNT_PROBING))
 
     def all_hits(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:

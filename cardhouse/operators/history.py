@@ -1,7 +1,6 @@
 """Reading a versioned (type 2) history, which may be damaged by overlaps, gaps and repeats."""
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ class History:
     def __init__(self, rows: DataFrame, key: str):
         self.rows = rows
         self.key = key
+        self._crowded: bool | None = None
         self._stored: dict[bool, DataFrame] = {}
 
     @property
@@ -59,7 +59,7 @@ class History:
             F.expr("effective_from AS valid_from"),
             F.expr("effective_to AS valid_until"),
         )
-        return Periods(rows, self.key, self._crowded)
+        return Periods(rows, self.key, self.is_crowded())
 
     def timeline(
         self, *columns: str | Column, deleted: bool = True, backdate: bool = False
@@ -80,11 +80,17 @@ class History:
         rows = self._winning(deleted).select(
             self.key, *columns, start.alias("valid_from"), "valid_until"
         )
-        return Periods(rows, self.key, self._crowded)
+        return Periods(rows, self.key, self.is_crowded())
 
     def coverage(self, *columns: str | Column) -> Periods:
         """The cheapest periods for a question that an occasional overlap does not disturb."""
-        return self.timeline(*columns) if self._crowded else self.versions(*columns)
+        return self.timeline(*columns) if self.is_crowded() else self.versions(*columns)
+
+    def is_crowded(self) -> bool:
+        """Whether some key has too many versions for a join to test them all. Found out once."""
+        if self._crowded is None:
+            self._crowded = not large_groups(self.rows, [self.key], CROWDED_PERIODS).isEmpty()
+        return self._crowded
 
     def store_timeline(self, deleted: bool = True) -> None:
         """Work the timeline out now and keep it, for a job that joins it more than once."""
@@ -95,7 +101,7 @@ class History:
         if deleted in self._stored:
             return self._stored[deleted]
         rows = self._rows(deleted)
-        if self._crowded:
+        if self.is_crowded():
             # With one version per period, a key's rows grow with time and not with the table.
             rows = greatest_per_key(rows, [self.key, "effective_from", "effective_to"])
         return _winning_periods(rows, self.key)
@@ -103,10 +109,6 @@ class History:
     def _rows(self, deleted: bool) -> DataFrame:
         return self.rows if deleted else self.rows.where(NOT_DELETED)
 
-    @cached_property
-    def _crowded(self) -> bool:
-        return not large_groups(self.rows, [self.key], CROWDED_PERIODS).isEmpty()
-
 
 # From its start until the next start, a version wins for as long as it lasts. After that, earlier
 # versions that are still running show through again, the latest first, each until its own end.

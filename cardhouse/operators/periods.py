@@ -1,6 +1,6 @@
 """Joins of rows to the periods that contain them, and of periods to each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import epoch_second, instant, seconds
-from cardhouse.operators.skew import salted
+from cardhouse.operators.skew import fits_broadcast, salted
 from cardhouse.runtime import materialize
 from cardhouse.schemas import INITIAL_START
 
@@ -67,6 +67,26 @@ def join_at(
     return joined.drop("_key", "salt", "_salt", "_cell", "_row_cell", "valid_from", "valid_until")
 
 
+def join_chain(
+    rows: DataFrame, links: Mapping[str, Periods], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """``join_at`` along a chain of timelines, each found by a column that the one before adds.
+
+    Only the first key can be salted. So where ``like`` is given and the later links are too large
+    to broadcast, the timelines are combined first. The rows are then shuffled once, by that key.
+    """
+    (on, first), *later = links.items()
+    if like is not None and not all(fits_broadcast(periods.rows) for _, periods in later):
+        *earlier, (column, combined) = links.items()
+        for earlier_column, periods in reversed(earlier):
+            column, combined = earlier_column, intersect(periods, combined, column, how)
+        return join_at(rows, combined.transform(materialize), on, how=how, like=like)
+    rows = join_at(rows, first, on, how=how, like=like)
+    for column, periods in later:
+        rows = join_at(rows, periods, column, how=how)
+    return rows
+
+
 def intersect(left: Periods, right: Periods, on: str, how: str = "inner") -> Periods:
     """The times shared by each left period and the right periods of the key in its ``on``.
 
