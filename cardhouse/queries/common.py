@@ -26,14 +26,17 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in scratch space, in which no table exists yet."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def source_of(spark: SparkSession, data_dir: str) -> SnapshotSource:
+    """The source system as ``data_dir`` has it exported."""
     return SnapshotSource(Tables.in_folder(spark, data_dir))
 
 
 def empty_drop(spark: SparkSession) -> DropFolder:
+    """A drop in scratch space, into which any path can be delivered."""
     return DropFolder(spark, scratch_folder(spark, "drop"), escaped=True)
 
 

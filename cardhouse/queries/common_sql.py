@@ -18,6 +18,7 @@ def union_all(statements: Iterable[str]) -> str:
 
 
 def descending(columns: Iterable[str]) -> str:
+    """An order that puts the greatest row first."""
     return ", ".join(f"{name} DESC NULLS LAST" for name in columns)
 
 
@@ -27,6 +28,7 @@ def precedence(dimension: Dimension) -> str:
 
 
 def current(dimension: Dimension, condition: str = "true") -> str:
+    """Each key's winning open version among those that meet the condition."""
     return f"""(
         SELECT * FROM {dimension.history.name} WHERE effective_to = {OPEN} AND {condition}
         QUALIFY row_number() OVER (
@@ -36,6 +38,7 @@ def current(dimension: Dimension, condition: str = "true") -> str:
 
 
 def live(dimension: Dimension) -> str:
+    """Each key's winning open version that is not deleted."""
     return current(dimension, "deleted_flg = 'N'")
 
 
@@ -65,6 +68,7 @@ def source(dimension: Dimension) -> str:
 
 
 def mark(dimension: Dimension) -> str:
+    """A table's load mark."""
     return f"""(
         SELECT coalesce(max(max_update_dt), {NEVER}) FROM load_marks
         WHERE table_name = '{dimension.name}'
@@ -72,6 +76,7 @@ def mark(dimension: Dimension) -> str:
 
 
 def changes(dimension: Dimension, incremental: bool = True) -> str:
+    """A source table's rows as they are staged: those since the mark, or all."""
     return f"""(
         SELECT * REPLACE (coalesce(date_trunc('second', update_dt), {NEVER}) AS update_dt)
         FROM {source(dimension)} s
@@ -80,6 +85,7 @@ def changes(dimension: Dimension, incremental: bool = True) -> str:
 
 
 def located(facts: str = "fact_transactions") -> str:
+    """The transactions, each with the ``city`` of its terminal at the time."""
     return f"""(
         SELECT t.*, place.terminal_city AS city FROM {facts} t
         LEFT JOIN {version_at(TERMINALS, "t.terminal", "t.trans_date", deleted=False)} place ON true
@@ -101,6 +107,7 @@ def in_band(seconds: int | str = 3600) -> str:
 
 
 def city_counts(facts: str = "fact_transactions") -> str:
+    """The successes with their hour's ``n_cities``, and the ``n_known`` of those on their day."""
     return f"""(
         WITH {located_successes(facts)}
         SELECT t.*, count(DISTINCT o.city) AS n_cities,
@@ -110,6 +117,7 @@ def city_counts(facts: str = "fact_transactions") -> str:
 
 
 def on_accounts(facts: str = "fact_transactions") -> str:
+    """The transactions whose card had an account at the time, with its ``account_num``."""
     return f"""(
         SELECT t.*, card.account_num
         FROM {facts} t, {version_at(CARDS, "t.card_num", "t.trans_date")} card

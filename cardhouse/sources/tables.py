@@ -44,11 +44,13 @@ class Tables:
         return cls(partial(read_table, spark, folder))
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """Any table, by its description."""
         if spec.name not in self._opened:
             self._opened[spec.name] = self._read(spec)
         return self._opened[spec.name]
 
     def history(self, dimension: Dimension) -> History:
+        """A dimension's history. It is shared, so that its timelines are worked out once."""
         if dimension.name not in self._histories:
             self._histories[dimension.name] = History(self.read(dimension.history), dimension.key)
         return self._histories[dimension.name]

@@ -23,9 +23,11 @@ class Feed:
         self._spec = spec
 
     def publish(self, rows: DataFrame) -> None:
+        """Add the rows as new files."""
         rows.select(self._spec.columns).write.parquet(self._path, mode="append")
 
     def stream(self) -> DataFrame:
+        """The rows of all files, each once."""
         return self._spark.readStream.schema(self._spec.schema).parquet(self._path)
 
 
@@ -92,6 +94,7 @@ class BatchLog:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
     def dates(self) -> list[date]:
+        """The dates that have rows, in order."""
         return Location(self._spark, self._path).partition_dates(self._partition)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:

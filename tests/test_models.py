@@ -91,6 +91,10 @@ def test_cards_that_are_all_alike_share_a_segment(spark, tmp_path):
     assert bag(segments) == bag([("a", 1, 0), ("b", 1, 0)])
 
 
+def test_no_cards_give_no_segments(spark, tmp_path):
+    assert models.card_segments(spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_the_same_purchase_is_anomalous_only_for_the_card_that_never_makes_it(spark, tmp_path):
     random, rows = Random(0), []
     habits = {"modest": (12, 20, "north"), "lavish": (3, 9000, "south")}

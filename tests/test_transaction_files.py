@@ -7,10 +7,11 @@ import pytest
 
 from cardhouse import schemas
 from cardhouse.plans.loads import load_transactions
+from cardhouse.queries import loads
 from cardhouse.sources.drop import DropFolder, classify, text_pieces
 from cardhouse.sources.transaction_files import parse_lines
 from cardhouse.warehouse.store import Warehouse
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, write_tables
 
 MARCH_1 = date(2024, 3, 1)
 NAME = "transactions_01032024.txt"
@@ -135,3 +136,9 @@ def test_an_escaped_drop_keeps_any_path_inside_itself(spark, tmp_path):
 
     assert sorted(row.file_path for row in drop.files().collect()) == sorted(paths)
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
+
+
+def test_a_packed_file_that_lacks_its_header_loses_no_record(spark, tmp_path):
+    lines = [{"file_path": NAME, "line_no": number, "line": line(str(number))} for number in (2, 5)]
+    loaded = loads.load_transactions(spark, write_tables(tmp_path, drop_lines=lines))
+    assert sorted(row.trans_id for row in loaded.collect()) == ["2", "5"]
