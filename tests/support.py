@@ -73,10 +73,11 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with copies of the input tables."""
+    """An in-process DuckDB with copies of the input tables, and views of any others there."""
     connection = duckdb.connect()
-    for spec in INPUT_TABLES:
-        connection.execute(f"CREATE TABLE {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        kind = "TABLE" if any(spec.name == path.stem for spec in INPUT_TABLES) else "VIEW"
+        connection.execute(f"CREATE {kind} {path.stem} AS FROM '{path}'")
     return connection
 
 
