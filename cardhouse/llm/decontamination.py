@@ -18,14 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.joins import (
-    ROW_KEY,
-    broadcast_if_small,
-    filter_by_key,
-    lookup_join,
-    row_key,
-    spread_join,
-)
+from cardhouse.llm.row_keys import ROW_KEY, filter_by_key, row_key
+from cardhouse.operators.joins import broadcast_if_small, lookup_join, spread_join
 from cardhouse.runtime import materialize
 
 _ITEM_KEY = ["item_id_hash", "item_text_hash"]
@@ -86,15 +80,15 @@ def _verified_pairs(docs: DataFrame, benchmark: DataFrame, containment: Containm
         *ROW_KEY, *_ITEM_KEY, "item_id", "size", F.explode("shingles").alias("shingle")
     )
     known = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
-    shared = F.col("shared_shingles")
+    shared, size = F.col("shared_shingles"), F.col("size")
     return (
         lookup_join(present, known, ["shingle"], by=ROW_KEY)
         .distinct()
         .join(sought, [*ROW_KEY, "shingle"])
         .groupBy(*ROW_KEY, *_ITEM_KEY, "doc_id", "item_id", "size")
         .agg(F.count("*").alias("shared_shingles"))
-        .where(F.col("size") - shared <= containment.may_lack(F.col("size")))
-        .select(*ROW_KEY, "doc_id", "item_id", shared, (shared / F.col("size")).alias("containment"))
+        .where(size - shared <= containment.may_lack(size))
+        .select(*ROW_KEY, "doc_id", "item_id", shared, (shared / size).alias("containment"))
     )
 
 

@@ -104,7 +104,8 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shared = np.zeros(size + 1, np.int32)
     inner = shared[1:size]
     for power, ranks in reversed(list(enumerate(levels))):
-        inner += (ranks[suffixes[:-1] + inner] == ranks[suffixes[1:] + inner]) * np.int32(1 << power)
+        alike = ranks[suffixes[:-1] + inner] == ranks[suffixes[1:] + inner]
+        inner += alike * np.int32(1 << power)
     return suffixes, shared.astype(np.min_scalar_type(-int(shared.max()) - 1))
 
 

@@ -104,9 +104,8 @@ def train_language_model(
     counts[rows, table["bucket"].to_numpy()] = table["count"].to_numpy()
     texts, smoothed = counts[:, -1], counts[:, :-1] + smoothing
     weights = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(
-        hashing, languages.to_pylist(), np.log(texts / texts.sum()), np.pad(weights, ((0, 0), (0, 1)))
-    )
+    weights = np.pad(weights, ((0, 0), (0, 1)))
+    return LanguageModel(hashing, languages.to_pylist(), np.log(texts / texts.sum()), weights)
 
 
 def _count_ngrams(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 _SHARD_SHIFT = 32
 _NO_SEQUENCE = np.iinfo(np.int64).max
@@ -42,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int").alias("shard"),
         F.struct("*").alias("row"),
     )
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return (
         dealt.repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("row.length"), "row.doc_id", "row.piece")
@@ -54,12 +54,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, ``length``, and the ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts, F.sum("length").alias("length"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),

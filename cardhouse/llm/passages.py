@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.llm.batches import PhraseHashes, Words, chunk_slices, ranges
-from cardhouse.llm.joins import ROW_KEY, lookup_join, with_salt
+from cardhouse.llm.row_keys import ROW_KEY
+from cardhouse.operators.joins import lookup_join, with_salt
 from cardhouse.runtime import materialize
 
 CONTENT = ["anchor", "digest"]
@@ -101,8 +102,8 @@ def _cut_to_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         owners, firsts, lengths = locate_parts(chunk, words)
         counts = lengths - window + 1
         owners, firsts = np.repeat(owners, counts), ranges(firsts, counts)
-        hashes = PhraseHashes(words).of(firsts, window)
-        yield _passage_rows(chunk, words, owners, firsts, np.full_like(firsts, window), hashes, hashes)
+        hashes, lengths = PhraseHashes(words).of(firsts, window), np.full_like(firsts, window)
+        yield _passage_rows(chunk, words, owners, firsts, lengths, hashes, hashes)
 
 
 def _passage_rows(

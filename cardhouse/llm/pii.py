@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardhouse.llm.batches import map_chunks
 from cardhouse.llm.logistic import fit_logistic, sigmoid
@@ -24,7 +25,8 @@ from cardhouse.runtime import materialize
 # The number of values of each part of a profile: kind, length, share of digits, quoting, votes.
 PROFILE_SIZES = (len(KINDS), 4, 3, 2, *[3] * len(LABELERS))
 
-_SPANS = "array<struct<kind: string, start: long, end: long, base: boolean, profile: long>>"
+_PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+_SPANS = pa.list_(pa.struct({**_PLACE, "base": pa.bool_(), "profile": pa.int64()}))
 _EM_STEPS = 200
 # What is believed before the corpus is seen, and how many spans that belief is worth.
 _PRIOR_RELIABILITY, _PRIOR_PERSONAL, _PRIOR_SPANS = 0.85, 0.3, 20
@@ -106,16 +108,15 @@ def _candidates() -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         found = (find_candidates(text.as_py() or "") for text in texts)
         rows = [[(*span[:4], profile_of(span)) for span in spans] for spans in found]
-        place = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
-        return pa.array(rows, pa.list_(pa.struct(place | {"base": pa.bool_(), "profile": pa.int64()})))
+        return pa.array(rows, _SPANS)
 
-    return F.arrow_udf(scan, _SPANS)(F.make_valid_utf8("text"))
+    return F.arrow_udf(scan, from_arrow_type(_SPANS))(F.make_valid_utf8("text"))
 
 
 def _count_profiles(candidates: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    counts = candidates.select(F.explode("spans.profile").alias("profile")).groupBy("profile").count()
-    profiles, spans = np.array(sorted(counts.collect()), np.int64).reshape(-1, 2).T
-    return profiles, spans
+    spans = candidates.select(F.explode("spans.profile").alias("profile"))
+    table = np.array(sorted(spans.groupBy("profile").count().collect()), np.int64).reshape(-1, 2)
+    return table[:, 0], table[:, 1]
 
 
 def train_span_model(profiles: np.ndarray, counts: np.ndarray) -> SpanModel:

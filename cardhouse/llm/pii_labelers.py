@@ -22,7 +22,7 @@ _BASE_NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _OTHER_NUMBERS = {
-    "phone": re.compile(r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    "phone": re.compile(r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
 _SECRET = re.compile(r"[A-Za-z0-9_-]{20,}")

@@ -128,8 +128,8 @@ def _training_features(
     def features(texts: pa.Array) -> pa.Array:
         return map_chunks(lambda chunk: pa.array(list(text_features(chunk))), texts)
 
-    draw = F.xxhash64("doc_id")
-    good, bad = (labels.where(labels.quality == n).orderBy(draw).limit(max_rows // 2) for n in (1, 0))
+    draw, half = F.xxhash64("doc_id"), max_rows // 2
+    good, bad = (labels.where(labels.quality == n).orderBy(draw).limit(half) for n in (1, 0))
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(good.union(bad)), "doc_id")

@@ -1,14 +1,14 @@
 """Choose the best root-to-leaf paths of reply trees, by self-joins that double their reach.
 
-Messages have ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. The joins
-carry ids and running totals only, so a tree of depth d costs about 2 log2(d) narrow joins, and the
-texts are attached once, to the paths that were chosen.
+Messages have ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. The
+joins carry ids and running totals only, so a tree of depth d costs about 2 log2(d) narrow joins,
+and the texts are attached once, to the paths that were chosen.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.llm.joins import spread_join
+from cardhouse.operators.joins import spread_join
 from cardhouse.runtime import materialize
 
 

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.llm.joins import ROW_KEY, filter_by_key, row_key, spread_join
+from cardhouse.llm.row_keys import ROW_KEY, filter_by_key, row_key
 from cardhouse.operators.graph import connected_components
+from cardhouse.operators.joins import spread_join
 from cardhouse.runtime import materialize
 
 SEED = 42

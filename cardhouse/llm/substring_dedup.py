@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from cardhouse.llm.batches import Words, offsets_of, run_sums
 from cardhouse.llm.fm_index import FMIndex
-from cardhouse.llm.joins import ROW_KEY, row_key, spread_join
 from cardhouse.llm.passages import (
     CONTENT,
     locate_parts,
@@ -28,6 +27,8 @@ from cardhouse.llm.passages import (
     with_parts,
     worded_chunks,
 )
+from cardhouse.llm.row_keys import ROW_KEY, row_key
+from cardhouse.operators.joins import spread_join
 
 _PASSAGE_TEXTS = "anchor long, digest long, copies long, length int, text string"
 _MATCHES = "anchor long, digest long, skip int, matched int"

@@ -102,7 +102,8 @@ class Encoder:
         encoded = self._ids_of(words.dictionary.to_pylist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         codes = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[codes], sizes[codes])]
+        places = ranges(offsets_of(sizes)[codes], sizes[codes])
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
         return ids, offsets_of(sizes[codes])[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:

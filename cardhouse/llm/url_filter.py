@@ -17,7 +17,8 @@ A pattern is matched against host and path, written together, and is literal exc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.joins import ROW_KEY, is_small, lookup_join, row_key, spread_join
+from cardhouse.llm.row_keys import ROW_KEY, row_key
+from cardhouse.operators.joins import is_small, lookup_join, spread_join
 from cardhouse.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -88,7 +89,8 @@ def _compile(rules: DataFrame) -> DataFrame:
         F.when(at_end, r"\z").otherwise(""),
     )
     # Beside a wildcard or an open end, letters may be only a part of the URL's token.
-    framed = F.concat(F.when(at_label, "^").otherwise("*"), body, F.when(at_end, "^").otherwise("*"))
+    left, right = (F.when(anchored, "^").otherwise("*") for anchored in (at_label, at_end))
+    framed = F.concat(left, body, right)
     return rules.dropna(subset=["pattern", "verdict"]).select(
         "pattern",
         "verdict",

@@ -13,7 +13,8 @@ CLASHING = (
     "shingle first length anchor parts row shard token host node up"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n", "one", "two words", "\x00", "ÉÀ ß İ 😀 日本語\u00a0x\u2003y", "a\x0bb\x0cc\rd"]
+ODD_TEXTS = [None, "", " \t\n", "one", "two words", "\x00"]
+ODD_TEXTS += ["ÉÀ ß İ 😀 日本語\u00a0x\u2003y", "a\x0bb\x0cc\rd"]
 
 
 def words_of(text: str | None) -> list[str]:

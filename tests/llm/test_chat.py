@@ -39,11 +39,13 @@ def test_turns_and_loss_text_survive_a_round_trip(spark):
     draw = random.Random(2)
     bits = [*CONTROL_STRINGS, "<\\/s>", "[\\\\INST]", "<|end|", "<", "\\", "\n", "😀", "é", " "]
     noise = ["".join(draw.choices(bits, k=draw.randrange(8))) for _ in range(90)]
-    turns = [(n // 3, n % 3, ("user", "assistant", text)[n % 3], text) for n, text in enumerate(noise)]
-    turns += [(None, 0, None, None), (None, 1, "assistant", None), (None, 2, "assistant", "é" * 10**5)]
+    turns = [(*divmod(n, 3), ("user", "assistant", t)[n % 3], t) for n, t in enumerate(noise)]
+    turns += [(None, 0, None, None), (None, 1, "assistant", None)]
+    turns += [(None, 2, "assistant", "é" * 10**5)]
     turns += [(50, 0, "assistant", "a"), (50, 0, "assistant", "a"), (50, 0, "user", "b")]
     turns += [(50, None, "user", "last")]
-    formatted = format_reply_trees(chain_turns(with_clashes(spark.createDataFrame(turns[::-1], TURNS))))
+    table = with_clashes(spark.createDataFrame(turns[::-1], TURNS))
+    formatted = format_reply_trees(chain_turns(table))
     rows = formatted.withColumn("back", read_back("formatted", "loss_spans")).collect()
     assert len(rows) == 32
     for row in rows:

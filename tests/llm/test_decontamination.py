@@ -4,8 +4,8 @@ import pytest
 
 from cardhouse.llm import queries
 from cardhouse.llm.decontamination import drop_contaminated, find_contamination
-from cardhouse.llm.joins import MAX_BROADCAST_ROWS
 from cardhouse.llm.queries_sql import BENCHMARK_LEAKS
+from cardhouse.operators.joins import MAX_BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, runs_python, with_clashes
 from tests.support import assert_matches_sql
 
@@ -61,7 +61,8 @@ def test_only_leaked_rows_are_dropped(spark, corpus):
 
 
 def test_empty_benchmark(spark, corpus):
-    assert find_contamination(documents(spark, corpus[0]), spark.createDataFrame([], ITEMS)).isEmpty()
+    docs = documents(spark, corpus[0])
+    assert find_contamination(docs, spark.createDataFrame([], ITEMS)).isEmpty()
 
 
 def test_query_matches_sql_without_python(spark, medium_dir):

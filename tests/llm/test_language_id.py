@@ -38,7 +38,7 @@ def test_posteriors_match_naive_bayes_on_plain_counts(spark):
 
 
 def test_odd_rows(spark):
-    examples = [(prose(n, 80, letters), lang) for lang, letters in ALPHABETS.items() for n in range(5)]
+    examples = [(prose(n, 80, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(5)]
     model = train_language_model(with_clashes(spark.createDataFrame(examples, EXAMPLES)))
     rows = [(1, None), (2, ""), (3, "12 + 3!"), (4, prose(9, 150_000, ALPHABETS["bb"]))]
     rows += [(None, "где"), (5, prose(9, 20)), (5, prose(9, 20))]

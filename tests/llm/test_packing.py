@@ -54,7 +54,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     rows += [rows[20], (None, "no id")]
     pieces = with_clashes(token_pieces(documents(spark, rows), path, end_id=2, capacity=64))
     packed = pack_pieces(pieces, 64, shards=3)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found, layout = [], defaultdict(list)
     for row in packed.collect():
         ids = sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()

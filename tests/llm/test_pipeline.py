@@ -32,7 +32,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        gone.append({row[0] for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()})
+        dropped = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        gone.append({row.doc_id for row in dropped.collect()})
         docs = kept
     assert gone == [set(junk), {1, 30, 41, 42}, {31}, set()]
     assert docs.where("n_chars != length(text)").isEmpty()

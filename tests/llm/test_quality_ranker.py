@@ -17,11 +17,13 @@ LABELS = "doc_id long, quality int"
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every fourth text is spoiled on purpose. The first 60 have labels, some of them odd."""
-    texts = [prose(n, 60 + n) if n % 4 else prose(n, 8).upper().replace(" ", "!! ") * 9 for n in range(100)]
+    texts = [prose(n, 60 + n) for n in range(100)]
+    texts[::4] = [prose(n, 8).upper().replace(" ", "!! ") * 9 for n in range(0, 100, 4)]
     rows = list(enumerate([*texts, *ODD_TEXTS, prose(0, 200_000)]))
     labels = [(n, int(n % 4 > 0)) for n in range(60)]
     labels += [(1, 1), (2, 0), (70, None), (71, 5), (None, 1), (999, 0)]
-    return documents(spark, [*rows, rows[1], (None, texts[5])]), spark.createDataFrame(labels, LABELS)
+    rows += [rows[1], (None, texts[5])]
+    return documents(spark, rows), spark.createDataFrame(labels, LABELS)
 
 
 def test_fit_recovers_the_strengths_behind_noisy_preferences():
@@ -59,5 +61,6 @@ def test_without_preferences_everything_is_accepted(corpus):
 
 def test_held_out_accuracy(spark, medium_dir):
     labels = queries.read_table(spark, medium_dir, "labels")
-    rows = queries.quality_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.quality_scores(spark, medium_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in rows]) > 0.97

@@ -25,7 +25,7 @@ def count_by_hand(doc_id, text):
 
 def test_counts_match_counting_by_hand(spark):
     draw = random.Random(0)
-    bits = ["a", "b", "é", "#", "<>", "abcdefghi", "\x00", " ", " ", " ", "\n", "\r\n", "\t", "\x1c", "\x85"]
+    bits = [*"abé#\x00   \n\t\x1c\x85", "<>", "abcdefghi", "\r\n"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(400))) for _ in range(200)]
     rows = list(enumerate([*ODD_TEXTS, *texts, prose(0, 200_000), "x" * 10**6, "a a a a"]))
     rows += [rows[20], (None, texts[0])]

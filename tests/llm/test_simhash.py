@@ -4,10 +4,12 @@ import pytest
 import xxhash
 
 from cardhouse.llm import simhash
-from cardhouse.llm.joins import MAX_BROADCAST_ROWS
 from cardhouse.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from cardhouse.operators.joins import MAX_BROADCAST_ROWS
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, words_of
 
+BITS = [1 << bit for bit in range(64)]
+
 
 def slow_fingerprint(text):
     words = words_of((text or "").encode().lower().decode())
@@ -35,7 +37,8 @@ def corpus():
         text = prose(seed, 900)
         texts += [text, text.upper(), f"{text} x", f"y {text} z", f"{text} {prose(99, 200)}"]
     rows = list(enumerate(texts))
-    return [*rows, rows[10], rows[11], (10, "same id, other text"), (None, texts[15]), (None, "alone")]
+    rows += [rows[10], rows[11], (10, "same id, other text")]
+    return [*rows, (None, texts[15]), (None, "alone")]
 
 
 def expected_groups(corpus):
@@ -67,7 +70,7 @@ def test_small_tiles_lose_no_link_in_a_crowd(spark, radius):
     draw, values = random.Random(radius), {0, -1, -(2**63)}
     for size in [400, *[4] * 40]:
         centre = draw.getrandbits(64)
-        flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4))) for _ in range(size))
+        flips = (sum(draw.sample(BITS, draw.randrange(4))) for _ in range(size))
         values |= {(centre ^ flip) - 2**63 for flip in flips}
     table = spark.createDataFrame(zip(values), "fingerprint long")
     links = hamming_links(table, radius, tile_size=8).collect()
@@ -75,7 +78,7 @@ def test_small_tiles_lose_no_link_in_a_crowd(spark, radius):
 
 
 def test_tiles_with_distant_population_counts_do_not_meet(spark):
-    table = spark.createDataFrame([((1 << ones) - 1,) for ones in range(0, 62, 2)], "fingerprint long")
+    table = spark.createDataFrame([(bit - 1,) for bit in BITS[:62:2]], "fingerprint long")
     tiles = simhash._tiles(table, radius=2, tile_size=8).collect()
     assert max(tile.tile for tile in tiles) == 3
     assert all(tile.last_partner <= tile.tile + 1 and len(tile.members) <= 8 for tile in tiles)

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from cardhouse.llm import queries
 from cardhouse.llm.batches import offsets_of
 from cardhouse.llm.fm_index import FMIndex
-from cardhouse.llm.joins import row_key
 from cardhouse.llm.passages import passages_to_index
+from cardhouse.llm.row_keys import row_key
 from cardhouse.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, words_of
 
@@ -48,13 +48,18 @@ def count_every_window(rows, window):
         yield doc_id, words, {n + step for n in starts for step in range(window)}
 
 
+def without(words, gone):
+    return [word for n, word in enumerate(words) if n not in gone]
+
+
 def awkward_corpus(window):
     draw, stock = random.Random(window), prose(1000, 3 * window).split()
     texts = [*ODD_TEXTS, prose(1, 120_000), "a " * window, "b " * (window + 1), "c d e " * 90]
     for n in range(60):
         start = draw.randrange(window)
         shared = stock[start : start + window + draw.choice([-1, 0, 1, window])]
-        texts.append(draw.choice([" ", "\n", " \t "]).join([prose(n + 2, n), *shared, prose(-n, 60 - n)]))
+        space = draw.choice([" ", "\n", " \t "])
+        texts.append(space.join([prose(n + 2, n), *shared, prose(-n, 60 - n)]))
     rows = list(enumerate(texts))
     return [*rows, rows[30], (30, prose(500, 80)), (None, prose(501, 80)), (None, prose(502, 80))]
 
@@ -67,7 +72,7 @@ def test_removal_matches_counting_every_window(spark, window, shard_words):
         gone = [n for start, end in row.removed for n in range(start, end)]
         found.append((row.doc_id, row.n_words, row.n_removed, gone, words_of(row.text)))
     assert bag(found) == bag(
-        (doc_id, len(words), len(gone), sorted(gone), [w for n, w in enumerate(words) if n not in gone])
+        (doc_id, len(words), len(gone), sorted(gone), without(words, gone))
         for doc_id, words, gone in count_every_window(rows, window)
     )
 
@@ -93,6 +98,6 @@ def test_query_matches_counting_every_window(spark, medium_dir):
     rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     expected = []
     for doc_id, words, gone in count_every_window(rows, 35):
-        kept = " ".join(word for n, word in enumerate(words) if n not in gone)
+        kept = " ".join(without(words, gone))
         expected.append((doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
     assert bag(queries.repeated_passages(spark, medium_dir)) == bag(expected)

@@ -4,9 +4,9 @@ import re
 import pytest
 
 from cardhouse.llm import queries, url_filter
-from cardhouse.llm.joins import MAX_BROADCAST_ROWS
 from cardhouse.llm.queries_sql import URL_VERDICTS
 from cardhouse.llm.url_filter import RULE_SCHEMA, judge_urls
+from cardhouse.operators.joins import MAX_BROADCAST_ROWS
 from tests.llm.support import bag, runs_python, with_clashes
 from tests.support import assert_matches_sql
 
@@ -35,7 +35,7 @@ def split(url):
 
 def fits(pattern, host, path):
     special = {"*": ".*", "^": r"(?:[^A-Za-z0-9]|\A|\Z)"}
-    body = "".join(special.get(c, re.escape(c)) for c in pattern.removeprefix("||").removesuffix("|"))
+    body = "".join(special.get(c, re.escape(c)) for c in pattern.strip("|"))
     regex, target = re.compile(body + r"\Z" * pattern.endswith("|"), re.DOTALL), host + path
     labels = [0, *(place + 1 for place, c in enumerate(host) if c == ".")]
     starts = labels if pattern.startswith("||") else range(len(target) + 1)
@@ -54,9 +54,9 @@ def test_index_finds_what_trying_every_rule_does(spark, configure, broadcast_row
     configure(MAX_BROADCAST_ROWS, broadcast_rows)
     hosts = ["example.org", "A.Example.ORG", "notexample.org", "org", "xorg", "example.org:80", ""]
     hosts += ["free-bets.net", "alphabets.net", "bets", "É.org", "a.b\n.org"]
-    paths = ["", "/", "/es", "/es/x", "/ES/", "/en/12.html", "/x.org/es/", "/(x)+[", "/" + "a/" * 9999]
-    draw = random.Random(0)
-    urls = [f"http://{h}{p}{draw.choice(['', '?u=a://org/', '#/es/'])}" for h in hosts for p in paths]
+    paths = ["", "/", "/es", "/es/x", "/ES/", "/en/12.html", "/x.org/es/", "/(x)+[", "/a" * 9999]
+    draw, tails = random.Random(0), ["", "?u=a://org/", "#/es/"]
+    urls = [f"http://{host}{path}{draw.choice(tails)}" for host in hosts for path in paths]
     pages = list(enumerate([*urls, None, "", "example.org/es/", "://"]))
     pages += [pages[3], (3, "http://bets/"), (None, "http://org/"), (None, None)]
     judged = judge_urls(
@@ -70,7 +70,7 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rules = url_filter._compile(spark.createDataFrame([RULES[2], RULES[7]], RULE_SCHEMA))
     seen = [""] * 9 + ["org"] * 5 + ["example"] * 2 + ["en"] * 3
     index = url_filter._under_rarest_token(rules, spark.createDataFrame(zip(seen), "token string"))
-    assert bag(index.select("pattern", "token")) == [("ampl", ""), ("||example.org/en/1", "example")]
+    assert bag(index.select("pattern", "token")) == [("ampl", ""), (RULES[2][0], "example")]
 
 
 def test_empty_tables(spark):
