@@ -7,6 +7,7 @@ from cardhouse.fraud.cities import busy_cards, with_city
 from cardhouse.functions.outcomes import IS_REJECT, outcome_totals
 from cardhouse.functions.time import HOUR, day_of, midnight
 from cardhouse.operators.periods import join_at, join_chain
+from cardhouse.operators.skew import Traffic
 from cardhouse.operators.trailing import over_trailing_seconds
 from cardhouse.schemas import TOTAL
 from cardhouse.sources.tables import Tables
@@ -25,8 +26,8 @@ def enriched_transactions(tables: Tables) -> DataFrame:
     }
     terminals = tables.terminals.timeline("terminal_type", "terminal_city")
     facts = tables.transactions.select("trans_id", "trans_date", "card_num", "amt", "terminal")
-    owned = join_chain(facts, owners, how="left", like=facts)
-    return join_at(owned, terminals, "terminal", how="left", like=facts)
+    owned = join_chain(facts, owners, how="left", traffic=tables.traffic)
+    return join_at(owned, terminals, "terminal", how="left", traffic=tables.traffic)
 
 
 def daily_account_totals(tables: Tables) -> DataFrame:
@@ -118,7 +119,7 @@ def card_velocity(transactions: DataFrame, band: int = HOUR) -> DataFrame:
         "card_num",
         band,
         measure,
-        busy=busy_cards(transactions),
+        busy=busy_cards(Traffic(transactions)),
         summaries=[F.sum(name).alias(name) for name in ("weight", "rejects", "cents")],
     )
     amount = F.expr("CAST(band_cents * 0.01 AS DECIMAL(17, 2)) AS band_amt")

@@ -11,6 +11,7 @@ from cardhouse.operators.days import in_day_groups
 from cardhouse.operators.history import History
 from cardhouse.operators.periods import join_at
 from cardhouse.operators.sequence import Skew, find_skew, in_slices, with_lags
+from cardhouse.operators.skew import Traffic
 
 # A probe is this many rejects and a success, all in less than this time.
 PROBING_SECONDS = 20 * MINUTE
@@ -19,18 +20,19 @@ PROBING_REJECTS = 3
 ATTEMPT_ORDER = ("trans_date", "trans_id", "batch_date", "amt", "oper_result")
 
 
-def with_account(transactions: DataFrame, cards: History) -> DataFrame:
+def with_account(transactions: DataFrame, cards: History, traffic: Traffic) -> DataFrame:
     """The transactions whose card had an account at the time, with its ``account_num``."""
-    joined = join_at(transactions, cards.timeline("account_num"), "card_num", like=transactions)
+    joined = join_at(transactions, cards.timeline("account_num"), "card_num", traffic=traffic)
     return joined.where("account_num IS NOT NULL")
 
 
-def account_skew(transactions: DataFrame, cards: History, per: Sequence[Column] = ()) -> Skew:
+def account_skew(traffic: Traffic, cards: History, per: Sequence[Column] = ()) -> Skew:
     """Which accounts have more rows, in all or ``per`` group, than suits one task."""
-    accounts = cards.coverage("account_num")
-    return find_skew(
-        transactions, "account_num", per, add_key=lambda rows: join_at(rows, accounts, "card_num")
-    )
+
+    def add_account(rows: DataFrame) -> DataFrame:
+        return join_at(rows, cards.coverage("account_num"), "card_num")
+
+    return find_skew(traffic, "account_num", per, add_account)
 
 
 def attempt_lags(depth: int) -> dict[str, tuple[str, int]]:
@@ -58,12 +60,13 @@ def previous_attempts(
     transactions: DataFrame, cards: History, depth: int = PROBING_REJECTS
 ) -> DataFrame:
     """Each transaction with the attempts before it on its account, however long ago they were."""
+    traffic = Traffic(transactions)
     return with_lags(
-        with_account(transactions, cards),
+        with_account(transactions.select("card_num", *ATTEMPT_ORDER), cards, traffic),
         ["account_num"],
         ATTEMPT_ORDER,
         attempt_lags(depth),
-        account_skew(transactions, cards),
+        account_skew(traffic, cards),
     )
 
 
@@ -73,21 +76,36 @@ def probing_successes(
     rejects: int = PROBING_REJECTS,
     within: int = PROBING_SECONDS,
     tie_break: Sequence[str] = (),
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Successes that directly follow rejects with falling amounts, in under ``within`` seconds.
 
     Args:
         tie_break: Further sort columns, for callers that read more of a hit than the order fixes.
     """
-    attempts = with_lags(
-        in_day_groups(with_account(transactions, cards), within),
+    traffic = traffic or Traffic(transactions)
+    skew = account_skew(traffic, cards, per=[day_of("trans_date")])
+    attempts = with_account(transactions, cards, traffic)
+    return probes_among(attempts, skew, rejects, within, tie_break)
+
+
+def probes_among(
+    attempts: DataFrame,
+    skew: Skew,
+    rejects: int = PROBING_REJECTS,
+    within: int = PROBING_SECONDS,
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """``probing_successes`` for transactions that have their ``account_num`` already."""
+    lagged = with_lags(
+        in_day_groups(attempts, within),
         ["account_num", "group_day"],
         [*ATTEMPT_ORDER, *tie_break],
         attempt_lags(rejects),
-        account_skew(transactions, cards, per=[day_of("trans_date")]),
+        skew,
     )
-    return attempts.where(~F.col("is_lookback") & ends_probing(rejects, within)).select(
-        *transactions.columns, "account_num", F.expr(f"prev_date_{rejects} AS first_reject_dt")
+    return lagged.where(~F.col("is_lookback") & ends_probing(rejects, within)).select(
+        *attempts.columns, F.expr(f"prev_date_{rejects} AS first_reject_dt")
     )
 
 
@@ -107,8 +125,9 @@ def probing_runs(
         prev_r_1 = 'REJECT' AND ({IS_REJECT} OR {IS_SUCCESS}) AND amt < prev_a_1
         AND trans_date < prev_date_1 + INTERVAL {max_pause} SECONDS
     ) IS TRUE"""
-    skew, attempt = account_skew(transactions, cards), F.struct(*ATTEMPT_ORDER)
-    attempts = with_account(transactions, cards).select("account_num", *ATTEMPT_ORDER)
+    traffic = Traffic(transactions)
+    skew, attempt = account_skew(traffic, cards), F.struct(*ATTEMPT_ORDER)
+    attempts = with_account(transactions, cards, traffic).select("account_num", *ATTEMPT_ORDER)
     members = (
         with_lags(attempts, ["account_num"], ATTEMPT_ORDER, attempt_lags(1), skew)
         .withColumn("linked", F.expr(linked))

@@ -9,24 +9,26 @@ from cardhouse.functions.outcomes import IS_SUCCESS
 from cardhouse.functions.time import HOUR, day_of, epoch_second
 from cardhouse.operators.history import History
 from cardhouse.operators.periods import join_at
-from cardhouse.operators.skew import busy_keys
+from cardhouse.operators.skew import BusyKeys, Traffic
 from cardhouse.operators.trailing import over_trailing_seconds
 
 # No holder can use a card in two cities within this time.
 TRAVEL_SECONDS = HOUR
 
+_SIGHTING = ["trans_id", "trans_date", "card_num", "batch_date", "oper_result", "terminal"]
+
 
 def with_city(
-    transactions: DataFrame, terminals: History, like: DataFrame | None = None
+    transactions: DataFrame, terminals: History, traffic: Traffic | None = None
 ) -> DataFrame:
     """Add the ``city`` in which the terminal stood at the time; null if that is unknown.
 
     Args:
-        like: Where to look for busy terminals, if the transactions are costly to compute.
+        traffic: Where to look for busy terminals, in place of sampling the transactions anew.
     """
     cities = terminals.timeline(F.expr("terminal_city AS city"), deleted=False)
-    like = transactions if like is None else like
-    return join_at(transactions, cities, "terminal", how="left", like=like)
+    traffic = traffic or Traffic(transactions)
+    return join_at(transactions, cities, "terminal", how="left", traffic=traffic)
 
 
 def card_successes(transactions: DataFrame) -> DataFrame:
@@ -34,9 +36,9 @@ def card_successes(transactions: DataFrame) -> DataFrame:
     return transactions.where(f"{IS_SUCCESS} AND card_num IS NOT NULL")
 
 
-def busy_cards(transactions: DataFrame) -> Column | None:
-    """The condition for cards with more rows in a day than one task should sort."""
-    return busy_keys(transactions, "card_num", per=[day_of("trans_date")])
+def busy_cards(traffic: Traffic) -> BusyKeys | None:
+    """The cards with more rows in a day than one task should sort."""
+    return traffic.busy("card_num", per=[day_of("trans_date")])
 
 
 def with_move_span(
@@ -59,16 +61,20 @@ def with_move_span(
 
 
 def card_moves(
-    transactions: DataFrame, terminals: History, within: int = TRAVEL_SECONDS
+    transactions: DataFrame,
+    terminals: History,
+    within: int = TRAVEL_SECONDS,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Every successful card transaction with its ``city``, ``move_span`` and ``city_changed``.
 
     ``city_changed`` says whether the card's successes of the last ``within`` seconds show two
     cities. ``move_span`` is exact up to that length.
     """
-    located = with_city(card_successes(transactions), terminals)
+    traffic = traffic or Traffic(transactions)
+    located = with_city(card_successes(transactions), terminals, traffic)
     moves = over_trailing_seconds(
-        located, "card_num", within, with_move_span, busy=busy_cards(transactions), grain=["city"]
+        located, "card_num", within, with_move_span, busy=busy_cards(traffic), grain=["city"]
     )
     return moves.withColumn("city_changed", F.expr(f"(move_span <= {within}) IS TRUE"))
 
@@ -102,9 +108,10 @@ def city_counts(
         counted = events.withColumn("n_cities", F.sum(step).over(running))
         return counted.where("NOT is_exit").select(*rows.columns, "n_cities")
 
-    located = with_city(card_successes(transactions), terminals)
+    traffic = Traffic(transactions)
+    located = _sightings(transactions, terminals, traffic)
     return over_trailing_seconds(
-        located, "card_num", within, measure, busy=busy_cards(transactions), grain=["city"]
+        located, "card_num", within, measure, busy=busy_cards(traffic), grain=["city"]
     )
 
 
@@ -132,13 +139,14 @@ def other_city_evidence(
             .select(*rows.columns, F.expr("IF(latest.city != city, latest, departure) AS other"))
         )
 
-    located = with_city(card_successes(transactions), terminals).where("city IS NOT NULL")
+    traffic = Traffic(transactions)
+    located = _sightings(transactions, terminals, traffic).where("city IS NOT NULL")
     paired = over_trailing_seconds(
         located,
         "card_num",
         within,
         measure,
-        busy=busy_cards(transactions),
+        busy=busy_cards(traffic),
         grain=["city"],
         summaries=[F.max("trans_id").alias("trans_id")],
     )
@@ -167,12 +175,13 @@ def late_arrival_hits(
         spans = with_move_span(with_move_span(known, group), group, "known_city", "known_span")
         return spans.drop("known_city")
 
+    traffic = Traffic(transactions)
     spans = over_trailing_seconds(
-        with_city(card_successes(transactions), terminals),
+        _sightings(transactions, terminals, traffic),
         "card_num",
         within,
         measure,
-        busy=busy_cards(transactions),
+        busy=busy_cards(traffic),
         grain=["city", "batch_date"],
     )
     reason = F.when(F.col("batch_date") > day_of("trans_date"), "row_late").when(
@@ -187,7 +196,7 @@ def late_arrival_hits(
 
 def window_sweep(transactions: DataFrame, terminals: History, windows: Sequence[int]) -> DataFrame:
     """Hits and cards per day that the two-city rule would raise with each window length."""
-    moves = card_moves(transactions, terminals, max(windows))
+    moves = card_moves(transactions.select(_SIGHTING), terminals, max(windows))
     per_card = moves.groupBy(
         day_of("trans_date").alias("day"), F.expr("IF(city_changed, card_num, NULL)")
     ).agg(*(F.expr(f"count_if(move_span <= {length}) AS hits_{length}") for length in windows))
@@ -207,6 +216,12 @@ def window_sweep(transactions: DataFrame, terminals: History, windows: Sequence[
     )
 
 
+def _sightings(transactions: DataFrame, terminals: History, traffic: Traffic) -> DataFrame:
+    """The card successes with their ``city``, and no column that would only weigh them down."""
+    located = with_city(card_successes(transactions.select(_SIGHTING)), terminals, traffic)
+    return located.drop("oper_result", "terminal")
+
+
 def _by_second(group: list[str]) -> WindowSpec:
     """A window whose running frame takes in all rows of the current second."""
     return Window.partitionBy(group).orderBy("second")

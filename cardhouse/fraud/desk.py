@@ -1,8 +1,8 @@
-"""What the fraud desk makes of the hits: daily figures, cases and terminals to visit."""
+"""What the fraud desk makes of the hits: daily figures, cases, terminals and a scorecard."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.fraud.cities import card_successes, with_city
@@ -10,7 +10,7 @@ from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.fraud.rules import RULES
 from cardhouse.functions.outcomes import IS_SUCCESS
 from cardhouse.functions.time import DAY, day_of, instant, midnight, seconds
-from cardhouse.operators.history import History
+from cardhouse.operators.joins import spread_join
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.runtime import materialize
 from cardhouse.sources.tables import Tables
@@ -62,7 +62,7 @@ def cases(hits: DataFrame) -> DataFrame:
         .select("passport", "day", F.max("opens").over(by_day).alias("opened_at"))
     )
     return (
-        named.join(case_of_day, ["passport", "day"])
+        spread_join(named, case_of_day, ["passport", "day"], by=["trans_date", "trans_id"])
         .groupBy("passport", "opened_at")
         .agg(
             F.max("trans_date").alias("last_hit_at"),
@@ -73,9 +73,7 @@ def cases(hits: DataFrame) -> DataFrame:
     )
 
 
-def top_terminals(
-    hits: DataFrame, transactions: DataFrame, terminals: History, per_city: int
-) -> DataFrame:
+def top_terminals(hits: DataFrame, tables: Tables, per_city: int) -> DataFrame:
     """Each city's terminals with the most reported transactions, whatever rules reported them."""
     # A rule reports either all copies of a transaction or one, so the rule that reports the most
     # copies gives the number reported at all.
@@ -85,11 +83,12 @@ def top_terminals(
         .agg(F.greatest(*(F.expr(f"count_if(event_type = '{rule}')") for rule in RULES)).alias("n"))
         .selectExpr("terminal", "trans_date", "n AS n_reported", "n * amt AS reported_amt")
     )
-    successes = transactions.where(IS_SUCCESS).selectExpr("terminal", "trans_date", "1 AS success")
+    successes = tables.transactions.where(IS_SUCCESS)
+    successes = successes.selectExpr("terminal", "trans_date", "1 AS success")
     both = reported.unionByName(successes, allowMissingColumns=True)
     ranking = Window.partitionBy("city").orderBy(F.desc("n_reported"), "terminal")
     return (
-        with_city(both, terminals, like=transactions)
+        with_city(both, tables.terminals, tables.traffic)
         .groupBy("city", "terminal")
         .agg(
             F.sum("n_reported").alias("n_reported"),
@@ -103,6 +102,48 @@ def top_terminals(
     )
 
 
+def scorecard(hits: DataFrame, transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """How each rule, and ``any`` of them, fares against the desk's verdicts, by ``trans_id``.
+
+    An id's verdict is its latest label. ``n_sole`` counts the confirmed ids that one rule alone
+    reports, and ``n_missed`` those not reported. Labels of unknown ids are ignored.
+    """
+    verdicts = (
+        labels.groupBy("trans_id")
+        .agg(F.max_by("verdict", "label_id").alias("verdict"))
+        .join(transactions.select("trans_id").distinct(), "trans_id")
+    )
+    per_id = (
+        hits.select("trans_id", "event_type")
+        .unionByName(verdicts, allowMissingColumns=True)
+        .groupBy("trans_id")
+        .agg(F.collect_set("event_type").alias("rules"), F.max("verdict").alias("verdict"))
+    )
+    confirmed, cleared = F.col("verdict") == "FRAUD", F.col("verdict") == "GENUINE"
+
+    def figures(event_type: str, flagged: Column) -> Column:
+        counted = {
+            "n_flagged": flagged,
+            "n_confirmed": flagged & confirmed,
+            "n_cleared": flagged & cleared,
+            "n_sole": flagged & confirmed & (F.size("rules") == 1),
+            "n_missed": ~flagged & confirmed,
+        }
+        counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+        return F.struct(F.lit(event_type).alias("event_type"), *counts)
+
+    lines = [figures(rule, F.array_contains("rules", rule)) for rule in RULES]
+    return (
+        per_id.agg(F.array(*lines, figures("any", F.size("rules") > 0)).alias("lines"))
+        .select(F.inline("lines"))
+        .selectExpr(
+            "*",
+            "try_divide(n_confirmed, n_confirmed + n_cleared) AS confirmed_share",
+            "try_divide(n_confirmed, n_confirmed + n_missed) AS recall",
+        )
+    )
+
+
 def rescreen(tables: Tables, entries: DataFrame) -> DataFrame:
     """Past successes that become suspect through entries which the stored blacklist lacks.
 
@@ -127,6 +168,6 @@ def rescreen(tables: Tables, entries: DataFrame) -> DataFrame:
     holders = intersect(owners.holder, Periods(spans, "passport_num"), "passport")
     suspects = intersect(owners.any_card, holders, "account_num").transform(materialize)
     successes = card_successes(tables.transactions)
-    return join_at(successes, suspects, "card_num", like=successes).selectExpr(
+    return join_at(successes, suspects, "card_num", traffic=tables.traffic).selectExpr(
         "trans_id", "trans_date AS event_dt", "passport", "listed_dt"
     )

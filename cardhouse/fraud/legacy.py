@@ -40,7 +40,7 @@ def bad_passport(tables: Tables) -> DataFrame:
     cards = tables.cards.rows.where(NOT_DELETED).select("card_num", "account_num")
     suspects = materialize(cards.join(expired, "account_num"))
     successes = card_successes(tables.transactions)
-    hits = salted_join(successes, suspects, "card_num", like=successes)
+    hits = salted_join(successes, suspects, "card_num", tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.BAD_PASSPORT)
 
 
@@ -50,12 +50,15 @@ def expired_account(tables: Tables) -> DataFrame:
     expired = _expired(tables, _all_holders(tables), "least(passport_valid_to, valid_to)")
     suspects = _cards_with(tables, expired.join(entries, "passport", "left")).transform(materialize)
     successes = card_successes(tables.transactions)
-    hits = join_at(successes, suspects, "card_num", like=successes)
+    hits = join_at(successes, suspects, "card_num", traffic=tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.EXPIRED_ACCOUNT)
 
 
 def multi_city(tables: Tables) -> DataFrame:
-    """Every row of a ``trans_id`` whose successes of one day saw two cities within the hour."""
+    """Every row of a ``trans_id`` whose successes of one day saw two cities within the hour.
+
+    A success without a card shows no city.
+    """
 
     def measure(rows: DataFrame, group: list[str]) -> DataFrame:
         sighting = F.expr("IF(city IS NULL, NULL, struct(second, city))")
@@ -63,12 +66,13 @@ def multi_city(tables: Tables) -> DataFrame:
         recent = F.when(F.col("second") - latest["second"] <= TRAVEL_SECONDS, latest["city"])
         return with_move_span(rows, group).withColumn("recent_city", recent)
 
-    transactions = tables.transactions
+    transactions, traffic = tables.transactions, tables.traffic
     cities = tables.terminals.versions(F.expr("terminal_city AS city"), deleted=False)
     successes = card_successes(transactions)
-    located = join_at(successes, cities, "terminal", how="left", like=successes)
+    located = join_at(successes, cities, "terminal", how="left", traffic=traffic)
+    located = located.select("trans_id", "trans_date", "card_num", "city")
     moves = over_trailing_seconds(
-        located, "card_num", TRAVEL_SECONDS, measure, busy=busy_cards(transactions), grain=["city"]
+        located, "card_num", TRAVEL_SECONDS, measure, busy=busy_cards(traffic), grain=["city"]
     )
     # An id's rows pool their cities: two in one row's hour, or one each but not the same.
     two_cities = f"min(move_span) <= {TRAVEL_SECONDS} OR min(recent_city) < max(recent_city)"
@@ -79,7 +83,7 @@ def multi_city(tables: Tables) -> DataFrame:
     )
     flagged = transactions.join(materialize(alerts), "trans_id")
     owners = _cards_with(tables, _all_holders(tables))
-    hits = join_at(flagged, owners, "card_num", like=transactions)
+    hits = join_at(flagged, owners, "card_num", traffic=traffic)
     return _report(hits, rules.MULTI_CITY, "report_dt")
 
 
@@ -89,11 +93,11 @@ def amount_probing(tables: Tables) -> DataFrame:
     days = daily_working_sets(transactions, PROBING_SECONDS)
     days = days.withColumn("report_dt", midnight("day"))
     attempts = with_lags(
-        join_at(days, cards, "card_num", at="report_dt", like=transactions),
+        join_at(days, cards, "card_num", at="report_dt", traffic=tables.traffic),
         ["account_num", "report_dt"],
         ATTEMPT_ORDER,
         attempt_lags(PROBING_REJECTS),
-        account_skew(transactions, tables.cards, per=[day_of("trans_date")]),
+        account_skew(tables.traffic, tables.cards, per=[day_of("trans_date")]),
     )
     found = attempts.where(ends_probing(PROBING_REJECTS, PROBING_SECONDS))
     holders = intersect(

@@ -1,18 +1,19 @@
 """Clients tied together by passports and phones, and terminals tied together by cards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.fraud.cities import card_successes
 from cardhouse.operators.graph import connected_components, nearest_sources
-from cardhouse.operators.history import History
-from cardhouse.operators.periods import intersect
-from cardhouse.operators.skew import fits_broadcast
+from cardhouse.operators.history import NOT_DELETED, History
+from cardhouse.operators.joins import is_small, lookup_join, shuffle_partitions
 from cardhouse.runtime import materialize
 
 # What is entered for a client without a phone. It links nobody.
 PLACEHOLDER_PHONE = "+0 000 000 00 00"
 
+_BLOCK_ROWS = 256
+
 
 def _shared_contacts(clients: History) -> DataFrame:
     """Each passport or phone that several clients have had, once for each of them.
@@ -67,19 +68,48 @@ def blacklist_distances(clients: History, blacklist: DataFrame) -> DataFrame:
 
 
 def shared_passports(clients: History) -> DataFrame:
-    """Pairs of clients who held one passport at the same time, and the bounds of that time."""
-    columns = ["passport_num", "client_id", "effective_from", "effective_to", "deleted_flg"]
-    held = clients.rows.where("passport_num IS NOT NULL").select(columns).distinct()
-    holders = History(held, "passport_num")
-    overlaps = intersect(
-        holders.versions(F.expr("client_id AS client_a"), deleted=False),
-        holders.versions(F.expr("client_id AS client_b"), deleted=False),
-        "passport_num",
+    """Pairs of clients who held one passport at the same time, and the bounds of that time.
+
+    The holders of a passport are dealt into blocks, and each pair of blocks is a join key of its
+    own. So the pairs of a much-used number are made by many tasks, each pair once.
+    """
+    held = (
+        clients.rows.where(f"passport_num IS NOT NULL AND {NOT_DELETED}")
+        .select("passport_num", "client_id", "effective_from", "effective_to")
+        .distinct()
     )
+    shared = (
+        held.groupBy("passport_num")
+        .agg(
+            F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"),
+            (F.min("client_id") < F.max("client_id")).alias("is_shared"),
+        )
+        .where("is_shared")
+    )
+    holders = materialize(lookup_join(held, materialize(shared), ["passport_num"], held.columns))
+    own = F.pmod(F.xxhash64(*held.columns), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    keys = ["passport_num", "block_a", "block_b"]
+
+    def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
+        blocks = block_a.alias("block_a"), block_b.alias("block_b")
+        rows = holders.select("passport_num", *blocks, F.struct(*held.columns).alias(name))
+        # Sized by their few bytes, these rows would all go to one task.
+        return rows.repartition(shuffle_partitions(rows), *keys)
+
     return (
-        overlaps.rows.where("client_a < client_b")
+        side("a", own, every)
+        .join(side("b", every, own).hint("shuffle_hash"), keys)
+        .selectExpr(
+            "passport_num",
+            "a.client_id AS client_a",
+            "b.client_id AS client_b",
+            "greatest(a.effective_from, b.effective_from) AS first",
+            "least(a.effective_to, b.effective_to) AS last",
+        )
+        .where("client_a < client_b AND first <= last")
         .groupBy("passport_num", "client_a", "client_b")
-        .agg(F.min("valid_from").alias("shared_from"), F.max("valid_until").alias("shared_until"))
+        .agg(F.min("first").alias("shared_from"), F.max("last").alias("shared_until"))
     )
 
 
@@ -111,7 +141,7 @@ def terminal_risk(
         # The card scores are as many in every pass, so their first stored size decides for all.
         scores = edges.join(risk, "terminal").groupBy("card_num").agg(blend.alias("score"))
         scores = F.broadcast(scores) if few_cards else materialize(scores)
-        few_cards = few_cards or fits_broadcast(scores)
+        few_cards = few_cards or is_small(scores)
         risk = materialize(
             edges.join(scores, "card_num").groupBy("terminal").agg(F.avg("score").alias("risk"))
         )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.operators.days import on_days
 from cardhouse.operators.periods import Periods, intersect, join_at, join_chain
 from cardhouse.operators.rows import union_all
+from cardhouse.operators.skew import Traffic
 from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import HIT, TRANSACTION
 from cardhouse.sources.tables import Tables
@@ -35,18 +37,30 @@ class Thresholds:
     probing_seconds: int = PROBING_SECONDS
     probing_rejects: int = PROBING_REJECTS
 
+    @property
+    def lookback(self) -> int:
+        """How many seconds before a hit its pattern may begin."""
+        return max(self.travel_seconds, self.probing_seconds)
+
 
 class Screening:
     """Applies the rules to transactions, against one state of the histories and the blacklist.
 
     Every rule returns *hits*: the transaction's columns with ``passport``, ``fio``, ``phone`` and
     the rule's ``event_type``, once for each transaction row that breaks it.
+
+    Args:
+        traffic: Names the busy keys for all rules; by default those of the stored transactions.
     """
 
-    def __init__(self, tables: Tables, thresholds: Thresholds = Thresholds()):
+    def __init__(
+        self, tables: Tables, thresholds: Thresholds = Thresholds(), traffic: Traffic | None = None
+    ):
         self._tables = tables
         self._thresholds = thresholds
-        self._owners = Owners(tables)
+        self._traffic = traffic or tables.traffic
+        probes = [partial(Owners, tables), self._traffic.is_light]
+        self._owners, _ = concurrently(tables.cards.rows.sparkSession, probes)
 
     def invalid_documents(
         self, transactions: DataFrame, rules: Sequence[str] = DOCUMENT_RULES
@@ -67,25 +81,31 @@ class Screening:
             latest = transactions.select(F.max("trans_date")).scalar()
             suspects = suspects.where(F.col("valid_from") <= latest)
         stored = Periods(materialize(suspects), "card_num", any(part.crowded for part in periods))
-        hits = join_at(card_successes(transactions), stored, "card_num", like=transactions)
+        hits = join_at(card_successes(transactions), stored, "card_num", traffic=self._traffic)
         return _hits(hits, F.col("event_type"))
 
     def multi_city(self, transactions: DataFrame) -> DataFrame:
         """Successes on a card that has been used in two cities within the travel time."""
-        moves = card_moves(transactions, self._tables.terminals, self._thresholds.travel_seconds)
+        moves = card_moves(
+            transactions.select(*TRANSACTION),
+            self._tables.terminals,
+            self._thresholds.travel_seconds,
+            self._traffic,
+        )
         owners = {"card_num": self._owners.issued_card} | self._owners.identity_links(backdate=True)
-        named = join_chain(moves.where("city_changed"), owners, like=transactions)
+        named = join_chain(moves.where("city_changed"), owners, traffic=self._traffic)
         return _hits(named, F.lit(MULTI_CITY))
 
     def amount_probing(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Successes that end a run of falling rejects on an account, with or without a client."""
         limits = self._thresholds
         found = probing_successes(
-            transactions,
+            transactions.select(*TRANSACTION),
             self._tables.cards,
             limits.probing_rejects,
             limits.probing_seconds,
             tie_break,
+            self._traffic,
         )
         named = join_chain(found, self._owners.identity_links(backdate=False), how="left")
         return _hits(named, F.lit(AMOUNT_PROBING))
@@ -98,13 +118,17 @@ class Screening:
             lambda: self.amount_probing(transactions, tie_break),
         )
 
-    def nightly_hits(self, arrived: DataFrame, days: Collection[date]) -> DataFrame:
+    def nightly_hits(
+        self, arrived: DataFrame, stored: DataFrame, days: Collection[date]
+    ) -> DataFrame:
         """What one night reports: documents for the rows that arrived, patterns for whole days.
 
         Late rows are thus screened whenever they come, and a pattern may begin before its day.
+
+        Args:
+            stored: Transactions among which are all those of the days and of their lookback.
         """
-        lookback = max(self._thresholds.travel_seconds, self._thresholds.probing_seconds)
-        context = on_days(self._tables.transactions, days, lookback)
+        context = on_days(stored, days, self._thresholds.lookback)
         return self._together(
             lambda: self.invalid_documents(arrived),
             lambda: on_days(self.multi_city(context), days),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardhouse.fraud.cities import with_city
 from cardhouse.operators.history import History
-from cardhouse.operators.skew import salted
+from cardhouse.operators.joins import lookup_join
+from cardhouse.operators.skew import Traffic, salted_join
 from cardhouse.runtime import materialize
 
 # A card's habits start out as those of all cards, with the weight of this many transactions.
@@ -14,76 +15,88 @@ HOURS_PER_BAND = 6
 ALERT_SCORE = 9.0
 
 _MIN_VARIANCE = 0.01
+_SHOWN = ["trans_id", "trans_date", "card_num", "amt", "city"]
+_TOTALS = ("n_rows", "sum_size", "sum_square")
+_TRAITS = ("band", "city")
 
 
-def anomaly_scores(transactions: DataFrame, terminals: History) -> DataFrame:
+def fit(transactions: DataFrame, terminals: History, folder: str) -> None:
+    """Save each card's habits, and those of all cards: totals of amounts, hours and cities.
+
+    Rows are totalled first, so a card's window holds a row per band and city however busy it is.
+    """
+    cells = materialize(
+        _traits(transactions, terminals, Traffic(transactions))
+        .groupBy("card_num", *_TRAITS)
+        .agg(F.count("*"), F.sum("size"), F.sum(F.col("size") ** 2))
+        .toDF("card_num", *_TRAITS, *_TOTALS)
+    )
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
+    for trait in _TRAITS:
+        cells.groupBy(trait).agg(*totals).write.parquet(f"{folder}/{trait}")
+    counts = {
+        f"by_{trait}": F.when(
+            F.isnotnull(trait),
+            F.struct(trait, F.sum("n_rows").over(Window.partitionBy("card_num", trait))),
+        )
+        for trait in _TRAITS
+    }
+    maps = (F.map_from_entries(F.collect_set(name)).alias(name) for name in counts)
+    cards = cells.repartition("card_num").withColumns(counts).groupBy("card_num")
+    cards.agg(*totals, *maps).write.parquet(f"{folder}/cards")
+
+
+def score(
+    transactions: DataFrame, terminals: History, folder: str, *, were_fitted: bool = False
+) -> DataFrame:
     """Score every transaction by how surprising its amount, hour and city are for its card.
 
-    A row is judged by the card's *other* rows, so a lone outlier cannot make itself look usual.
     ``amount_z`` is in standard deviations of the logarithm of the amount, the two surprises are
     negative log-probabilities, and ``score`` adds the three on that scale, the amount only if it
-    is higher than usual. A row without a card is judged by the habits of all cards; one without
-    a city has no surprise of place.
+    is higher than usual. A row with no card, or a new one, is judged by the habits of all cards;
+    one without a city has no surprise of place.
+
+    Args:
+        were_fitted: The habits were learnt from these very rows. Each is then judged by its card's
+            *other* rows, so that a lone outlier cannot make itself look usual.
     """
-    shown = ["trans_id", "trans_date", "card_num", "amt", "city"]
-    rows = with_city(transactions, terminals).selectExpr(
-        *shown, f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
-    )
-    rows, habits = salted(rows, materialize(_habits(rows)), "card_num", like=transactions)
-    cell = ("card_num", "band", "city", "salt")
-    judged = rows.join(
-        habits.withColumnsRenamed({name: f"_{name}" for name in cell}),
-        F.expr(" AND ".join(f"{name} <=> _{name}" for name in cell)),
-    )
+    read, traffic = transactions.sparkSession.read.parquet, Traffic(transactions)
+    overall = read(f"{folder}/band").agg(*map(F.sum, _TOTALS)).first()
+    total, sum_size, sum_square = overall[0] or 1, overall[1] or 0.0, overall[2] or 0.0
+    rows = _traits(transactions, terminals, traffic)
+    rows = salted_join(rows, read(f"{folder}/cards"), "card_num", traffic, how="left")
+    for trait in _TRAITS:
+        counts = read(f"{folder}/{trait}").selectExpr(trait, f"n_rows AS all_in_{trait}")
+        rows = lookup_join(rows, counts, [trait], by=["trans_id"], how="left")
+    own_rows = int(were_fitted)
+
+    def expected(own: Column, card_total: Column, usual: Column) -> Column:
+        """The mean over the card's rows and the prior, from its total over them."""
+        blend = F.coalesce(card_total, F.lit(0)) - own_rows * own + PRIOR_ROWS * usual
+        return F.coalesce(blend / (F.col("n_rows") - own_rows + PRIOR_ROWS), usual)
 
-    def expected(own: str, total: str, overall: str) -> Column:
-        """The mean over the card's other rows and the prior, from its total over all of them."""
-        blend = f"({total} - {own} + {PRIOR_ROWS} * {overall}) / (n_rows - 1 + {PRIOR_ROWS})"
-        return F.expr(f"IF(card_num IS NULL, {overall}, {blend})")
+    def surprise(trait: str) -> Column:
+        usual = F.coalesce(f"all_in_{trait}", F.lit(1)) / total
+        chance = expected(F.lit(1), F.try_element_at(f"by_{trait}", F.col(trait)), usual)
+        return F.when(F.isnull(trait), 0.0).otherwise(F.abs(F.ln(chance)))
 
-    mean = expected("size", "sum_size", "mean_size")
-    variance = expected("size * size", "sum_square", "mean_square") - mean * mean
-    city_share = F.when(F.isnotnull("city"), expected("1", "n_in_city", "city_share"))
+    size = F.col("size")
+    mean = expected(size, F.col("sum_size"), F.lit(sum_size / total))
+    variance = expected(size**2, F.col("sum_square"), F.lit(sum_square / total)) - mean**2
     measures = {
-        "amount_z": (F.col("size") - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE))),
-        "hour_surprise": F.abs(F.ln(expected("1", "n_in_band", "band_share"))),
-        "city_surprise": F.coalesce(F.abs(F.ln(city_share)), F.lit(0.0)),
+        "amount_z": (size - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE))),
+        "hour_surprise": surprise("band"),
+        "city_surprise": surprise("city"),
     }
-    score = F.expr("pow(greatest(amount_z, 0), 2) / 2 + hour_surprise + city_surprise")
+    points = F.expr("pow(greatest(amount_z, 0), 2) / 2 + hour_surprise + city_surprise")
     return (
-        judged.withColumns(measures)
-        .withColumns({"score": score, "is_anomaly": score >= ALERT_SCORE})
-        .select(*shown, *measures, "score", "is_anomaly")
+        rows.withColumns(measures)
+        .withColumns({"score": points, "is_anomaly": points >= ALERT_SCORE})
+        .select(*_SHOWN, *measures, "score", "is_anomaly")
     )
 
 
-def _habits(rows: DataFrame) -> DataFrame:
-    """For each card, hour band and city that occur: the card's totals and those of all cards.
-
-    Rows are totalled first, so a card's window holds a row per band and city however busy it is.
-    """
-    cells = materialize(
-        rows.groupBy("card_num", "band", "city").agg(
-            F.count("*").alias("n"), F.sum("size").alias("s"), F.expr("sum(size * size) AS ss")
-        )
-    )
-    total, sum_size, sum_square = cells.agg(F.sum("n"), F.sum("s"), F.sum("ss")).first()
-
-    def with_share(habits: DataFrame, column: str) -> DataFrame:
-        shares = cells.groupBy(column).agg((F.sum("n") / total).alias(f"{column}_share"))
-        return habits.join(shares, column, "left")
-
-    card = Window.partitionBy("card_num")
-    habits = cells.select(
-        "card_num",
-        "band",
-        "city",
-        F.sum("n").over(card).alias("n_rows"),
-        F.sum("s").over(card).alias("sum_size"),
-        F.sum("ss").over(card).alias("sum_square"),
-        F.sum("n").over(Window.partitionBy("card_num", "band")).alias("n_in_band"),
-        F.sum("n").over(Window.partitionBy("card_num", "city")).alias("n_in_city"),
-        (F.lit(sum_size) / total).alias("mean_size"),
-        (F.lit(sum_square) / total).alias("mean_square"),
+def _traits(transactions: DataFrame, terminals: History, traffic: Traffic) -> DataFrame:
+    return with_city(transactions, terminals, traffic).selectExpr(
+        *_SHOWN, f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
     )
-    return with_share(with_share(habits, "band"), "city")

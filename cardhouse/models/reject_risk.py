@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.outcomes import IS_REJECT, IS_SUCCESS, reject_count
 from cardhouse.models import logistic
-from cardhouse.operators.skew import salted_join
+from cardhouse.operators.skew import Traffic, salted_join
 from cardhouse.runtime import concurrently
 
 _RECORD_KEYS = ("card_num", "terminal")
@@ -53,10 +53,10 @@ def score(transactions: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_records(transactions: DataFrame, folder: str) -> DataFrame:
-    rows = transactions
+    rows, traffic = transactions, Traffic(transactions)
     for key in _RECORD_KEYS:
         schema = f"{key} string, {key}_rows bigint, {key}_rejects bigint"
         records = rows.sparkSession.read.schema(schema).parquet(f"{folder}/{key}_records")
-        joined = salted_join(rows, records, key, like=transactions, how="left")
+        joined = salted_join(rows, records, key, traffic, how="left")
         rows = joined.fillna(0, [f"{key}_rows", f"{key}_rejects"])
     return rows

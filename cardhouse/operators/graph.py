@@ -8,14 +8,17 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from heapq import heappop, heappush
 from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardhouse.operators.joins import lookup_join, spread_join
+from cardhouse.operators.rows import union_all
 from cardhouse.operators.skew import max_group_rows
 from cardhouse.runtime import materialize, scratch_folder
 
@@ -25,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EDGES = pa.schema([("node", pa.string()), ("root", pa.string())])
 _PATHS = pa.schema([("node", pa.string()), ("hops", pa.int32()), ("source", pa.string())])
 _BATCH_ROWS = 10_000
+_CUT_GROWTH = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,79 +103,96 @@ def _find(parent: dict[str, str], node: str) -> str:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with its ``hops`` and the smallest nearest ``source``.
 
-    A component that fits a task is searched there in one go, so a long chain costs no more than a
-    short one. Larger components are searched by joins, one hop at a time.
+    The edges are cut into connected blocks that fit a task. A pass settles all distances inside
+    the blocks that have news, and hands on only those of nodes on a border. So a long chain takes
+    one pass for each block that it crosses, not one for each hop.
 
     Args:
         edges: Two text columns, in either direction.
         sources: One text column. A source need not have an edge.
     """
-    edges = edges.toDF("a", "b")
+    blocks = materialize(_connected_blocks(edges.toDF("a", "b").distinct()))
+    members = blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct()
+    border = materialize(members.groupBy("node").count().where("count > 1").select("node"))
     origins = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
-    roots = connected_components(edges).withColumnRenamed("node", "a")
-    # A source enters its component as an edge without a second end.
-    entries = edges.unionByName(origins.selectExpr("node AS a", "CAST(NULL AS STRING) AS b"))
-    placed = entries.join(roots, "a", "left").selectExpr("coalesce(root, a) AS root", "a", "b")
-    oversized = materialize(
-        placed.groupBy("root").count().where(F.col("count") > max_group_rows(edges.sparkSession))
-    )
-    found = (
-        placed.join(oversized, "root", "left_anti")
-        .repartition("root")
-        .sortWithinPartitions("root")
-        .mapInArrow(_search_components, "node string, hops int, source string")
+    known = news = origins = materialize(origins)
+    folder = scratch_folder(edges.sparkSession, "paths")
+    read = edges.sparkSession.read.schema(origins.schema).parquet
+    for number in count():
+        _search(blocks, members.join(news, "node")).write.parquet(f"{folder}/{number}")
+        offered = read(f"{folder}/{number}").join(border, "node", "left_semi")
+        both = known.selectExpr("*", "false AS is_new").union(offered.selectExpr("*", "true"))
+        best = materialize(_shortest(both))
+        known, news = best.drop("is_new"), best.where("is_new").drop("is_new")
+        if news.isEmpty():
+            return _shortest(origins.union(read(folder, recursiveFileLookup=True)))
+
+
+def _connected_blocks(edges: DataFrame) -> DataFrame:
+    """Give each edge a ``block``: its component, or a connected piece of one that is too large.
+
+    A large component is cut at a random share of its nodes, which grows until the pieces fit.
+    Chains come apart at once, into long pieces; only a dense core is cut finely.
+    """
+    limit, cut_share, settled = max_group_rows(edges.sparkSession), 0.0, []
+    while True:
+        a, b = (F.when(_uniform(end) >= cut_share, F.col(end)) for end in ("a", "b"))
+        roots = connected_components(edges.select(a.alias("a"), b.alias("b")))
+        held = edges.select("a", "b", F.coalesce(a, b, F.concat("a", "b")).alias("node"))
+        placed = materialize(
+            spread_join(held, roots, ["node"], by=["a", "b"], how="left").selectExpr(
+                "coalesce(root, node) AS block", "a", "b"
+            )
+        )
+        oversized = materialize(placed.groupBy("block").count().where(F.col("count") > limit))
+        if cut_share >= 1 or oversized.isEmpty():
+            return union_all([*settled, placed])
+        by_size = partial(lookup_join, placed, oversized, ["block"], ["a", "b"])
+        settled.append(by_size("left_anti"))
+        edges, cut_share = by_size("left_semi"), _CUT_GROWTH * max(cut_share, 1 / limit)
+
+
+def _uniform(node: str) -> Column:
+    """A number from 0 up to 1 that is fixed for each node."""
+    return F.pmod(F.xxhash64(node), F.lit(2**32)) / 2**32
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    least = F.min(F.struct(paths.drop("node").columns)).alias("least")
+    return paths.groupBy("node").agg(least).select("node", "least.*")
+
+
+def _search(blocks: DataFrame, starts: DataFrame) -> DataFrame:
+    """The shortest paths inside each block that continue from its ``starts``."""
+    edges = blocks.join(starts.select("block").distinct(), "block", "left_semi")
+    entries = edges.unionByName(starts.withColumnRenamed("node", "a"), allowMissingColumns=True)
+    return (
+        entries.select("block", "a", "b", "hops", "source")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_search_blocks, "node string, hops int, source string")
     )
-    if oversized.isEmpty():
-        return found
-    large = materialize(placed.join(oversized, "root", "left_semi"))
-    return found.unionByName(_search_by_joins(large))
 
 
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    components = groupby(_tuples(batches), key=itemgetter(0))
-    return _batches((path for _, entries in components for path in _search(entries)), _PATHS)
+def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = groupby(_tuples(batches), key=itemgetter(0))
+    return _batches((path for _, entries in blocks for path in _dijkstra(entries)), _PATHS)
 
 
-def _search(entries: Iterator[tuple]) -> Iterator[tuple]:
-    neighbours = defaultdict(list)
-    frontier = {}
-    for _, a, b in entries:
+def _dijkstra(entries: Iterator[tuple]) -> Iterator[tuple]:
+    neighbours, queue = defaultdict(list), []
+    for _, a, b, hops, source in entries:
         if b is None:
-            frontier[a] = a
+            heappush(queue, (hops, source, a))
         else:
             neighbours[a].append(b)
             neighbours[b].append(a)
-    seen, hops = set(), 0
-    while frontier:
-        seen.update(frontier)
-        reached: dict[str, str] = {}
-        for node, source in frontier.items():
+    while queue:
+        hops, source, node = heappop(queue)
+        if node in neighbours:
             yield node, hops, source
-            for other in neighbours[node]:
-                if other not in seen:
-                    reached[other] = min(source, reached.get(other, source))
-        frontier, hops = reached, hops + 1
-
-
-def _search_by_joins(entries: DataFrame) -> DataFrame:
-    """Breadth-first search. A node's neighbours lie at most one level back, so two are checked."""
-    spark = entries.sparkSession
-    steps = entries.where("b IS NOT NULL").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    folder = scratch_folder(spark, "levels")
-    reached = entries.where("b IS NULL").selectExpr("a AS node", "a AS source")
-    schema, previous = reached.schema, reached.where("false")
-    for hops in count():
-        reached.write.parquet(f"{folder}/hops={hops}")
-        level = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if level.isEmpty():
-            return spark.read.schema("node string, source string, hops int").parquet(folder)
-        reached = (
-            steps.join(level, "node")
-            .groupBy(F.col("other").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(level.unionByName(previous), "node", "left_anti")
-        )
-        previous = level
+            for other in neighbours.pop(node):
+                heappush(queue, (hops + 1, source, other))
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.time import epoch_second, instant, seconds
-from cardhouse.operators.skew import fits_broadcast, salted
+from cardhouse.operators.joins import broadcast_if_small
+from cardhouse.operators.skew import Traffic, salted
 from cardhouse.runtime import materialize
 from cardhouse.schemas import INITIAL_START
 
@@ -16,7 +17,6 @@ CROWDED_PERIODS = 256
 
 _PERIODS_PER_CELL = 8
 _MAX_CELLS = 4_096
-_MAX_GRID_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,13 @@ def join_at(
     on: str,
     at: str = "trans_date",
     how: str = "inner",
-    like: DataFrame | None = None,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Join each row to the periods of the key in ``on`` that contain the time in ``at``.
 
     Args:
-        like: Stored transactions whose busy keys are to be ``salted``. Without them, a busy key is
-            left to adaptive execution, which splits it once its partition is large.
+        traffic: Names the busy keys, which are then ``salted``. Without it, a busy key is left to
+            adaptive execution, which splits it once its partition is large.
     """
     other = periods.rows.withColumnRenamed(periods.key, on)
     condition = f"{on} = _key AND valid_from <= {at} AND {at} <= valid_until"
@@ -59,8 +59,8 @@ def join_at(
         other = materialize(_with_cells(other, grid, on, cells))
         rows = _with_cells(rows, grid, on, _cell(at).alias("_row_cell"))
         condition += " AND _row_cell = _cell"
-    if like is not None:
-        rows, other = salted(rows, other, on, like)
+    if traffic is not None and not traffic.is_light():
+        rows, other = salted(rows, other, on, traffic)
         condition += " AND salt = _salt"
     other = other.withColumnsRenamed({on: "_key", "salt": "_salt"})
     joined = rows.join(other, F.expr(condition), how)
@@ -68,20 +68,23 @@ def join_at(
 
 
 def join_chain(
-    rows: DataFrame, links: Mapping[str, Periods], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    links: Mapping[str, Periods],
+    how: str = "inner",
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """``join_at`` along a chain of timelines, each found by a column that the one before adds.
 
-    Only the first key can be salted. So where ``like`` is given and the later links are too large
-    to broadcast, the timelines are combined first. The rows are then shuffled once, by that key.
+    Only the first key can be salted. So where the ``traffic`` is heavy, the timelines are combined
+    first. The rows are then shuffled once, by that key.
     """
     (on, first), *later = links.items()
-    if like is not None and not all(fits_broadcast(periods.rows) for _, periods in later):
+    if traffic is not None and not traffic.is_light():
         *earlier, (column, combined) = links.items()
         for earlier_column, periods in reversed(earlier):
             column, combined = earlier_column, intersect(periods, combined, column, how)
-        return join_at(rows, combined.transform(materialize), on, how=how, like=like)
-    rows = join_at(rows, first, on, how=how, like=like)
+        return join_at(rows, combined.transform(materialize), on, how=how, traffic=traffic)
+    rows = join_at(rows, first, on, how=how, traffic=traffic)
     for column, periods in later:
         rows = join_at(rows, periods, column, how=how)
     return rows
@@ -158,7 +161,7 @@ def _with_gaps(periods: Periods) -> DataFrame:
 
 
 def _grid(periods: Periods) -> DataFrame:
-    """Cell bounds for the most crowded keys. Every other key has the single cell 0.
+    """Cell bounds for the crowded keys. Every other key has the single cell 0.
 
     The cells divide the time from a key's first real start to its last one evenly.
     """
@@ -168,7 +171,7 @@ def _grid(periods: Periods) -> DataFrame:
         .agg(F.count("*").alias("_size"), F.min(start).alias("_low"), F.max(start).alias("_high"))
         .where(F.col("_size") > CROWDED_PERIODS)
     )
-    return F.broadcast(materialize(crowded.orderBy(F.desc("_size")).limit(_MAX_GRID_KEYS)))
+    return broadcast_if_small(materialize(crowded))
 
 
 def _with_cells(rows: DataFrame, grid: DataFrame, key: str, *cells: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.time import MINUTE, epoch_second
 from cardhouse.operators.rows import group_hash
-from cardhouse.operators.skew import busy_keys, max_group_rows
+from cardhouse.operators.skew import BusyKeys, Traffic, max_group_rows
 from cardhouse.runtime import materialize
 
 
@@ -17,23 +17,23 @@ class Skew:
     """How unevenly rows are spread.
 
     Attributes:
-        busy: The condition for keys with too many rows for one task, if there are any.
+        busy: The keys with too many rows for one task, if there are any.
         dense: Whether even a single minute of some key has too many, as after a flood of copies.
     """
 
-    busy: Column | None = None
+    busy: BusyKeys | None = None
     dense: bool = False
 
 
 def find_skew(
-    rows: DataFrame,
+    traffic: Traffic,
     key: str,
     per: Sequence[Column] = (),
     add_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Skew:
-    """The skew of a table, with the arguments of ``busy_keys``."""
-    busy = busy_keys(rows, key, per, add_key)
-    return Skew(busy, busy is not None and busy_keys(rows, key, [_minute()], add_key) is not None)
+    """The skew of a table, with the arguments of ``Traffic.busy``."""
+    busy = traffic.busy(key, per, add_key)
+    return Skew(busy, busy is not None and traffic.busy(key, [_minute()], add_key) is not None)
 
 
 def in_slices(rows: DataFrame, order: Sequence[str | Column], skew: Skew) -> DataFrame:
@@ -82,13 +82,13 @@ def with_lags(
         "_place": F.row_number().over(in_slice),
         "_is_tail": F.lead("slice", depth).over(in_slice).isNull(),
     }
-    crowd = in_slices(rows.where(skew.busy), [*keys, *order], skew)
-    crowd = crowd.withColumns(lagged(in_slice) | position)
+    quiet, crowd = skew.busy.split(rows)
+    crowd = in_slices(crowd, [*keys, *order], skew).withColumns(lagged(in_slice) | position)
     is_head = F.col("_place") <= depth
     ends = crowd.where(is_head | F.col("_is_tail"))
     heads = ends.withColumns(lagged(whole_key.orderBy("slice", "_place"))).where(is_head)
     settled = crowd.where(~is_head).unionByName(heads).drop("slice", *position)
-    return with_lags(rows.where(~skew.busy), keys, order, lags).unionByName(settled)
+    return with_lags(quiet, keys, order, lags).unionByName(settled)
 
 
 def _minute() -> Column:

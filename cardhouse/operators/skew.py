@@ -5,18 +5,23 @@ or naming a quiet one, costs time and changes no row.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardhouse.operators.joins import broadcast_if_small, shuffle_partitions
+from cardhouse.runtime import materialize
+
 MAX_GROUP_ROWS = "spark.cardhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
 _SIGHTINGS = 32
-_MAX_LISTED_KEYS = 2_000
 _SALTS_PER_TASK = 8
 _MAX_SALTS = 8_192
-_STORED_BYTES_PER_ROW = 20
+_PROFILED = ("trans_id", "trans_date", "card_num", "account_num", "terminal")
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,95 +29,107 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def large_groups(
-    rows: DataFrame,
-    group: Sequence[str | Column],
-    limit: int,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """The groups with more than about ``limit`` rows, and the ``count`` of them that was seen.
+def large_groups(rows: DataFrame, group: Sequence[str | Column], limit: int) -> DataFrame:
+    """The groups with more than about ``limit`` rows, judged by a random draw."""
+    return _often_drawn(_draw(rows, limit), group, limit)
 
-    Sizes are estimated from a random draw just large enough to see such a group a few dozen times.
 
-    Args:
-        prepare: Joins group columns to the drawn rows, where the table does not have them itself.
-    """
-    fraction = min(1.0, _SIGHTINGS / limit)
-    drawn = rows.sample(fraction=fraction, seed=0)
-    sizes = (prepare(drawn) if prepare else drawn).groupBy(*group).count()
-    return sizes.where(F.col("count") > limit * fraction)
+def _draw(rows: DataFrame, limit: int) -> DataFrame:
+    """A sample just large enough to show a group of ``limit`` rows a few dozen times."""
+    return rows.sample(fraction=min(1.0, _SIGHTINGS / limit), seed=0)
+
+
+def _often_drawn(drawn: DataFrame, group: Sequence[str | Column], limit: int) -> DataFrame:
+    return drawn.groupBy(*group).count().where(F.col("count") > min(limit, _SIGHTINGS))
+
+
+@dataclass(frozen=True)
+class BusyKeys:
+    """The busy values of the column ``key``, however many, as a table of that one column."""
+
+    key: str
+    values: DataFrame
+
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_busy``. A null key can be busy too."""
+        listed = self.values.select(F.col(self.key).alias("_busy"), F.lit(True).alias("is_busy"))
+        joined = rows.join(listed, F.col(self.key).eqNullSafe(F.col("_busy")), "left")
+        return joined.select(*rows.columns, F.isnotnull("is_busy").alias("is_busy"))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the quiet keys and those of the busy ones, computed once and stored apart."""
+        stored = materialize(self.flag(rows), partition_by=["is_busy"])
+        return stored.where("NOT is_busy").drop("is_busy"), stored.where("is_busy").drop("is_busy")
 
-def busy_keys(
-    rows: DataFrame,
-    key: str,
-    per: Sequence[Column] = (),
-    add_key: Callable[[DataFrame], DataFrame] | None = None,
-) -> Column | None:
-    """A condition that holds for the keys with oversized groups, or None if there are none.
 
-    A table too small to hold such a group is not read at all.
+class Traffic:
+    """Which keys are busy among some transactions, from one stored sample that all questions share.
 
-    Args:
-        per: Further columns that divide a key's rows into groups, such as the day.
-        add_key: Joins the key to the drawn rows, where the table does not have it itself.
+    Nothing is read until the first question, and a table with too few rows is not sampled.
     """
-    if _is_small(rows):
-        return None
-    busiest = (
-        large_groups(rows, [key, *per], max_group_rows(rows.sparkSession), add_key)
-        .groupBy(key)
-        .agg(F.max("count").alias("largest"))
-        .orderBy(F.desc("largest"))
-        .take(_MAX_LISTED_KEYS)
-    )
-    if not busiest:
-        return None
-    values = {row[key] for row in busiest}
-    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(values - {None}))
+
+    def __init__(self, transactions: DataFrame):
+        self._transactions = transactions
+        self._limit = max_group_rows(transactions.sparkSession)
+        self._lock = Lock()
+
+    def is_light(self) -> bool:
+        """Whether there are too few transactions for any key to be busy."""
+        with self._lock:
+            return self._sample is None
+
+    def busy(
+        self,
+        key: str,
+        per: Sequence[Column] = (),
+        add_key: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> BusyKeys | None:
+        """The keys with oversized groups, or None if there are none.
+
+        Args:
+            per: Further columns that divide a key's rows into groups, such as the day.
+            add_key: Joins the key to the sample, where the transactions do not have it.
+        """
+        if self.is_light():
+            return None
+        drawn = add_key(self._sample) if add_key else self._sample
+        keys = materialize(_often_drawn(drawn, [key, *per], self._limit).select(key).distinct())
+        return None if keys.isEmpty() else BusyKeys(key, broadcast_if_small(keys))
+
+    @cached_property
+    def _sample(self) -> DataFrame | None:
+        rows = self._transactions
+        if rows.count() <= self._limit:
+            return None
+        keys = rows.select([name for name in _PROFILED if name in rows.columns])
+        return materialize(_draw(keys, self._limit).hint("rebalance"))
 
 
 def salted(
-    rows: DataFrame, lookup: DataFrame, key: str, like: DataFrame
+    rows: DataFrame, lookup: DataFrame, key: str, traffic: Traffic
 ) -> tuple[DataFrame, DataFrame]:
     """Give transactions and a lookup table a ``salt`` column, to be joined on along with the key.
 
-    The rows of a busy key get many salts, by their time, and its lookup rows are repeated under
-    each. All others get 0, as does everything if the lookup is small enough to be broadcast.
-
-    Args:
-        like: Stored rows in which the same keys are busy. They are read to find those keys, so
-            they should not be costly to compute.
+    The rows of a busy key get many salts, by their time and id, and its lookup rows are repeated
+    under each. All others get 0.
     """
-    needless = like.isStreaming or _is_small(like) or fits_broadcast(lookup)
-    busy = None if needless else busy_keys(like, key)
+    busy = traffic.busy(key)
     if busy is None:
         return rows.withColumn("salt", F.lit(0)), lookup.withColumn("salt", F.lit(0))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(busy, min(_SALTS_PER_TASK * tasks, _MAX_SALTS)).otherwise(1)
+    many = min(_SALTS_PER_TASK * shuffle_partitions(rows), _MAX_SALTS)
+    salts = F.when(F.col("is_busy"), many).otherwise(1)
+    varying = [name for name in ("trans_date", "trans_id") if name in rows.columns]
+    own = F.pmod(F.hash(*varying), salts)
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn("salt", F.pmod(F.hash("trans_date"), salts)),
-        lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        busy.flag(rows).withColumn("salt", own).drop("is_busy"),
+        busy.flag(lookup).withColumn("salt", every).drop("is_busy"),
     )
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, like: DataFrame, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, traffic: Traffic, how: str = "inner"
 ) -> DataFrame:
     """Join transactions to a lookup table on a shared column, with busy keys ``salted``."""
-    rows, lookup = salted(rows, lookup, key, like)
+    rows, lookup = salted(rows, lookup, key, traffic)
     return rows.join(lookup, [key, "salt"], how).drop("salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) < max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

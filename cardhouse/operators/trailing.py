@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.time import epoch_second
 from cardhouse.operators.days import in_day_groups
 from cardhouse.operators.rows import group_hash
+from cardhouse.operators.skew import BusyKeys
 
 Measure = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -18,7 +19,7 @@ def over_trailing_seconds(
     reach: int,
     measure: Measure,
     *,
-    busy: Column | None = None,
+    busy: BusyKeys | None = None,
     grain: Sequence[str] = (),
     summaries: Sequence[Column] = (),
 ) -> DataFrame:
@@ -33,7 +34,7 @@ def over_trailing_seconds(
         rows: Rows with ``trans_date`` and a key that is not null.
         measure: Takes the rows, with their time as ``second`` and the day of their group as
             ``group_day``, and the columns to partition by. Returns them with new columns.
-        busy: The condition for busy keys, from ``busy_keys``.
+        busy: The keys with too many rows in a day for one task.
         grain: The columns that the measure reads and that tell a second's rows apart.
         summaries: Aggregates for the other columns that it reads, each under that column's name.
     """
@@ -47,11 +48,12 @@ def over_trailing_seconds(
     if busy is None:
         return measured(rows)
 
+    quiet, crowd = busy.split(rows)
     # Nulls are equal inside a struct, so a row without a city, say, finds its second too.
-    crowd = rows.where(busy).withColumn("kind", F.struct(key, *grain))
+    crowd = crowd.withColumn("kind", F.struct(key, *grain))
     moments = crowd.groupBy("trans_date", "kind").agg(F.count("*"), *summaries)
     moments = moments.select("*", "kind.*")
     found = measured(moments)
     added = [name for name in found.columns if name not in moments.columns]
     spread = crowd.join(found.select("trans_date", "kind", *added), ["trans_date", "kind"])
-    return measured(rows.where(~busy)).unionByName(spread.drop("kind"))
+    return measured(quiet).unionByName(spread.drop("kind"))

@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from cardhouse.functions.outcomes import total_amount
 from cardhouse.functions.time import day_of
 from cardhouse.operators.history import History
+from cardhouse.operators.joins import spread_join
 from cardhouse.operators.periods import join_at
 from cardhouse.operators.rows import union_all
-from cardhouse.operators.skew import busy_keys
+from cardhouse.operators.skew import Traffic
 from cardhouse.schemas import OPERATION
 from cardhouse.sources.tables import Tables
 
 
 def broken_links(tables: Tables) -> DataFrame:
     """The values that point nowhere: ``null``, ``unknown``, or ``uncovered`` at their time."""
-    transactions, cards, accounts = tables.transactions, tables.cards, tables.accounts
+    cards, accounts = tables.cards, tables.accounts
     links = {
-        "transaction_card": _dangling_at_the_time(transactions, "card_num", cards),
-        "transaction_terminal": _dangling_at_the_time(transactions, "terminal", tables.terminals),
+        "transaction_card": _dangling_at_the_time(tables, "card_num", cards),
+        "transaction_terminal": _dangling_at_the_time(tables, "terminal", tables.terminals),
         "card_account": _dangling(cards.rows, "account_num", accounts),
         "account_client": _dangling(accounts.rows, "client", tables.clients),
     }
     return union_all(rows.select(F.lit(link).alias("link"), "*") for link, rows in links.items())
 
 
-def _dangling_at_the_time(transactions: DataFrame, column: str, parent: History) -> DataFrame:
-    unmatched = join_at(transactions, parent.coverage(), column, how="anti", like=transactions)
+def _dangling_at_the_time(tables: Tables, column: str, parent: History) -> DataFrame:
+    unmatched = join_at(
+        tables.transactions, parent.coverage(), column, how="anti", traffic=tables.traffic
+    )
     return _dangling(unmatched, column, parent, if_known="uncovered")
 
 
@@ -58,16 +61,15 @@ def without_copies(transactions: DataFrame) -> DataFrame:
             F.min("batch_date").alias("batch_date"), F.count("*").alias("n_copies")
         )
 
-    busy = busy_keys(transactions, "trans_id")
-    quiet = transactions if busy is None else transactions.where(~busy)
+    busy = Traffic(transactions).busy("trans_id")
+    quiet = transactions if busy is None else busy.flag(transactions).where("NOT is_busy")
     shared_id = F.count("*").over(Window.partitionBy("trans_id")) > 1
     marked = sets(quiet.repartition("trans_id")).withColumn("id_conflict", shared_id)
     if busy is None:
         return marked
-    crowd = sets(transactions.where(busy))
+    crowd = sets(busy.flag(transactions).where("is_busy"))
     verdicts = crowd.groupBy("trans_id").agg(F.expr("count(*) > 1 AS id_conflict"))
-    # There is one verdict for each busy id, and their list is bounded.
-    return marked.unionByName(crowd.join(F.broadcast(verdicts), "trans_id"))
+    return marked.unionByName(spread_join(crowd, verdicts, ["trans_id"], by=list(OPERATION)))
 
 
 def lateness(transactions: DataFrame) -> DataFrame:

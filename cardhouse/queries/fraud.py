@@ -8,6 +8,7 @@ from cardhouse.fraud import attempts, cities, desk, legacy
 from cardhouse.fraud.rules import BAD_PASSPORT, EXPIRED_ACCOUNT, Screening, report_rows
 from cardhouse.plans.report import publish_report, read_report, rebuild_report
 from cardhouse.queries.common import LAST_LOADED_DATE, packed_workbooks, working_copy
+from cardhouse.schemas import FRAUD_LABELS
 from cardhouse.sources.drop import BLACKLIST
 from cardhouse.sources.tables import Tables
 from cardhouse.sources.workbooks import backdated_entries, read_blacklist
@@ -94,7 +95,14 @@ def top_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> Dat
     """The terminals of each city at which the most operations were reported."""
     tables = Tables.in_folder(spark, data_dir)
     hits = Screening(tables).all_hits(tables.transactions, tie_break=["card_num", "terminal"])
-    return desk.top_terminals(hits, tables.transactions, tables.terminals, per_city)
+    return desk.top_terminals(hits, tables, per_city)
+
+
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts of each rule the desk confirmed, and how much confirmed fraud each misses."""
+    tables = Tables.in_folder(spark, data_dir)
+    hits = Screening(tables).all_hits(tables.transactions)
+    return desk.scorecard(hits, tables.transactions, tables.read(FRAUD_LABELS))
 
 
 def backdated_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:

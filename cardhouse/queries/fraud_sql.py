@@ -255,3 +255,25 @@ SELECT r.account_num, first_dt, r.trans_date AS last_dt, r.n - start + 1 AS n_re
     r.amt AS last_amt, f.oper_result IS NOT DISTINCT FROM 'SUCCESS' AS paid_out
 FROM runs r LEFT JOIN follows f ON f.account_num = r.account_num AND f.n = r.n + 1
 WHERE n_rejects >= 3 AND f.oper_result IS DISTINCT FROM 'REJECT'"""
+
+RULE_SCORECARD = f"""{HITS},
+ids AS (
+    SELECT trans_id,
+        (SELECT verdict FROM fraud_labels l WHERE l.trans_id = t.trans_id
+         ORDER BY label_id DESC LIMIT 1) AS verdict,
+        (SELECT coalesce(list(DISTINCT event_type), []) FROM hits h
+         WHERE h.trans_id = t.trans_id) AS rules
+    FROM (SELECT DISTINCT trans_id FROM fact_transactions) t
+),
+judged AS (
+    SELECT *, if(event_type = 'any', len(rules) > 0, list_contains(rules, event_type)) AS flagged
+    FROM unnest(['1', '2', '3', '4', 'any']) AS lines(event_type) LEFT JOIN ids ON true
+)
+SELECT event_type, count(*) FILTER (flagged) AS n_flagged,
+    count(*) FILTER (flagged AND verdict = 'FRAUD') AS n_confirmed,
+    count(*) FILTER (flagged AND verdict = 'GENUINE') AS n_cleared,
+    count(*) FILTER (flagged AND verdict = 'FRAUD' AND len(rules) = 1) AS n_sole,
+    count(*) FILTER (NOT flagged AND verdict = 'FRAUD') AS n_missed,
+    n_confirmed / nullif(n_confirmed + n_cleared, 0) AS confirmed_share,
+    n_confirmed / nullif(n_confirmed + n_missed, 0) AS recall
+FROM judged GROUP BY event_type"""

@@ -9,7 +9,9 @@ from cardhouse.functions.outcomes import IS_REJECT
 from cardhouse.functions.time import instant
 from cardhouse.models import anomalies, reject_risk, segments
 from cardhouse.models.alert_propensity import AlertPropensity
+from cardhouse.queries.common import packed_lines
 from cardhouse.runtime import materialize, scratch_folder
+from cardhouse.schemas import TRANSACTION
 from cardhouse.sources.tables import Tables
 
 CUT = datetime(2024, 2, 22)
@@ -44,5 +46,14 @@ def card_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction scored against its card's usual amounts, hours and places."""
-    tables = Tables.in_folder(spark, data_dir)
-    return anomalies.anomaly_scores(tables.transactions, tables.terminals)
+    tables, folder = Tables.in_folder(spark, data_dir), scratch_folder(spark, "model")
+    anomalies.fit(tables.transactions, tables.terminals, folder)
+    return anomalies.score(tables.transactions, tables.terminals, folder, were_fitted=True)
+
+
+def night_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions waiting in the drop, scored against habits learnt from the stored ones."""
+    tables, folder = Tables.in_folder(spark, data_dir), scratch_folder(spark, "model")
+    anomalies.fit(tables.transactions, tables.terminals, folder)
+    waiting = packed_lines(spark, data_dir).where("reason IS NULL").select(*TRANSACTION)
+    return anomalies.score(materialize(waiting), tables.terminals, folder)

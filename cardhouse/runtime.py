@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardhouse.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
@@ -50,16 +51,32 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into shared storage and read them from there.
 
     This cuts lineage in a way that outlives any executor. It also gives Spark the true size of
     the rows, so a join broadcasts them if they fit its threshold and shuffles them if not.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+def materialize_and_release(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and give back the disk space that it took at once.
+
+    Otherwise its scratch tables stay to the end, and its shuffles until garbage is next collected.
+    """
+    folder, before = scratch_folder(spark, "rows"), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_scope():
+            return _store(build(), folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(f"{folder}/data", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

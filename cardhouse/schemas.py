@@ -20,13 +20,17 @@ OPEN_END = datetime(9999, 12, 31)
 SINCE_EVER = datetime(1900, 1, 1)
 INITIAL_START = datetime(1900, 12, 31)
 
+# The partition of a stored history that holds its open versions.
+OPEN_VERSIONS = (True,)
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and how its files are laid out.
 
     Attributes:
-        partition: The date column that names the table's folders, if any.
+        partition: The column that names the table's folders, if any. Readers do not get one that
+            is derived and not among the ``types``.
         order: Columns by which each file is sorted.
         derived: SQL expressions for columns that are computed from the others.
     """
@@ -90,11 +94,15 @@ class Dimension:
     @property
     def history(self) -> TableSpec:
         validity = {"effective_from": TIME, "effective_to": TIME, "deleted_flg": TEXT}
-        return TableSpec(f"dim_{self.name}_hist", {**self.types, **validity})
+        is_open = {"is_open": f"effective_to = TIMESTAMP_NTZ '{OPEN_END}'"}
+        return TableSpec(
+            f"dim_{self.name}_hist", {**self.types, **validity}, "is_open", derived=is_open
+        )
 
     @property
     def rejects(self) -> TableSpec:
-        types = {**self.types, "update_dt": TIME, "reason": TEXT, "load_date": DATE}
+        origin = {"update_dt": TIME, "file_path": TEXT, "row_no": LONG}
+        types = {**self.types, **origin, "reason": TEXT, "current_from": TIME, "load_date": DATE}
         return TableSpec(f"rejected_{self.name}", types, partition="load_date")
 
 
@@ -159,6 +167,7 @@ TRANSACTIONS = TableSpec(
     order=("trans_day",),
     derived={"trans_day": "CAST(trans_date AS DATE)"},
 )
+TRANSACTION_DAYS = TableSpec("fact_transaction_days", {"batch_date": DATE, "trans_day": DATE})
 TRANSACTION_FEED = TableSpec("transaction_feed", TRANSACTION)
 COMPACTED_TRANSACTIONS = TableSpec(
     "fact_transactions_compacted",
@@ -194,7 +203,15 @@ LOADED_FILES = TableSpec(
 )
 
 STAGED_FILES = TableSpec(
-    "stg_files", {"file_uri": TEXT, "file_path": TEXT, "kind": TEXT, "batch_date": DATE}
+    "stg_files",
+    {
+        "location": TEXT,
+        "file_path": TEXT,
+        "kind": TEXT,
+        "batch_date": DATE,
+        "length": LONG,
+        "modified": LONG,
+    },
 )
 STAGED_TRANSACTIONS = TableSpec(
     "stg_transactions",
@@ -211,6 +228,16 @@ _SHEET_ROW = {"file_path": TEXT, "row_no": LONG, "reason": TEXT, "batch_date": D
 STAGED_TERMINALS = TableSpec("stg_terminals", {**TERMINALS.staged_changes.types, **_SHEET_ROW})
 STAGED_BLACKLIST = TableSpec("stg_blacklist", {**BLACKLIST.types, **_SHEET_ROW})
 
+STORED_TABLES = (TRANSACTIONS, BLACKLIST, *(each.history for each in DIMENSIONS), REPORT)
+STAGING = (
+    *(each.staged_keys for each in SOURCE_DIMENSIONS),
+    *(each.staged_changes for each in SOURCE_DIMENSIONS),
+    STAGED_TERMINALS,
+    STAGED_BLACKLIST,
+    STAGED_TRANSACTIONS,
+    STAGED_FILES,
+)
+
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",
     {"file_path": TEXT, "line_no": LONG, "line": TEXT, "reason": TEXT, "batch_date": DATE},
@@ -219,6 +246,27 @@ QUARANTINED_LINES = TableSpec(
 QUARANTINED_TERMINALS = TableSpec("quarantined_terminals", _SHEET_ROW, partition="batch_date")
 QUARANTINED_BLACKLIST = TableSpec("quarantined_blacklist", _SHEET_ROW, partition="batch_date")
 
+# The source's change log. A change holds the whole new row in the columns of its own table.
+SOURCE_CHANGES = TableSpec(
+    "src_changes",
+    {
+        "change_no": LONG,
+        "table_name": TEXT,
+        "op": TEXT,
+        "changed_at": TIME,
+        "arrived_at": TIME,
+        **CLIENTS.types,
+        "account": TEXT,
+        "valid_to": DATE,
+        "client": TEXT,
+        "card_num": TEXT,
+    },
+)
+FRAUD_LABELS = TableSpec(
+    "fraud_labels",
+    {"label_id": LONG, "trans_id": TEXT, "card_num": TEXT, "verdict": TEXT, "decided_at": TIME},
+)
+
 # A file drop packed into two tables: its text files line by line and its workbooks whole.
 DROP_LINES = TableSpec("drop_lines", {"file_path": TEXT, "line_no": LONG, "line": TEXT})
 DROP_WORKBOOKS = TableSpec("drop_workbooks", {"file_path": TEXT, "content": T.BinaryType()})

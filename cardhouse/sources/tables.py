@@ -1,20 +1,21 @@
 """Read access to a set of warehouse tables, wherever they are kept."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import schemas
 from cardhouse.operators.history import History
+from cardhouse.operators.skew import Traffic
 from cardhouse.schemas import Dimension, TableSpec
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. Columns that the files lack are derived or null."""
     rows = spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
-    return with_derived_columns(rows, spec)
+    return with_derived_columns(rows, spec).select(spec.columns) if spec.derived else rows
 
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -59,6 +60,11 @@ class Tables:
     def transactions(self) -> DataFrame:
         return self.read(schemas.TRANSACTIONS)
 
+    @cached_property
+    def traffic(self) -> Traffic:
+        """The busy keys of the transactions. It is shared, so that they are sampled once."""
+        return Traffic(self.transactions)
+
     @property
     def blacklist(self) -> DataFrame:
         return self.read(schemas.BLACKLIST)

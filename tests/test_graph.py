@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from cardhouse.operators import graph as paths
 from cardhouse.operators.graph import connected_components, nearest_sources
 from cardhouse.operators.skew import MAX_GROUP_ROWS
 from cardhouse.schemas import TEXT, TableSpec
@@ -60,6 +62,16 @@ def test_nearest_sources(edges_of):
     assert bag(found) == bag((node, *path) for node, path in best.items())
 
 
+def test_a_long_chain_takes_far_fewer_passes_than_hops(spark, configure, monkeypatch):
+    configure(MAX_GROUP_ROWS, 1_000)
+    search = Mock(wraps=paths._search)
+    monkeypatch.setattr(paths, "_search", search)
+    edges = spark.range(1_200).selectExpr("string(id) AS a", "string(id + 1) AS b")
+    found = nearest_sources(edges, spark.sql("SELECT '0'"))
+    assert bag(found) == bag((str(hops), hops, "0") for hops in range(1_201))
+    assert 1 < search.call_count < 20
+
+
 def test_copies_of_one_edge(edges_of):
     assert bag(connected_components(edges_of([("a", "b"), ("b", "a")] * 40))) == bag([("b", "a")])
 

@@ -7,10 +7,13 @@ from random import Random
 import numpy as np
 import pytest
 
+from cardhouse.models import anomalies
 from cardhouse.models.anomalies import PRIOR_ROWS
 from cardhouse.queries import fraud_sql, models
+from cardhouse.schemas import TRANSACTION_FEED
+from cardhouse.sources.tables import Tables
 from tests.messy import messy_tables
-from tests.support import at, bag, database, transaction, version, write_tables
+from tests.support import at, bag, database, frame, transaction, version, write_tables
 
 
 def area_under_curve(scores, outcomes):
@@ -126,3 +129,22 @@ def test_every_messy_row_gets_a_score(spark, messy_dir):
     )
     assert bag(row[:3] for row in scored) == bag(stored.fetchall())
     assert all(isfinite(row.score) and row.score >= 0 for row in scored)
+
+
+def test_a_new_night_is_scored_against_saved_habits(spark, tmp_path):
+    usual = [transaction("usual", at("01-01 12:00") + timedelta(n), 20 + n) for n in range(40)]
+    tables = Tables.in_folder(spark, write_tables(tmp_path / "tables", fact_transactions=usual))
+    anomalies.fit(tables.transactions, tables.terminals, str(tmp_path / "model"))
+    night = [transaction("spree", at("03-01 03:00"), 12000)] * 50
+    night += [transaction("calm", at("03-01 12:00"), 30, card_num=c) for c in ("card", "new", None)]
+    rows = frame(spark, TRANSACTION_FEED, night)
+    scored = anomalies.score(rows, tables.terminals, str(tmp_path / "model"))
+    assert bag(scored.select("trans_id", "is_anomaly")) == {("spree", True): 50, ("calm", False): 3}
+
+
+def test_anomaly_scores_rank_confirmed_fraud_above_the_rest(spark, medium_dir):
+    confirmed = database(medium_dir).sql("""
+        SELECT trans_id FROM fraud_labels GROUP BY ALL HAVING arg_max(verdict, label_id) = 'FRAUD'
+    """)
+    scored = models.anomaly_scores(spark, medium_dir).select("trans_id", "score").toPandas()
+    assert area_under_curve(scored.score, scored.trans_id.isin(confirmed.df().trans_id)) >= 0.7

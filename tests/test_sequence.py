@@ -3,11 +3,10 @@
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardhouse.fraud.attempts import account_skew
 from cardhouse.operators.sequence import Skew, with_lags
-from cardhouse.operators.skew import MAX_GROUP_ROWS
+from cardhouse.operators.skew import MAX_GROUP_ROWS, BusyKeys
 from cardhouse.queries import fraud, fraud_sql
 from cardhouse.schemas import TRANSACTION_FEED
 from cardhouse.sources.tables import Tables
@@ -48,7 +47,7 @@ def test_a_busy_key_gets_the_same_lags_as_a_quiet_one(spark, depth, dense):
         ["card_num"],
         ["trans_date", "amt"],
         {"earlier": ("amt", depth)},
-        Skew(F.expr("card_num IS DISTINCT FROM 'quiet'"), dense),
+        Skew(BusyKeys("card_num", spark.sql("VALUES ('busy'), (NULL) AS t(card_num)")), dense),
     )
     assert bag(lagged.select("amt", "earlier")) == bag(expected)
 
@@ -64,6 +63,6 @@ def test_runs_lead_into_and_out_of_a_flood_of_copies(spark, tmp_path):
         dim_cards_hist=[version(card_num="card", account_num="account")],
     )
     tables = Tables.in_folder(spark, data_dir)
-    assert account_skew(tables.transactions, tables.cards).dense
+    assert account_skew(tables.traffic, tables.cards).dense
     runs = fraud.probing_runs(spark, data_dir)
     assert assert_matches_sql(runs, fraud_sql.PROBING_RUNS, data_dir) == 2
