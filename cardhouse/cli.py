@@ -15,6 +15,7 @@ from cardhouse.session import build_session
 from cardhouse.sources.database import JdbcSource, SnapshotSource
 from cardhouse.sources.drop import DropFolder
 from cardhouse.sources.tables import Tables
+from cardhouse.warehouse.cleanup import clean_up, unused_folders
 from cardhouse.warehouse.status import load_status, table_sizes
 from cardhouse.warehouse.store import Warehouse
 
@@ -35,16 +36,27 @@ def _create(warehouse: Warehouse, options: Namespace) -> None:
 def _nightly(warehouse: Warehouse, options: Namespace) -> None:
     """Load all pending files and the source's changes, and add to the report."""
     _job(warehouse, options).run(options.date)
+    if not options.keep_staging:
+        _clean_up(warehouse, options)
 
 
 def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
     """Make one nightly run for each date that is waiting in the drop."""
     _job(warehouse, options).catch_up()
+    if not options.keep_staging:
+        _clean_up(warehouse, options)
+
+
+def _clean_up(warehouse: Warehouse, options: Namespace) -> None:
+    """Empty staging, remove this run's replaced data, and list what earlier runs have left."""
+    clean_up(warehouse).show(truncate=False)
+    for folder in unused_folders(warehouse):
+        print(f"unused: {folder}")
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Write the report of one date again."""
-    publish_report(warehouse, options.date, thresholds=_thresholds(options))
+    publish_report(warehouse, options.date, _thresholds(options))
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
@@ -80,11 +92,10 @@ def _parser() -> ArgumentParser:
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--drop", required=True, help="the folder into which branches deliver")
     inputs.add_argument("--archive", help="the folder to which loaded files move")
+    inputs.add_argument("--keep-staging", action="store_true", help="do not clean up afterwards")
     source = inputs.add_mutually_exclusive_group(required=True)
     source.add_argument("--source-dir", help="a folder with src_<table>.parquet exports")
-    source.add_argument(
-        "--source-jdbc", type=Path, help="a JSON file with url, properties, schema and partitions"
-    )
+    source.add_argument("--source-jdbc", type=Path, help="a JSON file with the database's url")
 
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--date", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
@@ -106,5 +117,6 @@ def _parser() -> ArgumentParser:
     add("catch-up", _catch_up, inputs, rules)
     add("report", _report, dated, rules)
     add("backfill", _backfill, rules)
+    add("clean-up", _clean_up)
     add("status", _status)
     return parser

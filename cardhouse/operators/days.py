@@ -71,13 +71,6 @@ def day_bounds(transactions: DataFrame) -> DataFrame:
     )
 
 
-def days_in_reach(transactions: DataFrame, before: int, after: int) -> list[date]:
-    """The days from ``before`` seconds before any transaction to ``after`` seconds after it."""
-    first, last = F.col("day_first") - seconds(before), F.col("day_last") + seconds(after)
-    reached = F.explode(F.sequence(first.cast("date"), last.cast("date")))
-    return sorted({row[0] for row in day_bounds(transactions).select(reached).collect()})
-
-
 def daily_working_sets(transactions: DataFrame, lookback: int) -> DataFrame:
     """Each day's transactions and those up to ``lookback`` seconds before its first one.
 

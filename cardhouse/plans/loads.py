@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardhouse import schemas
 from cardhouse.functions.outcomes import total_amount
-from cardhouse.runtime import concurrently
+from cardhouse.operators.rows import union_all
+from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import Dimension, TableSpec
 from cardhouse.sources.database import Source
-from cardhouse.sources.drop import BLACKLIST, TERMINALS, TRANSACTIONS, DropFolder
+from cardhouse.sources.drop import BLACKLIST, TERMINALS, TRANSACTIONS, DropFolder, hidden_folder
 from cardhouse.sources.transaction_files import number_lines, stage_lines
 from cardhouse.sources.workbooks import new_entries, read_blacklist, read_terminals
+from cardhouse.warehouse.calendar import record_days
 from cardhouse.warehouse.marks import read_marks
 from cardhouse.warehouse.store import Warehouse
 
@@ -23,29 +25,41 @@ class Delivery:
     """The files that one load takes. Files that arrive while it runs wait for the next.
 
     Args:
-        files: Stored rows of ``file_uri``, ``file_path``, ``kind`` and ``batch_date``.
+        files: Stored rows of ``schemas.STAGED_FILES``.
     """
 
     def __init__(self, files: DataFrame):
         self.files = files
-        self._batches = files.select("kind", "batch_date").distinct().collect()
+        places = files.select("kind", "batch_date", hidden_folder().alias("hidden_folder"))
+        self._places = places.distinct().collect()
 
     @classmethod
-    def take(cls, warehouse: Warehouse, files: DataFrame) -> "Delivery":
-        """Record the pending ones among classified files as the current delivery."""
-        return cls(warehouse[schemas.STAGED_FILES].replace(files.where("status = 'pending'")))
+    def take(cls, warehouse: Warehouse, files: DataFrame, kind: str | None = None) -> "Delivery":
+        """Record the pending ones among classified files, of a kind or of all, as the delivery."""
+        wanted = files.where("status = 'pending'")
+        wanted = wanted.where(F.col("kind") == kind) if kind else wanted
+        return cls(warehouse[schemas.STAGED_FILES].replace(wanted))
+
+    def of_kind(self, kind: str) -> DataFrame:
+        return self.files.where(F.col("kind") == kind)
 
     def workbooks(self, drop: DropFolder, kind: str) -> DataFrame:
-        """Those of the files that are workbooks of the kind, with their ``content``."""
-        return drop.workbooks(kind, self.dates(kind)).join(self.files, "file_uri")
+        """The workbooks of the kind with their ``content``, which is empty if none was found."""
+        files = self.of_kind(kind)
+        found = drop.workbooks(kind, self._places_of(kind))
+        empty = files.join(found, "location", "left_anti").withColumn("content", F.lit(b""))
+        return found.join(files, "location").unionByName(empty)
 
     def lines(self, drop: DropFolder) -> DataFrame:
-        """The lines of the transaction files of the delivery's dates."""
-        return drop.transaction_lines(self.dates(TRANSACTIONS))
+        """The lines of the transaction files, and of any others of the same dates beside them."""
+        return drop.transaction_lines(self._places_of(TRANSACTIONS))
 
     def dates(self, kind: str) -> list[date]:
         """The batch dates of the files of a kind."""
-        return sorted(row.batch_date for row in self._batches if row.kind == kind)
+        return sorted({place.batch_date for place in self._places_of(kind)})
+
+    def _places_of(self, kind: str) -> list[Row]:
+        return [place for place in self._places if place.kind == kind]
 
 
 def stage_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -66,6 +80,16 @@ def stage_terminals(warehouse: Warehouse, drop: DropFolder, delivery: Delivery)
     _store(warehouse, delivery, TERMINALS, [(schemas.QUARANTINED_TERMINALS, problems)])
 
 
+def stage_files(warehouse: Warehouse, drop: DropFolder, delivery: Delivery) -> None:
+    """Read the delivery's files of all three kinds into staging."""
+    jobs = [
+        lambda: stage_transactions(warehouse, delivery.lines(drop)),
+        lambda: stage_blacklist(warehouse, drop, delivery),
+        lambda: stage_terminals(warehouse, drop, delivery),
+    ]
+    concurrently(warehouse.spark, jobs)
+
+
 def stage_source(
     warehouse: Warehouse,
     source: Source,
@@ -87,21 +111,34 @@ def stage_source(
 
 
 def store_transactions(warehouse: Warehouse, delivery: Delivery, load_date: date) -> None:
-    """Move staged lines into the fact or the quarantine, and note what each file brought."""
-    lines = number_lines(warehouse[schemas.STAGED_TRANSACTIONS].read(), delivery.files)
-    lines = lines.withColumn("load_date", F.lit(load_date))
+    """Move staged lines into the fact or the quarantine, and note what each file brought.
+
+    A file that is not empty and yet gave no line is quarantined by name, as ``unreadable``.
+    """
+    files = delivery.of_kind(TRANSACTIONS)
+    lines = number_lines(warehouse[schemas.STAGED_TRANSACTIONS].read(), files)
     good, bad = "line_no > 1 AND reason IS NULL", "line_no > 1 AND reason IS NOT NULL"
-    per_file = lines.groupBy("file_path", "batch_date", "load_date").agg(
-        F.count_if(F.expr(good)).alias("n_loaded"),
-        F.count_if(F.expr(bad)).alias("n_quarantined"),
-        total_amount(good).alias("total_amt"),
+    listed = files.select("file_path", "batch_date", "length")
+    per_file = (
+        lines.unionByName(listed, allowMissingColumns=True)
+        .groupBy("file_path", "batch_date")
+        .agg(
+            F.count_if(F.expr(good)).alias("n_loaded"),
+            F.count_if(F.expr(bad)).alias("n_quarantined"),
+            total_amount(good).alias("total_amt"),
+            F.expr("IF(count(line_no) = 0 AND max(length) > 0, 'unreadable', NULL) AS reason"),
+        )
     )
+    unread = per_file.where("reason IS NOT NULL")
     outputs = [
-        (schemas.TRANSACTIONS, lines.where(good)),
-        (schemas.QUARANTINED_LINES, lines.where(bad)),
-        (schemas.LOADED_FILES, per_file),
+        (schemas.TRANSACTIONS, lines.where(good).withColumn("load_date", F.lit(load_date))),
+        (schemas.QUARANTINED_LINES, lines.where(bad).unionByName(unread, allowMissingColumns=True)),
     ]
+    record_days(warehouse, lines.where(good))
     _store(warehouse, delivery, TRANSACTIONS, outputs)
+    # A file counts as loaded only once its rows are stored.
+    loaded = per_file.withColumn("load_date", F.lit(load_date))
+    _store(warehouse, delivery, TRANSACTIONS, [(schemas.LOADED_FILES, loaded)])
 
 
 def store_blacklist(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -114,9 +151,57 @@ def store_blacklist(warehouse: Warehouse, delivery: Delivery) -> None:
     _store(warehouse, delivery, BLACKLIST, outputs)
 
 
+def store_facts(warehouse: Warehouse, delivery: Delivery, load_date: date) -> None:
+    """Move the staged transactions and blacklist entries into their facts."""
+    jobs = [
+        partial(store_transactions, warehouse, delivery, load_date),
+        partial(store_blacklist, warehouse, delivery),
+    ]
+    concurrently(warehouse.spark, jobs)
+
+
+def load_drop(warehouse: Warehouse, drop: DropFolder, load_date: date) -> DataFrame:
+    """Load and archive all pending files, and account for every file that the drop held.
+
+    Returns:
+        Each file's ``outcome`` and the ``n_loaded`` rows that were stored for it. The outcome is
+        ``ignored`` unless it was pending, ``quarantined`` if none of it could be read, and else
+        ``loaded``.
+    """
+    files = materialize(drop.files())
+    delivery = Delivery.take(warehouse, files)
+    stage_files(warehouse, drop, delivery)
+    store_facts(warehouse, delivery, load_date)
+    drop.archive(delivery.files)
+
+    def tally(spec: TableSpec, kind: str, loaded: str, unread: str) -> DataFrame:
+        rows = warehouse[spec].read(delivery.dates(kind) if spec.partition else None)
+        return rows.selectExpr("file_path", f"BIGINT({loaded}) AS loaded", f"{unread} AS unread")
+
+    stored = union_all(
+        [
+            tally(schemas.LOADED_FILES, TRANSACTIONS, "n_loaded", "false"),
+            tally(schemas.QUARANTINED_LINES, TRANSACTIONS, "0", "line_no IS NULL"),
+            tally(schemas.STAGED_TERMINALS, TERMINALS, "reason IS NULL", "row_no IS NULL"),
+            tally(schemas.BLACKLIST, BLACKLIST, "1", "false"),
+            tally(schemas.QUARANTINED_BLACKLIST, BLACKLIST, "0", "row_no IS NULL"),
+        ]
+    )
+    totals = stored.groupBy("file_path").agg(
+        F.sum("loaded").alias("loaded"), F.bool_or("unread").alias("unread")
+    )
+    return files.join(totals, "file_path", "left").selectExpr(
+        "file_path",
+        "kind",
+        "batch_date",
+        "IF(status = 'pending', IF(unread, 'quarantined', 'loaded'), 'ignored') AS outcome",
+        "coalesce(loaded, 0) AS n_loaded",
+    )
+
+
 def load_transactions(warehouse: Warehouse, drop: DropFolder, load_date: date) -> None:
     """Load and archive the pending transaction files, outside the nightly run."""
-    delivery = Delivery.take(warehouse, drop.files(TRANSACTIONS))
+    delivery = Delivery.take(warehouse, drop.files(), TRANSACTIONS)
     stage_transactions(warehouse, delivery.lines(drop))
     store_transactions(warehouse, delivery, load_date)
     drop.archive(delivery.files)
@@ -124,7 +209,7 @@ def load_transactions(warehouse: Warehouse, drop: DropFolder, load_date: date) -
 
 def load_blacklist(warehouse: Warehouse, drop: DropFolder) -> None:
     """Load and archive the pending blacklist workbooks, outside the nightly run."""
-    delivery = Delivery.take(warehouse, drop.files(BLACKLIST))
+    delivery = Delivery.take(warehouse, drop.files(), BLACKLIST)
     stage_blacklist(warehouse, drop, delivery)
     store_blacklist(warehouse, delivery)
     drop.archive(delivery.files)

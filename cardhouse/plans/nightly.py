@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +15,27 @@ from cardhouse.plans.report import publish_report
 from cardhouse.runtime import concurrently, materialize, scratch_scope
 from cardhouse.sources.database import Source
 from cardhouse.sources.drop import DropFolder
-from cardhouse.sources.filesystem import Location
+from cardhouse.warehouse.journal import STEPS, Run, begin_run, unfinished_run
 from cardhouse.warehouse.marks import advance_marks, initial_marks
 from cardhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-TABLES = (
-    *(dimension.staged_changes for dimension in schemas.SOURCE_DIMENSIONS),
-    *(dimension.staged_keys for dimension in schemas.SOURCE_DIMENSIONS),
-    schemas.STAGED_TERMINALS,
-    schemas.STAGED_BLACKLIST,
-    schemas.STAGED_TRANSACTIONS,
-    *(dimension.history for dimension in schemas.DIMENSIONS),
-    schemas.TRANSACTIONS,
-    schemas.BLACKLIST,
-    schemas.REPORT,
-)
+TABLES = (*schemas.STAGING, *schemas.STORED_TABLES)
 
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the tables that are absent. The marks come last and show that this has finished."""
-    concurrently(warehouse.spark, (warehouse[spec].create for spec in TABLES))
+    for spec in TABLES:
+        warehouse[spec].create()
     warehouse[schemas.LOAD_MARKS].create(initial_marks(warehouse.spark))
 
 
 class NightlyJob:
     """Runs the nightly load so that it can be stopped and started again at any point.
 
-    A run works from staging and every step can be repeated. Each finished step leaves a marker
-    under ``_runs`` in the warehouse, and an unfinished run is always completed before another
-    begins.
+    A run works from staging and every step can be repeated. Each finished step is recorded in the
+    warehouse's journal, and an unfinished run is always completed before another begins.
     """
 
     def __init__(
@@ -60,14 +49,6 @@ class NightlyJob:
         self._drop = drop
         self._source = source
         self._thresholds = thresholds
-        self._steps = {
-            "stage": self._stage,
-            "store_facts": self._store_facts,
-            "merge_histories": self._merge_histories,
-            "report": self._report,
-            "archive": self._archive,
-            "advance_marks": self._advance_marks,
-        }
 
     def run(self, run_date: date, stop_after: str | None = None) -> None:
         """Load all pending files in one run. Without any, nothing happens.
@@ -75,7 +56,7 @@ class NightlyJob:
         Args:
             stop_after: The name of a step after which to leave the run unfinished.
         """
-        if stop_after not in (None, *self._steps):
+        if stop_after not in (None, *STEPS):
             raise ValueError(f"No such step: {stop_after!r}")
         self._recover()
         files = self._pending_files()
@@ -85,79 +66,49 @@ class NightlyJob:
     def catch_up(self) -> None:
         """Run once for each date among the pending files, oldest first, with that date's files."""
         self._recover()
-        files = materialize(self._pending_files())
+        files = self._pending_files()
         for day in distinct_dates(files, "batch_date"):
             self._begin(day, files.where(F.col("batch_date") == day))
 
     def _pending_files(self) -> DataFrame:
-        return self._drop.files().where("status = 'pending'")
+        return materialize(self._drop.files().where("status = 'pending'"))
 
     def _recover(self) -> None:
         """Finish what an earlier start has left undone: the warehouse itself, or its last run."""
         if not self.warehouse[schemas.LOAD_MARKS].exists():
             create_warehouse(self.warehouse)
-        for run in self._journal().names()[-1:]:
-            if self._steps.keys() - self._journal(run).names():
-                self._carry_on(run, Delivery(self.warehouse[schemas.STAGED_FILES].read()))
+        if run := unfinished_run(self.warehouse):
+            self._carry_on(run, Delivery(self.warehouse[schemas.STAGED_FILES].read()))
 
     def _begin(self, run_date: date, files: DataFrame, stop_after: str | None = None) -> None:
         delivery = Delivery.take(self.warehouse, files)
-        run = f"{len(self._journal().names()) + 1:06d}_{run_date}"
-        self._journal(run, "begun").touch()
-        self._carry_on(run, delivery, stop_after)
-
-    def _carry_on(self, run: str, delivery: Delivery, stop_after: str | None = None) -> None:
-        run_date = date.fromisoformat(run.partition("_")[2])
-        finished = self._journal(run).names()
-        for name, step in self._steps.items():
-            if name not in finished:
-                log.info("Run %s: %s", run, name)
-                with scratch_scope():
-                    step(delivery, run_date)
-                self._journal(run, name).touch()
+        self._carry_on(begin_run(self.warehouse, run_date), delivery, stop_after)
+
+    def _carry_on(self, run: Run, delivery: Delivery, stop_after: str | None = None) -> None:
+        steps = {
+            "stage": lambda: self._stage(delivery),
+            "store_facts": lambda: loads.store_facts(self.warehouse, delivery, run.date),
+            "merge_histories": lambda: merges.merge_staged(self.warehouse, run.date),
+            "report": lambda: publish_report(self.warehouse, run.date, self._thresholds),
+            "archive": lambda: self._drop.archive(delivery.files),
+            "advance_marks": lambda: self._advance_marks(run.date),
+        }
+        for name in run.steps_left():
+            log.info("Run %s: %s", run.name, name)
+            with scratch_scope():
+                steps[name]()
+            run.record(name)
             if name == stop_after:
                 return
 
-    def _journal(self, *names: str) -> Location:
-        return Location(self.warehouse.spark, "/".join([self.warehouse.root, "_runs", *names]))
-
-    def _stage(self, delivery: Delivery, run_date: date) -> None:
+    def _stage(self, delivery: Delivery) -> None:
         jobs = [
-            lambda: loads.stage_transactions(self.warehouse, delivery.lines(self._drop)),
-            lambda: loads.stage_blacklist(self.warehouse, self._drop, delivery),
-            lambda: loads.stage_terminals(self.warehouse, self._drop, delivery),
+            lambda: loads.stage_files(self.warehouse, self._drop, delivery),
             lambda: loads.stage_source(self.warehouse, self._source),
         ]
         concurrently(self.warehouse.spark, jobs)
 
-    def _store_facts(self, delivery: Delivery, run_date: date) -> None:
-        jobs = [
-            partial(loads.store_transactions, self.warehouse, delivery, run_date),
-            partial(loads.store_blacklist, self.warehouse, delivery),
-        ]
-        concurrently(self.warehouse.spark, jobs)
-
-    def _merge_histories(self, delivery: Delivery, run_date: date) -> None:
-        jobs = [partial(merges.merge_staged_terminals, self.warehouse, run_date)]
-        for dimension in schemas.SOURCE_DIMENSIONS:
-            jobs.append(partial(merges.merge_staged_source, self.warehouse, dimension, run_date))
-        concurrently(self.warehouse.spark, jobs)
-
-    def _report(self, delivery: Delivery, run_date: date) -> None:
-        """Report on all files loaded under this date, which a second run that night adds to."""
-        tonight = F.col("load_date") == run_date
-        files = self.warehouse[schemas.LOADED_FILES].read().where(tonight)
-        days = distinct_dates(files, "batch_date")
-        transactions = self.warehouse[schemas.TRANSACTIONS].read()
-        arrived = transactions.where(tonight & F.col("batch_date").isin(days))
-        publish_report(
-            self.warehouse, run_date, arrived=arrived, days=days, thresholds=self._thresholds
-        )
-
-    def _archive(self, delivery: Delivery, run_date: date) -> None:
-        self._drop.archive(delivery.files)
-
-    def _advance_marks(self, delivery: Delivery, run_date: date) -> None:
+    def _advance_marks(self, run_date: date) -> None:
         tables = self.warehouse.tables()
         staged = {d.name: tables.read(d.staged_changes) for d in schemas.SOURCE_DIMENSIONS}
         terminals = tables.read(schemas.STAGED_TERMINALS)

@@ -1,6 +1,5 @@
 """Writing the fraud report."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,32 +7,40 @@ from pyspark.sql import functions as F
 
 from cardhouse.fraud.rules import DOCUMENT_RULES, Screening, Thresholds, report_rows
 from cardhouse.functions.time import instant, midnight
-from cardhouse.schemas import REPORT
+from cardhouse.operators.days import days_around, distinct_dates
+from cardhouse.operators.skew import Traffic
+from cardhouse.schemas import LOADED_FILES, REPORT, TRANSACTIONS
+from cardhouse.warehouse.calendar import batches_with
+from cardhouse.warehouse.journal import runs
 from cardhouse.warehouse.store import Warehouse
 
 
 def publish_report(
-    warehouse: Warehouse,
-    report_date: date,
-    *,
-    arrived: DataFrame | None = None,
-    days: Collection[date] | None = None,
-    thresholds: Thresholds = Thresholds(),
+    warehouse: Warehouse, report_date: date, thresholds: Thresholds = Thresholds()
 ) -> None:
-    """Store one night's hits, in place of any earlier report of that date.
+    """Store one night's hits, in place of any earlier report of that date."""
+    hits = hits_of_night(warehouse, report_date, thresholds)
+    rows = report_rows(hits, instant(report_date).alias("report_dt"))
+    warehouse[REPORT].replace_partitions(rows, [report_date])
+
+
+def hits_of_night(
+    warehouse: Warehouse, report_date: date, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The hits that belong in a date's report, read from only the partitions that bear on them.
 
-    Args:
-        arrived: The transactions whose documents are checked; by default that date's batch.
-        days: The days that are searched for patterns; by default that date.
+    If that night had runs, it covers all files that they loaded: their rows have their documents
+    checked, and their dates are searched for patterns. Otherwise it covers that date's batch.
     """
-    tables = warehouse.tables()
-    if arrived is None:
-        arrived = tables.transactions.where(F.col("batch_date") == report_date)
-    if days is None:
-        days = [report_date]
-    hits = Screening(tables, thresholds).nightly_hits(arrived, days)
-    rows = report_rows(hits, instant(report_date).alias("report_dt"))
-    warehouse[REPORT].replace_dates(rows, [report_date])
+    if any(run.date == report_date for run in runs(warehouse)):
+        tonight = F.col("load_date") == report_date
+        days = distinct_dates(warehouse[LOADED_FILES].read().where(tonight), "batch_date")
+    else:
+        tonight, days = F.lit(True), [report_date]
+    arrived = warehouse[TRANSACTIONS].read(days).where(tonight)
+    stored = batches_with(warehouse, days_around(days, thresholds.lookback, 0))
+    screening = Screening(warehouse.tables(), thresholds, Traffic(stored))
+    return screening.nightly_hits(arrived, stored, days)
 
 
 def rebuild_report(warehouse: Warehouse, thresholds: Thresholds = Thresholds()) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import schemas
@@ -11,7 +11,8 @@ from cardhouse.operators.rows import union_all
 from cardhouse.runtime import scratch_folder
 from cardhouse.schemas import Dimension
 from cardhouse.sources.database import SnapshotSource
-from cardhouse.sources.drop import TRANSACTIONS, DropFolder, pending, text_pieces, workbook_pieces
+from cardhouse.sources.drop import TRANSACTIONS, DropFolder, pending
+from cardhouse.sources.packed import text_pieces, unpack, workbook_pieces
 from cardhouse.sources.tables import Tables, read_table
 from cardhouse.sources.transaction_files import parse_numbered_lines
 from cardhouse.warehouse.store import Warehouse
@@ -36,21 +37,26 @@ def source_of(spark: SparkSession, data_dir: str) -> SnapshotSource:
 
 
 def empty_drop(spark: SparkSession) -> DropFolder:
-    """A drop in scratch space, into which any path can be delivered."""
-    return DropFolder(spark, scratch_folder(spark, "drop"), escaped=True)
+    """A drop in scratch space."""
+    return DropFolder(spark, scratch_folder(spark, "drop"))
 
 
-def unpack_drop(
+def packed_pieces(
     spark: SparkSession, data_dir: str, *, text: bool = True, workbooks: bool = True
-) -> DropFolder:
-    """The files that ``data_dir`` keeps packed in tables, as a drop folder."""
+) -> DataFrame:
+    """The files that ``data_dir`` keeps packed in tables, ready for ``unpack``."""
     pieces = []
     if text:
         pieces.append(text_pieces(read_table(spark, data_dir, schemas.DROP_LINES)))
     if workbooks:
         pieces.append(workbook_pieces(read_table(spark, data_dir, schemas.DROP_WORKBOOKS)))
+    return union_all(pieces)
+
+
+def unpack_drop(spark: SparkSession, data_dir: str, **kinds: bool) -> DropFolder:
+    """The ``packed_pieces`` as a drop folder."""
     drop = empty_drop(spark)
-    drop.deliver(union_all(pieces))
+    unpack(packed_pieces(spark, data_dir, **kinds), drop)
     return drop
 
 
@@ -73,3 +79,9 @@ def per_dimension(
         rows_of(dimension).select(F.lit(dimension.name).alias("table_name"), "*")
         for dimension in dimensions
     )
+
+
+def key_and_attributes(dimension: Dimension) -> list[Column]:
+    """A layout that all dimensions share: ``record_key``, and ``attributes`` as a list of text."""
+    attributes = F.array([F.col(name).cast("string") for name in dimension.attributes])
+    return [F.col(dimension.key).alias("record_key"), attributes.alias("attributes")]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardhouse.plans.nightly import NightlyJob
 from cardhouse.plans.report import read_report
 from cardhouse.queries.common import RUN_DATE, empty_warehouse, source_of, unpack_drop, working_copy
+from cardhouse.warehouse.cleanup import clean_up
 from cardhouse.warehouse.status import load_status, table_sizes
 
 
@@ -24,6 +25,13 @@ def catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(warehouse)
 
 
+def catch_up_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up, then empty staging and remove replaced data. Returns what stays and what went."""
+    warehouse = working_copy(spark, data_dir)
+    NightlyJob(warehouse, unpack_drop(spark, data_dir), source_of(spark, data_dir)).catch_up()
+    return clean_up(warehouse)
+
+
 def restart_drill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stop a run between facts and histories, restart it and replay it. Returns the table sizes."""
     warehouse, drop = working_copy(spark, data_dir), unpack_drop(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +72,15 @@ class JdbcSource(Source):
     """A running database, read in parallel while it takes writes.
 
     Each task reads one range of the key. A key never changes, so no write can move a row into a
-    second range or out of all of them. The ranges are read at different moments, though, so an
-    extract stops at the latest ``update_dt`` that existed when it began. Otherwise the load mark
-    could pass an update to a range that had already been read.
+    second range or out of all of them. The ranges are read at different moments, though, and a
+    row may be committed well after it was stamped. So an extract stops a margin before the
+    database's own clock. Otherwise the load mark could pass an update that it has not seen.
 
     Args:
         properties: Options for Spark's JDBC source, such as ``user`` and ``password``.
         schema: The database schema that holds the tables.
         partitions: The number of ranges, and so of connections, per table.
+        commit_seconds: That margin: the longest time from a row's ``update_dt`` to its commit.
     """
 
     def __init__(
@@ -89,12 +90,14 @@ class JdbcSource(Source):
         properties: Mapping[str, str] | None = None,
         schema: str = "info",
         partitions: int = 16,
+        commit_seconds: float = 600,
     ):
         self._spark = spark
         self._url = url
         self._properties = {**_JDBC_DEFAULTS, **(properties or {})}
         self._schema = schema
         self._partitions = partitions
+        self._margin = timedelta(seconds=commit_seconds)
         self._ranges: dict[str, list[str]] = {}
 
     def raw(self, dimension: Dimension) -> DataFrame:
@@ -103,9 +106,12 @@ class JdbcSource(Source):
         return self._read(self._table(dimension), self._ranges[dimension.name])
 
     def _updated(self, dimension: Dimension, since: datetime) -> DataFrame:
-        (latest,) = self._values(f"SELECT MAX(update_dt) AS latest FROM {self._table(dimension)}")
+        (clock,) = self._values(f"""
+            SELECT CAST(CURRENT_TIMESTAMP AS TIMESTAMP) AS clock, COUNT(*) AS n_rows
+            FROM {self._table(dimension)} WHERE 1 = 0
+        """)
         updated = F.col("update_dt")
-        settled = updated.isNull() | (updated <= instant(latest or since))
+        settled = updated.isNull() | (updated <= instant(clock - self._margin))
         return super()._updated(dimension, since).where(settled)
 
     def _key_ranges(self, dimension: Dimension) -> list[str]:

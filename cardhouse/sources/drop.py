@@ -1,22 +1,20 @@
 """The folder into which branches drop their daily files."""
 
+import re
 import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
-from itertools import chain, count, groupby
-from operator import itemgetter
-from posixpath import dirname
+from itertools import chain, count
+from posixpath import dirname, join, relpath
 from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardhouse.sources.filesystem import Location
 
@@ -32,6 +30,16 @@ ARCHIVE_SUFFIX = ".blackup"
 
 _NAME = "substring_index(file_path, '/', -1)"
 _URI = "_metadata.file_path AS file_uri"
+_LINES = (_URI, "_metadata.file_block_start AS split_start", "line")
+_TEXT = {"format": "text", "schema": "line string", "lineSep": "\n"}
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_folder": pa.bool_(),
+        "length": pa.int64(),
+        "modified": pa.int64(),
+    }
+)
 
 
 def classify(files: DataFrame) -> DataFrame:
@@ -67,128 +75,139 @@ def _date(kind: str) -> Column:
     return F.regexp_replace(name, pattern, "$3-$2-$1").try_cast("date")
 
 
+def location() -> Column:
+    """The ``location``, as ``DropFolder.files`` gives it, of the file in ``file_uri``."""
+    # Unlike in a web form, a plus sign in a URI's path does not stand for a space.
+    return F.expr("url_decode(replace(regexp_replace(file_uri, '^[^:]*:/*', ''), '+', '%2B'))")
+
+
+def hidden_folder() -> Column:
+    """The innermost folder on a ``file_path`` that Spark's readers do not enter by themselves."""
+    return F.regexp_extract("file_path", r"(?s)\A((?:.*/)?(?:[_.][^/]*|[^/]*\._COPYING_))/", 1)
+
+
 @dataclass(frozen=True)
 class DropFolder:
-    """A drop with any depth of subfolders. Files go by their path relative to it.
-
-    As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+    """A drop with any depth of subfolders, of any names. Files go by their path relative to it.
 
     Attributes:
         archive_path: Where loaded files go, on the same storage; by default they stay in place.
-        escaped: All names are stored percent-encoded, so that any path fits and none is hidden.
     """
 
     spark: SparkSession
     path: str
     archive_path: str | None = None
-    escaped: bool = False
 
-    def files(self, kind: str | None = None) -> DataFrame:
-        """All files, or those that may be pending ones of a kind. No content is read."""
-        listing = self._reader(kind).format("binaryFile").load(self.path)
-        return self.describe(listing.selectExpr(_URI))
+    def files(self) -> DataFrame:
+        """Every file, classified, with its ``location``, ``length`` and time last ``modified``.
+
+        Spark's own listing leaves out empty files and hidden folders, so tasks walk the folders.
+        """
+        entries = self.spark.sql("SELECT '' AS file_path, true AS is_folder")
+        walk, schema = partial(_list, self.uri), from_arrow_schema(_ENTRIES)
+        branches = entries.mapInArrow(partial(walk, False), schema)
+        files = self._spread(branches).mapInArrow(partial(walk, True), schema).drop("is_folder")
+        return classify(files.withColumn("location", F.concat(F.lit(self._prefix), "file_path")))
 
     def describe(self, files: DataFrame) -> DataFrame:
-        """Add the relative ``file_path`` to rows with a ``file_uri``, and ``classify`` it."""
-        root = self._uri(self.path).partition(":")[2].lstrip("/")
-        # Unlike in a web form, a plus sign in a URI's path does not stand for a space.
-        full = "url_decode(replace(regexp_replace(file_uri, '^[^:]*:/*', ''), '+', '%2B'))"
-        path = F.expr(f"substring({full}, {len(root) + 2})")
-        return classify(files.withColumn("file_path", F.url_decode(path) if self.escaped else path))
-
-    def workbooks(self, kind: str, dates: Collection[date] | None = None) -> DataFrame:
-        """The ``file_uri`` and ``content`` of the workbooks of a kind, for the dates or for any."""
-        books = self._reader(kind, dates).format("binaryFile").load(self.path)
-        return books.selectExpr(_URI, "content")
-
-    def transaction_lines(
-        self, dates: Collection[date] | None = None, streaming: bool = False
-    ) -> DataFrame:
-        """The ``file_uri`` and text of each ``line`` of the transaction files.
+        """Rows like those of ``files``, without length and time, for each ``file_uri``."""
+        path = F.substr(location(), F.lit(len(self._prefix) + 1))
+        unknown = dict.fromkeys(("length", "modified"), F.lit(None).cast("long"))
+        return classify(files.withColumns({"location": location(), "file_path": path, **unknown}))
+
+    def workbooks(self, kind: str, places: Collection[Row]) -> DataFrame:
+        """The ``location`` and ``content`` of the workbooks of a kind that are not empty.
+
+        Args:
+            places: The ``batch_date`` and ``hidden_folder`` of the files that must be among them.
+        """
+        books = self._read(kind, places, format="binaryFile").selectExpr(_URI, "content")
+        return books.select(location().alias("location"), "content")
+
+    def transaction_lines(self, places: Collection[Row]) -> DataFrame:
+        """The ``file_uri`` and text of each ``line`` of the transaction files in the ``places``.
 
         A large file is read by several tasks. ``split_start`` is the byte offset of a task's part.
         """
-        reader = self._reader(TRANSACTIONS, dates, streaming).schema("line string")
-        lines = reader.text(self.path, lineSep="\n")
-        return lines.selectExpr(_URI, "_metadata.file_block_start AS split_start", "line")
+        return self._read(TRANSACTIONS, places, **_TEXT).selectExpr(*_LINES)
+
+    def transaction_stream(self) -> DataFrame:
+        """``transaction_lines`` as a stream, of the files that lie in no ``hidden_folder``."""
+        options = _named(TRANSACTIONS, ["????????"]) | _TEXT
+        return self.spark.readStream.load(_literal(self.path), **options).selectExpr(*_LINES)
 
     def archive(self, files: DataFrame) -> None:
-        """Rename the listed files so that they are no longer pending. Safe to repeat."""
-        target = self._uri(self.archive_path or self.path)
-        move = partial(_archive, self._uri(self.path), target, self.escaped)
-        tasks = self.spark.sparkContext.defaultParallelism
-        files.select("file_path").repartition(tasks).foreachPartition(move)
-
-    def deliver(self, pieces: DataFrame) -> None:
-        """Write files from rows of ``file_path``, ``position`` and a ``piece`` of their bytes."""
-        write = partial(_write, self._uri(self.path), self.escaped)
-        in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "position")
-        in_order.mapInArrow(write, pieces.schema).write.format("noop").mode("append").save()
-
-    def _uri(self, path: str) -> str:
-        return Location(self.spark, path).uri.rstrip("/")
-
-    def _reader(
-        self, kind: str | None, dates: Collection[date] | None = None, streaming: bool = False
-    ) -> DataFrameReader | DataStreamReader:
-        stamps = "????????" if dates is None else ",".join(f"{d:%d%m}{d.year:04}" for d in dates)
-        names = f"{kind}_{{{stamps}}}.{EXTENSIONS[kind]}" if kind else "*"
-        reader = self.spark.readStream if streaming else self.spark.read
-        return reader.options(recursiveFileLookup=True, pathGlobFilter=names)
-
-
-def text_pieces(lines: DataFrame) -> DataFrame:
-    """Numbered lines as input for ``DropFolder.deliver``."""
-    return lines.selectExpr(
-        "file_path", "line_no AS position", r"CAST(line || '\n' AS BINARY) AS piece"
-    )
+        """Rename listed files so that they are no longer pending. Safe to repeat.
+
+        A file whose length or time has changed since it was listed stays for the next load.
+        """
+        move = partial(_archive, self.uri, Location(self.spark, self.archive_path or self.path).uri)
+        self._spread(files.select("file_path", "length", "modified")).foreachPartition(move)
+
+    @property
+    def uri(self) -> str:
+        return Location(self.spark, self.path).uri.rstrip("/")
+
+    @property
+    def _prefix(self) -> str:
+        return self.uri.partition(":")[2].lstrip("/") + "/"
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+
+    def _read(self, kind: str, places: Collection[Row], **options: str) -> DataFrame:
+        """A hidden folder is read like any other once it is named as a path of its own."""
+        folders = {place.hidden_folder for place in places} or {""}
+        stamps = {f"{place.batch_date:%d%m}{place.batch_date.year:04}" for place in places}
+        paths = [_literal(join(self.path, folder)) for folder in sorted(folders)]
+        return self.spark.read.load(paths, **_named(kind, sorted(stamps)), **options)
 
 
-def workbook_pieces(workbooks: DataFrame) -> DataFrame:
-    """Whole files as input for ``DropFolder.deliver``."""
-    return workbooks.selectExpr("file_path", "1L AS position", "content AS piece")
+def _named(kind: str, stamps: list[str]) -> dict[str, str | bool]:
+    names = f"{kind}_{{{','.join(stamps)}}}.{EXTENSIONS[kind]}"
+    return {"recursiveFileLookup": True, "pathGlobFilter": names}
 
 
-def _stored_name(file_path: str, escaped: bool) -> str:
-    if not escaped:
-        return file_path
-    parts = (quote(part, safe="") for part in file_path.split("/"))
-    return "/".join(f"%{ord(p[0]):X}{p[1:]}" if p.startswith(("_", ".")) else p for p in parts)
+def _literal(path: str) -> str:
+    """The path with the characters escaped that a reader would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop path, for use in a task, where there is no JVM to ask."""
     scheme, _, rest = uri.partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _archive(drop_uri: str, archive_uri: str, escaped: bool, rows: Iterator[Row]) -> None:
+def _list(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries, or with ``recursive`` by all the files below it."""
+    system, root = open_root(uri)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        found = [entry]
+        if entry["is_folder"]:
+            selector = fs.FileSelector(join(root, entry["file_path"]), recursive=recursive)
+            found = [
+                {
+                    "file_path": relpath(info.path, root),
+                    "is_folder": not info.is_file,
+                    "length": info.size,
+                    "modified": info.mtime_ns,
+                }
+                for info in system.get_file_info(selector)
+                if info.is_file or (info.type == fs.FileType.Directory and not recursive)
+            ]
+        yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+
+
+def _archive(drop_uri: str, archive_uri: str, rows: Iterator[Row]) -> None:
     """Move each file to a free archived name, so that an earlier copy of it is kept too."""
-    system, drop = _open_root(drop_uri)
-    _, archive = _open_root(archive_uri)
+    system, drop = open_root(drop_uri)
+    _, archive = open_root(archive_uri)
     for row in rows:
-        name = _stored_name(row.file_path, escaped)
-        if system.get_file_info(f"{drop}/{name}").is_file:
+        found = system.get_file_info(join(drop, row.file_path))
+        if found.is_file and (found.size, found.mtime_ns) == (row.length, row.modified):
             copies = chain([""], (f".{number}" for number in count(2)))
-            targets = (f"{archive}/{name}{copy}{ARCHIVE_SUFFIX}" for copy in copies)
+            targets = (join(archive, f"{row.file_path}{copy}{ARCHIVE_SUFFIX}") for copy in copies)
             target = next(path for path in targets if not system.get_file_info(path).is_file)
             system.create_dir(dirname(target))
-            system.move(f"{drop}/{name}", target)
-
-
-def _write(uri: str, escaped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream each file to a hidden name and then move it into place, so a retry is harmless."""
-    system, root = _open_root(uri)
-    pieces = (row for batch in batches for row in batch.to_pylist())
-    for file_path, rows in groupby(pieces, key=itemgetter("file_path")):
-        path = f"{root}/{_stored_name(file_path, escaped)}"
-        unfinished = f"{dirname(path)}/.{uuid4().hex}"
-        system.create_dir(dirname(path))
-        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
-            for index, row in enumerate(rows):
-                if index == 0 and row["position"] > 1:
-                    # Without a line for the lost header, the first record would be taken for it.
-                    file.write(b"\n")
-                file.write(row["piece"])
-        system.move(unfinished, path)
-    return iter(())
+            system.move(found.path, target)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -22,10 +24,11 @@ class Location:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is absent."""
+        """The sorted names in this folder that do not begin with a dot; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def partition_dates(self, column: str) -> list[date]:
         """The dates of this folder's ``<column>=<date>`` subfolders, in order."""
@@ -37,19 +40,44 @@ class Location:
         """Create an empty file, which appears at once or not at all."""
         self._system.createNewFile(self._path)
 
-    def make_temporary_folder(self) -> Callable[[], None]:
-        """Create this folder, which must be new, for the life of the application.
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._path_type(self._path.getParent(), f".{uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(self.uri)
+
+    def make_folder(self) -> Callable[..., None]:
+        """Create this folder, which must be new.
 
         Returns:
-            A function that removes it sooner.
+            A function that removes it, or a named folder in it. There is no other way to remove
+            one, so a job can only ever remove what it has made itself.
         """
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
-        def remove() -> None:
-            self._system.delete(self._path, True)
-            self._system.cancelDeleteOnExit(self._path)
+        def remove(name: str | None = None) -> None:
+            path = self._path_type(self._path, name) if name else self._path
+            self._system.delete(path, True)
+            self._system.cancelDeleteOnExit(path)
 
         return remove
+
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """``make_folder``, for a folder that goes at the latest when the application ends."""
+        remove = self.make_folder()
+        self._system.deleteOnExit(self._path)
+        return remove

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.text import is_number, parse_amount, parse_time, stripped
 from cardhouse.runtime import materialize
+from cardhouse.sources.drop import location
 
 # The fields of a line in file order. They are not quoted, and any further ones are ignored.
 SEPARATOR = ";"
@@ -55,7 +56,7 @@ def stage_lines(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(staged: DataFrame, files: DataFrame) -> DataFrame:
-    """The staged lines of the ``files``, with those files' columns and their ``line_no``.
+    """The staged lines of the ``files``, with ``file_path``, ``batch_date`` and ``line_no``.
 
     A line's number is its place in its split plus the lines of the splits before, so no file has
     to pass through a single task. The header is line 1.
@@ -66,10 +67,11 @@ def number_lines(staged: DataFrame, files: DataFrame) -> DataFrame:
         staged.groupBy(split)
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
         .select(*split, (lines_so_far - F.col("last_read")).alias("line_offset"))
-        .join(files, "file_uri")
+        .withColumn("location", location())
+        .join(files.select("location", "file_path", "batch_date"), "location")
     )
     return (
         staged.join(materialize(splits), split)
         .withColumn("line_no", F.expr("read_order + line_offset"))
-        .drop(*split, "read_order", "line_offset")
+        .drop(*split, "location", "read_order", "line_offset")
     )

@@ -1,128 +1,214 @@
 """The warehouse as folders of plain Parquet, with one writer at a time."""
 
-import uuid
-from collections.abc import Collection
+import json
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardhouse.operators.days import distinct_dates
 from cardhouse.operators.rows import union_all
-from cardhouse.runtime import materialize
 from cardhouse.schemas import TableSpec
 from cardhouse.sources.filesystem import Location
 from cardhouse.sources.tables import Tables, no_rows, read_table, with_derived_columns
 
-_FIRST_VERSION = "v000000"
+Partition = date | bool
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a version of a table consists of.
+
+    Attributes:
+        parts: Its folders: one for each partition of each write that still counts.
+        hidden: The partitions of the base table that no longer count; None if none of it does.
+        label: The name of the write that made this version.
+    """
+
+    parts: list[str] = field(default_factory=list)
+    hidden: list[str] | None = None
+    label: str = ""
 
 
 class StoredTable:
-    """A table that is replaced as a whole or date by date.
+    """A table whose files are never changed, so that every write takes effect whole or not at all.
+
+    A write puts only its own rows into a new folder. It then lists, in a new file under
+    ``_versions``, the folders that make up the table. Until that exists, readers get the old rows.
 
-    Parquet cannot be updated, and a folder cannot be overwritten while it is being read. So
-    ``replace`` writes a new version beside the old one and then records it under ``_versions``.
-    Until that marker exists, readers get the old version.
+    Args:
+        made: The removers of the folders that this run has made, by path.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, root: str, base: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        root: str,
+        base: str | None,
+        made: dict[str, Callable[[], None]],
+    ):
         self._spark = spark
         self._spec = spec
         self._folder = f"{root}/{spec.name}"
         self._base = base
+        self._made = made
 
     @property
     def version(self) -> str:
-        """The name of the folder that holds the current rows."""
-        markers = Location(self._spark, f"{self._folder}/_versions").names()
-        return max(markers, default=_FIRST_VERSION)
-
-    @property
-    def path(self) -> str:
-        return f"{self._folder}/{self.version}"
+        """The name of the current version; empty before the first write."""
+        return max(self._at("_versions").names(), default="")
 
     def exists(self) -> bool:
-        return Location(self._spark, self.path).exists() or self._rests_on_base()
+        contents = self._contents()
+        return bool(contents.parts) or contents.hidden is not None or contents.label == "created"
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist."""
-        spec, path, parts = self._spec, self.path, []
-        if self._rests_on_base():
-            base = read_table(self._spark, self._base, spec)
-            if replaced := self.stored_dates():
-                base = base.where(~F.col(spec.partition).isin(replaced) | F.isnull(spec.partition))
-            parts.append(base)
-        if Location(self._spark, path).exists():
-            parts.append(self._spark.read.schema(spec.schema).parquet(path))
-        return union_all(parts or [no_rows(self._spark, spec)]).select(spec.columns)
+    def was_written_by(self, label: str) -> bool:
+        """Whether the last write had this label, so that a repeat of it can be skipped."""
+        return self._contents().label == label
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. No other folder is listed or opened."""
+        return self._rows(self._contents(), partitions).select(self._spec.columns)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Store the rows, or none, unless the table exists."""
         if not self.exists():
-            self.replace(no_rows(self._spark, self._spec) if rows is None else rows)
+            self._commit(rows, Contents(label="created"))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored.
+        """Make the rows the table's whole content, and return them as stored."""
+        self._commit(rows, Contents(label=label))
+        return self.read()
+
+    def clear(self) -> None:
+        """Let readers get no rows, as if the table had never been written."""
+        if self._contents().parts:
+            self._commit(None, Contents())
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        label: str = "",
+        onto: str | None = None,
+    ) -> None:
+        """Add the rows, and drop what these partitions held. The rows may be read from them.
 
         Args:
-            label: A name for this write, by which ``was_replaced_by`` recognises it.
+            onto: An earlier version to start from, in place of the current one.
         """
-        number = int(self.version[1 : len(_FIRST_VERSION)]) + 1
-        version = f"v{number:06d}-{uuid.uuid4().hex[:8]}-{label}".rstrip("-")
-        self._writer(rows).parquet(f"{self._folder}/{version}")
-        Location(self._spark, f"{self._folder}/_versions/{version}").touch()
-        return self.read()
-
-    def was_replaced_by(self, label: str) -> bool:
-        return self.version.split("-", 2)[2:] == [label]
-
-    def stored_dates(self) -> list[date]:
-        """The partitions that have been written, in order."""
-        return Location(self._spark, self.path).partition_dates(self._spec.partition)
-
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make the rows the whole content of these partitions. They may be read from them."""
-        emptied = set(dates).intersection(self.stored_dates())
-        if emptied:
-            rows = materialize(with_derived_columns(rows, self._spec))
-            emptied.difference_update(distinct_dates(rows, self._spec.partition))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        for day in emptied:
-            nothing = no_rows(self._spark, self._spec).drop(self._spec.partition)
-            nothing.write.parquet(f"{self.path}/{self._spec.partition}={day}", mode="overwrite")
+        old, names = self._contents(onto), _names(partitions)
+        parts = [part for part in old.parts if _partition_of(part) not in names]
+        hidden = None if old.hidden is None else sorted(names.union(old.hidden))
+        self._commit(rows, Contents(parts, hidden, label))
 
     def replace_files(self, rows: DataFrame, files: DataFrame, dates: Collection[date]) -> None:
         """Store the rows of some files in place of any that the same files brought before.
 
-        Rows of other files stay, so a branch may deliver a date after the others.
+        New files are simply added. Only a folder that holds rows of a re-sent one is rewritten.
 
         Args:
             files: The ``file_path`` of each of the files, also of those that give no rows.
             dates: Their batch dates.
         """
-        rows = with_derived_columns(rows, self._spec).select(self._spec.columns)
-        if self._rests_on_base() or set(dates).intersection(self.stored_dates()):
-            same_dates = self.read().where(F.col(self._spec.partition).isin(list(dates)))
-            rows = rows.unionByName(same_dates.join(files, "file_path", "left_anti"))
-        self.replace_dates(rows, dates)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        spec = self._spec
+        spec, old = self._spec, self._contents()
+        stored = self._rows(old, dates)
+        resent = stored.join(files, "file_path", "left_semi").select("part").distinct()
+        outdated = [row.part for row in resent.collect()] if self.exists() else []
         rows = with_derived_columns(rows, spec).select(spec.columns)
-        if spec.partition is None:
-            return rows.write
-        # Rebalancing splits a large date over many tasks and gives a small one a single file.
-        sized = rows.hint("rebalance", spec.partition)
-        in_order = sized.sortWithinPartitions(spec.partition, *spec.order)
-        return in_order.write.partitionBy(spec.partition)
+        if outdated:
+            beside = stored.where(F.col("part").isin(outdated)).drop("part")
+            rows = rows.unionByName(beside.join(files, "file_path", "left_anti"))
+        if from_base := [_partition_of(part) for part in outdated if part not in old.parts]:
+            old = replace(old, hidden=old.hidden + from_base)
+        self._commit(rows, Contents([p for p in old.parts if p not in outdated], old.hidden))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no reader gets: those of replaced rows and of unfinished writes."""
+        parts = set(self._contents().parts)
+        writes, unused = {part.partition("/")[0] for part in parts}, []
+        for write in (name for name in self._at("").names() if name.startswith("write=")):
+            unused += sorted(set(self._parts_of(write)) - parts) if write in writes else [write]
+        return [f"{self._folder}/{name}" for name in unused]
+
+    def remove_unused(self) -> None:
+        """Remove those ``unused_folders`` that this run has made. Those of earlier runs stay."""
+        for folder in self.unused_folders():
+            if folder in self._made:
+                self._made.pop(folder)()
+
+    def _contents(self, version: str | None = None) -> Contents:
+        if version := self.version if version is None else version:
+            return Contents(**json.loads(self._at(f"_versions/{version}").read_text()))
+        given = self._base and Location(self._spark, f"{self._base}/{self._spec.name}.parquet")
+        return Contents(hidden=[] if given and given.exists() else None)
+
+    def _rows(self, contents: Contents, partitions: Collection[Partition] | None) -> DataFrame:
+        """The rows of a version, each with the name of its ``part``."""
+        spec, frames = self._spec, []
+        wanted = None if partitions is None else _names(partitions)
+        if contents.hidden is not None:
+            base = read_table(self._spark, self._base, spec)
+            if contents.hidden:
+                base = base.where(f"({self._is_among(contents.hidden)}) IS NOT TRUE")
+            base = base if wanted is None else base.where(self._is_among(wanted))
+            frames.append(base.withColumn("write", F.lit("base")))
+        parts = [part for part in contents.parts if wanted is None or _partition_of(part) in wanted]
+        if parts:
+            reader = self._spark.read.schema(spec.schema).option("basePath", self._folder)
+            stored = reader.parquet(*(f"{self._folder}/{part}" for part in parts))
+            frames.append(stored.select(*spec.columns, "write"))
+        rows = union_all(frames or [no_rows(self._spark, spec).withColumn("write", F.lit(""))])
+        part = f"'write=' || write || '/{spec.partition}=' || {self._partition_value}"
+        return rows.selectExpr(*spec.columns, f"{part} AS part")
+
+    @property
+    def _partition_value(self) -> str:
+        return self._spec.derived.get(self._spec.partition, self._spec.partition or "NULL")
+
+    def _is_among(self, names: Iterable[str]) -> str:
+        values = (name if name.isalpha() else f"DATE '{name}'" for name in sorted(names))
+        return f"{self._partition_value} IN ({', '.join(values) or 'NULL'})"
+
+    def _commit(self, rows: DataFrame | None, kept: Contents) -> None:
+        version = f"v{int(self.version[1:9] or 0) + 1:08d}-{uuid4().hex[:8]}"
+        added = [] if rows is None else self._write(rows, f"write={version}")
+        contents = replace(kept, parts=kept.parts + added)
+        self._at(f"_versions/{version}").create_text(json.dumps(asdict(contents)))
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        spec, path = self._spec, f"{self._folder}/{name}"
+        by = [spec.partition] if spec.partition else []
+        rows = with_derived_columns(rows, spec).select(*dict.fromkeys(spec.columns + by))
+        if spec.partition in spec.types:
+            # Rebalancing splits a large date over many tasks and gives a small one a single file.
+            rows = rows.hint("rebalance", *by).sortWithinPartitions(*by, *spec.order)
+        self._made[path] = remove = self._at(name).make_folder()
+        rows.write.parquet(path, mode="append", partitionBy=by)
+        parts = self._parts_of(name)
+        for part in parts if by else ():
+            self._made[f"{self._folder}/{part}"] = partial(remove, part.partition("/")[2])
+        return parts
+
+    def _parts_of(self, write: str) -> list[str]:
+        if self._spec.partition is None:
+            return [write]
+        return [f"{write}/{name}" for name in self._at(write).names() if "=" in name]
+
+    def _at(self, name: str) -> Location:
+        return Location(self._spark, f"{self._folder}/{name}")
+
+
+def _names(partitions: Iterable[Partition]) -> set[str]:
+    return {str(value).lower() for value in partitions}
+
 
-    def _rests_on_base(self) -> bool:
-        return (
-            self._base is not None
-            and self.version == _FIRST_VERSION
-            and Location(self._spark, f"{self._base}/{self._spec.name}.parquet").exists()
-        )
+def _partition_of(part: str) -> str:
+    return part.rpartition("=")[2]
 
 
 class Warehouse:
@@ -130,16 +216,17 @@ class Warehouse:
 
     Args:
         base: A read-only folder of ``<name>.parquet`` tables that the warehouse continues without
-            copying them. Each of its tables and dates counts until it is replaced here.
+            copying them. Each of its tables and partitions counts until it is replaced here.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root
         self._base = base
+        self._made: dict[str, Callable[[], None]] = {}
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, spec, self.root, self._base)
+        return StoredTable(self.spark, spec, self.root, self._base, self._made)
 
     def tables(self) -> Tables:
         """A view for reading. It keeps each table as it was when first used."""

@@ -11,6 +11,7 @@ import duckdb
 from cardhouse import schemas
 from cardhouse.queries import common_sql, fraud_sql, histories_sql, loads_sql
 from cardhouse.schemas import OPEN_END, TERMINALS
+from cardhouse.warehouse.marks import MARKED_TABLES
 from tests.support import SECOND, arrow_table, version
 
 Database = duckdb.DuckDBPyConnection
@@ -69,21 +70,24 @@ def blacklist_entries(db: Database) -> list[tuple]:
     return entries
 
 
-def merged_terminals(db: Database) -> list[dict]:
+def merged_terminals(db: Database, rejects: list | None = None) -> list[dict]:
     history = db.sql("FROM dim_terminals_hist").to_arrow_table().to_pylist()
-    latest = {(row[6], row[2]): row[2:6] for row in sorted(terminal_rows(db), key=lambda r: r[:2])}
-    changes = [
-        {**dict(zip(TERMINALS.types, values)), "update_dt": time}
-        for (time, key), values in latest.items()
-        if key is not None
-    ]
-    return apply_one_by_one(history, changes, TERMINALS)
+    latest = {(row[6], row[2]): row for row in sorted(terminal_rows(db), key=lambda r: r[:2])}
+    names = ["file_path", "row_no", *TERMINALS.staged_changes.columns]
+    changes = [dict(zip(names, row)) for row in latest.values() if row[2] is not None]
+    return apply_one_by_one(history, changes, TERMINALS, rejects)
 
 
 def apply_one_by_one(
-    history: list[dict], changes: list[dict], dimension: schemas.Dimension
+    history: list[dict],
+    changes: list[dict],
+    dimension: schemas.Dimension,
+    rejects: list | None = None,
 ) -> list[dict]:
-    """Compare each change in turn with the live version of its key, and edit the rows in place."""
+    """Compare each change in turn with the live version of its key, and edit the rows in place.
+
+    A change that is too old is added to ``rejects``, with the start of that version.
+    """
     history = [dict(row) for row in history]
     for change in sorted(changes, key=lambda change: change["update_dt"]):
         time, values = change["update_dt"], {name: change[name] for name in dimension.types}
@@ -93,7 +97,11 @@ def apply_one_by_one(
             if row[dimension.key] == change[dimension.key] and row["effective_to"] == OPEN_END
         ]
         live = winner([row for row in opened if row["deleted_flg"] == "N"], dimension)
-        if live and (values.items() <= live.items() or time < live["effective_from"]):
+        if live and values.items() <= live.items():
+            continue
+        if live and time < live["effective_from"]:
+            if rejects is not None:
+                rejects.append((change, live["effective_from"]))
             continue
         if live and time == live["effective_from"]:
             for row in opened:
@@ -105,6 +113,66 @@ def apply_one_by_one(
     return history
 
 
+def as_text(row: dict, dimension: schemas.Dimension) -> list[str | None]:
+    return [None if row[name] is None else str(row[name]) for name in dimension.attributes]
+
+
+def rejected_changes(db: Database) -> list[tuple]:
+    rows = [
+        ("terminals", None, path, number, attributes, time, "null_key", None)
+        for path, number, key, *attributes, time in terminal_rows(db)
+        if key is None
+    ]
+    for dimension in schemas.DIMENSIONS:
+        rejects = []
+        if dimension is TERMINALS:
+            merged_terminals(db, rejects)
+        else:
+            current, changes = (
+                db.sql(f"FROM {rows_of(dimension)}").to_arrow_table().to_pylist()
+                for rows_of in (common_sql.current, common_sql.changes)
+            )
+            apply_one_by_one(current, changes, dimension, rejects)
+        for row, start in rejects:
+            origin = dimension.name, row[dimension.key], row.get("file_path"), row.get("row_no")
+            change = as_text(row, dimension), row["update_dt"]
+            rows.append((*origin, *change, "older_than_current", start))
+    return rows
+
+
+def captured_history(db: Database, dimension: schemas.Dimension) -> list[dict]:
+    """A history after each of its logged changes has been applied in turn."""
+    key, source_key = dimension.key, dimension.source.columns[0]
+    history = db.sql(f"FROM {dimension.history.name}").to_arrow_table().to_pylist()
+    trimmed = ", ".join(f"rtrim({c}, ' ') AS {c}" for c in ("phone", "account", "card_num"))
+    changes = db.sql(f"""
+        SELECT *, date_trunc('second', changed_at) AS start
+        FROM (SELECT * REPLACE ({trimmed}) FROM src_changes) c
+        WHERE table_name = '{dimension.name}' AND op IN ('I', 'U', 'D') AND {source_key} IS NOT NULL
+            AND NOT EXISTS (
+                FROM {dimension.history.name} h
+                WHERE h.{key} = c.{source_key}
+                    AND effective_from >= date_trunc('second', changed_at)
+            )
+        QUALIFY row_number() OVER (
+            PARTITION BY {source_key}, start
+            ORDER BY {common_sql.descending(schemas.SOURCE_CHANGES.columns)}
+        ) = 1
+        ORDER BY start
+    """)
+    for change in changes.to_arrow_table().to_pylist():
+        values = {name: change[dimension.source_names.get(name, name)] for name in dimension.types}
+        opened = [r for r in history if r[key] == values[key] and r["effective_to"] == OPEN_END]
+        current = winner(opened, dimension)
+        is_live, deletes = current and current["deleted_flg"] == "N", change["op"] == "D"
+        if is_live if deletes else not (is_live and values.items() <= current.items()):
+            for row in opened:
+                row["effective_to"] = change["start"] - SECOND
+            values = {name: current[name] for name in values} if deletes else values
+            history.append(version(change["start"], flag="NY"[deletes], **values))
+    return history
+
+
 def winner(versions: list[dict], dimension: schemas.Dimension) -> dict | None:
     """The version with the latest start, then the greatest row."""
     order = ["effective_from", *dimension.history.columns]
@@ -139,6 +207,8 @@ def nightly_run(db: Database, run_date: date, only_that_date: bool = False) -> l
         reached[dimension.name] = f"({latest})"
     for name, time in reached.items():
         db.execute(f"""
+            INSERT INTO load_marks SELECT '{MARKED_TABLES[name]}', '{name}', {common_sql.NEVER}
+            WHERE '{name}' NOT IN (SELECT table_name FROM load_marks);
             UPDATE load_marks SET max_update_dt = greatest(max_update_dt, {time})
             WHERE table_name = '{name}'
         """)

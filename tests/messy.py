@@ -64,6 +64,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "drop_lines": _lines(random, facts),
         "drop_workbooks": _workbooks(random),
+        "src_changes": _changes(random),
+        "fraud_labels": [
+            {
+                "label_id": number,
+                "trans_id": str(random.randrange(800)),
+                "verdict": random.choice(["FRAUD", "FRAUD", "GENUINE", "OPEN", "fraud", None]),
+                "decided_at": random.choice(TURNS),
+            }
+            for number in random.sample(range(900), 900)
+        ],
     }
 
 
@@ -113,6 +123,28 @@ def _source(random: Random, dimension: Dimension, history: list[dict]) -> list[d
     return rows
 
 
+def _changes(random: Random) -> list[dict]:
+    rows = []
+    for dimension in schemas.SOURCE_DIMENSIONS:
+        states = [_attributes(random, dimension) for _ in range(3)]
+        for _ in range(200):
+            key = random.choice([*KEYS[dimension.name], *KEYS[dimension.name][:1] * 9, None])
+            time = random.choice(TURNS) + SECOND * random.randrange(8) / 2
+            row = {
+                "change_no": random.randrange(5),
+                "table_name": random.choice([*[dimension.name] * 20, "tariffs", None]),
+                "op": random.choice([*"IIUUUUDDDu", None]),
+                "changed_at": time,
+                "arrived_at": random.choice(TURNS),
+            }
+            for name, value in {dimension.key: key, **random.choice(states)}.items():
+                if value and name in dimension.padded:
+                    value += " " * random.randrange(2)
+                row[dimension.source_names.get(name, name)] = value
+            rows += [row] * random.choice([1, 1, 1, 2])
+    return rows
+
+
 def _transactions(random: Random, nights: list[datetime], episodes: int) -> list[dict]:
     rows = []
     for _ in range(episodes):

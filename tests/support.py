@@ -28,6 +28,8 @@ INPUT_TABLES = (
     schemas.LOAD_MARKS,
     schemas.DROP_LINES,
     schemas.DROP_WORKBOOKS,
+    schemas.SOURCE_CHANGES,
+    schemas.FRAUD_LABELS,
 )
 
 

@@ -54,12 +54,26 @@ def test_an_update_during_the_extract_is_left_for_the_next_one(spark, url, execu
     execute("""INSERT INTO info.cards (card_num, account, update_dt) VALUES
         ('calm', 'a', '2024-02-02 00:00:00'), ('busy', 'a', '2024-02-02 00:00:00')
     """)
-    source = JdbcSource(spark, url)
-    begun = source.changes(CARDS, MARK)
-    execute("UPDATE info.cards SET update_dt = '2024-02-03 00:00:00' WHERE card_num = 'busy'")
+    begun = JdbcSource(spark, url).changes(CARDS, MARK)
+    execute("UPDATE info.cards SET update_dt = CURRENT_TIMESTAMP WHERE card_num = 'busy'")
 
     assert bag(begun) == bag([("calm", "a", at("02-02"))])
-    assert bag(source.changes(CARDS, at("02-02"))) == bag([("busy", "a", at("02-03"))])
+    later = JdbcSource(spark, url, commit_seconds=0).changes(CARDS, at("02-02"))
+    assert [row.card_num for row in later.collect()] == ["busy"]
+
+
+def test_a_late_commit_with_the_stamp_of_the_newest_row_is_not_passed_over(spark, url, execute):
+    execute("""INSERT INTO info.cards (card_num, update_dt) VALUES
+        ('settled', '2024-02-02 00:00:00'),
+        ('newest', TIMESTAMP(CURRENT_DATE, CURRENT_TIME))
+    """)
+    first = JdbcSource(spark, url).changes(CARDS, MARK).collect()
+    execute("""INSERT INTO info.cards (card_num, update_dt)
+        SELECT 'tied', MAX(update_dt) FROM info.cards
+    """)
+    mark = max(row.update_dt for row in first)
+    second = JdbcSource(spark, url, commit_seconds=0).changes(CARDS, mark).collect()
+    assert sorted(row.card_num for row in first + second) == ["newest", "settled", "tied"]
 
 
 def test_an_empty_table(spark, url, execute):

@@ -13,10 +13,12 @@ from cardhouse.operators.merge import apply_merge, plan_merge, rejected_changes
 from cardhouse.operators.rows import upsert
 from cardhouse.plans import loads, merges
 from cardhouse.quality.histories import audit, repair
-from cardhouse.queries.common import source_of, working_copy
+from cardhouse.queries import histories
+from cardhouse.queries.common import empty_warehouse, source_of, working_copy
 from cardhouse.schemas import CARDS, CLIENTS, OPEN_END
+from tests import brute_force
 from tests.brute_force import apply_one_by_one, winner
-from tests.support import SECOND, at, bag, frame, version
+from tests.support import SECOND, at, bag, database, frame, version
 
 RUN_DATE = date(2024, 3, 2)
 JAN, FEB, MAR, TONIGHT = at("01-01"), at("02-01"), at("03-01"), at("03-02")
@@ -153,10 +155,34 @@ def test_each_kind_of_change(spark):
         ]
     )
     assert bag(rejected_changes(plan)) == bag(
-        [("new", "a", MAR, "superseded"), ("stale", "b", JAN, "stale"), (None, "a", MAR, "no_key")]
+        [
+            ("new", "a", MAR, None, "superseded"),
+            ("stale", "b", JAN, FEB, "older_than_current"),
+            (None, "a", MAR, None, "null_key"),
+        ]
     )
 
 
+def test_rejects_are_stored_with_their_reasons(spark, medium_dir):
+    expected = brute_force.rejected_changes(database(medium_dir))
+    assert {row[6] for row in expected} == {"null_key", "older_than_current"}
+    assert bag(histories.merge_rejects(spark, medium_dir)) == bag(expected)
+
+
+def test_a_merge_leaves_the_files_of_closed_versions_alone(spark):
+    warehouse, closed = empty_warehouse(spark), card("k", "a", JAN, FEB - SECOND)
+    table = warehouse[CARDS.history]
+    table.replace(frame(spark, CARDS.history, [closed, card("k", "b", FEB)]))
+    files = set(table.read([False]).inputFiles())
+    changes = frame(spark, CARDS.staged_changes, [change("k", "c", MAR)])
+    merges.merge_changes(warehouse, CARDS, changes, RUN_DATE, label="tonight")
+
+    now = set(table.read().inputFiles())
+    assert files < now
+    written = spark.read.parquet(*(now - files))
+    assert bag(written) == tuples([card("k", "b", FEB, MAR - SECOND), card("k", "c", MAR)])
+
+
 def test_an_empty_key_snapshot_deletes_everything_and_none_deletes_nothing(spark):
     current = history_of(spark, [card("k", "a", FEB)]).current()
     nothing = frame(spark, CARDS.staged_changes, [])

@@ -1,6 +1,7 @@
 """The nightly run against a step-by-step version, and its behaviour after failures."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,9 @@ from cardhouse.plans.nightly import TABLES, NightlyJob, create_warehouse
 from cardhouse.plans.report import read_report
 from cardhouse.queries import loads, nightly
 from cardhouse.queries.common import RUN_DATE, empty_drop, source_of, unpack_drop, working_copy
+from cardhouse.sources.drop import DropFolder
 from cardhouse.sources.filesystem import Location
+from cardhouse.warehouse.cleanup import clean_up
 from cardhouse.warehouse.store import Warehouse
 from tests import brute_force
 from tests.messy import FILE_DATES
@@ -35,11 +38,21 @@ def test_one_run(spark, medium_dir):
     assert bag(nightly.nightly_run(spark, medium_dir)) == bag(expected)
 
 
-def test_catch_up(spark, messy_dir):
+def test_catch_up_and_clean_up(spark, messy_dir):
     db = database(messy_dir)
     nights = [brute_force.nightly_run(db, day, only_that_date=True) for day in FILE_DATES]
     assert all(nights)
-    assert bag(nightly.catch_up(spark, messy_dir)) == bag(row for night in nights for row in night)
+    warehouse = working_copy(spark, messy_dir)
+    NightlyJob(warehouse, unpack_drop(spark, messy_dir), source_of(spark, messy_dir)).catch_up()
+
+    first = {row.table_name: row for row in clean_up(warehouse).collect()}
+    assert len(first) == 8 and not any(row.n_leftover for row in first.values())
+    assert first["staging"].n_rows == 0 < first["staging"].n_removed
+    assert first["dim_cards_hist"].n_removed > 0
+    assert not any(row.n_removed for row in clean_up(warehouse).collect())
+    assert not list(Path(warehouse.root.removeprefix("file:")).glob("stg_*/**/*.parquet"))
+    assert bag(read_report(warehouse)) == bag(row for night in nights for row in night)
+    assert_same_tables(warehouse, db)
 
 
 def test_a_failure_at_the_end_of_every_step_changes_nothing(spark, messy_dir, monkeypatch):
@@ -62,10 +75,32 @@ def test_a_failure_at_the_end_of_every_step_changes_nothing(spark, messy_dir, mo
     NightlyJob(warehouse, drop, source_of(spark, messy_dir)).run(RUN_DATE)
 
     db = database(messy_dir)
-    assert bag(read_report(warehouse)) == bag(brute_force.nightly_run(db, RUN_DATE))
+    report = bag(brute_force.nightly_run(db, RUN_DATE))
+    assert bag(read_report(warehouse)) == report
     assert_same_tables(warehouse, db)
     assert drop.files().where("status = 'pending'").isEmpty()
 
+    store = ["--warehouse", warehouse.root, "--base", messy_dir]
+    cli.main(["report", *store, "--date", str(RUN_DATE)])
+    assert bag(read_report(warehouse)) == report
+
+
+def test_a_file_sent_again_during_a_stop_is_loaded_by_the_next_run(spark, tmp_path):
+    data_dir, file = write_tables(tmp_path / "base"), tmp_path / "in/transactions_02032024.txt"
+    warehouse = working_copy(spark, data_dir)
+    job = NightlyJob(warehouse, DropFolder(spark, str(file.parent)), source_of(spark, data_dir))
+    first, second = (f"{number};2024-03-02 10:00:00;1;K;PAYMENT;SUCCESS;T\n" for number in "12")
+    file.parent.mkdir()
+    file.write_text(f"header\n{first}")
+    job.run(RUN_DATE, stop_after="store_facts")
+    with pytest.raises(RuntimeError, match="Finish the run"):
+        clean_up(warehouse)
+
+    file.write_text(f"header\n{first}{second}")
+    job.run(RUN_DATE)
+    assert bag(warehouse[schemas.TRANSACTIONS].read().select("trans_id")) == bag(["1", "2"])
+    assert not file.exists()
+
 
 def test_restart_drill(spark, small_dir):
     db = database(small_dir)

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,11 +8,18 @@ import pytest
 from cardhouse import schemas
 from cardhouse.fraud.attempts import with_account
 from cardhouse.fraud.cities import busy_cards
+from cardhouse.fraud.networks import shared_passports
+from cardhouse.fraud.rules import Screening
 from cardhouse.operators.days import on_days
-from cardhouse.operators.skew import MAX_GROUP_ROWS
+from cardhouse.operators.history import History
+from cardhouse.operators.skew import MAX_GROUP_ROWS, Traffic
+from cardhouse.plans.report import hits_of_night
 from cardhouse.queries import activity, fraud
+from cardhouse.runtime import materialize
 from cardhouse.sources.tables import Tables
+from cardhouse.warehouse.calendar import record_days
 from cardhouse.warehouse.store import Warehouse
+from tests.support import at, frame, transaction, version, write_tables
 
 
 def plan_of(rows) -> str:
@@ -48,12 +56,66 @@ def test_a_day_is_pushed_down_to_the_stored_fact(spark, configure, small_dir, tm
     assert "In(trans_day, [2024-02-09,2024-02-10])" in plan
 
 
+def test_a_night_opens_only_the_batches_that_hold_its_days(spark, tmp_path):
+    owner = {
+        "dim_cards_hist": [version(card_num="card", account_num="A")],
+        "dim_accounts_hist": [version(account_num="A", client="C")],
+        "dim_clients_hist": [version(client_id="C")],
+        "dim_terminals_hist": [version(terminal_id=t, terminal_city=t) for t in ("north", "south")],
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "own"), write_tables(tmp_path / "base", **owner))
+    rows = [transaction("usual", at(f"02-{day:02} 09:00")) for day in range(1, 21)]
+    rows.append(transaction("early", at("02-10 12:00"), batch_date=date(2023, 1, 1)))
+    elsewhere = transaction("late", at("02-10 12:30"), terminal="south")
+    rows.append(elsewhere | {"batch_date": date(2025, 1, 1)})
+    arrived = frame(spark, schemas.TRANSACTIONS, rows)
+    record_days(warehouse, arrived)
+    warehouse[schemas.TRANSACTIONS].replace(arrived)
+
+    hits = hits_of_night(warehouse, date(2024, 2, 10))
+    opened = set(re.findall("batch_date=([0-9-]+)", " ".join(hits.inputFiles())))
+    assert opened == {"2023-01-01", "2024-02-09", "2024-02-10", "2025-01-01"}
+    assert [hit.trans_id for hit in hits.collect()] == ["late"]
+
+
+def test_with_busy_keys_the_rules_share_one_probe_and_scan_once_each(spark, configure, messy_dir):
+    configure(MAX_GROUP_ROWS, 25)
+    reads, stored = spark.sparkContext.accumulator(0), Tables.in_folder(spark, messy_dir)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    fact = stored.transactions.mapInArrow(counted, stored.transactions.schema)
+    fact.count = stored.transactions.count
+    tables = Tables(lambda spec: fact if spec is schemas.TRANSACTIONS else stored.read(spec))
+    screening = Screening(tables)
+    assert busy_cards(tables.traffic) is not None
+    screening.multi_city(fact).union(screening.amount_probing(fact)).collect()
+    assert reads.value == 3 * fact.count()
+
+
 def test_the_busiest_card_is_noticed(spark, configure, medium_dir):
     transactions = Tables.in_folder(spark, medium_dir).transactions
-    assert busy_cards(transactions) is None
+    assert busy_cards(Traffic(transactions)) is None
     configure(MAX_GROUP_ROWS, 90)
     busiest = transactions.groupBy("card_num").count().sort("count", ascending=False).first()
-    assert transactions.where(busy_cards(transactions)).count() == busiest["count"]
+    _, crowd = busy_cards(Traffic(transactions)).split(transactions)
+    assert crowd.count() == busiest["count"]
+
+
+def test_any_number_of_busy_keys_is_noticed_however_well_they_compress(spark, configure):
+    configure(MAX_GROUP_ROWS, 1_000)
+    flood = materialize(spark.range(2_500 * 4_000).selectExpr("string(id DIV 4000) AS card_num"))
+    assert Traffic(flood).busy("card_num").values.count() == 2_500
+
+
+def test_the_pairs_of_a_much_used_passport_are_made_by_many_tasks(spark):
+    holders = [version(client_id=str(number), passport_num="P") for number in range(1_500)]
+    pairs = shared_passports(History(frame(spark, schemas.CLIENTS.history, holders), "client_id"))
+    assert re.search(r"hashpartitioning\(passport_num#\d+, block_a#\w+, block_b", plan_of(pairs))
+    assert pairs.count() == 1_500 * 1_499 // 2
 
 
 def test_a_busy_card_is_split_in_a_join_too_large_to_broadcast(spark, configure, medium_dir):
@@ -63,6 +125,6 @@ def test_a_busy_card_is_split_in_a_join_too_large_to_broadcast(spark, configure,
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     tables = Tables.in_folder(spark, medium_dir)
-    joined = with_account(tables.transactions.repartition(8), tables.cards)
+    joined = with_account(tables.transactions.repartition(8), tables.cards, tables.traffic)
     joined.collect()
     assert "skew=true" in plan_of(joined)

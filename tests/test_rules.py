@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from cardhouse.fraud import legacy
 from cardhouse.fraud.rules import BAD_PASSPORT, Screening, Thresholds
 from cardhouse.plans.report import publish_report, read_report, rebuild_report
 from cardhouse.schemas import REPORT
@@ -138,6 +139,25 @@ def test_thresholds_can_be_changed(spark, data_dir):
     assert found - set(EXPECTED) == {"over an hour", "slow probe", "two rejects"}
 
 
+def test_a_success_without_a_card_adds_no_city_to_its_id_in_the_legacy_rule(spark, tmp_path):
+    rows = [
+        transaction("cardless", NOON),
+        transaction("cardless", NOON, card_num=None, terminal="south"),
+        transaction("two cards", at("02-11")),
+        transaction("two cards", at("02-11"), card_num="other", terminal="south"),
+    ]
+    folder = write_tables(
+        tmp_path,
+        fact_transactions=rows,
+        dim_cards_hist=[version(card_num="card", account_num="A")],
+        dim_accounts_hist=[version(account_num="A", client="C")],
+        dim_clients_hist=[version(client_id="C")],
+        dim_terminals_hist=[version(terminal_id=t, terminal_city=t) for t in ("north", "south")],
+    )
+    hits = legacy.multi_city(Tables.in_folder(spark, folder)).collect()
+    assert [hit.trans_id for hit in hits] == ["two cards"]
+
+
 def test_unknown_rule_is_refused(spark, data_dir):
     tables = Tables.in_folder(spark, data_dir)
     with pytest.raises(ValueError, match="Not a rule"):
@@ -153,5 +173,5 @@ def test_a_date_written_again_replaces_only_its_own_rows(spark, data_dir, tmp_pa
     after = bag(read_report(warehouse).select("trans_id"))
     assert after == before - bag([("over an hour",)])
     assert ("over skipped hour",) in after
-    stored = spark.read.parquet(f"{warehouse[REPORT].path}/report_date={EXPIRY}").collect()
+    stored = warehouse[REPORT].read([EXPIRY]).collect()
     assert [row.event_dt for row in stored] == sorted(row.event_dt for row in stored)

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cardhouse.warehouse.store import Warehouse
 from tests.support import bag, frame
 
 NOTES = TableSpec("notes", {"note": TEXT, "day": DATE}, partition="day")
+FILED = TableSpec("filed", {**NOTES.types, "file_path": TEXT}, partition="day")
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -28,18 +30,18 @@ def test_a_failed_replace_leaves_the_old_rows(spark, tmp_path, notes):
     with pytest.raises(Exception, match="out of paper"):
         table.replace(old.withColumn("note", F.raise_error("out of paper").cast("string")), "new")
     assert bag(table.read()) == bag([("old", MONDAY)])
-    assert not table.was_replaced_by("new")
+    assert not table.was_written_by("new")
 
     table.replace(old.withColumn("note", F.upper("note")), "new")
     assert bag(table.read()) == bag([("OLD", MONDAY)])
-    assert table.was_replaced_by("new")
+    assert table.was_written_by("new")
     assert bag(old) == bag([("old", MONDAY)])
 
 
 def test_a_date_can_be_replaced_by_nothing(spark, tmp_path, notes):
     table = Warehouse(spark, str(tmp_path))[NOTES]
-    table.replace_dates(notes(("a", MONDAY), ("b", TUESDAY)), [MONDAY, TUESDAY])
-    table.replace_dates(notes(), [MONDAY])
+    table.replace_partitions(notes(("a", MONDAY), ("b", TUESDAY)), [MONDAY, TUESDAY])
+    table.replace_partitions(notes(), [MONDAY])
     assert bag(table.read()) == bag([("b", TUESDAY)])
 
 
@@ -49,14 +51,59 @@ def test_a_base_is_continued_and_never_written(spark, tmp_path, notes):
     files = set(base.rglob("*"))
     table = Warehouse(spark, str(tmp_path / "own"), str(base))[NOTES]
 
-    table.replace_dates(notes(("added", TUESDAY)), [TUESDAY])
+    table.replace_partitions(notes(("added", TUESDAY)), [TUESDAY])
     assert bag(table.read()) == bag([("base", MONDAY), ("added", TUESDAY)])
-    table.replace_dates(notes(("revised", MONDAY)), [MONDAY])
+    table.replace_partitions(notes(("revised", MONDAY)), [MONDAY])
     assert bag(table.read()) == bag([("revised", MONDAY), ("added", TUESDAY)])
     assert bag(table.replace(notes(("all new", MONDAY)))) == bag([("all new", MONDAY)])
     assert set(base.rglob("*")) == files
 
 
+def files(spark, *rows):
+    return frame(spark, FILED, [dict(zip(FILED.types, row)) for row in rows])
+
+
+def test_only_the_folder_of_a_file_sent_again_is_rewritten(spark, tmp_path, monkeypatch):
+    table, stored = Warehouse(spark, str(tmp_path))[FILED], []
+    for rows in ([("a", MONDAY, "east"), ("b", MONDAY, "north")], [("c", MONDAY, "west")]):
+        table.replace_files(files(spark, *rows), files(spark, *rows), [MONDAY])
+        stored.append(set(table.read().inputFiles()))
+    assert stored[0] < stored[1]
+
+    again, before = files(spark, ("d", MONDAY, "east")), bag(table.read())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "create_text", Mock(side_effect=ConnectionError))
+        table.replace_files(again, again, [MONDAY])
+    assert bag(table.read()) == before
+
+    table.replace_files(again, again, [MONDAY])
+    assert sorted(row.note for row in table.read().collect()) == ["b", "c", "d"]
+    assert stored[1] & set(table.read().inputFiles()) == stored[1] - stored[0]
+
+
+def test_a_file_in_the_base_can_be_sent_again(spark, tmp_path):
+    given = files(spark, ("a", MONDAY, "east"), ("b", MONDAY, "west"))
+    given.write.parquet(f"{tmp_path}/filed.parquet")
+    table = Warehouse(spark, str(tmp_path / "own"), str(tmp_path))[FILED]
+    again = files(spark, ("c", MONDAY, "east"))
+    table.replace_files(again, again, [MONDAY])
+    assert sorted(row.note for row in table.read().collect()) == ["b", "c"]
+
+
+def test_a_run_removes_only_the_unused_folders_that_it_made(spark, tmp_path, notes):
+    Warehouse(spark, str(tmp_path))[NOTES].replace(notes(("of an earlier run", MONDAY)))
+    table = Warehouse(spark, str(tmp_path))[NOTES]
+    table.replace(notes(("a", MONDAY), ("b", TUESDAY)))
+    (earlier,) = table.unused_folders()
+    for number in range(3):
+        table.replace_partitions(notes((str(number), MONDAY)), [MONDAY])
+    table.remove_unused()
+
+    assert table.unused_folders() == [earlier]
+    assert bag(table.read()) == bag([("2", MONDAY), ("b", TUESDAY)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = Path(scratch_folder(spark, "test").removeprefix("file:"))
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

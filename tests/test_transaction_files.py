@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 
 from cardhouse import schemas
-from cardhouse.plans.loads import load_transactions
+from cardhouse.plans.loads import load_drop, load_transactions
 from cardhouse.queries import loads
-from cardhouse.sources.drop import DropFolder, classify, text_pieces
+from cardhouse.sources.drop import DropFolder, classify
+from cardhouse.sources.packed import text_pieces, unpack
 from cardhouse.sources.transaction_files import parse_lines
 from cardhouse.warehouse.store import Warehouse
-from tests.support import at, bag, frame, write_tables
+from tests.support import at, bag, frame, workbook, write_tables
 
 MARCH_1 = date(2024, 3, 1)
 NAME = "transactions_01032024.txt"
@@ -128,14 +129,33 @@ def test_a_file_sent_again_replaces_its_own_rows_and_no_others(warehouse, inbox,
     assert archived == [f"{NAME}.2.blackup", f"{NAME}.blackup"]
 
 
-def test_an_escaped_drop_keeps_any_path_inside_itself(spark, tmp_path):
-    paths = [f"../{NAME}", f"_held/.new/{NAME}", f"a:b/[*]%20+/{NAME}"]
-    lines = [{"file_path": path, "line_no": 1, "line": "header"} for path in paths]
-    drop = DropFolder(spark, str(tmp_path / "drop"), escaped=True)
-    drop.deliver(text_pieces(frame(spark, schemas.DROP_LINES, lines)))
-
-    assert sorted(row.file_path for row in drop.files().collect()) == sorted(paths)
-    assert [path.name for path in tmp_path.iterdir()] == ["drop"]
+def test_every_file_is_accounted_for_whatever_its_folder_or_size(spark, warehouse, inbox):
+    folders = ["_held", ".late/x", "a/_b/.c", "a/_b", "_x=1", "_[a]*{b}", "a:b/%20+", "d._COPYING_"]
+    contents = {f"{folder}/{NAME}": f"header\n{line(folder)}".encode() for folder in folders}
+    contents["_held/terminals_01032024.xlsx"] = workbook({"terminals": [["id"], ["T"]]})
+    expected = dict.fromkeys(contents, ("loaded", 1)) | {
+        NAME: ("loaded", 0),
+        "terminals_01032024.xlsx": ("quarantined", 0),
+        "_held/passport_blacklist_01032024.xlsx": ("quarantined", 0),
+        ".late/.notes": ("ignored", 0),
+    }
+    for path in expected:
+        (inbox / path).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / path).write_bytes(contents.get(path, b""))
+    account = load_drop(warehouse, DropFolder(spark, str(inbox)), MARCH_1).collect()
+
+    assert {row.file_path: (row.outcome, row.n_loaded) for row in account} == expected
+    assert bag(warehouse[schemas.TRANSACTIONS].read().select("trans_id")) == bag(zip(folders))
+    left = [path for path in inbox.rglob("*") if path.is_file() and path.suffix != ".blackup"]
+    assert left == [inbox / ".late/.notes"]
+
+
+def test_no_packed_path_leads_out_of_the_drop(spark, tmp_path):
+    header = {"file_path": f"../{NAME}", "line_no": 1, "line": ""}
+    lines = frame(spark, schemas.DROP_LINES, [header])
+    with pytest.raises(Exception, match="Not a path inside the drop"):
+        unpack(text_pieces(lines), DropFolder(spark, str(tmp_path / "drop")))
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_packed_file_that_lacks_its_header_loses_no_record(spark, tmp_path):
