@@ -7,18 +7,27 @@ again from its checkpoint.
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import schemas
+from cardhouse.functions.time import day_of
 from cardhouse.operators.days import distinct_dates
-from cardhouse.queries.common import RUN_DATE, empty_drop, empty_warehouse, working_copy
+from cardhouse.queries.common import (
+    RUN_DATE,
+    empty_drop,
+    empty_warehouse,
+    key_and_attributes,
+    per_dimension,
+    working_copy,
+)
 from cardhouse.runtime import scratch_folder
-from cardhouse.schemas import ACCOUNTS, TableSpec
-from cardhouse.sources.drop import text_pieces
+from cardhouse.schemas import ACCOUNTS, Dimension, TableSpec
+from cardhouse.sources.packed import text_pieces, unpack
 from cardhouse.sources.tables import Tables, read_table
 from cardhouse.streaming import ledgers, patterns
 from cardhouse.streaming.base import Feed, StreamJob
+from cardhouse.streaming.changes import ChangeCapture
 from cardhouse.streaming.loads import FileIngest, HistoryUpdates
 from cardhouse.streaming.monitor import FeedMonitor
 
@@ -30,8 +39,8 @@ def ingest_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     drop = empty_drop(spark)
     job = FileIngest(empty_warehouse(spark), _folder(spark), drop, run_date)
     for lines in _in_any_order(read_table(spark, data_dir, schemas.DROP_LINES), "file_path"):
-        drop.deliver(text_pieces(lines))
-        job.drain(drop.transaction_lines(streaming=True))
+        unpack(text_pieces(lines), drop)
+        job.drain(drop.transaction_stream())
     return job.results()
 
 
@@ -42,6 +51,21 @@ def account_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return _run(job, ACCOUNTS.source, _in_any_order(rows, "account"))
 
 
+def captured_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client, account and card histories, kept current from the source's change log."""
+    warehouse = working_copy(spark, data_dir)
+    changes = read_table(spark, data_dir, schemas.SOURCE_CHANGES)
+    job = ChangeCapture(warehouse, _folder(spark))
+    _run(job, schemas.SOURCE_CHANGES, _in_date_order(changes, day_of("arrived_at")))
+
+    def versions(dimension: Dimension) -> DataFrame:
+        return warehouse[dimension.history].read().select(
+            *key_and_attributes(dimension), "effective_from", "effective_to", "deleted_flg"
+        )
+
+    return per_dimension(schemas.SOURCE_DIMENSIONS, versions)
+
+
 def unique_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, although files are sent again days later."""
     return _replay(ledgers.UniqueTransactions(spark, _folder(spark)), data_dir)
@@ -92,13 +116,15 @@ def _folder(spark: SparkSession) -> str:
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     """Run a job over all transactions, delivered in the order of their batch dates."""
     transactions = read_table(job.spark, data_dir, schemas.TRANSACTIONS)
-    dates = distinct_dates(transactions, "batch_date")
+    return _run(job, schemas.TRANSACTION_FEED, _in_date_order(transactions, F.col("batch_date")))
+
+
+def _in_date_order(rows: DataFrame, arrival: Column) -> list[DataFrame]:
+    """All rows, shared out over the deliveries by their date of arrival."""
+    dates = distinct_dates(rows, arrival)
     size = max(ceil(len(dates) / DELIVERIES), 1)
-    deliveries = [
-        transactions.where(F.col("batch_date").isin(dates[start : start + size]))
-        for start in range(0, DELIVERIES * size, size)
-    ]
-    return _run(job, schemas.TRANSACTION_FEED, deliveries)
+    starts = range(0, DELIVERIES * size, size)
+    return [rows.where(arrival.isin(dates[start : start + size])) for start in starts]
 
 
 def _in_any_order(rows: DataFrame, key: str) -> list[DataFrame]:

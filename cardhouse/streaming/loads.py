@@ -4,19 +4,24 @@ from datetime import date
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardhouse import schemas
 from cardhouse.plans.loads import Delivery, stage_transactions, store_transactions
 from cardhouse.plans.merges import merge_changes
+from cardhouse.runtime import materialize, scratch_scope
 from cardhouse.schemas import Dimension
 from cardhouse.sources.database import as_changes, conform
-from cardhouse.sources.drop import DropFolder
+from cardhouse.sources.drop import TRANSACTIONS, DropFolder, hidden_folder, pending
 from cardhouse.streaming.base import MicroBatchJob
 from cardhouse.warehouse.store import Warehouse
 
 
 class FileIngest(MicroBatchJob):
-    """Loads each transaction file of ``DropFolder.transaction_lines(streaming=True)`` once.
+    """Loads each transaction file of ``DropFolder.transaction_stream`` once.
+
+    That stream shows neither empty files nor hidden folders. So after each batch, and when the
+    job is drained without one, the drop is listed and any such files are loaded too.
 
     Args:
         load_date: The date under which rows are loaded; by default the day of each batch.
@@ -29,17 +34,36 @@ class FileIngest(MicroBatchJob):
         self._warehouse = warehouse
         self._drop = drop
         self._load_date = load_date
+        self._swept = False
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged = stage_transactions(self._warehouse, batch)
         files = self._drop.describe(staged.select("file_uri").distinct())
         delivery = Delivery.take(self._warehouse, files)
         store_transactions(self._warehouse, delivery, self._load_date or date.today())
+        self._load_unseen()
+
+    def drain(self, stream: DataFrame) -> None:
+        self._swept = False
+        super().drain(stream)
+        if not self._swept:
+            with scratch_scope():
+                self._load_unseen()
 
     def results(self) -> DataFrame:
         """What each file brought."""
         return self._warehouse[schemas.LOADED_FILES].read().drop("load_date")
 
+    def _load_unseen(self) -> None:
+        files = pending(self._drop.files(), TRANSACTIONS)
+        unseen = files.where((hidden_folder() != "") | (F.col("length") == 0))
+        unseen = materialize(unseen.join(self.results(), "file_path", "left_anti"))
+        if not unseen.isEmpty():
+            delivery = Delivery.take(self._warehouse, unseen)
+            stage_transactions(self._warehouse, delivery.lines(self._drop))
+            store_transactions(self._warehouse, delivery, self._load_date or date.today())
+        self._swept = True
+
 
 class HistoryUpdates(MicroBatchJob):
     """Merges a stream of a source table's rows into its history. Nothing is deleted.

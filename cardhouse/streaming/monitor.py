@@ -2,47 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cardhouse.functions.time import DAY, day_of
+from cardhouse.functions.time import day_of
 from cardhouse.schemas import DATE, LONG, TIME, TableSpec
-from cardhouse.streaming.base import BatchLog, MicroBatchJob, latest_values
+from cardhouse.streaming.base import BatchLog, MicroBatchJob
 from cardhouse.streaming.patterns import MAX_DAYS_LATE
 
 
 class FeedMonitor(MicroBatchJob):
     """Running figures for each batch date, including the rows too late for the pattern jobs.
 
-    Deliveries come in the order of their batch dates, whatever the times of their rows. So here
-    a watermark is exact, and Spark can forget a date once the stream has moved on from it.
+    Each batch stores only its own counts, so a branch may deliver any date at any time.
     """
 
-    _FIGURES = {"n_rows": LONG, "n_late": LONG, "n_too_late": LONG, "oldest": TIME}
+    _COUNTS = {"n_rows": LONG, "n_late": LONG, "n_too_late": LONG}
 
     def __init__(self, spark: SparkSession, folder: str, max_days_late: int = MAX_DAYS_LATE):
         super().__init__(spark, folder)
         self._max_days_late = max_days_late
-        spec = TableSpec("deliveries", {"batch_date": DATE, **self._FIGURES}, "batch_date")
-        self._log = BatchLog(spark, spec, folder)
+        types = {"batch_date": DATE, **self._COUNTS, "oldest": TIME}
+        self._log = BatchLog(spark, TableSpec("deliveries", types, "batch_date"), folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch, batch_id)
-
-    def results(self) -> DataFrame:
-        return latest_values(self._log.read(), ["batch_date"], self._FIGURES)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         days_late = F.datediff("batch_date", day_of("trans_date"))
-        arrival = F.timestamp_seconds(F.unix_date("batch_date").cast(LONG) * DAY)
-        figures = (
-            stream.withColumn("arrival", arrival)
-            .withWatermark("arrival", "1 day")
-            .groupBy(F.window("arrival", "1 day"), "batch_date")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(days_late > 0).alias("n_late"),
-                F.count_if(days_late > self._max_days_late).alias("n_too_late"),
-                F.min("trans_date").alias("oldest"),
-            )
+        figures = batch.groupBy("batch_date").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(days_late > 0).alias("n_late"),
+            F.count_if(days_late > self._max_days_late).alias("n_too_late"),
+            F.min("trans_date").alias("oldest"),
         )
-        return super()._writer(figures).outputMode("update")
+        self._log.append(figures, batch_id)
+
+    def results(self) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self._COUNTS)
+        return self._log.read().groupBy("batch_date").agg(*totals, F.min("oldest").alias("oldest"))

@@ -4,91 +4,161 @@ These jobs keep their state in tables partitioned by day instead of Spark's stat
 store holds all of a key's recent rows in one task, which a busy card would overwhelm. And it goes
 by an event-time watermark, which one row dated ahead moves past rows that are still due.
 
-Here each batch is added to a buffer, and the days that it touches are worked out again by the same
-skew-safe operators that the nightly report uses. A result is there as soon as its rows are, and is
-revised if a late row changes it. Rows later than the limit go to a side table, so the number of
-days that a batch can touch does not grow with the age of the stream.
+Here each batch is added to a buffer. Only the *cells* that it touches, each one key in one slot of
+time, are worked out again, by the same skew-safe operators that the nightly report uses. What
+differs from the stored output is appended to it as revisions. So a result is there as soon as its
+rows are, and is withdrawn if a late row undoes it. Rows later than the limit go to a side table.
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardhouse.fraud.attempts import PROBING_SECONDS, probing_successes
+from cardhouse.fraud.attempts import PROBING_SECONDS, probes_among, with_account
 from cardhouse.fraud.bursts import BURST_PAUSE, BURST_REJECTS, RETRY_SECONDS, burst_days, retries
-from cardhouse.fraud.cities import TRAVEL_SECONDS, city_counts
-from cardhouse.functions.time import day_of, seconds
-from cardhouse.operators.days import days_around, days_in_reach, on_days
+from cardhouse.fraud.cities import TRAVEL_SECONDS, card_successes, city_counts
+from cardhouse.functions.time import DAY, HOUR, day_of, epoch_second, seconds
+from cardhouse.operators.days import days_around, distinct_dates
 from cardhouse.operators.history import History
-from cardhouse.runtime import concurrently
+from cardhouse.operators.joins import lookup_join
+from cardhouse.operators.sequence import find_skew
+from cardhouse.operators.skew import Traffic
+from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import AMOUNT, FLAG, LONG, TEXT, TIME, TRANSACTION, TableSpec, by_day
-from cardhouse.sources.tables import with_derived_columns
 from cardhouse.streaming.base import BatchLog, MicroBatchJob
-from cardhouse.warehouse.store import StoredTable
 
 MAX_DAYS_LATE = 3
 
+_CELL = ["key_hash", "slot"]
+
 
 class PatternStream(MicroBatchJob):
-    """Buffers the timely rows and revises the days of ``output`` that they bear on."""
+    """Buffers the timely rows and revises the cells of ``output`` that they bear on.
+
+    Attributes:
+        key: The column, of the buffer and the output, within which patterns are sought.
+        time: The output's column that places a result in its cell.
+        lookback, lookahead: How many seconds from that time the rows of a pattern may lie.
+    """
 
     output: TableSpec
+    time: str
+    key = "card_num"
+    slot_seconds = HOUR
     lookback = 0
     lookahead = 0
 
     def __init__(self, spark: SparkSession, folder: str, max_days_late: int = MAX_DAYS_LATE):
         super().__init__(spark, folder)
         self._max_days_late = max_days_late
-        self._buffer = BatchLog(spark, by_day("buffer", "trans_date", **TRANSACTION), folder)
+        buffered = by_day("buffer", "trans_date", **(TRANSACTION | {self.key: TEXT}))
+        revised = replace(self.output, types={**self.output.types, "copies": LONG})
+        self._buffer = BatchLog(spark, buffered, folder)
         self._late = BatchLog(spark, TableSpec("too_late", TRANSACTION, "batch_date"), folder)
-        self._table = StoredTable(spark, self.output, folder)
+        self._revisions = BatchLog(spark, revised, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         too_late = F.datediff("batch_date", day_of("trans_date")) > self._max_days_late
-        timely = batch.where(~too_late)
+        timely = self._relevant(batch.where(~too_late))
         jobs = [
-            lambda: days_in_reach(timely, before=self.lookahead, after=self.lookback),
             lambda: self._buffer.append(timely, batch_id, as_arrived=True),
             lambda: self._late.append(batch.where(too_late), batch_id),
         ]
-        touched, _, _ = concurrently(self.spark, jobs)
-        if touched:
-            self._revise(touched)
+        concurrently(self.spark, jobs)
+        cells = materialize(self._touched(timely))
+        days = distinct_dates(cells, self._day_of_slot())
+        found = self._in_cells(self._detect(cells, days, batch_id), self.time, cells)
+        stored = self._in_cells(self._stored(days, batch_id), self.time, cells)
+        both = found.selectExpr(*self._shown, "1L AS copies").union(
+            stored.selectExpr(*self._shown, "-copies")
+        )
+        self._revisions.append(self._net(both), batch_id)
 
     def results(self) -> DataFrame:
-        return self._table.read().drop("trans_day")
+        return self._standing(self.revisions())
+
+    def revisions(self) -> DataFrame:
+        """What each ``batch_id`` changed: ``copies`` added or, if negative, withdrawn."""
+        return self._revisions.read().drop("trans_day")
 
     def late_rows(self) -> DataFrame:
         """The rows that came too late to count."""
         return self._late.read().select(*TRANSACTION)
 
+    def expired_days(self, earliest_delivery: date) -> list[date]:
+        """The days of the buffer that are never read again if no earlier batch date is to come."""
+        first_open = earliest_delivery - timedelta(self._max_days_late)
+        needed = days_around([first_open], self.lookback + self.lookahead + self.slot_seconds, 0)
+        return [day for day in self._buffer.dates() if day < needed[0]]
+
+    def _relevant(self, transactions: DataFrame) -> DataFrame:
+        """The rows that can be part of a pattern, with their ``key``."""
+        return transactions
+
+    @abstractmethod
+    def _touched(self, transactions: DataFrame) -> DataFrame:
+        """The distinct cells whose output these new rows may change."""
+
     @abstractmethod
-    def _revise(self, days: list[date]) -> None:
-        """Bring the output up to date after rows have arrived that bear on these days."""
+    def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """The output as the buffer now gives it. Only that of the cells, on these days, counts."""
+
+    @property
+    def _shown(self) -> list[str]:
+        return [name for name in self.output.columns if name != "trans_day"]
+
+    def _stored(self, days: list[date], batch_id: int) -> DataFrame:
+        """The revisions of earlier batches, without any first attempt of this one."""
+        return self._revisions.read(days).where(F.col("batch_id") < batch_id)
+
+    def _net(self, revisions: DataFrame) -> DataFrame:
+        totals = revisions.groupBy(self._shown).agg(F.sum("copies").alias("copies"))
+        return totals.where("copies != 0")
+
+    def _standing(self, revisions: DataFrame) -> DataFrame:
+        repeated = self._net(revisions).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        return repeated.select(self._shown)
+
+    def _slot(self, time: str, shift: int = 0) -> Column:
+        return F.floor((epoch_second(time) + shift) / self.slot_seconds)
+
+    def _day_of_slot(self) -> Column:
+        return F.date_from_unix_date(F.floor(F.col("slot") * self.slot_seconds / DAY).cast("int"))
+
+    def _in_cells(self, rows: DataFrame, time: str, cells: DataFrame) -> DataFrame:
+        """The rows in the cells. A cell has its key's hash, so that a null key has cells too."""
+        placed = rows.withColumns({"key_hash": F.xxhash64(self.key), "slot": self._slot(time)})
+        return lookup_join(placed, cells, _CELL, by=[time], how="left_semi").select(rows.columns)
 
 
 class WindowPatternStream(PatternStream):
-    """A pattern that reaches no further from its row than ``lookback`` and ``lookahead``."""
+    """A pattern that reaches no further from its result than ``lookback`` and ``lookahead``."""
 
-    def _revise(self, days: list[date]) -> None:
+    def _touched(self, transactions: DataFrame) -> DataFrame:
+        ends = self._slot("trans_date", -self.lookahead), self._slot("trans_date", self.lookback)
+        cells = transactions.select(F.xxhash64(self.key), F.explode(F.sequence(*ends)))
+        return cells.toDF(*_CELL).distinct()
+
+    def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        back, ahead = (-(-reach // self.slot_seconds) for reach in (self.lookback, self.lookahead))
+        around = F.explode(F.sequence(F.col("slot") - back, F.col("slot") + ahead))
+        context = materialize(cells.withColumn("slot", around).distinct())
         buffered = self._buffer.read(days_around(days, self.lookback, self.lookahead))
-        found = self._detect(on_days(buffered, days, self.lookback, self.lookahead))
-        dated = with_derived_columns(found, self.output)
-        self._table.replace_dates(dated.where(F.col("trans_day").isin(days)), days)
+        return self._search(self._in_cells(buffered, "trans_date", context))
 
     @abstractmethod
-    def _detect(self, transactions: DataFrame) -> DataFrame:
+    def _search(self, transactions: DataFrame) -> DataFrame:
         """The output rows that the transactions give."""
 
 
 class MultiCityAlerts(WindowPatternStream):
     """Successes on a card that has been used in two or more cities within the hour."""
 
-    output = by_day(
-        "alerts", "event_dt", trans_id=TEXT, event_dt=TIME, card_num=TEXT, n_cities=LONG
-    )
+    time = "event_dt"
+    output = by_day("alerts", time, trans_id=TEXT, event_dt=TIME, card_num=TEXT, n_cities=LONG)
     lookback = TRAVEL_SECONDS
 
     def __init__(
@@ -102,7 +172,10 @@ class MultiCityAlerts(WindowPatternStream):
         self._terminals = terminals
         terminals.store_timeline(deleted=False)
 
-    def _detect(self, transactions: DataFrame) -> DataFrame:
+    def _relevant(self, transactions: DataFrame) -> DataFrame:
+        return card_successes(transactions)
+
+    def _search(self, transactions: DataFrame) -> DataFrame:
         counted = city_counts(transactions, self._terminals)
         return counted.where("n_cities >= 2").withColumn("event_dt", F.col("trans_date"))
 
@@ -110,9 +183,11 @@ class MultiCityAlerts(WindowPatternStream):
 class ProbingAlerts(WindowPatternStream):
     """Successes that end three falling rejects on an account."""
 
+    key = "account_num"
+    time = "event_dt"
     output = by_day(
         "alerts",
-        "event_dt",
+        time,
         account_num=TEXT,
         trans_id=TEXT,
         event_dt=TIME,
@@ -128,17 +203,21 @@ class ProbingAlerts(WindowPatternStream):
         self._cards = cards
         cards.store_timeline()
 
-    def _detect(self, transactions: DataFrame) -> DataFrame:
-        found = probing_successes(transactions, self._cards)
-        return found.withColumn("event_dt", F.col("trans_date"))
+    def _relevant(self, transactions: DataFrame) -> DataFrame:
+        return with_account(transactions, self._cards, Traffic(transactions))
+
+    def _search(self, transactions: DataFrame) -> DataFrame:
+        skew = find_skew(Traffic(transactions), self.key, per=[day_of("trans_date")])
+        return probes_among(transactions, skew).withColumn("event_dt", F.col("trans_date"))
 
 
 class RejectRetries(WindowPatternStream):
     """Every reject, with the successes that repeated it soon after."""
 
+    time = "reject_dt"
     output = by_day(
         "retries",
-        "reject_dt",
+        time,
         reject_id=TEXT,
         reject_dt=TIME,
         card_num=TEXT,
@@ -149,20 +228,22 @@ class RejectRetries(WindowPatternStream):
     )
     lookahead = RETRY_SECONDS
 
-    def _detect(self, transactions: DataFrame) -> DataFrame:
+    def _search(self, transactions: DataFrame) -> DataFrame:
         return retries(transactions)
 
 
 class CardBursts(PatternStream):
     """Bursts of activity on a card that hold three or more rejects.
 
-    A burst may last for any number of days. So the table also keeps the running totals of each
-    burst that is still going on at midnight, and a revision carries on from those.
+    A burst may last for any number of days. So the output also keeps the running totals of each
+    burst that is still going on at midnight, and a card is revised from the eve of its first new
+    row, carrying on from those.
     """
 
+    time = "last_dt"
     output = by_day(
         "bursts",
-        "last_dt",
+        time,
         card_num=TEXT,
         first_dt=TIME,
         last_dt=TIME,
@@ -170,16 +251,29 @@ class CardBursts(PatternStream):
         n_rejects=LONG,
         is_whole=FLAG,
     )
+    slot_seconds = DAY
 
     def results(self) -> DataFrame:
         whole = super().results().where("is_whole").drop("is_whole")
         return whole.where(F.col("n_rejects") >= BURST_REJECTS)
 
-    def _revise(self, days: list[date]) -> None:
-        eve = days[0] - timedelta(1)
-        since = [day for day in self._buffer.dates() if day > eve]
-        carried = self._table.read().where(F.col("trans_day") == eve)
-        bursts = burst_days(self._buffer.read(since), carried=carried)
+    def _relevant(self, transactions: DataFrame) -> DataFrame:
+        return transactions.where("card_num IS NOT NULL")
+
+    def _touched(self, transactions: DataFrame) -> DataFrame:
+        days = F.lit(days_around(self._buffer.dates(), DAY, 0)).cast("array<date>")
+        return (
+            transactions.groupBy(F.xxhash64(self.key).alias("key_hash"))
+            .agg(F.min(self._slot("trans_date", -DAY)).alias("eve"))
+            .withColumn("day", F.explode(days))
+            .selectExpr("key_hash", "BIGINT(unix_date(day)) AS slot", "eve")
+            .where("slot >= eve")
+        )
+
+    def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        eves, later = cells.where("slot = eve"), cells.where("slot > eve")
+        carried = self._standing(self._in_cells(self._stored(days, batch_id), self.time, eves))
+        rows = self._in_cells(self._buffer.read(days[1:]), "trans_date", later)
         may_go_on = (F.col("last_dt") + seconds(BURST_PAUSE)).cast("date") > day_of("last_dt")
-        kept = bursts.where(may_go_on | (F.col("n_rejects") >= BURST_REJECTS))
-        self._table.replace_dates(kept, [eve, *since])
+        bursts = burst_days(rows, carried=carried)
+        return bursts.where(may_go_on | (F.col("n_rejects") >= BURST_REJECTS))

@@ -1,20 +1,35 @@
 """Streams cut into many batches, each of which fails once after its writes."""
 
+from datetime import date
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardhouse import schemas
+from cardhouse.operators.days import distinct_dates
 from cardhouse.queries import streams_sql
 from cardhouse.queries.common import RUN_DATE, empty_drop, empty_warehouse, working_copy
 from cardhouse.queries.loads_sql import LOAD_TRANSACTIONS, QUARANTINE_LINES
-from cardhouse.sources.drop import text_pieces
+from cardhouse.sources.packed import text_pieces, unpack
 from cardhouse.sources.tables import Tables
 from cardhouse.streaming import ledgers, patterns
 from cardhouse.streaming.base import Feed
+from cardhouse.streaming.changes import ChangeCapture
 from cardhouse.streaming.loads import FileIngest, HistoryUpdates
 from cardhouse.streaming.monitor import FeedMonitor
-from tests.support import assert_matches_sql, at, frame, transaction, version, write_tables
+from tests import brute_force
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    database,
+    frame,
+    transaction,
+    version,
+    write_tables,
+)
 
 CUTS = ["2000-01-01", "2024-02-27", "2024-02-28", "2024-03-01", "2100-01-01"]
 TOO_LATE = "FROM fact_transactions WHERE batch_date - trans_date::DATE > 3"
@@ -84,15 +99,69 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path):
     assert alerts_after(transaction("between", at("02-01 23:59"), 5000)) == []
 
 
+def test_a_new_row_revises_only_its_own_key_and_hours(spark, tmp_path, monkeypatch):
+    job = patterns.RejectRetries(spark, str(tmp_path))
+    times = {"old": at("01-01 12:00"), "morning": at("02-01 06:00"), "noon": at("02-01 12:00")}
+    rejects = [
+        transaction(f"{card} {name}", time, card_num=card, oper_result="REJECT")
+        for card in "ab"
+        for name, time in times.items()
+    ]
+    job.process(frame(spark, schemas.TRANSACTION_FEED, rejects), 0)
+    searched = Mock(wraps=job._search)
+    monkeypatch.setattr(job, "_search", searched)
+    retry = transaction("retry", at("02-01 12:01"), card_num="a")
+    job.process(frame(spark, schemas.TRANSACTION_FEED, [retry]), 1)
+
+    assert bag(searched.call_args.args[0].select("trans_id")) == bag([["a noon"], ["retry"]])
+    written = job.revisions().where("batch_id = 1").select("reject_id", "retry_id", "copies")
+    assert bag(written) == bag([("a noon", None, -1), ("a noon", "retry", 1)])
+    assert job.expired_days(date(2024, 2, 1)) == [date(2024, 1, 1)]
+
+
+def test_one_delivery_per_batch_date_gives_the_same_bursts(spark, messy_dir, tmp_path):
+    transactions = Tables.in_folder(spark, messy_dir).transactions
+    job = patterns.CardBursts(spark, str(tmp_path))
+    for number, day in enumerate(distinct_dates(transactions, "batch_date")):
+        job.process(transactions.where(F.col("batch_date") == day), number)
+    assert_matches_sql(job.results(), streams_sql.CARD_BURSTS, messy_dir)
+
+
+def test_the_monitor_counts_a_delivery_for_an_old_date(spark, tmp_path):
+    job = FeedMonitor(spark, str(tmp_path / "job"))
+    feed = Feed(spark, str(tmp_path / "feed"), schemas.TRANSACTION_FEED)
+    for day in ("02-10", "02-14", "02-10"):
+        feed.publish(frame(spark, schemas.TRANSACTION_FEED, [transaction("1", at(day))]))
+        job.drain(feed.stream())
+    assert {row.batch_date.day: row.n_rows for row in job.results().collect()} == {10: 2, 14: 1}
+
+
+def test_logged_changes_apply_in_their_own_order_however_they_arrive(spark, messy_dir, tmp_path):
+    warehouse, db = working_copy(spark, messy_dir), database(messy_dir)
+    changes = Tables.in_folder(spark, messy_dir).read(schemas.SOURCE_CHANGES)
+    feed = Feed(spark, str(tmp_path / "feed"), schemas.SOURCE_CHANGES)
+    feed.publish(changes.where("arrived_at < '2024-02-28'"))
+    drain_with_failure(ChangeCapture(warehouse, str(tmp_path / "job")), feed.stream())
+    feed.publish(changes.where("arrived_at > '2024-02-27'"))
+    job = ChangeCapture(warehouse, str(tmp_path / "job"))
+    job.drain(feed.stream())
+
+    for dimension in schemas.SOURCE_DIMENSIONS:
+        expected = brute_force.captured_history(db, dimension)
+        assert bag(warehouse[dimension.history].read()) == bag(row.values() for row in expected)
+    reasons = {row.reason for row in job.results().collect()}
+    assert reasons == {"unknown_table", "unknown_op", "null_key", "not_after_history"}
+
+
 def test_files_are_loaded_once(spark, messy_dir, tmp_path):
     warehouse, drop = empty_warehouse(spark), empty_drop(spark)
     lines = Tables.in_folder(spark, messy_dir).read(schemas.DROP_LINES)
     first = F.col("file_path").startswith("a/")
     job = FileIngest(warehouse, str(tmp_path), drop, RUN_DATE)
-    drop.deliver(text_pieces(lines.where(first)))
-    job.drain(drop.transaction_lines(streaming=True))
-    drop.deliver(text_pieces(lines.where(~first)))
-    drain_with_failure(job, drop.transaction_lines(streaming=True))
+    unpack(text_pieces(lines.where(first)), drop)
+    job.drain(drop.transaction_stream())
+    unpack(text_pieces(lines.where(~first)), drop)
+    drain_with_failure(job, drop.transaction_stream())
 
     assert warehouse[schemas.STAGED_FILES].read().where(first).isEmpty()
     fact = warehouse[schemas.TRANSACTIONS].read().select(*schemas.TRANSACTION)
