@@ -9,13 +9,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, once their session hands Python at most 2 MB at a time, unless it is set already.
+
+    By default a batch of documents grows to 64 MB, of which each task holds several copies
+    outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    return rows
+
+
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``size`` bytes, which bound a task's working memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)

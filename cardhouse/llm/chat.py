@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardhouse.llm.batches import in_small_batches
 from cardhouse.llm.reply_trees import best_paths
 
 BEGIN, ROLE, TEXT, END_TURN, END = "<s>", "<|role|>", "<|text|>", "<|end|>", "</s>"
@@ -45,7 +46,7 @@ def format_reply_trees(
     Args:
         messages, branches: As for ``reply_trees.best_paths``.
     """
-    turns = best_paths(messages, branches).select(
+    turns = best_paths(in_small_batches(messages), branches).select(
         "tree_id",
         "branch",
         "position",

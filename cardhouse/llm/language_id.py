@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.batches import chunk_slices, map_chunks, offsets_of, run_sums, utf8_bytes
+from cardhouse.llm.batches import (
+    chunk_slices,
+    in_small_batches,
+    map_chunks,
+    offsets_of,
+    run_sums,
+    utf8_bytes,
+)
 from cardhouse.runtime import materialize
 
 UNDETERMINED = "und"
@@ -88,7 +95,8 @@ def train_language_model(
         ValueError: If the model would have over ``MAX_MODEL_CELLS`` weights to broadcast.
     """
     sums = materialize(
-        examples.select(F.make_valid_utf8("text").alias("text"), "lang")
+        in_small_batches(examples)
+        .select(F.make_valid_utf8("text").alias("text"), "lang")
         .dropna()
         .mapInArrow(partial(_count_ngrams, hashing), "lang string, bucket long, count long")
         .groupBy("lang", "bucket")
@@ -149,4 +157,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return map_chunks(with_matrix(matrix.value).predict, texts)
 
     guess = F.arrow_udf(predict, "language string, score double")(F.make_valid_utf8("text"))
-    return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+    return in_small_batches(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardhouse.llm.batches import in_small_batches
+
 _SHARD_SHIFT = 32
 _NO_SEQUENCE = np.iinfo(np.int64).max
 
@@ -38,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         pieces: ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    dealt = pieces.select(
+    dealt = in_small_batches(pieces).select(
         F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int").alias("shard"),
         F.struct("*").alias("row"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cardhouse.llm.batches import map_chunks
+from cardhouse.llm.batches import in_small_batches, map_chunks
 from cardhouse.llm.logistic import fit_logistic, sigmoid
 from cardhouse.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
 from cardhouse.runtime import materialize
@@ -52,7 +52,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     is a ``base`` span. A null or empty text has none. Repeated rows count again in training and
     get the same spans.
     """
-    candidates = materialize(docs.select("doc_id", _candidates().alias("spans")))
+    candidates = materialize(in_small_batches(docs).select("doc_id", _candidates().alias("spans")))
     profiles, counts = _count_profiles(candidates)
     accepted = profiles[train_span_model(profiles, counts).is_personal(profiles)].tolist()
     spans = F.filter("spans", lambda span: span["base"] | span["profile"].isin(accepted))
@@ -67,7 +67,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans become one mark, named after the first. A null text stays null. The texts are
     scanned once for training and once to rewrite them, and are never shuffled.
     """
-    model = train_span_model(*_count_profiles(docs.select(_candidates().alias("spans"))))
+    candidates = in_small_batches(docs).select(_candidates().alias("spans"))
+    model = train_span_model(*_count_profiles(candidates))
 
     def redact_chunk(chunk: pa.Array) -> pa.Array:
         return pa.array([_redact(text, model) for text in chunk.to_pylist()], pa.string())

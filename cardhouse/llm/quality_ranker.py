@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.batches import PhraseHashes, Words, map_chunks, run_sums
+from cardhouse.llm.batches import PhraseHashes, Words, in_small_batches, map_chunks, run_sums
 from cardhouse.llm.logistic import fit_logistic
 from cardhouse.runtime import materialize
 
@@ -87,7 +87,7 @@ def _calibrate(
         .where("quality IN (0, 1)")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    good, bad = _training_features(docs, labels, ranking.max_training_rows)
+    good, bad = _training_features(in_small_batches(docs), labels, ranking.max_training_rows)
     weights = fit_bradley_terry(*_preference_pairs(good, bad, ranking.pairs_per_row))
     strengths = materialize(docs.select("doc_id", _strength(weights).alias("strength")))
     if not weights.any():

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.batches import PhraseHashes, Words, map_chunks, run_sums
+from cardhouse.llm.batches import PhraseHashes, Words, in_small_batches, map_chunks, run_sums
 
 # From each length in bytes on: the lowest and highest compressed size of prose over its raw size.
 PROSE_BANDS = (
@@ -92,7 +92,8 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
         .when(odd_chunks > limits.max_odd_chunks, "odd_chunks")
     )
     return (
-        docs.select("doc_id", measures.alias("measures"))
+        in_small_batches(docs)
+        .select("doc_id", measures.alias("measures"))
         .select("doc_id", "measures.*")
         .withColumns({"base_failed": short | echoing, "kept": reason.isNull(), "reason": reason})
     )

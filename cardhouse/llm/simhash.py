@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardhouse.llm.batches import in_small_batches
 from cardhouse.llm.row_keys import ROW_KEY, filter_by_key, row_key
 from cardhouse.operators.graph import connected_components
 from cardhouse.operators.joins import spread_join
@@ -85,9 +86,8 @@ def drop_near_duplicates(
 
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each document's id, row key and fingerprint, with the ``leader`` of its component."""
-    signed = materialize(
-        docs.select("doc_id", *row_key(), fingerprint("text", shingle_words).alias("fingerprint"))
-    )
+    signature = fingerprint("text", shingle_words).alias("fingerprint")
+    signed = materialize(in_small_batches(docs).select("doc_id", *row_key(), signature))
     seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", *ROW_KEY)
     classes = materialize(signed.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))
     links = hamming_links(classes.select("fingerprint"), radius, tile_size)

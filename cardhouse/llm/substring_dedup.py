@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.batches import Words, offsets_of, run_sums
+from cardhouse.llm.batches import Words, in_small_batches, offsets_of, run_sums
 from cardhouse.llm.fm_index import FMIndex
 from cardhouse.llm.passages import (
     CONTENT,
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, shard_words: int = 400_000
         shard_words: About how many words one index holds, which bounds a task's memory.
     """
     # Both joins below read all these columns, so Spark shuffles the texts once for the two.
-    texts = docs.select(F.col("doc_id").cast("long"), "text", *row_key())
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text", *row_key())
     passages = passages_to_index(texts, window, max(shard_words // window, 1))
     distinct = passages.groupBy(*CONTENT).agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "first", "length")).alias("place")

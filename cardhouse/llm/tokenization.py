@@ -12,17 +12,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cardhouse.llm.batches import chunk_slices, offsets_of, ranges, utf8_bytes
+from cardhouse.llm.batches import chunk_slices, in_small_batches, offsets_of, ranges, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 1 << 21
-_MAX_CACHE_BYTES = 1 << 26
-_BYTES_PER_CACHE_ENTRY = 130
-_WORDS_PER_CALL = 4_096
+_CHUNK_BYTES = 1 << 20
+_MAX_CACHED_WORDS, _MAX_CACHED_BYTES = 280_000, 32
+_WORDS_PER_RUN = 256
+
+_SPACE, _LINE_FEED = b" \n"
 # The first bytes, in UTF-8, of the white-space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(
+    return in_small_batches(texts).mapInArrow(
         partial(_cut_documents, definition, end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )
@@ -51,6 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 def _cut_documents(
     definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(definition.value)
@@ -76,30 +79,35 @@ def _cut_documents(
 class Encoder:
     """Gives a tokenizer's ids, remembering those of words where that cannot change them.
 
-    A plain byte-level tokenizer always starts a new token at a space before a visible character.
-    Texts are cut there, so each distinct word is encoded once. Others get the texts whole.
+    A plain byte-level tokenizer always starts a new token at a space or line feed before a visible
+    character, and after such a line feed. Texts are cut there, so that a frequent word is encoded
+    once. Other tokenizers get the texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
+        # White space before an added token is encoded as at the end of a text, so is not cut.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        unsure = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
+        self._visible = np.array([byte > _SPACE and byte not in unsure for byte in range(256)])
         self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which they meet."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts.fill_null("").to_pylist())
         data, text_offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = ((data == _SPACE) | (data == _LINE_FEED))[:-1] & self._visible.take(data[1:])
+        is_cut[text_offsets - 1] = False
+        is_cut[1:] |= is_cut[:-1] & (data == _LINE_FEED)
         is_cut[text_offsets] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            after = data[spaces + 1]
-            is_cut[spaces[(after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS)]] = True
         cuts = np.flatnonzero(is_cut)
         words = _split(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_pylist())
+        encoded = self._ids_of(_as_list(words.dictionary))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         codes = words.indices.to_numpy()
         places = ranges(offsets_of(sizes)[codes], sizes[codes])
@@ -107,30 +115,55 @@ class Encoder:
         return ids, offsets_of(sizes[codes])[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                word, ids = words[place], np.array(result.ids, ID_TYPE).tobytes()
-                encoded[place] = self._cache[word] = ids
-                self._cache_bytes += len(word) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return encoded
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+        known = list(map(self._cache.get, words))
+        missing = [word for word, ids in zip(words, known) if ids is None]
+        found = dict(zip(missing, self._encode_words(missing)))
+        self._cache.update(entry for entry in found.items() if len(entry[0]) <= _MAX_CACHED_BYTES)
+        if len(self._cache) > _MAX_CACHED_WORDS:
+            # Frequent words turn up early, so it is the latest that make room.
+            while len(self._cache) > _MAX_CACHED_WORDS * 7 // 8:
+                self._cache.popitem()
+        return [ids or found[word] for word, ids in zip(words, known)]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in long runs, which is faster, and part the ids by the bytes they cover."""
+        runs: list[list[bytes]] = [[]]
+        for word in words:
+            opens_token = len(word) > 1 and word[0] == _SPACE and self._visible[word[1]]
+            if not opens_token or len(runs[-1]) == _WORDS_PER_RUN:
+                runs.append([])
+            runs[-1].append(word)
+        ids, _ = self._encode_whole([b"".join(run).decode() for run in runs])
+        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        return _as_list(_split(ids, cuts * ID_TYPE.itemsize))
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, ID_TYPE) for text in texts]
+        return np.concatenate(ids), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless the tokenizer is plain byte-level."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and plain.items() <= splitter.items()
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    )
+    added = tokenizer.get_added_tokens_decoder()
+    if (
+        tokenizer.normalizer is not None
+        or not plain.items() <= splitter.items()
+        or any(tokenizer.token_to_id(byte) is None for byte in ByteLevel.alphabet())
+        or any(token.lstrip or token.rstrip for token in added.values())
+        or any(token.content.split() != [token.content] for token in added.values())
+    ):
+        return None
+    sizes = np.array([len(tokenizer.id_to_token(n)) for n in range(tokenizer.get_vocab_size())])
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
+
+
+def _as_list(values: pa.BinaryArray) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

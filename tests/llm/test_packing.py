@@ -5,7 +5,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -23,7 +23,8 @@ def encoders(request):
     return tokenizer, Encoder(tokenizer.to_str())
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1_000, deadline=None)
+@example(["\n\n<|endoftext|>", "a  b\n\nc \n d\n\n", "e"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_remembering_words_changes_no_id(encoders, texts):
     tokenizer, encoder = encoders
