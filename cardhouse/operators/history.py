@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.functions.time import instant
+from cardhouse.functions.time import instant, seconds
+from cardhouse.operators.joins import broadcast_if_small
 from cardhouse.operators.periods import CROWDED_PERIODS, Periods
 from cardhouse.operators.rows import greatest_per_key, group_hash
-from cardhouse.operators.skew import large_groups
+from cardhouse.operators.skew import BusyKeys, large_groups
 from cardhouse.runtime import materialize
 from cardhouse.schemas import OPEN_END
 
@@ -94,17 +95,23 @@ class History:
 
     def store_timeline(self, deleted: bool = True) -> None:
         """Work the timeline out now and keep it, for a job that joins it more than once."""
+        periods = self._winning(deleted)
         if deleted not in self._stored:
-            self._stored[deleted] = materialize(self._winning(deleted))
+            self._stored[deleted] = materialize(periods)
 
     def _winning(self, deleted: bool) -> DataFrame:
         if deleted in self._stored:
             return self._stored[deleted]
         rows = self._rows(deleted)
-        if self.is_crowded():
-            # With one version per period, a key's rows grow with time and not with the table.
-            rows = greatest_per_key(rows, [self.key, "effective_from", "effective_to"])
-        return _winning_periods(rows, self.key)
+        if not self.is_crowded():
+            return _winning_periods(rows, self.key)
+        crowded = materialize(large_groups(rows, [self.key], CROWDED_PERIODS).select(self.key))
+        few, many = BusyKeys(self.key, broadcast_if_small(crowded)).split(rows)
+        # With one version per period, a key's rows grow with time and not with the table.
+        many = greatest_per_key(many, [self.key, "effective_from", "effective_to"])
+        periods = _winning_periods(few, self.key).unionByName(_winning_by_blocks(many, self.key))
+        self._stored[deleted] = materialize(periods)
+        return self._stored[deleted]
 
     def _rows(self, deleted: bool) -> DataFrame:
         return self.rows if deleted else self.rows.where(NOT_DELETED)
@@ -169,3 +176,52 @@ def _winning_periods(rows: DataFrame, key: str) -> DataFrame:
         .where("valid_from <= valid_until")
         .drop("effective_from", "effective_to")
     )
+
+
+def _winning_by_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """``_winning_periods`` for keys with too many versions to collect a nest.
+
+    The starts and ends of a key's versions cut its time into numbered steps. As in a segment tree,
+    a version covers a few aligned blocks of 2**level steps, and a step lies in one block per level.
+    """
+    versions = rows.select(
+        F.col(key).alias("key"),
+        F.struct("effective_from", F.struct(rows.columns).alias("version")).alias("ranked"),
+        F.posexplode(F.array("effective_from", F.col("effective_to") + seconds(1))),
+    ).withColumnsRenamed({"pos": "is_end", "col": "time"})
+    in_order = Window.partitionBy("key").orderBy("time")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = materialize(
+        versions.groupBy("key", "time")
+        .agg(F.min("ranked.effective_from").alias("start"))
+        .select(
+            "key",
+            "time",
+            F.row_number().over(in_order).alias("step"),
+            (F.lead("time").over(in_order) - seconds(1)).alias("valid_until"),
+            F.min("start").over(whole_key).alias("first_start"),
+            F.log2(F.count("*").over(whole_key)).cast("int").alias("top"),
+        )
+    )
+    level = "explode(sequence(0, top)) AS level"
+    blocks = (
+        versions.join(steps, ["key", "time"])
+        .groupBy("key", "ranked", "top")
+        .agg(F.min_by("step", "is_end").alias("low"), F.max_by("step", "is_end").alias("high"))
+        .selectExpr("*", level)
+        .selectExpr("key", "ranked", "level", "-(-low >> level) AS low", "high >> level AS high")
+        .where("low < high")
+        .selectExpr("*", "stack(2, low, low % 2, high - 1, high % 2) AS (block, is_unpaired)")
+        .where("is_unpaired = 1")
+        .groupBy("key", "level", "block")
+        .agg(F.max("ranked").alias("ranked"))
+    )
+    return (
+        steps.selectExpr("*", level)
+        .withColumn("block", F.expr("step >> level"))
+        .join(blocks, ["key", "level", "block"])
+        .groupBy("key", "first_start", F.col("time").alias("valid_from"), "valid_until")
+        .agg(F.max("ranked").alias("ranked"))
+        .select("ranked.version.*", "first_start", "valid_from", "valid_until")
+        .drop("effective_from", "effective_to")
+    )

@@ -2,6 +2,7 @@
 
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -60,10 +61,11 @@ def damaged_history(random):
 
 @random_tables
 @given(seed=st.integers())
-@pytest.mark.parametrize("backdate", [False, True])
-def test_timeline_holds_the_winner_of_every_second(spark, backdate, seed):
+@pytest.mark.parametrize(("backdate", "crowded"), [(False, 256), (True, 256), (True, 2)])
+def test_timeline_holds_the_winner_of_every_second(spark, backdate, crowded, seed):
     rows = damaged_history(Random(seed))
-    periods = history_of(spark, rows).timeline("account_num", "deleted_flg", backdate=backdate)
+    with patch("cardhouse.operators.history.CROWDED_PERIODS", crowded):
+        periods = history_of(spark, rows).timeline("account_num", "deleted_flg", backdate=backdate)
     found = [
         (row.card_num, tick, row.account_num, row.deleted_flg)
         for row in periods.rows.collect()
