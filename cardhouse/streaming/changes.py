@@ -98,6 +98,7 @@ class ChangeCapture(MicroBatchJob):
         ended = at_start.join(ends, key, "left")
         ended = ended.withColumn("effective_to", F.coalesce("end", "effective_to")).drop("end")
         first = self._first_version(dimension).read_text()
+        history.remove_unused()
         history.replace_partitions(ended.unionByName(versions), OPEN_VERSIONS, onto=first)
         added.remove_unused()
 

@@ -38,6 +38,7 @@ class FileIngest(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged = stage_transactions(self._warehouse, batch)
+        self._warehouse[schemas.STAGED_TRANSACTIONS].remove_unused()
         files = self._drop.describe(staged.select("file_uri").distinct())
         delivery = Delivery.take(self._warehouse, files)
         store_transactions(self._warehouse, delivery, self._load_date or date.today())
@@ -82,6 +83,7 @@ class HistoryUpdates(MicroBatchJob):
         self._run_date = run_date
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._warehouse[self._dimension.history].remove_unused()
         merge_changes(
             self._warehouse,
             self._dimension,
