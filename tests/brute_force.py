@@ -41,7 +41,7 @@ def sheet_cells(content: bytes, sheet: str) -> dict[int, dict[str, str | date]]:
     return rows
 
 
-def _sheets(db: Database, kind: str, sheet: str):
+def sheets(db: Database, kind: str, sheet: str):
     files = db.execute(f"""
         SELECT file_path, batch_date, content FROM drop_workbooks JOIN ({loads_sql.DROP_FILES})
         USING (file_path) WHERE kind = '{kind}' AND status = 'pending'
@@ -54,20 +54,25 @@ def _sheets(db: Database, kind: str, sheet: str):
 def terminal_rows(db: Database) -> list[tuple]:
     return [
         (path, number, *map(cells.get, "ABCD"), datetime.fromisoformat(str(day)))
-        for path, day, number, cells in _sheets(db, "terminals", "terminals")
+        for path, day, number, cells in sheets(db, "terminals", "terminals")
         if cells.keys() & set("ABCD")
     ]
 
 
+def real_date(cell: str | date | None) -> date | None:
+    try:
+        return date.fromisoformat(str(cell))
+    except ValueError:
+        return None
+
+
 def blacklist_entries(db: Database) -> list[tuple]:
     """Passport, entry date and file date of every row with a real date."""
-    entries = []
-    for _, day, _, cells in _sheets(db, "passport_blacklist", "blacklist"):
-        try:
-            entries.append((cells.get("B"), date.fromisoformat(str(cells.get("A"))), day))
-        except ValueError:
-            continue
-    return entries
+    return [
+        (cells.get("B"), entry_date, day)
+        for _, day, _, cells in sheets(db, "passport_blacklist", "blacklist")
+        if (entry_date := real_date(cells.get("A")))
+    ]
 
 
 def merged_terminals(db: Database, rejects: list | None = None) -> list[dict]:
