@@ -184,6 +184,9 @@ class StoredTable:
         spec, path = self._spec, f"{self._folder}/{name}"
         by = [spec.partition] if spec.partition else []
         rows = with_derived_columns(rows, spec).select(*dict.fromkeys(spec.columns + by))
+        if spec.order:
+            # If Spark can tell that the partition is a constant, it drops the order of the files.
+            rows = rows.withColumn(spec.partition, F.explode(F.array(spec.partition)))
         if spec.partition in spec.types:
             # Rebalancing splits a large date over many tasks and gives a small one a single file.
             rows = rows.hint("rebalance", *by).sortWithinPartitions(*by, *spec.order)
