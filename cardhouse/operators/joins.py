@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = "spark.cardhouse.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
+_SALTS_PER_TASK = 8
+_MAX_SALTS = 8_192
+
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table of narrow rows has few enough of them to be sent to every executor."""
@@ -25,9 +28,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(rows: DataFrame) -> int:
+    """How many salts spread a key evenly. They land on tasks by chance, so each needs several."""
+    return min(_SALTS_PER_TASK * shuffle_partitions(rows), _MAX_SALTS)
+
+
 def with_salt(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add a ``salt`` with one value per shuffle partition, fixed by the columns ``by``."""
-    return rows.withColumn("salt", F.pmod(F.hash(*by), F.lit(shuffle_partitions(rows))))
+    """Add a ``salt`` that is fixed by the columns ``by``."""
+    return rows.withColumn("salt", F.pmod(F.hash(*by), F.lit(salt_count(rows))))
 
 
 def spread_join(

@@ -12,15 +12,13 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardhouse.operators.joins import broadcast_if_small, shuffle_partitions
+from cardhouse.operators.joins import broadcast_if_small, salt_count
 from cardhouse.runtime import materialize
 
 MAX_GROUP_ROWS = "spark.cardhouse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
 _SIGHTINGS = 32
-_SALTS_PER_TASK = 8
-_MAX_SALTS = 8_192
 _PROFILED = ("trans_id", "trans_date", "card_num", "account_num", "terminal")
 
 
@@ -116,8 +114,7 @@ def salted(
     busy = traffic.busy(key)
     if busy is None:
         return rows.withColumn("salt", F.lit(0)), lookup.withColumn("salt", F.lit(0))
-    many = min(_SALTS_PER_TASK * shuffle_partitions(rows), _MAX_SALTS)
-    salts = F.when(F.col("is_busy"), many).otherwise(1)
+    salts = F.when(F.col("is_busy"), salt_count(rows)).otherwise(1)
     varying = [name for name in ("trans_date", "trans_id") if name in rows.columns]
     own = F.pmod(F.hash(*varying), salts)
     every = F.explode(F.sequence(F.lit(0), salts - 1))
