@@ -129,16 +129,25 @@ def store_transactions(warehouse: Warehouse, delivery: Delivery, load_date: date
             F.expr("IF(count(line_no) = 0 AND max(length) > 0, 'unreadable', NULL) AS reason"),
         )
     )
-    unread = per_file.where("reason IS NOT NULL")
-    outputs = [
-        (schemas.TRANSACTIONS, lines.where(good).withColumn("load_date", F.lit(load_date))),
-        (schemas.QUARANTINED_LINES, lines.where(bad).unionByName(unread, allowMissingColumns=True)),
-    ]
-    record_days(warehouse, lines.where(good))
-    _store(warehouse, delivery, TRANSACTIONS, outputs)
+
+    def store(spec: TableSpec, rows: DataFrame) -> None:
+        dated = rows.withColumn("load_date", F.lit(load_date))
+        warehouse[spec].replace_files(dated, files, delivery.dates(TRANSACTIONS))
+
+    def store_problems() -> DataFrame:
+        figures = materialize(per_file)
+        unread = figures.where("reason IS NOT NULL")
+        problems = lines.where(bad).unionByName(unread, allowMissingColumns=True)
+        store(schemas.QUARANTINED_LINES, problems)
+        return figures
+
+    def store_fact() -> None:
+        record_days(warehouse, lines.where(good))
+        store(schemas.TRANSACTIONS, lines.where(good))
+
+    figures, _ = concurrently(warehouse.spark, [store_problems, store_fact])
     # A file counts as loaded only once its rows are stored.
-    loaded = per_file.withColumn("load_date", F.lit(load_date))
-    _store(warehouse, delivery, TRANSACTIONS, [(schemas.LOADED_FILES, loaded)])
+    store(schemas.LOADED_FILES, figures)
 
 
 def store_blacklist(warehouse: Warehouse, delivery: Delivery) -> None:

@@ -117,8 +117,8 @@ class StoredTable:
         """
         spec, old = self._spec, self._contents()
         stored = self._rows(old, dates)
-        resent = stored.join(files, "file_path", "left_semi").select("part").distinct()
-        outdated = [row.part for row in resent.collect()] if self.exists() else []
+        resent = stored.select("part", "file_path").distinct().join(files, "file_path")
+        outdated = [row.part for row in resent.select("part").distinct().collect()]
         rows = with_derived_columns(rows, spec).select(spec.columns)
         if outdated:
             beside = stored.where(F.col("part").isin(outdated)).drop("part")
