@@ -2,7 +2,8 @@
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -104,6 +106,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     return found.total()
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` with the parameters of each selected test that uses it.
+
+    Tiny tables leave most cores idle, so the cases run together. Each test waits for its own.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def workbook(sheets: dict[str, Sequence[Sequence] | str], properties: str = "") -> bytes:
     """An xlsx file. Text goes by turns into shared, inline and styled strings.
 

@@ -8,7 +8,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from cardhouse.runtime import CHECKPOINT_DIR, concurrently, scratch_folder, scratch_scope
+from cardhouse.runtime import (
+    CHECKPOINT_DIR,
+    concurrently,
+    materialize,
+    materialize_and_release,
+    scratch_folder,
+    scratch_scope,
+)
 from cardhouse.schemas import DATE, TEXT, TableSpec
 from cardhouse.sources.filesystem import Location
 from cardhouse.warehouse.store import Warehouse
@@ -119,6 +126,17 @@ def test_a_scope_removes_just_the_folders_made_inside_it(spark):
     assert left == [before, after]
 
 
+def test_releasing_keeps_the_result_and_removes_what_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(10)))
+        return steps[0].groupBy(F.expr("id % 2 AS odd")).count()
+
+    assert bag(materialize_and_release(spark, build)) == bag([(0, 5), (1, 5)])
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

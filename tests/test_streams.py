@@ -12,6 +12,7 @@ from cardhouse.operators.days import distinct_dates
 from cardhouse.queries import streams_sql
 from cardhouse.queries.common import RUN_DATE, empty_drop, empty_warehouse, working_copy
 from cardhouse.queries.loads_sql import LOAD_TRANSACTIONS, QUARANTINE_LINES
+from cardhouse.runtime import scratch_folder
 from cardhouse.sources.packed import text_pieces, unpack
 from cardhouse.sources.tables import Tables
 from cardhouse.streaming import ledgers, patterns
@@ -26,6 +27,7 @@ from tests.support import (
     bag,
     database,
     frame,
+    side_by_side,
     transaction,
     version,
     write_tables,
@@ -50,6 +52,28 @@ def drain_with_failure(job, stream):
     job.drain(stream)
 
 
+@pytest.fixture(scope="module")
+def replays(request, spark, messy_dir):
+    def check(kind, history, sql):
+        tables, folder = Tables.in_folder(spark, messy_dir), scratch_folder(spark, "test")
+        feed = Feed(spark, f"{folder}/feed", schemas.TRANSACTION_FEED)
+        lookups = [tables.history(history)] if history else []
+        for number, (start, end) in enumerate(zip(CUTS, CUTS[1:])):
+            delivered = f"batch_date >= '{start}' AND batch_date < '{end}'"
+            feed.publish(tables.transactions.where(delivered))
+            job = kind(spark, f"{folder}/job", *lookups)
+            if number % 2:
+                drain_with_failure(job, feed.stream())
+            else:
+                job.drain(feed.stream())
+
+        if isinstance(job, patterns.PatternStream):
+            assert assert_matches_sql(job.late_rows(), TOO_LATE, messy_dir) > 0
+        return assert_matches_sql(job.results(), sql, messy_dir)
+
+    yield from side_by_side(request, check)
+
+
 @pytest.mark.parametrize(
     ("kind", "history", "sql"),
     [
@@ -63,21 +87,8 @@ def drain_with_failure(job, stream):
     ],
     ids=["unique", "hours", "cities", "probing", "retries", "bursts", "monitor"],
 )
-def test_batches_and_failures_do_not_matter(spark, messy_dir, tmp_path, kind, history, sql):
-    tables = Tables.in_folder(spark, messy_dir)
-    feed = Feed(spark, str(tmp_path / "feed"), schemas.TRANSACTION_FEED)
-    lookups = [tables.history(history)] if history else []
-    for number, (start, end) in enumerate(zip(CUTS, CUTS[1:])):
-        feed.publish(tables.transactions.where(f"batch_date >= '{start}' AND batch_date < '{end}'"))
-        job = kind(spark, str(tmp_path / "job"), *lookups)
-        if number % 2:
-            drain_with_failure(job, feed.stream())
-        else:
-            job.drain(feed.stream())
-
-    assert_matches_sql(job.results(), sql, messy_dir)
-    if isinstance(job, patterns.PatternStream):
-        assert assert_matches_sql(job.late_rows(), TOO_LATE, messy_dir) > 0
+def test_batches_and_failures_do_not_matter(request, replays, kind, history, sql):
+    assert replays[request.node.name].result() > 0
 
 
 def test_a_late_row_withdraws_an_alert(spark, tmp_path):
