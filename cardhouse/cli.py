@@ -37,18 +37,18 @@ def _nightly(warehouse: Warehouse, options: Namespace) -> None:
     """Load all pending files and the source's changes, and add to the report."""
     _job(warehouse, options).run(options.date)
     if not options.keep_staging:
-        _clean_up(warehouse, options)
+        clean_up(warehouse)
 
 
 def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
     """Make one nightly run for each date that is waiting in the drop."""
     _job(warehouse, options).catch_up()
     if not options.keep_staging:
-        _clean_up(warehouse, options)
+        clean_up(warehouse)
 
 
 def _clean_up(warehouse: Warehouse, options: Namespace) -> None:
-    """Empty staging, remove this run's replaced data, and list what earlier runs have left."""
+    """Empty staging, and count and list the replaced data that earlier runs have left."""
     clean_up(warehouse).show(truncate=False)
     for folder in unused_folders(warehouse):
         print(f"unused: {folder}")

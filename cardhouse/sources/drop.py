@@ -157,9 +157,10 @@ class DropFolder:
 
     def _read(self, kind: str, places: Collection[Row], **options: str) -> DataFrame:
         """A hidden folder is read like any other once it is named as a path of its own."""
-        folders = {place.hidden_folder for place in places} or {""}
+        folders = sorted({join(self.path, place.hidden_folder) for place in places})
+        remaining = [folder for folder in folders if Location(self.spark, folder).exists()]
         stamps = {f"{place.batch_date:%d%m}{place.batch_date.year:04}" for place in places}
-        paths = [_literal(join(self.path, folder)) for folder in sorted(folders)]
+        paths = [_literal(folder) for folder in remaining or [self.path]]
         return self.spark.read.load(paths, **_named(kind, sorted(stamps)), **options)
 
 
