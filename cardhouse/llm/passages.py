@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardhouse.llm.batches import PhraseHashes, Words, chunk_slices, ranges
 from cardhouse.llm.row_keys import ROW_KEY
 from cardhouse.operators.joins import lookup_join, with_salt
-from cardhouse.runtime import materialize
+from cardhouse.runtime import materialize, materialize_and_release
 
 CONTENT = ["anchor", "digest"]
 
@@ -75,11 +75,16 @@ def worded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 
 
 def _with_company(passages: DataFrame) -> DataFrame:
-    salted = with_salt(materialize(passages), [*ROW_KEY, "first"])
-    counts = salted.groupBy("anchor", "salt").count()
-    totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy("anchor")))
-    shared = totals.where("total > 1").hint("shuffle_hash")
-    return materialize(salted.join(shared, ["anchor", "salt"], "left_semi").drop("salt"))
+    """Store the passages that share their anchor. The many others take no space afterwards."""
+
+    def keep_shared() -> DataFrame:
+        salted = with_salt(materialize(passages), [*ROW_KEY, "first"])
+        counts = salted.groupBy("anchor", "salt").count()
+        totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy("anchor")))
+        shared = totals.where("total > 1").hint("shuffle_hash")
+        return salted.join(shared, ["anchor", "salt"], "left_semi").drop("salt")
+
+    return materialize_and_release(passages.sparkSession, keep_shared)
 
 
 def _cut_at_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
