@@ -7,8 +7,8 @@ text is unchanged.
 """
 
 import re
+from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +19,6 @@ BEGIN, ROLE, TEXT, END_TURN, END = "<s>", "<|role|>", "<|text|>", "<|end|>", "</
 # The template's own marks, and those that common tokenizers would also read as commands.
 CONTROL_STRINGS = (BEGIN, ROLE, TEXT, END_TURN, END, "[INST]", "[/INST]", "<|endoftext|>")
 
-_READ_BACK = "turns array<struct<role: string, text: string>>, loss_text string"
-
 
 def _in_control_strings(middle: str) -> str:
     """A pattern for ``middle`` just after the first character of a control string."""
@@ -35,32 +33,39 @@ _ESCAPE = re.compile(_in_control_strings(r"\\"))
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, trained_role: str = "assistant"
+    messages: DataFrame, branches: int = 1, trained_role: str = "assistant", row_turns: int = 1_024
 ) -> DataFrame:
-    """One row per chosen path: ``tree_id``, ``branch``, ``formatted`` and ``loss_spans``.
+    """The chosen paths as ``tree_id``, ``branch``, ``part``, ``formatted`` and ``loss_spans``.
 
-    The spans are the ``start`` and exclusive ``end``, in code points, of the texts of
-    ``trained_role``. A null role or text is empty. A tree may be of any size, but each chosen path
-    becomes one string and must fit a row.
+    The spans are the ``start`` and exclusive ``end``, in code points of their row, of the texts of
+    ``trained_role``. A null role or text is empty.
 
     Args:
         messages, branches: As for ``reply_trees.best_paths``.
+        row_turns: A conversation is one row, part 0, unless it has more turns than this. It then
+            goes on in further parts, which are made by different tasks.
     """
     turns = best_paths(in_small_batches(messages), branches).select(
         "tree_id",
         "branch",
+        F.expr(f"position DIV {row_turns} AS part"),
         "position",
         (F.col("role") == trained_role).alias("trained"),
-        F.concat(F.lit(ROLE), _escaped("role"), F.lit(TEXT)).alias("head"),
+        F.concat(
+            F.when(F.col("position") == 0, BEGIN + ROLE).otherwise(ROLE),
+            _escaped("role"),
+            F.lit(TEXT),
+        ).alias("head"),
         _escaped("text").alias("body"),
+        F.when(F.col("is_leaf"), END_TURN + END).otherwise(END_TURN).alias("tail"),
     )
-    turn = F.concat("head", "body", F.lit(END_TURN))
-    so_far = Window.partitionBy("tree_id", "branch").orderBy("position")
-    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) + len(BEGIN) - len(END_TURN))
+    row, turn = ["tree_id", "branch", "part"], F.concat("head", "body", "tail")
+    so_far = Window.partitionBy(row).orderBy("position")
+    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - F.length("tail"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))["turn"]
-    return turns.groupBy("tree_id", "branch").agg(
-        F.concat(F.lit(BEGIN), F.array_join(in_order, ""), F.lit(END)).alias("formatted"),
+    return turns.groupBy(row).agg(
+        F.array_join(in_order, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
     )
 
@@ -71,21 +76,15 @@ def _escaped(name: str) -> Column:
     return F.when(suspect, F.regexp_replace(text, _ESCAPE_PLACE, r"\\")).otherwise(text)
 
 
-def read_back(formatted: Column | str, loss_spans: Column | str) -> Column:
-    """A struct of a formatted conversation's original ``turns`` and its masked ``loss_text``."""
-    return F.arrow_udf(_read_back, _READ_BACK)(formatted, loss_spans)
+def read_turns(formatted: str) -> list[tuple[str, str]]:
+    """The original role and text of each turn of a formatted row."""
+    marked = formatted.removeprefix(BEGIN).split(END_TURN)[:-1]
+    return [tuple(map(_unescaped, turn.removeprefix(ROLE).split(TEXT))) for turn in marked]
 
 
-def _read_back(conversations: pa.Array, masks: pa.Array) -> pa.Array:
-    rows = []
-    for conversation, mask in zip(conversations, masks):
-        text = conversation.as_py()
-        marked = text.removeprefix(BEGIN).split(END_TURN)[:-1]
-        turns = [tuple(map(_unescaped, turn.removeprefix(ROLE).split(TEXT))) for turn in marked]
-        trained = (_unescaped(text[span["start"] : span["end"]]) for span in mask.as_py())
-        rows.append((turns, "".join(trained)))
-    turn_type = pa.struct({"role": pa.string(), "text": pa.string()})
-    return pa.array(rows, pa.struct({"turns": pa.list_(turn_type), "loss_text": pa.string()}))
+def read_loss_text(formatted: str, loss_spans: Iterable[Mapping[str, int]]) -> str:
+    """The original text under a formatted row's loss mask."""
+    return "".join(_unescaped(formatted[span["start"] : span["end"]]) for span in loss_spans)
 
 
 def _unescaped(text: str) -> str:

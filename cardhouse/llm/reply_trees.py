@@ -11,17 +11,27 @@ from pyspark.sql import functions as F
 from cardhouse.operators.joins import spread_join
 from cardhouse.runtime import materialize
 
+_BLOCK_TURNS = 4_096
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the last.
 
-    Every row is kept, repeats included. Null turns come last, and equal turns are ordered by role
-    and text. Rows without ``conv_id`` form one conversation.
+    Every row is kept, repeats included. Null turns come last, and equal turns get a fixed order by
+    role and text. Rows without ``conv_id`` form one conversation. Turns are numbered block by
+    block, so no task sorts the whole of a very long one.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(order)
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
+    block = F.struct("conv_id", F.expr(f"turn DIV {_BLOCK_TURNS} AS number")).alias("block")
+    # With a stand-in for the text in the order, a reader of the ids alone shuffles no text.
+    stand_in = F.struct(F.substring("text", 1, 16), F.xxhash64("text")).alias("stand_in")
+    rows = turns.select(block, "turn", "role", "text", stand_in)
+    blocks_so_far = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
+    before = (F.sum("count").over(blocks_so_far) - F.col("count")).alias("before")
+    offsets = rows.groupBy("block").count().select("block", before)
+    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "role", "stand_in")
+    place = F.col("before") + F.row_number().over(in_block)
+    return rows.join(offsets.hint("shuffle_hash"), "block").select(
+        F.col("block.conv_id").alias("tree_id"),
         place.alias("message_id"),
         F.when(place > 1, place - 1).alias("parent_id"),
         F.lit(0.0).alias("score"),
@@ -34,7 +44,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's best paths: ``tree_id``, ``branch``, ``position``, role and text.
 
     Branches are ranked from 1 by the mean score of their messages, then the longer first, then by
-    the leaf's id. Positions count from 0 at the root.
+    the leaf's id. Positions count from 0 at the root, and ``is_leaf`` marks the last.
 
     A null score is 0, and a null ``tree_id`` or ``message_id`` is an id like any other. A message
     whose parent is null or missing is a root. Of rows with one id, the greatest by parent, score,
@@ -58,13 +68,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "node.message_id"
     )
     chosen = leaves.select(
-        "node", F.row_number().over(ranking).alias("branch"), (F.col("depth") - 1).alias("position")
+        "node",
+        F.row_number().over(ranking).alias("branch"),
+        (F.col("depth") - 1).alias("position"),
+        F.lit(True).alias("is_leaf"),
     ).where(F.col("branch") <= branches)
     contents = _one_per_node(rows, "up", "score", "role", "text")
     return (
         _with_ancestors(chosen, levels[:-1])
         .join(contents, "node")
-        .select("node.tree_id", "branch", "position", "role", "text")
+        .select("node.tree_id", "branch", "position", "is_leaf", "role", "text")
     )
 
 
@@ -99,7 +112,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 def _with_ancestors(members: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Fill in the paths above leaves, with the longest jumps first."""
     for power, level in reversed(list(enumerate(levels))):
-        both = f"stack(2, node, position, up, position - {1 << power}) AS (node, position)"
+        own = "node, position, is_leaf"
+        both = f"stack(2, {own}, up, position - {1 << power}, false) AS ({own})"
         jumps = level.where("up IS NOT NULL").select("node", "up")
         members = members.join(jumps, "node", "left").selectExpr("branch", both)
         members = members.where("position >= 0")

@@ -2,7 +2,7 @@
 
 import random
 
-from cardhouse.llm.chat import CONTROL_STRINGS, format_reply_trees, read_back
+from cardhouse.llm.chat import CONTROL_STRINGS, format_reply_trees, read_loss_text, read_turns
 from cardhouse.llm.reply_trees import best_paths, chain_turns
 from tests.llm.support import bag, with_clashes
 
@@ -20,7 +20,7 @@ def walk_every_path(messages, branches):
                 path.insert(0, nodes[path[0][2]])
             paths.append((-sum(m[3] or 0 for m in path) / len(path), -len(path), leaf, path))
         for branch, (*_, path) in enumerate(sorted(paths)[:branches], 1):
-            yield from ((tree, branch, place, *m[4:]) for place, m in enumerate(path))
+            yield from ((tree, branch, n, m is path[-1], *m[4:]) for n, m in enumerate(path))
 
 
 def test_best_paths_match_a_walk_of_every_path(spark):
@@ -44,15 +44,18 @@ def test_turns_and_loss_text_survive_a_round_trip(spark):
     turns += [(None, 2, "assistant", "é" * 10**5)]
     turns += [(50, 0, "assistant", "a"), (50, 0, "assistant", "a"), (50, 0, "user", "b")]
     turns += [(50, None, "user", "last")]
+    turns += [(51, 3_000 * n, "assistant", str(n)) for n in range(-3, 8)]
     table = with_clashes(spark.createDataFrame(turns[::-1], TURNS))
-    formatted = format_reply_trees(chain_turns(table))
-    rows = formatted.withColumn("back", read_back("formatted", "loss_spans")).collect()
-    assert len(rows) == 32
-    for row in rows:
-        said = [(role or "", text or "") for conv, _, role, text in turns if conv == row.tree_id]
-        assert [tuple(turn) for turn in row.back.turns] == said
-        assert row.back.loss_text == "".join(text for role, text in said if role == "assistant")
-        assert row.formatted.count("</s>") == 1 and "[INST]" not in row.formatted
+    rows = format_reply_trees(chain_turns(table), row_turns=4).orderBy("part").collect()
+    assert len(rows) == 35
+    for conv_id in {turn[0] for turn in turns}:
+        said = [(role or "", text or "") for conv, _, role, text in turns if conv == conv_id]
+        parts = [row for row in rows if row.tree_id == conv_id]
+        whole = "".join(part.formatted for part in parts)
+        trained = "".join(read_loss_text(part.formatted, part.loss_spans) for part in parts)
+        assert read_turns(whole) == said == [t for row in parts for t in read_turns(row.formatted)]
+        assert trained == "".join(text for role, text in said if role == "assistant")
+        assert whole.count("<s>") == whole.count("</s>") == 1 and "[INST]" not in whole
 
 
 def test_ordinary_text_is_written_as_it_is(spark):
