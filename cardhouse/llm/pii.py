@@ -115,7 +115,8 @@ def _candidates() -> Column:
 
 
 def _count_profiles(candidates: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    spans = candidates.select(F.explode("spans.profile").alias("profile"))
+    # For an inner explode Spark first filters out empty lists, and scans each text again to do so.
+    spans = candidates.select(F.explode_outer("spans.profile").alias("profile")).dropna()
     table = np.array(sorted(spans.groupBy("profile").count().collect()), np.int64).reshape(-1, 2)
     return table[:, 0], table[:, 1]
 

@@ -103,3 +103,16 @@ def test_query_digests_the_plain_spans(spark, medium_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in PLAIN_PATTERNS)
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_training_scans_each_text_once(spark, monkeypatch):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        scans.add(1)
+        return find_candidates(text)
+
+    monkeypatch.setattr("cardhouse.llm.pii.find_candidates", counted)
+    # The addresses are made up for the test.
+    redact_personal_data(documents(spark, [(n, f"write to jo{n}@example.org") for n in range(6)]))
+    assert scans.value == 6
