@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 19
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The rows, once their session hands Python at most 2 MB at a time, unless it is set already.
+    """The rows, once their session has those ``SMALL_BATCHES`` settings that it had left unset.
 
-    By default a batch of documents grows to 64 MB, of which each task holds several copies
-    outside the executor's heap.
+    By default a batch of documents for Python grows to 64 MB, of which each task holds several
+    copies outside the executor's heap. And a vectored read takes all the texts of a row group
+    into one buffer, which makes the heap grow far beyond what is in use.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    conf = rows.sparkSession.conf
+    for name, value in SMALL_BATCHES.items():
+        if conf.get(name, None) is None and conf.get(f"spark.hadoop.{name}", None) is None:
+            conf.set(name, value)
     return rows
 
 
