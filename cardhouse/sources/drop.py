@@ -2,7 +2,7 @@
 
 import re
 import sys
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count
@@ -142,7 +142,7 @@ class DropFolder:
         A file whose length or time has changed since it was listed stays for the next load.
         """
         move = partial(_archive, self.uri, Location(self.spark, self.archive_path or self.path).uri)
-        self._spread(files.select("file_path", "length", "modified")).foreachPartition(move)
+        in_tasks(self._spread(files.select("file_path", "length", "modified")), move)
 
     @property
     def uri(self) -> str:
@@ -180,6 +180,16 @@ def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
+def in_tasks(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Act on each partition's batches. Unlike ``foreachPartition``, this reuses the SQL workers."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    rows.mapInArrow(act, rows.schema).write.format("noop").mode("append").save()
+
+
 def _list(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder by its entries, or with ``recursive`` by all the files below it."""
     system, root = open_root(uri)
@@ -200,11 +210,11 @@ def _list(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_pylist(found, _ENTRIES)
 
 
-def _archive(drop_uri: str, archive_uri: str, rows: Iterator[Row]) -> None:
+def _archive(drop_uri: str, archive_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
     """Move each file to a free archived name, so that an earlier copy of it is kept too."""
     system, drop = open_root(drop_uri)
     _, archive = open_root(archive_uri)
-    for row in rows:
+    for row in (Row(**entry) for batch in batches for entry in batch.to_pylist()):
         found = system.get_file_info(join(drop, row.file_path))
         if found.is_file and (found.size, found.mtime_ns) == (row.length, row.modified):
             copies = chain([""], (f".{number}" for number in count(2)))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from cardhouse.sources.drop import DropFolder, open_root
+from cardhouse.sources.drop import DropFolder, in_tasks, open_root
 
 # The task functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,11 +39,10 @@ def unpack(pieces: DataFrame, drop: DropFolder) -> None:
     A path that would lead out of the drop is an error.
     """
     in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "position")
-    written = in_order.mapInArrow(partial(_write, drop.uri), pieces.schema)
-    written.write.format("noop").mode("append").save()
+    in_tasks(in_order, partial(_write, drop.uri))
 
 
-def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> None:
     """Stream each file to a passing name and then move it into place, so a retry is harmless."""
     system, root = open_root(uri)
     for file_path, runs in groupby(_runs(batches), key=itemgetter(0)):
@@ -58,7 +57,6 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     file.write(b"\n")
                 file.write(content)
         system.move(unfinished, path)
-    return iter(())
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
