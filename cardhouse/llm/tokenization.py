@@ -5,9 +5,11 @@ import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,15 @@ from cardhouse.llm.batches import chunk_slices, in_small_batches, offsets_of, ra
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 1 << 20
-_MAX_CACHED_WORDS, _MAX_CACHED_BYTES = 280_000, 32
+_CHUNK_BYTES = 3 << 20
+_CACHE_BYTES = 24 << 20
 _WORDS_PER_RUN = 256
 
 _SPACE, _LINE_FEED = b" \n"
 # The first bytes, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The kinds of byte. All but the first are visible for certain.
+_UNSURE, _LETTER, _MARK, _OTHER = range(4)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,23 +46,29 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     Args:
         tokenizer_file: A JSON file of the ``tokenizers`` library. Only the caller needs to see it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return in_small_batches(texts).mapInArrow(
-        partial(_cut_documents, definition, end_id, capacity),
+        partial(_cut_documents, shared, end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
+def _worker_encoder(shared: Broadcast) -> "Encoder":
+    """A worker keeps a broadcast value between tasks, and with it the words that it has learnt."""
+    if "encoder" not in shared.value:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _cut_documents(
-    definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition.value)
         for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
-            ids, offsets = encoder.encode(batch["text"][rows])
+            ids, offsets = _worker_encoder(shared).encode(batch["text"][rows])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             owners = np.repeat(np.arange(len(counts)), counts)
@@ -80,63 +90,68 @@ class Encoder:
     """Gives a tokenizer's ids, remembering those of words where that cannot change them.
 
     A plain byte-level tokenizer always starts a new token at a space or line feed before a visible
-    character, and after such a line feed. Texts are cut there, so that a frequent word is encoded
-    once. Other tokenizers get the texts whole.
+    character, after such a line feed, and at a punctuation mark after a letter. Texts are cut
+    there, so that a frequent word is encoded once. Other tokenizers get the texts whole.
+
+    Args:
+        cache_bytes: The most memory that remembered words and their ids may take.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        # White space before an added token is encoded as at the end of a text, so is not cut.
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        unsure = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
-        self._visible = np.array([byte > _SPACE and byte not in unsure for byte in range(256)])
-        self._cache: dict[bytes, bytes] = {}
+        self._kinds = _byte_kinds(self._tokenizer)
+        self._cache_bytes = cache_bytes
+        self._cache = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets at which they meet."""
         if self._token_bytes is None:
             return self._encode_whole(texts.fill_null("").to_pylist())
         data, text_offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data == _SPACE) | (data == _LINE_FEED))[:-1] & self._visible.take(data[1:])
+        cuts = self._cuts(data, text_offsets)
+        words = _split(data, cuts).dictionary_encode()
+        ids, offsets = utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        kinds, is_cut = self._kinds[data], np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = ((data == _SPACE) | (data == _LINE_FEED))[:-1] & (kinds[1:] != _UNSURE)
         is_cut[text_offsets - 1] = False
         is_cut[1:] |= is_cut[:-1] & (data == _LINE_FEED)
+        is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _split(data, cuts).dictionary_encode()
-        encoded = self._ids_of(_as_list(words.dictionary))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        codes = words.indices.to_numpy()
-        places = ranges(offsets_of(sizes)[codes], sizes[codes])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
-        return ids, offsets_of(sizes[codes])[np.searchsorted(cuts, text_offsets)]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._cache.get, words))
-        missing = [word for word, ids in zip(words, known) if ids is None]
-        found = dict(zip(missing, self._encode_words(missing)))
-        self._cache.update(entry for entry in found.items() if len(entry[0]) <= _MAX_CACHED_BYTES)
-        if len(self._cache) > _MAX_CACHED_WORDS:
+        return np.flatnonzero(is_cut)
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each of these distinct words, as bytes."""
+        places = pc.index_in(self._cache["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        known_ids = self._cache["ids"].filter(places.is_valid())
+        new_ids = self._learn(words.take(new)) if len(new) else known_ids[:0]
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.append(known, new)))
+
+    def _learn(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        learnt = pa.record_batch({"word": words, "ids": self._encode_words(words)})
+        self._cache = pa.concat_batches([self._cache, learnt])
+        while len(self._cache) and self._cache.nbytes > self._cache_bytes:
             # Frequent words turn up early, so it is the latest that make room.
-            while len(self._cache) > _MAX_CACHED_WORDS * 7 // 8:
-                self._cache.popitem()
-        return [ids or found[word] for word, ids in zip(words, known)]
+            self._cache = self._cache[: len(self._cache) * 7 // 8]
+        return learnt["ids"]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """Encode words in long runs, which is faster, and part the ids by the bytes they cover."""
-        runs: list[list[bytes]] = [[]]
-        for word in words:
-            opens_token = len(word) > 1 and word[0] == _SPACE and self._visible[word[1]]
-            if not opens_token or len(runs[-1]) == _WORDS_PER_RUN:
-                runs.append([])
-            runs[-1].append(word)
-        ids, _ = self._encode_whole([b"".join(run).decode() for run in runs])
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        return _as_list(_split(ids, cuts * ID_TYPE.itemsize))
+        data, offsets = utf8_bytes(words)
+        first, second = data[offsets[:-1]], data.take(offsets[:-1] + 1, mode="clip")
+        may_follow = (np.diff(offsets) > 1) & (first == _SPACE) & (self._kinds[second] != _UNSURE)
+        may_follow[::_WORDS_PER_RUN] = False
+        runs = _split(data, offsets[np.append(~may_follow, True)])
+        ids, _ = self._encode_whole(runs.view(pa.string()).to_pylist())
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _split(ids, cuts * ID_TYPE.itemsize)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -162,8 +177,15 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
-def _as_list(values: pa.BinaryArray) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _byte_kinds(tokenizer: Tokenizer) -> np.ndarray:
+    """The kind of each byte, such that no cut falls inside an added token or just before one."""
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[list(ascii_letters.encode())] = _LETTER
+    kinds[list(punctuation.encode().translate(None, b"".join(added)))] = _MARK
+    # White space before an added token is encoded as at the end of a text.
+    kinds[[*range(_SPACE + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added)]] = _UNSURE
+    return kinds
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

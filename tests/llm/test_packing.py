@@ -14,7 +14,8 @@ from cardhouse.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_p
 from cardhouse.llm.tokenization import Encoder, token_pieces, tokenizer_path
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000a'sZ1.é—😀", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000a'sZ1.,_|é—😀"]
+FRAGMENTS += ["  ", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -33,6 +34,15 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2_000])
+def test_forgetting_words_changes_no_id(cache_bytes):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder = Encoder(tokenizer.to_str(), cache_bytes)
+    for text in (prose(1, 500), "x" * 5_000, "", prose(2, 500), prose(1, 500)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 12)))
 def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
     def squares_after(sequence, length):
