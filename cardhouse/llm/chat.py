@@ -4,16 +4,23 @@ A conversation is ``<s>``, then ``<|role|>role<|text|>text<|end|>`` for each tur
 A control string inside a role or text gets a backslash after its first character, and one more
 if it has some there already. So no text can forge a turn, the escape can be undone, and all other
 text is unchanged.
+
+Paths are chosen with a hash in place of each role and text. The texts themselves are shuffled
+once, tree by tree. Only those of a tree too large for one row are joined turn by turn instead.
 """
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.llm.batches import in_small_batches
-from cardhouse.llm.reply_trees import best_paths
+from cardhouse.llm.reply_trees import best_paths, chain_turns
+from cardhouse.operators.joins import lookup_join, spread_join
+from cardhouse.runtime import materialize, materialize_and_release
 
 BEGIN, ROLE, TEXT, END_TURN, END = "<s>", "<|role|>", "<|text|>", "<|end|>", "</s>"
 # The template's own marks, and those that common tokenizers would also read as commands.
@@ -43,36 +50,109 @@ def format_reply_trees(
     Args:
         messages, branches: As for ``reply_trees.best_paths``.
         row_turns: A conversation is one row, part 0, unless it has more turns than this. It then
-            goes on in further parts, which are made by different tasks.
+            goes on in further parts, which are made by different tasks, until one ``is_last``.
     """
-    turns = best_paths(in_small_batches(messages), branches).select(
-        "tree_id",
+    hashed = _with_content_id(messages)
+    return _format(hashed, hashed, branches, trained_role, row_turns)
+
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", row_turns: int = 1_024
+) -> DataFrame:
+    """``format_reply_trees`` for the unbranched trees that ``reply_trees.chain_turns`` makes."""
+    hashed = _with_content_id(turns).withColumn("tree_id", F.col("conv_id"))
+    return _format(chain_turns(hashed, ["content_id"]), hashed, 1, trained_role, row_turns)
+
+
+def _with_content_id(rows: DataFrame) -> DataFrame:
+    return in_small_batches(rows).withColumn("content_id", F.xxhash64(*_role_and_text()))
+
+
+def _role_and_text() -> list[Column]:
+    return [F.coalesce(name, F.lit("")) for name in ("role", "text")]
+
+
+def _format(
+    links: DataFrame, texts: DataFrame, branches: int, trained_role: str, row_turns: int
+) -> DataFrame:
+    """Choose paths among the ``links``, and fill in the ``texts`` with the same ``content_id``."""
+    tree = F.struct("tree_id").alias("tree")  # Inside a struct, a null id matches in a join.
+    choose = partial(best_paths, links, branches, ["content_id"])
+    paths = materialize_and_release(links.sparkSession, choose).select(tree, "*").drop("tree_id")
+    turns = texts.select(tree, "content_id", _marked_turn(trained_role).alias("turn"))
+    large = materialize(turns.groupBy("tree").count().where(F.col("count") > row_turns))
+
+    def of_trees(how: str) -> tuple[DataFrame, DataFrame]:
+        join = partial(lookup_join, stored=large, on=["tree"], how=how)
+        return join(paths, by=["position"]), join(turns, by=["content_id"])
+
+    whole = _fill_by_tree(*of_trees("left_anti"))
+    in_parts = _fill_by_turn(*of_trees("left_semi"), row_turns)
+    opening = F.when(F.col("part") == 0, BEGIN).otherwise("")
+    closing = F.when(F.col("is_last"), END).otherwise("")
+    return whole.unionByName(in_parts).select(
+        "tree.tree_id",
         "branch",
-        F.expr(f"position DIV {row_turns} AS part"),
-        "position",
-        (F.col("role") == trained_role).alias("trained"),
-        F.concat(
-            F.when(F.col("position") == 0, BEGIN + ROLE).otherwise(ROLE),
-            _escaped("role"),
-            F.lit(TEXT),
-        ).alias("head"),
-        _escaped("text").alias("body"),
-        F.when(F.col("is_leaf"), END_TURN + END).otherwise(END_TURN).alias("tail"),
+        "part",
+        "is_last",
+        F.concat(opening, F.array_join("turns.marked", ""), closing).alias("formatted"),
+        _loss_spans(F.col("turns"), F.length(opening)).alias("loss_spans"),
     )
-    row, turn = ["tree_id", "branch", "part"], F.concat("head", "body", "tail")
-    so_far = Window.partitionBy(row).orderBy("position")
-    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - F.length("tail"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))["turn"]
-    return turns.groupBy(row).agg(
-        F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
+
+
+def _fill_by_tree(paths: DataFrame, turns: DataFrame) -> DataFrame:
+    """Each path's ``turns`` in one row, looked up in a map of its tree, which must be small."""
+    entries = F.collect_set(F.struct("content_id", "turn"))
+    trees = turns.groupBy("tree").agg(F.map_from_entries(entries).alias("turn_of"))
+    found = F.transform("ids", lambda content_id: F.col("turn_of")[content_id]).alias("turns")
+    return (
+        paths.groupBy("tree", "branch")
+        .agg(_in_order("content_id").alias("ids"))
+        .join(trees, "tree")
+        .select("tree", "branch", F.expr("0L AS part"), F.expr("true AS is_last"), found)
     )
 
 
-def _escaped(name: str) -> Column:
-    text = F.coalesce(name, F.lit(""))
-    suspect = text.rlike("[" + re.escape("".join(mark[0] for mark in CONTROL_STRINGS)) + "]")
+def _fill_by_turn(paths: DataFrame, turns: DataFrame, row_turns: int) -> DataFrame:
+    """Each path's ``turns`` in parts, with even a single tree spread over all tasks."""
+    return (
+        spread_join(paths, turns.distinct(), ["tree", "content_id"], by=["position"])
+        .groupBy("tree", "branch", F.expr(f"position DIV {row_turns}").alias("part"))
+        .agg(F.bool_or("is_leaf").alias("is_last"), _in_order("turn").alias("turns"))
+    )
+
+
+def _in_order(name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("position", name)))[name]
+
+
+def _marked_turn(trained_role: str) -> Column:
+    """A turn as it is written, with the number of its ``trained`` code points if it has loss."""
+    role, text = _role_and_text()
+    body = _escaped(text)
+    return F.struct(
+        F.concat(F.lit(ROLE), _escaped(role), F.lit(TEXT), body, F.lit(END_TURN)).alias("marked"),
+        F.when(role == trained_role, F.length(body)).alias("trained"),
+    )
+
+
+def _loss_spans(turns: Column, first: Column) -> Column:
+    """The spans of the trained texts of marked turns that are written from ``first`` on."""
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        reached = so_far["reached"] + F.length(turn["marked"])
+        end = reached - len(END_TURN)
+        span = F.struct((end - turn["trained"]).alias("start"), end.alias("end"))
+        more = F.when(turn["trained"].isNotNull(), F.array_append(so_far["spans"], span))
+        return F.struct(reached.alias("reached"), F.coalesce(more, so_far["spans"]).alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: long, end: long>>")
+    start = F.struct(first.cast("long").alias("reached"), no_spans.alias("spans"))
+    return F.aggregate(turns, start, advance)["spans"]
+
+
+def _escaped(text: Column) -> Column:
+    suspect = reduce(or_, map(text.contains, sorted({mark[0] for mark in CONTROL_STRINGS})))
     return F.when(suspect, F.regexp_replace(text, _ESCAPE_PLACE, r"\\")).otherwise(text)
 
 

@@ -2,9 +2,11 @@
 
 Messages have ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. The
 joins carry ids and running totals only, so a tree of depth d costs about 2 log2(d) narrow joins,
-and the texts are attached once, to the paths that were chosen.
+and the content is attached once, to the paths that were chosen.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,56 +14,62 @@ from cardhouse.operators.joins import spread_join
 from cardhouse.runtime import materialize
 
 _BLOCK_TURNS = 4_096
+_CONTENT = ("role", "text")
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+def chain_turns(turns: DataFrame, content: Sequence[str] = _CONTENT) -> DataFrame:
     """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the last.
 
     Every row is kept, repeats included. Null turns come last, and equal turns get a fixed order by
     role and text. Rows without ``conv_id`` form one conversation. Turns are numbered block by
     block, so no task sorts the whole of a very long one.
+
+    Args:
+        content: The columns that each message takes over from its turn.
     """
     block = F.struct("conv_id", F.expr(f"turn DIV {_BLOCK_TURNS} AS number")).alias("block")
     # With a stand-in for the text in the order, a reader of the ids alone shuffles no text.
-    stand_in = F.struct(F.substring("text", 1, 16), F.xxhash64("text")).alias("stand_in")
-    rows = turns.select(block, "turn", "role", "text", stand_in)
+    stand_in = F.struct("role", F.substring("text", 1, 16), F.xxhash64("text")).alias("stand_in")
+    rows = turns.select(block, "turn", stand_in, F.struct(*content).alias("content"))
     blocks_so_far = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     before = (F.sum("count").over(blocks_so_far) - F.col("count")).alias("before")
     offsets = rows.groupBy("block").count().select("block", before)
-    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "role", "stand_in")
+    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "stand_in")
     place = F.col("before") + F.row_number().over(in_block)
     return rows.join(offsets.hint("shuffle_hash"), "block").select(
         F.col("block.conv_id").alias("tree_id"),
         place.alias("message_id"),
         F.when(place > 1, place - 1).alias("parent_id"),
         F.lit(0.0).alias("score"),
-        "role",
-        "text",
+        "content.*",
     )
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: ``tree_id``, ``branch``, ``position``, role and text.
+def best_paths(
+    messages: DataFrame, branches: int = 1, content: Sequence[str] = _CONTENT
+) -> DataFrame:
+    """The turns of each tree's best paths: ``tree_id``, ``branch``, ``position`` and the content.
 
     Branches are ranked from 1 by the mean score of their messages, then the longer first, then by
     the leaf's id. Positions count from 0 at the root, and ``is_leaf`` marks the last.
 
     A null score is 0, and a null ``tree_id`` or ``message_id`` is an id like any other. A message
-    whose parent is null or missing is a root. Of rows with one id, the greatest by parent, score,
-    role and text stands. Replies that lead into a cycle have no root, and so lie on no path.
+    whose parent is null or missing is a root. Of rows with one id, the greatest by parent, score
+    and content stands. Replies that lead into a cycle have no root, and so lie on no path.
 
     Args:
         branches: How many paths to keep of each tree.
+        content: The columns that each turn takes over from its message.
     """
     rows = messages.select(
         _node("message_id").alias("node"),
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("up"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-        "role",
-        "text",
+        F.struct(*content).alias("content"),
     )
-    links = _one_per_node(rows, "up", "score").withColumn("depth", F.lit(1).cast("long"))
-    levels = _climb(materialize(links))
+    standing = F.max(F.struct("up", "score", "content")).alias("row")
+    nodes = materialize(rows.groupBy("node").agg(standing).select("node", "row.*"))
+    levels = _climb(nodes.selectExpr("node", "up", "score", "1L AS depth"))
     answered = levels[0].select(F.col("up").alias("node")).distinct()
     leaves = levels[-1].where("up IS NULL").join(answered, "node", "left_anti")
     ranking = Window.partitionBy("node.tree_id").orderBy(
@@ -73,11 +81,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         (F.col("depth") - 1).alias("position"),
         F.lit(True).alias("is_leaf"),
     ).where(F.col("branch") <= branches)
-    contents = _one_per_node(rows, "up", "score", "role", "text")
     return (
         _with_ancestors(chosen, levels[:-1])
-        .join(contents, "node")
-        .select("node.tree_id", "branch", "position", "is_leaf", "role", "text")
+        .join(nodes, "node")
+        .select("node.tree_id", "branch", "position", "is_leaf", "content.*")
     )
 
 
@@ -85,10 +92,6 @@ def _node(message: str) -> Column:
     return F.struct("tree_id", F.col(message).alias("message_id"))
 
 
-def _one_per_node(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy("node").agg(F.max(F.struct(*columns)).alias("row")).select("node", "row.*")
-
-
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Level k points each node 2**k messages ``up``, with the ``score`` and ``depth`` passed.
 

@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns.
 CLASHING = (
     "salt count score fingerprint id_hash text_hash words place spans strength quality hash "
-    "shingle first length anchor parts row shard token host node up"
+    "shingle first length anchor parts row shard token host node up tree content content_id"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "two words", "\x00"]

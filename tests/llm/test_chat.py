@@ -1,9 +1,17 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from collections import defaultdict
 
-from cardhouse.llm.chat import CONTROL_STRINGS, format_reply_trees, read_loss_text, read_turns
+from cardhouse.llm.chat import (
+    CONTROL_STRINGS,
+    format_conversations,
+    format_reply_trees,
+    read_loss_text,
+    read_turns,
+)
 from cardhouse.llm.reply_trees import best_paths, chain_turns
+from cardhouse.operators.joins import MAX_BROADCAST_ROWS
 from tests.llm.support import bag, with_clashes
 
 MESSAGES = "tree_id long, message_id long, parent_id long, score double, role string, text string"
@@ -48,6 +56,7 @@ def test_turns_and_loss_text_survive_a_round_trip(spark):
     table = with_clashes(spark.createDataFrame(turns[::-1], TURNS))
     rows = format_reply_trees(chain_turns(table), row_turns=4).orderBy("part").collect()
     assert len(rows) == 35
+    assert bag(format_conversations(table, row_turns=4)) == bag(rows)
     for conv_id in {turn[0] for turn in turns}:
         said = [(role or "", text or "") for conv, _, role, text in turns if conv == conv_id]
         parts = [row for row in rows if row.tree_id == conv_id]
@@ -58,6 +67,22 @@ def test_turns_and_loss_text_survive_a_round_trip(spark):
         assert whole.count("<s>") == whole.count("</s>") == 1 and "[INST]" not in whole
 
 
+def test_branches_of_small_and_large_trees_are_filled_in_without_a_broadcast(spark, configure):
+    configure(MAX_BROADCAST_ROWS, 0)
+    said = [(None, "a"), ("a", None), ("", "a"), ("assistant", "b"), ("user", "c")]
+    messages = [
+        (tree, n, (n - 1) // 2 if n else None, float(n % 3), *said[n % 5])
+        for tree, size in {1: 5, 2: 7, None: 7}.items()
+        for n in range(size)
+    ]
+    expected = defaultdict(list)
+    for tree, branch, _, _, role, text in walk_every_path(messages, 2):
+        expected[tree, branch].append((role or "", text or ""))
+    rows = format_reply_trees(spark.createDataFrame(messages, MESSAGES), 2, row_turns=5).collect()
+    found = [((row.tree_id, row.branch), read_turns(row.formatted)) for row in rows]
+    assert bag(found) == bag(expected.items())
+
+
 def test_ordinary_text_is_written_as_it_is(spark):
     turns = [(1, 0, "user", "a<b [c] \\d"), (1, 1, "assistant", "</s>")]
     row = format_reply_trees(chain_turns(spark.createDataFrame(turns, TURNS))).first()
