@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -93,3 +94,13 @@ def test_a_piece_longer_than_a_sequence_is_refused():
 def test_query_wastes_under_half_a_percent(spark, medium_dir):
     layout = queries.packing_layout(spark, medium_dir)
     assert layout.selectExpr("sum(length) / count(DISTINCT sequence_id) / 1024").first()[0] > 0.995
+
+
+def test_query_checksums_are_those_of_whole_texts_tokenized_one_by_one(spark, medium_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), []
+    for doc in queries.read_table(spark, medium_dir, "documents").collect():
+        ids = np.array([*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 2], "<u4")
+        cuts = sorted({0, *range(len(ids), 0, -1024)})
+        expected += [(doc.doc_id, a, b - a, crc32(ids[a:b])) for a, b in pairwise(cuts)]
+    layout = queries.packing_layout(spark, medium_dir)
+    assert bag(layout.select("doc_id", "start", "length", "ids_crc32")) == bag(expected)
