@@ -84,7 +84,7 @@ class BatchLog:
         """Store a batch's rows, in place of any that it has stored before.
 
         Args:
-            as_arrived: The rows are still in the order of the feed, so each task holds few dates.
+            as_arrived: The rows are in time order, as in the feed, so each task holds few dates.
                 Other rows are regrouped by date first, which avoids a flood of small files.
         """
         rows = with_derived_columns(rows, self._spec).withColumn("batch_id", F.lit(batch_id))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardhouse.fraud.rules import Screening, report_rows
-from cardhouse.functions.outcomes import outcome_totals
+from cardhouse.functions.outcomes import IS_SUCCESS, reject_count, total_amount
 from cardhouse.functions.time import day_of, hour_start
 from cardhouse.operators.days import distinct_dates
+from cardhouse.operators.skew import task_count
 from cardhouse.schemas import DATE, HIT, LONG, OPERATION, TEXT, TIME, TOTAL, TableSpec, by_day
 from cardhouse.sources.tables import Tables
 from cardhouse.streaming.base import BatchLog, MicroBatchJob, StreamJob, latest_values
@@ -54,7 +55,11 @@ class UniqueTransactions(MicroBatchJob):
 
 
 class TerminalHours(MicroBatchJob):
-    """Hourly totals per terminal. A batch stores new totals for just the hours that it changes."""
+    """Hourly totals per terminal. A batch stores new totals for just the hours that it changes.
+
+    There are nearly as many totals as transactions, and they take far more memory than their
+    compressed size suggests. So tasks are sized by rows, not by bytes.
+    """
 
     _KEY = ("terminal", "hour_start")
     _TOTALS = {"n_rows": LONG, "n_rejects": LONG, "success_amt": TOTAL}
@@ -65,18 +70,28 @@ class TerminalHours(MicroBatchJob):
         self._log = BatchLog(spark, spec, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = batch.withColumn("hour_start", hour_start("trans_date"))
-        added = hours.groupBy(*self._KEY).agg(*outcome_totals(), F.lit(True).alias("changed"))
-        stored = latest_values(_earlier_rows(self._log, batch, batch_id), self._KEY, self._TOTALS)
-        both = added.unionByName(stored, allowMissingColumns=True)
-        totals = both.groupBy(*self._KEY).agg(
-            *(F.sum(name).cast(kind).alias(name) for name, kind in self._TOTALS.items()),
-            F.bool_or("changed").alias("changed"),
+        arrived = batch.select(
+            "terminal", hour_start("trans_date").alias("hour_start"), "oper_result", "amt"
+        )
+        stored = _earlier_rows(self._log, batch, batch_id).drop("trans_day")
+        both = arrived.unionByName(stored, allowMissingColumns=True)
+        is_new = F.isnull("batch_id")
+        added = F.count_if(is_new), reject_count(), total_amount(IS_SUCCESS)
+        sums = (
+            (F.coalesce(F.max_by(name, "batch_id"), F.lit(0)) + more).cast(kind).alias(name)
+            for (name, kind), more in zip(self._TOTALS.items(), added)
+        )
+        totals = (
+            both.repartitionByRange(task_count(both), "hour_start", "terminal")
+            .groupBy(*self._KEY)
+            .agg(*sums, F.bool_or(is_new).alias("changed"))
         )
-        self._log.append(totals.where("changed"), batch_id)
+        self._log.append(totals.where("changed"), batch_id, as_arrived=True)
 
     def results(self) -> DataFrame:
-        return latest_values(self._log.read(), self._KEY, self._TOTALS)
+        logged = self._log.read()
+        spread = logged.repartition(task_count(logged), *self._KEY)
+        return latest_values(spread, self._KEY, self._TOTALS)
 
 
 def _earlier_rows(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
