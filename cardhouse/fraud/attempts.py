@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.outcomes import IS_REJECT, IS_SUCCESS
-from cardhouse.functions.time import MINUTE, day_of
+from cardhouse.functions.time import DAY, MINUTE, day_of, slot_of
 from cardhouse.operators.days import in_day_groups
 from cardhouse.operators.history import History
 from cardhouse.operators.periods import join_at
 from cardhouse.operators.sequence import Skew, find_skew, in_slices, with_lags
+from cardhouse.operators.sieve import sift
 from cardhouse.operators.skew import Traffic
+from cardhouse.runtime import materialize
 
 # A probe is this many rejects and a success, all in less than this time.
 PROBING_SECONDS = 20 * MINUTE
@@ -85,10 +87,50 @@ def probing_successes(
     """
     traffic = traffic or Traffic(transactions)
     skew = account_skew(traffic, cards, per=[day_of("trans_date")])
+    if rejects and not traffic.is_light():
+        accounts = cards.coverage("account_num")
+        rejected = join_at(transactions.where(IS_REJECT), accounts, "card_num", traffic=traffic)
+        days = materialize(card_days(cards, reject_days(rejected, rejects, within)))
+        transactions = on_card_days(transactions, days)
+        cards = cards.narrowed(days.select("card_num"))
     attempts = with_account(transactions, cards, traffic)
     return probes_among(attempts, skew, rejects, within, tie_break)
 
 
+def reject_days(
+    attempts: DataFrame, rejects: int = PROBING_REJECTS, within: int = PROBING_SECONDS
+) -> DataFrame:
+    """Each ``account_num`` and numbered ``day`` that a probe may touch, judged by rejects alone.
+
+    The rejects are only counted. So whatever looks like a probe once some attempts are left out
+    lies on these days too, and a search that has all attempts of these days is exact.
+    """
+    length = max(within, 1)
+    ends_in = F.sequence(slot_of("trans_date", length), slot_of("trans_date", length, within))
+    first, last = f"(slot - 1) * {length}", f"((slot + 1) * {length} - 1)"
+    days = f"sequence(floor({first} / {DAY}), floor({last} / {DAY}))"
+    return (
+        attempts.where(IS_REJECT)
+        .select("account_num", F.explode(ends_in).alias("slot"))
+        .groupBy("account_num", "slot")
+        .count()
+        .where(F.col("count") >= rejects)
+        .selectExpr("account_num", f"explode({days}) AS day")
+        .distinct()
+    )
+
+
+def card_days(cards: History, days: DataFrame) -> DataFrame:
+    """The ``reject_days`` of each account under every ``card_num`` that it has ever had."""
+    links = cards.rows.selectExpr("card_num", "account_num AS account")
+    return links.join(days, F.expr("account <=> account_num")).select("card_num", "day")
+
+
+def on_card_days(transactions: DataFrame, days: DataFrame) -> DataFrame:
+    """The transactions of these ``card_days``, and few others."""
+    return sift(transactions, ["card_num", slot_of("trans_date", DAY)], days)
+
+
 def probes_among(
     attempts: DataFrame,
     skew: Skew,

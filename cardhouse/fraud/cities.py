@@ -6,18 +6,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.outcomes import IS_SUCCESS
-from cardhouse.functions.time import HOUR, day_of, epoch_second
+from cardhouse.functions.time import HOUR, day_of, epoch_second, slot_of
 from cardhouse.operators.history import History
-from cardhouse.operators.periods import join_at
+from cardhouse.operators.periods import Periods, join_at
+from cardhouse.operators.sieve import sift
 from cardhouse.operators.skew import BusyKeys, Traffic
 from cardhouse.operators.trailing import over_trailing_seconds
 
 # No holder can use a card in two cities within this time.
 TRAVEL_SECONDS = HOUR
 
+_WINDOWS_PER_SLOT = 6
 _SIGHTING = ["trans_id", "trans_date", "card_num", "batch_date", "oper_result", "terminal"]
 
 
+def city_timeline(terminals: History) -> Periods:
+    """The ``city`` of each terminal while the terminal exists."""
+    return terminals.timeline(F.expr("terminal_city AS city"), deleted=False)
+
+
 def with_city(
     transactions: DataFrame, terminals: History, traffic: Traffic | None = None
 ) -> DataFrame:
@@ -26,9 +33,8 @@ def with_city(
     Args:
         traffic: Where to look for busy terminals, in place of sampling the transactions anew.
     """
-    cities = terminals.timeline(F.expr("terminal_city AS city"), deleted=False)
     traffic = traffic or Traffic(transactions)
-    return join_at(transactions, cities, "terminal", how="left", traffic=traffic)
+    return join_at(transactions, city_timeline(terminals), "terminal", how="left", traffic=traffic)
 
 
 def card_successes(transactions: DataFrame) -> DataFrame:
@@ -41,6 +47,37 @@ def busy_cards(traffic: Traffic) -> BusyKeys | None:
     return traffic.busy("card_num", per=[day_of("trans_date")])
 
 
+def slots_of(successes: DataFrame, within: int) -> DataFrame:
+    """The ``card``, as a hash, and the ``slot`` of time in which ``near_slots`` puts each row."""
+    return successes.select(_card_and_slot(within))
+
+
+def mixed_slots(
+    transactions: DataFrame, cities: Periods, within: int, traffic: Traffic
+) -> DataFrame:
+    """At least the ``slots_of`` the successes that see two cities in ``within`` seconds.
+
+    Most cards stay in one city, and three narrow columns are enough to rule those out.
+    """
+    card, slot = _card_and_slot(within)
+    _, last_slot = _card_and_slot(within, shift=within)
+    sightings = card_successes(transactions).select(card, "terminal", "trans_date")
+    return (
+        join_at(sightings, cities, "terminal", traffic=traffic)
+        .select("card", F.explode(F.sequence(slot, last_slot)).alias("slot"), "city")
+        .groupBy("card", "slot")
+        .agg(F.expr("min(city) < max(city) AS is_mixed"))
+        .where("is_mixed")
+        .select("card", "slot")
+    )
+
+
+def near_slots(transactions: DataFrame, slots: DataFrame, within: int) -> DataFrame:
+    """At least the card successes in the slots, and those of the ``within`` seconds before."""
+    wanted = slots.selectExpr("card", "explode(array(slot - 1, slot))")
+    return sift(card_successes(transactions), _card_and_slot(within), wanted)
+
+
 def with_move_span(
     rows: DataFrame, group: list[str], city: str = "city", name: str = "move_span"
 ) -> DataFrame:
@@ -222,6 +259,11 @@ def _sightings(transactions: DataFrame, terminals: History, traffic: Traffic) ->
     return located.drop("oper_result", "terminal")
 
 
+def _card_and_slot(within: int, shift: int = 0) -> list[Column]:
+    slot = slot_of("trans_date", _WINDOWS_PER_SLOT * max(within, 1), shift)
+    return [F.hash("card_num").alias("card"), slot.alias("slot")]
+
+
 def _by_second(group: list[str]) -> WindowSpec:
     """A window whose running frame takes in all rows of the current second."""
     return Window.partitionBy(group).orderBy("second")

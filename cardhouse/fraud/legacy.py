@@ -16,16 +16,29 @@ from cardhouse.fraud.attempts import (
     PROBING_SECONDS,
     account_skew,
     attempt_lags,
+    card_days,
     ends_probing,
+    on_card_days,
+    reject_days,
+)
+from cardhouse.fraud.cities import (
+    TRAVEL_SECONDS,
+    busy_cards,
+    card_successes,
+    mixed_slots,
+    near_slots,
+    slots_of,
+    with_move_span,
 )
-from cardhouse.fraud.cities import TRAVEL_SECONDS, busy_cards, card_successes, with_move_span
 from cardhouse.fraud.owners import identity
+from cardhouse.functions.outcomes import IS_REJECT
 from cardhouse.functions.time import day_of, midnight
 from cardhouse.operators.days import daily_working_sets
 from cardhouse.operators.history import NOT_DELETED
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.operators.rows import union_all
 from cardhouse.operators.sequence import with_lags
+from cardhouse.operators.sieve import sift
 from cardhouse.operators.skew import salted_join
 from cardhouse.operators.trailing import over_trailing_seconds
 from cardhouse.runtime import concurrently, materialize
@@ -39,7 +52,7 @@ def bad_passport(tables: Tables) -> DataFrame:
     expired = _expired(tables, holders, "least(passport_valid_to, entry_dt)")
     cards = tables.cards.rows.where(NOT_DELETED).select("card_num", "account_num")
     suspects = materialize(cards.join(expired, "account_num"))
-    successes = card_successes(tables.transactions)
+    successes = rules.suspect_successes(tables.transactions, suspects, tables.traffic)
     hits = salted_join(successes, suspects, "card_num", tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.BAD_PASSPORT)
 
@@ -49,15 +62,18 @@ def expired_account(tables: Tables) -> DataFrame:
     entries = tables.blacklist.selectExpr("passport_num AS passport")
     expired = _expired(tables, _all_holders(tables), "least(passport_valid_to, valid_to)")
     suspects = _cards_with(tables, expired.join(entries, "passport", "left")).transform(materialize)
-    successes = card_successes(tables.transactions)
+    successes = rules.suspect_successes(tables.transactions, suspects.rows, tables.traffic)
     hits = join_at(successes, suspects, "card_num", traffic=tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.EXPIRED_ACCOUNT)
 
 
-def multi_city(tables: Tables) -> DataFrame:
+def multi_city(tables: Tables, slots: DataFrame | None = None) -> DataFrame:
     """Every row of a ``trans_id`` whose successes of one day saw two cities within the hour.
 
     A success without a card shows no city.
+
+    Args:
+        slots: The ``mixed_slots`` by all versions of a terminal, if the caller has them already.
     """
 
     def measure(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -67,21 +83,26 @@ def multi_city(tables: Tables) -> DataFrame:
         return with_move_span(rows, group).withColumn("recent_city", recent)
 
     transactions, traffic = tables.transactions, tables.traffic
-    cities = tables.terminals.versions(F.expr("terminal_city AS city"), deleted=False)
     successes = card_successes(transactions)
-    located = join_at(successes, cities, "terminal", how="left", traffic=traffic)
+    if not traffic.is_light():
+        mixed = _mixed_slots(tables) if slots is None else slots
+        pooled = slots_of(_sharing_an_id(successes), TRAVEL_SECONDS)
+        successes = near_slots(successes, mixed.union(pooled), TRAVEL_SECONDS)
+    located = join_at(successes, _all_cities(tables), "terminal", how="left", traffic=traffic)
     located = located.select("trans_id", "trans_date", "card_num", "city")
     moves = over_trailing_seconds(
         located, "card_num", TRAVEL_SECONDS, measure, busy=busy_cards(traffic), grain=["city"]
     )
     # An id's rows pool their cities: two in one row's hour, or one each but not the same.
     two_cities = f"min(move_span) <= {TRAVEL_SECONDS} OR min(recent_city) < max(recent_city)"
-    alerts = (
+    alerts = materialize(
         moves.groupBy("trans_id", midnight("trans_date").alias("report_dt"))
         .agg(F.expr(two_cities).alias("two_cities"))
         .where("two_cities")
     )
-    flagged = transactions.join(materialize(alerts), "trans_id")
+    if not traffic.is_light():
+        transactions = sift(transactions, ["trans_id"], alerts.select("trans_id"))
+    flagged = transactions.join(alerts, "trans_id")
     owners = _cards_with(tables, _all_holders(tables))
     hits = join_at(flagged, owners, "card_num", traffic=traffic)
     return _report(hits, rules.MULTI_CITY, "report_dt")
@@ -92,8 +113,12 @@ def amount_probing(tables: Tables) -> DataFrame:
     transactions, cards = tables.transactions, tables.cards.versions("account_num")
     days = daily_working_sets(transactions, PROBING_SECONDS)
     days = days.withColumn("report_dt", midnight("day"))
+    owned = partial(join_at, periods=cards, on="card_num", at="report_dt", traffic=tables.traffic)
+    if not tables.traffic.is_light():
+        rejected = owned(days.where(IS_REJECT))
+        days = on_card_days(days, card_days(tables.cards, reject_days(rejected)))
     attempts = with_lags(
-        join_at(days, cards, "card_num", at="report_dt", traffic=tables.traffic),
+        owned(days),
         ["account_num", "report_dt"],
         ATTEMPT_ORDER,
         attempt_lags(PROBING_REJECTS),
@@ -109,8 +134,10 @@ def amount_probing(tables: Tables) -> DataFrame:
 
 def parity(tables: Tables) -> DataFrame:
     """The rules and transaction ids for which the legacy joins give another number of hits."""
-    jobs = [partial(rules.Screening(tables).all_hits, tables.transactions)]
-    for rule in (bad_passport, expired_account, multi_city, amount_probing):
+    # A terminal's winning version is one of all its versions, so these slots serve both sides.
+    slots = None if tables.traffic.is_light() else materialize(_mixed_slots(tables))
+    jobs = [partial(rules.Screening(tables).all_hits, tables.transactions, slots=slots)]
+    for rule in (bad_passport, expired_account, partial(multi_city, slots=slots), amount_probing):
         jobs.append(partial(rule, tables))
     current, *issued = concurrently(tables.transactions.sparkSession, jobs)
     marked = [current.selectExpr("event_type", "trans_id", "false AS is_legacy")]
@@ -126,6 +153,21 @@ def parity(tables: Tables) -> DataFrame:
     )
 
 
+def _all_cities(tables: Tables) -> Periods:
+    return tables.terminals.versions(F.expr("terminal_city AS city"), deleted=False)
+
+
+def _mixed_slots(tables: Tables) -> DataFrame:
+    return mixed_slots(tables.transactions, _all_cities(tables), TRAVEL_SECONDS, tables.traffic)
+
+
+def _sharing_an_id(transactions: DataFrame) -> DataFrame:
+    """At least the rows whose ``trans_id`` comes more than once on their day."""
+    id_and_day = ["trans_id", day_of("trans_date").alias("day")]
+    repeated = transactions.groupBy(id_and_day).count().where("count > 1")
+    return sift(transactions, id_and_day, repeated.drop("count"))
+
+
 def _all_holders(tables: Tables) -> DataFrame:
     """Every account version that is not deleted, with every version of its client."""
     accounts = tables.accounts.rows.where(NOT_DELETED).select("account_num", "valid_to", "client")

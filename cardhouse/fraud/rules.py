@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.fraud.attempts import PROBING_REJECTS, PROBING_SECONDS, probing_successes
-from cardhouse.fraud.cities import TRAVEL_SECONDS, card_moves, card_successes
+from cardhouse.fraud.cities import (
+    TRAVEL_SECONDS,
+    card_moves,
+    card_successes,
+    city_timeline,
+    mixed_slots,
+    near_slots,
+)
 from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.operators.days import on_days
 from cardhouse.operators.periods import Periods, intersect, join_at, join_chain
 from cardhouse.operators.rows import union_all
+from cardhouse.operators.sieve import sift
 from cardhouse.operators.skew import Traffic
 from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import HIT, TRANSACTION
@@ -73,28 +81,37 @@ class Screening:
         The expiry day itself counts as expired. The periods in which each card is suspect are
         worked out on the histories alone, and the transactions meet them in a single join.
         """
-        if len(rules) > 1:
-            self._owners.store()
-        periods = [self._suspect_periods(rule) for rule in rules]
-        suspects = union_all(part.rows for part in periods)
+        owners, latest = self._owners, None
         if not transactions.isStreaming:
             latest = transactions.select(F.max("trans_date")).scalar()
+            if not self._traffic.is_light():
+                owners = owners.of_suspects(self._tables.blacklist, latest)
+        if len(rules) > 1:
+            owners.store()
+        periods = [self._suspect_periods(owners, rule) for rule in rules]
+        suspects = union_all(part.rows for part in periods)
+        if latest is not None:
             suspects = suspects.where(F.col("valid_from") <= latest)
         stored = Periods(materialize(suspects), "card_num", any(part.crowded for part in periods))
-        hits = join_at(card_successes(transactions), stored, "card_num", traffic=self._traffic)
+        successes = suspect_successes(transactions, stored.rows, self._traffic)
+        hits = join_at(successes, stored, "card_num", traffic=self._traffic)
         return _hits(hits, F.col("event_type"))
 
-    def multi_city(self, transactions: DataFrame) -> DataFrame:
-        """Successes on a card that has been used in two cities within the travel time."""
-        moves = card_moves(
-            transactions.select(*TRANSACTION),
-            self._tables.terminals,
-            self._thresholds.travel_seconds,
-            self._traffic,
-        )
-        owners = {"card_num": self._owners.issued_card} | self._owners.identity_links(backdate=True)
-        named = join_chain(moves.where("city_changed"), owners, traffic=self._traffic)
-        return _hits(named, F.lit(MULTI_CITY))
+    def multi_city(self, transactions: DataFrame, slots: DataFrame | None = None) -> DataFrame:
+        """Successes on a card that has been used in two cities within the travel time.
+
+        Args:
+            slots: The ``mixed_slots`` of these transactions, if the caller has them already.
+        """
+        terminals, within = self._tables.terminals, self._thresholds.travel_seconds
+        if slots is None and not self._traffic.is_light():
+            slots = mixed_slots(transactions, city_timeline(terminals), within, self._traffic)
+        if slots is not None:
+            transactions = near_slots(transactions, slots, within)
+        moves = card_moves(transactions.select(*TRANSACTION), terminals, within, self._traffic)
+        found, owners = self._with_owners(moves.where("city_changed").select(*TRANSACTION))
+        links = {"card_num": owners.issued_card} | owners.identity_links(backdate=True)
+        return _hits(join_chain(found, links, traffic=self._traffic), F.lit(MULTI_CITY))
 
     def amount_probing(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Successes that end a run of falling rejects on an account, with or without a client."""
@@ -107,14 +124,17 @@ class Screening:
             tie_break,
             self._traffic,
         )
-        named = join_chain(found, self._owners.identity_links(backdate=False), how="left")
+        found, owners = self._with_owners(found)
+        named = join_chain(found, owners.identity_links(backdate=False), how="left")
         return _hits(named, F.lit(AMOUNT_PROBING))
 
-    def all_hits(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
-        """The hits of all four rules."""
+    def all_hits(
+        self, transactions: DataFrame, tie_break: Sequence[str] = (), slots: DataFrame | None = None
+    ) -> DataFrame:
+        """The hits of all four rules, with the arguments of the single ones."""
         return self._together(
             lambda: self.invalid_documents(transactions),
-            lambda: self.multi_city(transactions),
+            lambda: self.multi_city(transactions, slots),
             lambda: self.amount_probing(transactions, tie_break),
         )
 
@@ -136,18 +156,26 @@ class Screening:
         )
 
     def _together(self, *rules: Callable[[], DataFrame]) -> DataFrame:
-        self._owners.store()
+        if self._traffic.is_light():
+            self._owners.store()
         return union_all(concurrently(self._tables.cards.rows.sparkSession, rules))
 
-    def _suspect_periods(self, rule: str) -> Periods:
-        holders = self._owners.holder
+    def _with_owners(self, found: DataFrame) -> tuple[DataFrame, Owners]:
+        """The rows and the timelines that name them; in heavy traffic, only their cards'."""
+        if self._traffic.is_light():
+            return found, self._owners
+        stored = materialize(found)
+        return stored, self._owners.of_cards(stored)
+
+    def _suspect_periods(self, owners: Owners, rule: str) -> Periods:
+        holders = owners.holder
         if rule == BAD_PASSPORT:
             blocked = blocked_passports(self._tables.blacklist)
             same_passport = F.expr("passport = passport_num")
             holders = holders.transform(lambda rows: rows.join(blocked, same_passport, "left"))
-            cards, other_date = self._owners.any_card, "blocked_from"
+            cards, other_date = owners.any_card, "blocked_from"
         elif rule == EXPIRED_ACCOUNT:
-            cards, other_date = self._owners.issued_card, "valid_to"
+            cards, other_date = owners.issued_card, "valid_to"
         else:
             raise ValueError(f"Not a rule on documents: {rule!r}")
 
@@ -166,6 +194,14 @@ class Screening:
         return intersect(cards, holders.transform(from_expiry), "account_num")
 
 
+def suspect_successes(transactions: DataFrame, suspects: DataFrame, traffic: Traffic) -> DataFrame:
+    """At least the successes on the cards of ``suspects``; in heavy traffic, few others."""
+    successes = card_successes(transactions)
+    if traffic.is_light():
+        return successes
+    return sift(successes, ["card_num"], suspects.select("card_num"))
+
+
 def _hits(rows: DataFrame, event_type: Column) -> DataFrame:
     return rows.select(*TRANSACTION, "passport", "fio", "phone", event_type.alias("event_type"))
 
