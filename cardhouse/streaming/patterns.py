@@ -8,6 +8,9 @@ Here each batch is added to a buffer. Only the *cells* that it touches, each one
 time, are worked out again, by the same skew-safe operators that the nightly report uses. What
 differs from the stored output is appended to it as revisions. So a result is there as soon as its
 rows are, and is withdrawn if a late row undoes it. Rows later than the limit go to a side table.
+
+Keys are hashed into a bounded number of buckets, and the keys of a bucket share their cells. So the
+cells of any batch can be broadcast. One that is worked out again without need gives no revision.
 """
 
 from abc import abstractmethod
@@ -19,12 +22,19 @@ from pyspark.sql import functions as F
 
 from cardhouse.fraud.attempts import PROBING_SECONDS, probes_among, with_account
 from cardhouse.fraud.bursts import BURST_PAUSE, BURST_REJECTS, RETRY_SECONDS, burst_days, retries
-from cardhouse.fraud.cities import TRAVEL_SECONDS, card_successes, city_counts
-from cardhouse.functions.time import DAY, HOUR, day_of, epoch_second, seconds
+from cardhouse.fraud.cities import (
+    TRAVEL_SECONDS,
+    card_successes,
+    city_counts,
+    city_timeline,
+    mixed_slots,
+    near_slots,
+)
+from cardhouse.functions.time import DAY, HOUR, day_of, seconds, slot_of
 from cardhouse.operators.days import days_around, distinct_dates
 from cardhouse.operators.history import History
-from cardhouse.operators.joins import lookup_join
 from cardhouse.operators.sequence import find_skew
+from cardhouse.operators.sieve import bit_of, word_of
 from cardhouse.operators.skew import Traffic
 from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import AMOUNT, FLAG, LONG, TEXT, TIME, TRANSACTION, TableSpec, by_day
@@ -32,8 +42,6 @@ from cardhouse.streaming.base import BatchLog, MicroBatchJob
 
 MAX_DAYS_LATE = 3
 
-_CELL = ["key_hash", "slot"]
-
 
 class PatternStream(MicroBatchJob):
     """Buffers the timely rows and revises the cells of ``output`` that they bear on.
@@ -68,9 +76,11 @@ class PatternStream(MicroBatchJob):
             lambda: self._late.append(batch.where(too_late), batch_id),
         ]
         concurrently(self.spark, jobs)
-        cells = materialize(self._touched(timely))
-        days = distinct_dates(cells, self._day_of_slot())
+        dates = distinct_dates(batch.where(~too_late), day_of("trans_date"))
+        added = self._buffer.read(dates).where(F.col("batch_id") == batch_id)
+        cells, days = materialize(self._touched(added)), self._days_to_revise(dates)
         found = self._in_cells(self._detect(cells, days, batch_id), self.time, cells)
+        found = found.where(day_of(self.time).isin(days))
         stored = self._in_cells(self._stored(days, batch_id), self.time, cells)
         both = found.selectExpr(*self._shown, "1L AS copies").union(
             stored.selectExpr(*self._shown, "-copies")
@@ -100,7 +110,15 @@ class PatternStream(MicroBatchJob):
 
     @abstractmethod
     def _touched(self, transactions: DataFrame) -> DataFrame:
-        """The distinct cells whose output these new rows may change."""
+        """The cells whose output these new rows may change, as one row per ``bucket``."""
+
+    @abstractmethod
+    def _has_slot(self, slot: Column) -> Column:
+        """Whether a row of ``_touched`` includes the slot."""
+
+    @abstractmethod
+    def _days_to_revise(self, dates: list[date]) -> list[date]:
+        """The days whose output new rows of these dates may change, in order."""
 
     @abstractmethod
     def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
@@ -123,29 +141,45 @@ class PatternStream(MicroBatchJob):
         return repeated.select(self._shown)
 
     def _slot(self, time: str, shift: int = 0) -> Column:
-        return F.floor((epoch_second(time) + shift) / self.slot_seconds)
+        return slot_of(time, self.slot_seconds, shift)
 
-    def _day_of_slot(self) -> Column:
-        return F.date_from_unix_date(F.floor(F.col("slot") * self.slot_seconds / DAY).cast("int"))
+    def _bucket(self) -> Column:
+        """A null key has a bucket too."""
+        return word_of(F.xxhash64(self.key), self.spark).alias("bucket")
+
+    def _with_cells(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
+        return rows.select("*", self._bucket()).join(F.broadcast(cells), "bucket")
 
     def _in_cells(self, rows: DataFrame, time: str, cells: DataFrame) -> DataFrame:
-        """The rows in the cells. A cell has its key's hash, so that a null key has cells too."""
-        placed = rows.withColumns({"key_hash": F.xxhash64(self.key), "slot": self._slot(time)})
-        return lookup_join(placed, cells, _CELL, by=[time], how="left_semi").select(rows.columns)
+        """The rows in the cells, found without a shuffle."""
+        placed = self._with_cells(rows, cells)
+        return placed.where(self._has_slot(self._slot(time))).select(rows.columns)
 
 
 class WindowPatternStream(PatternStream):
-    """A pattern that reaches no further from its result than ``lookback`` and ``lookahead``."""
+    """A pattern that reaches no further from its result than ``lookback`` and ``lookahead``.
+
+    A bucket's ``slots`` are the bits of one word, so slots that lie 64 apart are revised together.
+    """
 
     def _touched(self, transactions: DataFrame) -> DataFrame:
         ends = self._slot("trans_date", -self.lookahead), self._slot("trans_date", self.lookback)
-        cells = transactions.select(F.xxhash64(self.key), F.explode(F.sequence(*ends)))
-        return cells.toDF(*_CELL).distinct()
+        cells = transactions.select(self._bucket(), F.explode(F.sequence(*ends)).alias("slot"))
+        return cells.groupBy("bucket").agg(F.bit_or(bit_of(F.col("slot"))).alias("slots"))
+
+    def _has_slot(self, slot: Column) -> Column:
+        return F.col("slots").bitwiseAND(bit_of(slot)) != 0
+
+    def _days_to_revise(self, dates: list[date]) -> list[date]:
+        return days_around(dates, self.lookahead, self.lookback)
 
     def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
         back, ahead = (-(-reach // self.slot_seconds) for reach in (self.lookback, self.lookahead))
-        around = F.explode(F.sequence(F.col("slot") - back, F.col("slot") + ahead))
-        context = materialize(cells.withColumn("slot", around).distinct())
+        around = " | ".join(
+            f"shiftleft(slots, {step % 64}) | shiftrightunsigned(slots, {-step % 64})"
+            for step in range(-back, ahead + 1)
+        )
+        context = cells.withColumn("slots", F.expr(around))
         buffered = self._buffer.read(days_around(days, self.lookback, self.lookahead))
         return self._search(self._in_cells(buffered, "trans_date", context))
 
@@ -176,6 +210,10 @@ class MultiCityAlerts(WindowPatternStream):
         return card_successes(transactions)
 
     def _search(self, transactions: DataFrame) -> DataFrame:
+        cities, traffic = city_timeline(self._terminals), Traffic(transactions)
+        if not traffic.is_light():
+            slots = mixed_slots(transactions, cities, TRAVEL_SECONDS, traffic)
+            transactions = near_slots(transactions, slots, TRAVEL_SECONDS)
         counted = city_counts(transactions, self._terminals)
         return counted.where("n_cities >= 2").withColumn("event_dt", F.col("trans_date"))
 
@@ -261,19 +299,21 @@ class CardBursts(PatternStream):
         return transactions.where("card_num IS NOT NULL")
 
     def _touched(self, transactions: DataFrame) -> DataFrame:
-        days = F.lit(days_around(self._buffer.dates(), DAY, 0)).cast("array<date>")
-        return (
-            transactions.groupBy(F.xxhash64(self.key).alias("key_hash"))
-            .agg(F.min(self._slot("trans_date", -DAY)).alias("eve"))
-            .withColumn("day", F.explode(days))
-            .selectExpr("key_hash", "BIGINT(unix_date(day)) AS slot", "eve")
-            .where("slot >= eve")
-        )
+        eve = F.min(self._slot("trans_date", -DAY))
+        return transactions.groupBy(self._bucket()).agg(eve.alias("eve"))
+
+    def _has_slot(self, slot: Column) -> Column:
+        return slot >= F.col("eve")
+
+    def _days_to_revise(self, dates: list[date]) -> list[date]:
+        onwards = [day for day in self._buffer.dates() if dates and day >= dates[0]]
+        return days_around(onwards, DAY, 0)
 
     def _detect(self, cells: DataFrame, days: list[date], batch_id: int) -> DataFrame:
-        eves, later = cells.where("slot = eve"), cells.where("slot > eve")
-        carried = self._standing(self._in_cells(self._stored(days, batch_id), self.time, eves))
-        rows = self._in_cells(self._buffer.read(days[1:]), "trans_date", later)
+        stored = self._with_cells(self._stored(days, batch_id), cells)
+        carried = self._standing(stored.where(self._slot(self.time) == F.col("eve")))
+        buffered = self._with_cells(self._buffer.read(days[1:]), cells)
+        rows = buffered.where(self._slot("trans_date") > F.col("eve"))
         may_go_on = (F.col("last_dt") + seconds(BURST_PAUSE)).cast("date") > day_of("last_dt")
         bursts = burst_days(rows, carried=carried)
         return bursts.where(may_go_on | (F.col("n_rejects") >= BURST_REJECTS))
