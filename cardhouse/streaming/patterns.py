@@ -20,7 +20,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardhouse.fraud.attempts import PROBING_SECONDS, probes_among, with_account
+from cardhouse.fraud.attempts import PROBING_SECONDS, probes_among, reject_days, with_account
 from cardhouse.fraud.bursts import BURST_PAUSE, BURST_REJECTS, RETRY_SECONDS, burst_days, retries
 from cardhouse.fraud.cities import (
     TRAVEL_SECONDS,
@@ -34,7 +34,7 @@ from cardhouse.functions.time import DAY, HOUR, day_of, seconds, slot_of
 from cardhouse.operators.days import days_around, distinct_dates
 from cardhouse.operators.history import History
 from cardhouse.operators.sequence import find_skew
-from cardhouse.operators.sieve import bit_of, word_of
+from cardhouse.operators.sieve import bit_of, sift, word_of
 from cardhouse.operators.skew import Traffic
 from cardhouse.runtime import concurrently, materialize
 from cardhouse.schemas import AMOUNT, FLAG, LONG, TEXT, TIME, TRANSACTION, TableSpec, by_day
@@ -245,7 +245,11 @@ class ProbingAlerts(WindowPatternStream):
         return with_account(transactions, self._cards, Traffic(transactions))
 
     def _search(self, transactions: DataFrame) -> DataFrame:
-        skew = find_skew(Traffic(transactions), self.key, per=[day_of("trans_date")])
+        traffic = Traffic(transactions)
+        skew = find_skew(traffic, self.key, per=[day_of("trans_date")])
+        if not traffic.is_light():
+            account_day = [self.key, slot_of("trans_date", DAY)]
+            transactions = sift(transactions, account_day, reject_days(transactions))
         return probes_among(transactions, skew).withColumn("event_dt", F.col("trans_date"))
 
 
