@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, bag
 QUERIES = [
     "report_parity",
     "top_terminals",
+    "cases",
 ]
 
 
