@@ -11,6 +11,7 @@ QUERIES = [
     "report_parity",
     "top_terminals",
     "cases",
+    "report_backfill",
 ]
 
 
