@@ -12,6 +12,7 @@ QUERIES = [
     "top_terminals",
     "cases",
     "report_backfill",
+    "rule_scorecard",
 ]
 
 
