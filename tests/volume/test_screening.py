@@ -13,6 +13,7 @@ QUERIES = [
     "cases",
     "report_backfill",
     "rule_scorecard",
+    "daily_summary",
 ]
 
 
