@@ -119,30 +119,45 @@ def terminal_risk(
     """Spread suspicion from flagged cards over the terminals at which cards were used.
 
     In each pass a terminal takes the mean score of its cards. A card then takes a blend of its
-    prior, 1 if flagged and else 0, and the mean score of its terminals.
+    prior, 1 if flagged and else 0, and the mean score of its terminals. The edges are shuffled in
+    every pass, so they carry numbers in place of the ids.
     """
     used = card_successes(transactions).where("terminal IS NOT NULL").select("card_num", "terminal")
     flagged = flagged_cards.selectExpr("card_num", "1D AS prior").distinct()
-    pairs = used.distinct().join(materialize(flagged), "card_num", "left").fillna({"prior": 0.0})
+    card_ids = _numbered(used, "card_num", "card").join(materialize(flagged), "card_num", "left")
+    terminal_ids = _numbered(used, "terminal", "place")
+    pairs = materialize(
+        used.distinct()
+        .join(card_ids, "card_num")
+        .join(terminal_ids, "terminal")
+        .selectExpr("card", "place", "coalesce(prior, 0) AS prior")
+    )
     # Kept in card order, a card's edges are summed up before they reach a shuffle.
-    order = ["card_num", "terminal"]
+    order = ["card", "place"]
     edges = materialize(pairs.repartitionByRange(*order).sortWithinPartitions(order))
     terminals = materialize(
-        edges.groupBy("terminal").agg(
+        edges.groupBy("place").agg(
             F.count("*").alias("n_cards"),
             F.expr("count_if(prior = 1) AS n_flagged_cards"),
             F.avg("prior").alias("risk"),
         )
     )
-    risk = terminals.select("terminal", "risk")
+    risk = terminals.select("place", "risk")
     blend = prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")
     few_cards = False
     for _ in range(passes - 1):
         # The card scores are as many in every pass, so their first stored size decides for all.
-        scores = edges.join(risk, "terminal").groupBy("card_num").agg(blend.alias("score"))
+        scores = edges.join(risk, "place").groupBy("card").agg(blend.alias("score"))
         scores = F.broadcast(scores) if few_cards else materialize(scores)
         few_cards = few_cards or is_small(scores)
         risk = materialize(
-            edges.join(scores, "card_num").groupBy("terminal").agg(F.avg("score").alias("risk"))
+            edges.join(scores, "card").groupBy("place").agg(F.avg("score").alias("risk"))
         )
-    return terminals.drop("risk").join(risk, "terminal")
+    named = terminal_ids.join(terminals.drop("risk"), "place")
+    return named.join(risk, "place").drop("place")
+
+
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each distinct key with a number of its own, stored so that it never changes."""
+    keys = rows.select(key).distinct()
+    return materialize(keys.withColumn(number, F.monotonically_increasing_id()))
