@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardhouse.fraud.cities import with_city
 from cardhouse.operators.history import History
 from cardhouse.operators.joins import lookup_join
+from cardhouse.operators.rows import group_hash
 from cardhouse.operators.skew import Traffic, salted_join
 from cardhouse.runtime import materialize
 
@@ -20,13 +21,22 @@ _TOTALS = ("n_rows", "sum_size", "sum_square")
 _TRAITS = ("band", "city")
 
 
+def locate(transactions: DataFrame, terminals: History) -> DataFrame:
+    """Store transactions with their ``city``, which ``fit`` and ``score`` then take as it is.
+
+    Each file is in card order, in which the rows take the least room on disk and in a shuffle.
+    """
+    located = with_city(transactions, terminals).select(_SHOWN)
+    return materialize(located.sortWithinPartitions(group_hash(["card_num"]), "trans_date"))
+
+
 def fit(transactions: DataFrame, terminals: History, folder: str) -> None:
     """Save each card's habits, and those of all cards: totals of amounts, hours and cities.
 
-    Rows are totalled first, so a card's window holds a row per band and city however busy it is.
+    Rows are totalled first, so a card's window holds few rows per band and city, however busy.
     """
     cells = materialize(
-        _traits(transactions, terminals, Traffic(transactions))
+        _with_traits(_located(transactions, terminals, Traffic(transactions)))
         .groupBy("card_num", *_TRAITS)
         .agg(F.count("*"), F.sum("size"), F.sum(F.col("size") ** 2))
         .toDF("card_num", *_TRAITS, *_TOTALS)
@@ -63,8 +73,8 @@ def score(
     read, traffic = transactions.sparkSession.read.parquet, Traffic(transactions)
     overall = read(f"{folder}/band").agg(*map(F.sum, _TOTALS)).first()
     total, sum_size, sum_square = overall[0] or 1, overall[1] or 0.0, overall[2] or 0.0
-    rows = _traits(transactions, terminals, traffic)
-    rows = salted_join(rows, read(f"{folder}/cards"), "card_num", traffic, how="left")
+    rows = _located(transactions, terminals, traffic)
+    rows = _with_traits(salted_join(rows, read(f"{folder}/cards"), "card_num", traffic, how="left"))
     for trait in _TRAITS:
         counts = read(f"{folder}/{trait}").selectExpr(trait, f"n_rows AS all_in_{trait}")
         rows = lookup_join(rows, counts, [trait], by=["trans_id"], how="left")
@@ -96,7 +106,13 @@ def score(
     )
 
 
-def _traits(transactions: DataFrame, terminals: History, traffic: Traffic) -> DataFrame:
-    return with_city(transactions, terminals, traffic).selectExpr(
-        *_SHOWN, f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
+def _located(transactions: DataFrame, terminals: History, traffic: Traffic) -> DataFrame:
+    if "city" not in transactions.columns:
+        transactions = with_city(transactions, terminals, traffic)
+    return transactions.select(_SHOWN)
+
+
+def _with_traits(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "*", f"hour(trans_date) DIV {HOURS_PER_BAND} AS band", "ln(1 + abs(amt)) AS size"
     )

@@ -47,8 +47,9 @@ def card_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction scored against its card's usual amounts, hours and places."""
     tables, folder = Tables.in_folder(spark, data_dir), scratch_folder(spark, "model")
-    anomalies.fit(tables.transactions, tables.terminals, folder)
-    return anomalies.score(tables.transactions, tables.terminals, folder, were_fitted=True)
+    located = anomalies.locate(tables.transactions, tables.terminals)
+    anomalies.fit(located, tables.terminals, folder)
+    return anomalies.score(located, tables.terminals, folder, were_fitted=True)
 
 
 def night_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
