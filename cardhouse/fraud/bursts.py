@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.outcomes import IS_REJECT, IS_SUCCESS, reject_count
 from cardhouse.functions.time import MINUTE, day_of, epoch_second, seconds
+from cardhouse.operators.sieve import sift
 
 # How soon a retry follows, the pause that ends a burst, and the rejects that make one suspect.
 RETRY_SECONDS = 20 * MINUTE
@@ -16,7 +17,8 @@ def retries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
     """Each reject with every success of its card, terminal and amount under ``within`` seconds on.
 
     A reject without one comes once, with nulls. A slot of time is part of the join key, so a
-    payment that is made over and over only meets its repeats nearby.
+    payment that is made over and over only meets its repeats nearby. Most successes repeat no
+    reject, and are sifted out before the join.
     """
     second, slot_length = epoch_second("trans_date"), 6 * within
     payment = ["card_num", "terminal", "amt"]
@@ -27,7 +29,7 @@ def retries(transactions: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
         F.floor(second / slot_length).alias("slot"),
     )
     slots = F.sequence(F.floor((second - within) / slot_length), F.floor(second / slot_length))
-    successes = transactions.where(IS_SUCCESS).select(
+    successes = sift(transactions.where(IS_SUCCESS), payment, rejects.select(payment)).select(
         F.expr("trans_id AS retry_id"),
         F.expr("trans_date AS retry_dt"),
         *(F.col(name).alias(f"retry_{name}") for name in payment),
