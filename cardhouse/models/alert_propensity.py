@@ -32,7 +32,8 @@ class AlertPropensity:
         self._path = f"{folder}/model"
         transactions = tables.transactions.where("card_num IS NOT NULL")
         hits = Screening(tables).multi_city(transactions).select("card_num", "trans_date")
-        uses = with_city(transactions, tables.terminals).select("card_num", "trans_date", "city")
+        located = with_city(transactions, tables.terminals, tables.traffic)
+        uses = materialize(located.select("card_num", "trans_date", "city"))
         self._events = uses.withColumn("is_hit", F.lit(False)).unionByName(
             materialize(hits).withColumn("is_hit", F.lit(True)), allowMissingColumns=True
         )
