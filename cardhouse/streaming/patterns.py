@@ -49,12 +49,14 @@ class PatternStream(MicroBatchJob):
     Attributes:
         key: The column, of the buffer and the output, within which patterns are sought.
         time: The output's column that places a result in its cell.
+        reads: The columns of a transaction that the buffer keeps.
         lookback, lookahead: How many seconds from that time the rows of a pattern may lie.
     """
 
     output: TableSpec
     time: str
     key = "card_num"
+    reads = tuple(TRANSACTION)
     slot_seconds = HOUR
     lookback = 0
     lookahead = 0
@@ -62,7 +64,8 @@ class PatternStream(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, max_days_late: int = MAX_DAYS_LATE):
         super().__init__(spark, folder)
         self._max_days_late = max_days_late
-        buffered = by_day("buffer", "trans_date", **(TRANSACTION | {self.key: TEXT}))
+        kept = {name: TRANSACTION[name] for name in self.reads}
+        buffered = by_day("buffer", "trans_date", **(kept | {self.key: TEXT}))
         revised = replace(self.output, types={**self.output.types, "copies": LONG})
         self._buffer = BatchLog(spark, buffered, folder)
         self._late = BatchLog(spark, TableSpec("too_late", TRANSACTION, "batch_date"), folder)
@@ -293,6 +296,7 @@ class CardBursts(PatternStream):
         n_rejects=LONG,
         is_whole=FLAG,
     )
+    reads = ("trans_date", "card_num", "oper_result")
     slot_seconds = DAY
 
     def results(self) -> DataFrame:
