@@ -61,7 +61,7 @@ def mixed_slots(
     """
     card, slot = _card_and_slot(within)
     _, last_slot = _card_and_slot(within, shift=within)
-    sightings = card_successes(transactions).select(card, "terminal", "trans_date")
+    sightings = card_successes(traffic.outline(transactions)).select(card, "terminal", "trans_date")
     return (
         join_at(sightings, cities, "terminal", traffic=traffic)
         .select("card", F.explode(F.sequence(slot, last_slot)).alias("slot"), "city")

@@ -58,7 +58,8 @@ class Screening:
     the rule's ``event_type``, once for each transaction row that breaks it.
 
     Args:
-        traffic: Names the busy keys for all rules; by default those of the stored transactions.
+        traffic: Names the busy keys for all rules; by default those of the stored transactions,
+            whose ``outline`` is then kept for the first passes of the two pattern rules.
     """
 
     def __init__(
@@ -67,7 +68,8 @@ class Screening:
         self._tables = tables
         self._thresholds = thresholds
         self._traffic = traffic or tables.traffic
-        probes = [partial(Owners, tables), self._traffic.is_light]
+        probe = traffic.is_light if traffic else self._traffic.keep_outline
+        probes = [partial(Owners, tables), probe]
         self._owners, _ = concurrently(tables.cards.rows.sparkSession, probes)
 
     def invalid_documents(
@@ -123,6 +125,7 @@ class Screening:
             limits.probing_seconds,
             tie_break,
             self._traffic,
+            self._traffic.outline(transactions),
         )
         found, owners = self._with_owners(found)
         named = join_chain(found, owners.identity_links(backdate=False), how="left")

@@ -31,7 +31,7 @@ class AlertPropensity:
     def __init__(self, tables: Tables, folder: str):
         self._path = f"{folder}/model"
         transactions = tables.transactions.where("card_num IS NOT NULL")
-        hits = Screening(tables).multi_city(transactions).select("card_num", "trans_date")
+        hits = Screening(tables).multi_city(tables.transactions).select("card_num", "trans_date")
         located = with_city(transactions, tables.terminals, tables.traffic)
         uses = materialize(located.select("card_num", "trans_date", "city"))
         self._events = uses.withColumn("is_hit", F.lit(False)).unionByName(

@@ -17,13 +17,15 @@ from cardhouse.sources.workbooks import backdated_entries, read_blacklist
 def bad_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 1: successful operations made with an expired or blacklisted passport."""
     tables = Tables.in_folder(spark, data_dir)
-    return report_rows(Screening(tables).invalid_documents(tables.transactions, [BAD_PASSPORT]))
+    screening = Screening(tables, traffic=tables.traffic)
+    return report_rows(screening.invalid_documents(tables.transactions, [BAD_PASSPORT]))
 
 
 def expired_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 2: successful operations on an expired account or with an expired passport."""
     tables = Tables.in_folder(spark, data_dir)
-    return report_rows(Screening(tables).invalid_documents(tables.transactions, [EXPIRED_ACCOUNT]))
+    screening = Screening(tables, traffic=tables.traffic)
+    return report_rows(screening.invalid_documents(tables.transactions, [EXPIRED_ACCOUNT]))
 
 
 def multi_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class DocumentAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
-        self._screening = Screening(tables)
+        self._screening = Screening(tables, traffic=tables.traffic)
         self._path = f"{folder}/{self.output.name}"
 
     def results(self) -> DataFrame:
