@@ -1,6 +1,6 @@
 """An account's transactions as a sequence of attempts, and the probing for its balance in them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cardhouse.operators.history import History
 from cardhouse.operators.periods import join_at
 from cardhouse.operators.sequence import Skew, find_skew, in_slices, with_lags
 from cardhouse.operators.sieve import sift
-from cardhouse.operators.skew import Traffic
+from cardhouse.operators.skew import Traffic, code_of
 from cardhouse.runtime import materialize
 
 # A probe is this many rejects and a success, all in less than this time.
@@ -79,20 +79,19 @@ def probing_successes(
     within: int = PROBING_SECONDS,
     tie_break: Sequence[str] = (),
     traffic: Traffic | None = None,
-    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Successes that directly follow rejects with falling amounts, in under ``within`` seconds.
 
     Args:
         tie_break: Further sort columns, for callers that read more of a hit than the order fixes.
-        outline: The transactions' ``Traffic.outline``, to read the rejects from.
     """
     traffic = traffic or Traffic(transactions)
     skew = account_skew(traffic, cards, per=[day_of("trans_date")])
     if rejects and not traffic.is_light():
-        rejected = (transactions if outline is None else outline).where(IS_REJECT)
-        rejected = join_at(rejected, cards.coverage("account_num"), "card_num", traffic=traffic)
-        days = materialize(card_days(cards, reject_days(rejected, rejects, within)))
+        accounts = cards.coverage(code_of("account_num").alias("account_num")).coded()
+        rejected = traffic.outline(transactions).where(IS_REJECT)
+        rejected = join_at(rejected, accounts, "card_code", traffic=traffic)
+        days = materialize(card_days(cards, reject_days(rejected, rejects, within), code_of))
         transactions = on_card_days(transactions, days)
         cards = cards.narrowed(days.select("card_num"))
     attempts = with_account(transactions, cards, traffic)
@@ -122,9 +121,15 @@ def reject_days(
     )
 
 
-def card_days(cards: History, days: DataFrame) -> DataFrame:
-    """The ``reject_days`` of each account under every ``card_num`` that it has ever had."""
-    links = cards.rows.selectExpr("card_num", "account_num AS account")
+def card_days(cards: History, days: DataFrame, named: Callable[[str], Column] = F.col) -> DataFrame:
+    """The ``reject_days`` of each account under every ``card_num`` that it has ever had.
+
+    Args:
+        named: Gives an account column as the days have it, if not as it is.
+    """
+    days = materialize(days)
+    links = cards.rows.select("card_num", named("account_num").alias("account"))
+    links = sift(links, ["account"], days.select("account_num"))
     return links.join(days, F.expr("account <=> account_num")).select("card_num", "day")
 
 

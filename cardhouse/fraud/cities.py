@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from cardhouse.functions.outcomes import IS_SUCCESS
 from cardhouse.functions.time import HOUR, day_of, epoch_second, slot_of
 from cardhouse.operators.history import History
+from cardhouse.operators.joins import lookup_join
 from cardhouse.operators.periods import Periods, join_at
-from cardhouse.operators.sieve import sift
-from cardhouse.operators.skew import BusyKeys, Traffic
+from cardhouse.operators.sieve import sift, with_sole_label
+from cardhouse.operators.skew import BusyKeys, Traffic, code_of
 from cardhouse.operators.trailing import over_trailing_seconds
+from cardhouse.runtime import materialize
 
 # No holder can use a card in two cities within this time.
 TRAVEL_SECONDS = HOUR
@@ -57,16 +59,22 @@ def mixed_slots(
 ) -> DataFrame:
     """At least the ``slots_of`` the successes that see two cities in ``within`` seconds.
 
-    Most cards stay in one city, and three narrow columns are enough to rule those out.
+    Most cards stay in one city, and three numbers are enough to rule those out. Most terminals
+    stay in one city too, and their rows learn it without being shuffled.
     """
-    card, slot = _card_and_slot(within)
+    _, slot = _card_and_slot(within)
     _, last_slot = _card_and_slot(within, shift=within)
-    sightings = card_successes(traffic.outline(transactions)).select(card, "terminal", "trans_date")
+    places = cities.coded().transform(lambda rows: _number_cities(rows, cities.key))
+    labels = places.rows.select(places.key, "city_no").fillna(0, "city_no")
+    successes = traffic.outline(transactions).where(IS_SUCCESS).drop("oper_result").dropna()
+    sightings = with_sole_label(successes, "terminal_code", labels)
+    unplaced = sightings.where("city_no IS NULL").drop("city_no")
     return (
-        join_at(sightings, cities, "terminal", traffic=traffic)
-        .select("card", F.explode(F.sequence(slot, last_slot)).alias("slot"), "city")
-        .groupBy("card", "slot")
-        .agg(F.expr("min(city) < max(city) AS is_mixed"))
+        sightings.where("city_no IS NOT NULL")
+        .unionByName(join_at(unplaced, places, "terminal_code", traffic=traffic))
+        .withColumn("slot", F.explode(F.sequence(slot, last_slot)))
+        .groupBy(F.col("card_code").alias("card"), "slot")
+        .agg(F.expr("min(city_no) < max(city_no) AS is_mixed"))
         .where("is_mixed")
         .select("card", "slot")
     )
@@ -259,9 +267,17 @@ def _sightings(transactions: DataFrame, terminals: History, traffic: Traffic) ->
     return located.drop("oper_result", "terminal")
 
 
+def _number_cities(periods: DataFrame, key: str) -> DataFrame:
+    """Replace each ``city`` by a ``city_no`` of its own. The largest cities get the lowest."""
+    stored = materialize(periods)
+    by_size = stored.where("city IS NOT NULL").groupBy("city").count().sort(F.desc("count"), "city")
+    numbers = by_size.selectExpr("city", "monotonically_increasing_id() + 1 AS city_no")
+    return lookup_join(stored, materialize(numbers), ["city"], by=[key], how="left").drop("city")
+
+
 def _card_and_slot(within: int, shift: int = 0) -> list[Column]:
     slot = slot_of("trans_date", _WINDOWS_PER_SLOT * max(within, 1), shift)
-    return [F.hash("card_num").alias("card"), slot.alias("slot")]
+    return [code_of("card_num").alias("card"), slot.alias("slot")]
 
 
 def _by_second(group: list[str]) -> WindowSpec:

@@ -12,6 +12,7 @@ from cardhouse.functions.outcomes import IS_SUCCESS
 from cardhouse.functions.time import DAY, day_of, instant, midnight, seconds
 from cardhouse.operators.joins import spread_join
 from cardhouse.operators.periods import Periods, intersect, join_at
+from cardhouse.operators.sieve import sift
 from cardhouse.runtime import materialize
 from cardhouse.sources.tables import Tables
 
@@ -83,21 +84,26 @@ def top_terminals(hits: DataFrame, tables: Tables, per_city: int) -> DataFrame:
         .agg(F.greatest(*(F.expr(f"count_if(event_type = '{rule}')") for rule in RULES)).alias("n"))
         .selectExpr("terminal", "trans_date", "n AS n_reported", "n * amt AS reported_amt")
     )
-    successes = tables.transactions.where(IS_SUCCESS)
-    successes = successes.selectExpr("terminal", "trans_date", "1 AS success")
-    both = reported.unionByName(successes, allowMissingColumns=True)
     ranking = Window.partitionBy("city").orderBy(F.desc("n_reported"), "terminal")
-    return (
-        with_city(both, tables.terminals, tables.traffic)
+    leaders = materialize(
+        with_city(reported, tables.terminals, tables.traffic)
         .groupBy("city", "terminal")
         .agg(
             F.sum("n_reported").alias("n_reported"),
             F.sum("reported_amt").cast("decimal(17,2)").alias("reported_amt"),
-            F.count("success").alias("n_success"),
         )
         .where("city IS NOT NULL AND n_reported > 0")
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= per_city)
+    )
+    # The ranking does not depend on the successes, so only the leaders' need to be counted.
+    ranked = leaders.select("terminal")
+    successes = tables.transactions.where(IS_SUCCESS).select("terminal", "trans_date")
+    successes, terminals = sift(successes, ["terminal"], ranked), tables.terminals.narrowed(ranked)
+    counts = with_city(successes, terminals, tables.traffic).groupBy("city", "terminal").count()
+    return (
+        leaders.join(counts, ["city", "terminal"], "left")
+        .withColumn("n_success", F.coalesce("count", F.lit(0)))
         .select("city", "position", "terminal", "n_reported", "reported_amt", "n_success")
     )
 

@@ -125,7 +125,6 @@ class Screening:
             limits.probing_seconds,
             tie_break,
             self._traffic,
-            self._traffic.outline(transactions),
         )
         found, owners = self._with_owners(found)
         named = join_chain(found, owners.identity_links(backdate=False), how="left")
