@@ -10,9 +10,9 @@ from cardhouse.fraud.owners import Owners, blocked_passports
 from cardhouse.fraud.rules import RULES
 from cardhouse.functions.outcomes import IS_SUCCESS
 from cardhouse.functions.time import DAY, day_of, instant, midnight, seconds
-from cardhouse.operators.joins import spread_join
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.operators.sieve import sift
+from cardhouse.operators.skew import Traffic, salted
 from cardhouse.runtime import materialize
 from cardhouse.sources.tables import Tables
 
@@ -62,8 +62,9 @@ def cases(hits: DataFrame) -> DataFrame:
         .withColumn("opens", F.when(follows_on, None).otherwise(F.col("first_hit")))
         .select("passport", "day", F.max("opens").over(by_day).alias("opened_at"))
     )
+    named, case_of_day = salted(named, case_of_day, "passport", Traffic(named))
     return (
-        spread_join(named, case_of_day, ["passport", "day"], by=["trans_date", "trans_id"])
+        named.join(case_of_day, ["passport", "day", "salt"])
         .groupBy("passport", "opened_at")
         .agg(
             F.max("trans_date").alias("last_hit_at"),
