@@ -269,10 +269,9 @@ def _sightings(transactions: DataFrame, terminals: History, traffic: Traffic) ->
 
 def _number_cities(periods: DataFrame, key: str) -> DataFrame:
     """Replace each ``city`` by a ``city_no`` of its own. The largest cities get the lowest."""
-    stored = materialize(periods)
-    by_size = stored.where("city IS NOT NULL").groupBy("city").count().sort(F.desc("count"), "city")
+    by_size = periods.select("city").dropna().groupBy("city").count().sort(F.desc("count"), "city")
     numbers = by_size.selectExpr("city", "monotonically_increasing_id() + 1 AS city_no")
-    return lookup_join(stored, materialize(numbers), ["city"], by=[key], how="left").drop("city")
+    return lookup_join(periods, materialize(numbers), ["city"], by=[key], how="left").drop("city")
 
 
 def _card_and_slot(within: int, shift: int = 0) -> list[Column]:
