@@ -79,17 +79,19 @@ def probing_successes(
     within: int = PROBING_SECONDS,
     tie_break: Sequence[str] = (),
     traffic: Traffic | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Successes that directly follow rejects with falling amounts, in under ``within`` seconds.
 
     Args:
         tie_break: Further sort columns, for callers that read more of a hit than the order fixes.
+        outline: The transactions' ``Traffic.outline``, to read the rejects from.
     """
     traffic = traffic or Traffic(transactions)
     skew = account_skew(traffic, cards, per=[day_of("trans_date")])
     if rejects and not traffic.is_light():
         accounts = cards.coverage(code_of("account_num").alias("account_num")).coded()
-        rejected = traffic.outline(transactions).where(IS_REJECT)
+        rejected = (traffic.outline(transactions) if outline is None else outline).where(IS_REJECT)
         rejected = join_at(rejected, accounts, "card_code", traffic=traffic)
         days = materialize(card_days(cards, reject_days(rejected, rejects, within), code_of))
         transactions = on_card_days(transactions, days)
