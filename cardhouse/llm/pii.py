@@ -65,7 +65,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with each span of ``find_personal_data`` replaced by a mark like ``[EMAIL]``.
 
     Overlapping spans become one mark, named after the first. A null text stays null. The texts are
-    scanned once for training and once to rewrite them, and are never shuffled.
+    scanned once for training and once to rewrite them, and are never shuffled. Only those that
+    change come back from Python.
     """
     candidates = in_small_batches(docs).select(_candidates().alias("spans"))
     model = train_span_model(*_count_profiles(candidates))
@@ -76,20 +77,21 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     def redact(texts: pa.Array) -> pa.Array:
         return map_chunks(redact_chunk, texts)
 
-    redacted = F.arrow_udf(redact, "string")(F.make_valid_utf8("text"))
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
+    text = F.make_valid_utf8("text")
+    return docs.withColumn("text", F.coalesce(F.arrow_udf(redact, "string")(text), text))
 
 
-def _redact(text: str, model: SpanModel) -> str:
+def _redact(text: str, model: SpanModel) -> str | None:
+    """The text with its marks, or None if it has nothing to hide."""
     if not (spans := find_candidates(text)):
-        return text
+        return None
     parts, done = [], 0
     for span, personal in zip(spans, model.is_personal(np.array([*map(profile_of, spans)]))):
         if span.base or personal:
             if span.start >= done:
                 parts += text[done : span.start], f"[{span.kind.upper()}]"
             done = max(done, span.end)
-    return "".join(parts) + text[done:]
+    return "".join(parts) + text[done:] if parts else None
 
 
 def profile_of(span: Candidate) -> int:

@@ -14,3 +14,14 @@ def test_a_session_keeps_its_own_choices(spark):
     in_small_batches(session.range(1))
     assert session.conf.get(batch_bytes) == "16m"
     assert session.conf.get(vectored, None) is None
+
+
+def test_a_scan_decodes_few_texts_at_a_time(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "texts")
+    texts = session.range(4_096, numPartitions=1).selectExpr("repeat(string(id), 100) AS text")
+    texts.write.parquet(folder)
+    docs = in_small_batches(session.read.parquet(folder))
+
+    assert docs.collect() == texts.collect()
+    scan = docs._jdf.queryExecution().executedPlan().child()
+    assert scan.metrics().apply("numInputBatches").value() >= 32

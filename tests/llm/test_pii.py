@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardhouse.llm import queries
+from cardhouse.llm.batches import map_chunks
 from cardhouse.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data
 from cardhouse.llm.pii_labelers import find_candidates
 from tests.llm.support import ODD_TEXTS, bag, documents, prose
@@ -116,3 +117,18 @@ def test_training_scans_each_text_once(spark, monkeypatch):
     # The addresses are made up for the test.
     redact_personal_data(documents(spark, [(n, f"write to jo{n}@example.org") for n in range(6)]))
     assert scans.value == 6
+
+
+def test_only_changed_texts_come_back_from_python(spark, monkeypatch):
+    returned = spark.sparkContext.accumulator(0)
+
+    def counted(function, texts):
+        results = map_chunks(function, texts)
+        returned.add(len(results) - results.null_count)
+        return results
+
+    monkeypatch.setattr("cardhouse.llm.pii.map_chunks", counted)
+    rows = list(enumerate([*REDACTIONS, *HARMLESS]))
+    redacted = redact_personal_data(documents(spark, rows)).select("doc_id", "text")
+    assert bag(redacted) == bag((n, REDACTIONS.get(text, text)) for n, text in rows)
+    assert returned.value == len(REDACTIONS)
