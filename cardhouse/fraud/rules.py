@@ -8,7 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.fraud.attempts import PROBING_REJECTS, PROBING_SECONDS, probing_successes
+from cardhouse.fraud.attempts import (
+    ATTEMPT_ORDER,
+    PROBING_REJECTS,
+    PROBING_SECONDS,
+    probing_successes,
+)
 from cardhouse.fraud.cities import (
     TRAVEL_SECONDS,
     card_moves,
@@ -54,19 +59,26 @@ class Thresholds:
 class Screening:
     """Applies the rules to transactions, against one state of the histories and the blacklist.
 
-    Every rule returns *hits*: the transaction's columns with ``passport``, ``fio``, ``phone`` and
-    the rule's ``event_type``, once for each transaction row that breaks it.
+    Every rule returns *hits*: the transaction's ``columns`` with ``passport``, ``fio``, ``phone``
+    and the rule's ``event_type``, once for each transaction row that breaks it.
 
     Args:
         traffic: Names the busy keys for all rules; by default those of the stored transactions,
             whose ``outline`` is then kept for the first passes of the two pattern rules.
+        columns: What a hit keeps of its transaction. The pattern rules store their rows on the
+            way, so a later ``select`` would not keep the other columns out of their shuffles.
     """
 
     def __init__(
-        self, tables: Tables, thresholds: Thresholds = Thresholds(), traffic: Traffic | None = None
+        self,
+        tables: Tables,
+        thresholds: Thresholds = Thresholds(),
+        traffic: Traffic | None = None,
+        columns: Sequence[str] = tuple(TRANSACTION),
     ):
         self._tables = tables
         self._thresholds = thresholds
+        self._columns = columns
         self._traffic = traffic or tables.traffic
         probe = traffic.is_light if traffic else self._traffic.keep_outline
         probes = [partial(Owners, tables), probe]
@@ -97,7 +109,7 @@ class Screening:
         stored = Periods(materialize(suspects), "card_num", any(part.crowded for part in periods))
         successes = suspect_successes(transactions, stored.rows, self._traffic)
         hits = join_at(successes, stored, "card_num", traffic=self._traffic)
-        return _hits(hits, F.col("event_type"))
+        return self._hits(hits, F.col("event_type"))
 
     def multi_city(self, transactions: DataFrame, slots: DataFrame | None = None) -> DataFrame:
         """Successes on a card that has been used in two cities within the travel time.
@@ -111,16 +123,17 @@ class Screening:
             slots = mixed_slots(transactions, city_timeline(terminals), within, self._traffic)
         if slots is not None:
             transactions = near_slots(transactions, slots, within)
-        moves = card_moves(transactions.select(*TRANSACTION), terminals, within, self._traffic)
-        found, owners = self._with_owners(moves.where("city_changed").select(*TRANSACTION))
+        sightings = self._narrowed(transactions, "oper_result", "terminal")
+        moves = card_moves(sightings, terminals, within, self._traffic)
+        found, owners = self._with_owners(self._narrowed(moves.where("city_changed")))
         links = {"card_num": owners.issued_card} | owners.identity_links(backdate=True)
-        return _hits(join_chain(found, links, traffic=self._traffic), F.lit(MULTI_CITY))
+        return self._hits(join_chain(found, links, traffic=self._traffic), F.lit(MULTI_CITY))
 
     def amount_probing(self, transactions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """Successes that end a run of falling rejects on an account, with or without a client."""
         limits = self._thresholds
         found = probing_successes(
-            transactions.select(*TRANSACTION),
+            self._narrowed(transactions, *ATTEMPT_ORDER, *tie_break),
             self._tables.cards,
             limits.probing_rejects,
             limits.probing_seconds,
@@ -128,9 +141,9 @@ class Screening:
             self._traffic,
             self._traffic.outline(transactions),
         )
-        found, owners = self._with_owners(found)
+        found, owners = self._with_owners(self._narrowed(found, "account_num"))
         named = join_chain(found, owners.identity_links(backdate=False), how="left")
-        return _hits(named, F.lit(AMOUNT_PROBING))
+        return self._hits(named, F.lit(AMOUNT_PROBING))
 
     def all_hits(
         self, transactions: DataFrame, tie_break: Sequence[str] = (), slots: DataFrame | None = None
@@ -164,6 +177,13 @@ class Screening:
             self._owners.store()
         return union_all(concurrently(self._tables.cards.rows.sparkSession, rules))
 
+    def _narrowed(self, rows: DataFrame, *needed: str) -> DataFrame:
+        """The card, the time, what a hit keeps, and the columns ``needed`` by the next step."""
+        return rows.select(*dict.fromkeys([*self._columns, "card_num", "trans_date", *needed]))
+
+    def _hits(self, rows: DataFrame, rule: Column) -> DataFrame:
+        return rows.select(*self._columns, "passport", "fio", "phone", rule.alias("event_type"))
+
     def _with_owners(self, found: DataFrame) -> tuple[DataFrame, Owners]:
         """The rows and the timelines that name them; in heavy traffic, only their cards'."""
         if self._traffic.is_light():
@@ -206,10 +226,6 @@ def suspect_successes(transactions: DataFrame, suspects: DataFrame, traffic: Tra
     return sift(successes, ["card_num"], suspects.select("card_num"))
 
 
-def _hits(rows: DataFrame, event_type: Column) -> DataFrame:
-    return rows.select(*TRANSACTION, "passport", "fio", "phone", event_type.alias("event_type"))
-
-
 def report_rows(hits: DataFrame, *extra: str | Column) -> DataFrame:
     """Hits with the columns of the report, followed by any ``extra`` ones."""
     return hits.withColumn("event_dt", F.col("trans_date")).select(*HIT, *extra)

@@ -46,7 +46,8 @@ def hits_of_night(
 def rebuild_report(warehouse: Warehouse, thresholds: Thresholds = Thresholds()) -> None:
     """Replace the whole report in one job. Readers keep the old one until the new is complete."""
     tables = warehouse.tables()
-    hits = Screening(tables, thresholds).all_hits(tables.transactions)
+    screening = Screening(tables, thresholds, columns=["trans_id", "trans_date", "batch_date"])
+    hits = screening.all_hits(tables.transactions)
     by_arrival = F.col("event_type").isin(*DOCUMENT_RULES)
     night = F.when(by_arrival, midnight("batch_date")).otherwise(midnight("trans_date"))
     warehouse[REPORT].replace(report_rows(hits, night.alias("report_dt")))

@@ -84,13 +84,15 @@ def report_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, people and hit rate for each day and rule."""
     tables = Tables.in_folder(spark, data_dir)
-    return desk.daily_summary(Screening(tables).all_hits(tables.transactions), tables.transactions)
+    hits = Screening(tables, columns=["trans_date"]).all_hits(tables.transactions)
+    return desk.daily_summary(hits, tables.transactions)
 
 
 def cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits bundled into cases, so that an investigator calls each person once per episode."""
     tables = Tables.in_folder(spark, data_dir)
-    return desk.cases(Screening(tables).all_hits(tables.transactions))
+    screening = Screening(tables, columns=["trans_id", "trans_date"])
+    return desk.cases(screening.all_hits(tables.transactions))
 
 
 def top_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> DataFrame:
@@ -103,7 +105,7 @@ def top_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> Dat
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts of each rule the desk confirmed, and how much confirmed fraud each misses."""
     tables = Tables.in_folder(spark, data_dir)
-    hits = Screening(tables).all_hits(tables.transactions)
+    hits = Screening(tables, columns=["trans_id"]).all_hits(tables.transactions)
     return desk.scorecard(hits, tables.transactions, tables.read(FRAUD_LABELS))
 
 
