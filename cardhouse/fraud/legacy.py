@@ -6,7 +6,7 @@ expiry dates and repeat a hit for each version and blacklist entry. New reports
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.fraud import rules
@@ -30,10 +30,10 @@ from cardhouse.fraud.cities import (
     slots_of,
     with_move_span,
 )
-from cardhouse.fraud.owners import identity
+from cardhouse.fraud.owners import Owners, identity
 from cardhouse.functions.outcomes import IS_REJECT
 from cardhouse.functions.time import day_of, midnight
-from cardhouse.operators.days import daily_working_sets
+from cardhouse.operators.days import daily_working_sets, day_bounds, latest_time
 from cardhouse.operators.history import NOT_DELETED
 from cardhouse.operators.periods import Periods, intersect, join_at
 from cardhouse.operators.rows import union_all
@@ -45,35 +45,34 @@ from cardhouse.runtime import concurrently, materialize
 from cardhouse.sources.tables import Tables
 
 
-def bad_passport(tables: Tables) -> DataFrame:
+def bad_passport(tables: Tables, shortlist: rules.Shortlist | None = None) -> DataFrame:
     """Successes on a card that at any time belonged to an expired or blacklisted passport."""
+    transactions, owners, latest = _under_suspicion(tables, shortlist)
     entries = tables.blacklist.selectExpr("passport_num AS passport", "entry_dt")
-    holders = _all_holders(tables).join(entries, "passport", "left")
-    expired = _expired(tables, holders, "least(passport_valid_to, entry_dt)")
-    cards = tables.cards.rows.where(NOT_DELETED).select("card_num", "account_num")
+    holders = _all_holders(owners).join(entries, "passport", "left")
+    expired = _expired(holders, "least(passport_valid_to, entry_dt)", latest)
+    cards = owners.cards.rows.where(NOT_DELETED).select("card_num", "account_num")
     suspects = materialize(cards.join(expired, "account_num"))
-    successes = rules.suspect_successes(tables.transactions, suspects, tables.traffic)
+    successes = rules.suspect_successes(transactions, suspects, tables.traffic)
     hits = salted_join(successes, suspects, "card_num", tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.BAD_PASSPORT)
 
 
-def expired_account(tables: Tables) -> DataFrame:
+def expired_account(tables: Tables, shortlist: rules.Shortlist | None = None) -> DataFrame:
     """Successes on an account of which any version, or any passport of any holder, has expired."""
+    transactions, owners, latest = _under_suspicion(tables, shortlist)
     entries = tables.blacklist.selectExpr("passport_num AS passport")
-    expired = _expired(tables, _all_holders(tables), "least(passport_valid_to, valid_to)")
-    suspects = _cards_with(tables, expired.join(entries, "passport", "left")).transform(materialize)
-    successes = rules.suspect_successes(tables.transactions, suspects.rows, tables.traffic)
+    expired = _expired(_all_holders(owners), "least(passport_valid_to, valid_to)", latest)
+    suspects = _cards_with(owners, expired.join(entries, "passport", "left")).transform(materialize)
+    successes = rules.suspect_successes(transactions, suspects.rows, tables.traffic)
     hits = join_at(successes, suspects, "card_num", traffic=tables.traffic)
     return _report(hits.where("expiry <= trans_date"), rules.EXPIRED_ACCOUNT)
 
 
-def multi_city(tables: Tables, slots: DataFrame | None = None) -> DataFrame:
+def multi_city(tables: Tables, shortlist: rules.Shortlist | None = None) -> DataFrame:
     """Every row of a ``trans_id`` whose successes of one day saw two cities within the hour.
 
     A success without a card shows no city.
-
-    Args:
-        slots: The ``mixed_slots`` by all versions of a terminal, if the caller has them already.
     """
 
     def measure(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -83,11 +82,10 @@ def multi_city(tables: Tables, slots: DataFrame | None = None) -> DataFrame:
         return with_move_span(rows, group).withColumn("recent_city", recent)
 
     transactions, traffic = tables.transactions, tables.traffic
-    successes = card_successes(transactions)
-    if not traffic.is_light():
-        mixed = _mixed_slots(tables) if slots is None else slots
-        pooled = slots_of(_sharing_an_id(successes), TRAVEL_SECONDS)
-        successes = near_slots(successes, mixed.union(pooled), TRAVEL_SECONDS)
+    if shortlist:
+        successes = shortlist.sightings
+    else:
+        successes = _sightings(tables, None if traffic.is_light() else _mixed_slots(tables))
     located = join_at(successes, _all_cities(tables), "terminal", how="left", traffic=traffic)
     located = located.select("trans_id", "trans_date", "card_num", "city")
     moves = over_trailing_seconds(
@@ -108,10 +106,14 @@ def multi_city(tables: Tables, slots: DataFrame | None = None) -> DataFrame:
     return _report(hits, rules.MULTI_CITY, "report_dt")
 
 
-def amount_probing(tables: Tables) -> DataFrame:
-    """Probing within each day's working set, with the owners of that day's midnight."""
+def amount_probing(tables: Tables, bounds: DataFrame | None = None) -> DataFrame:
+    """Probing within each day's working set, with the owners of that day's midnight.
+
+    Args:
+        bounds: The ``day_bounds`` of the transactions, if the caller has stored them already.
+    """
     transactions, cards = tables.transactions, tables.cards.versions("account_num")
-    days = daily_working_sets(transactions, PROBING_SECONDS)
+    days = daily_working_sets(transactions, PROBING_SECONDS, bounds)
     days = days.withColumn("report_dt", midnight("day"))
     owned = partial(join_at, periods=cards, on="card_num", at="report_dt", traffic=tables.traffic)
     if not tables.traffic.is_light():
@@ -134,11 +136,13 @@ def amount_probing(tables: Tables) -> DataFrame:
 
 def parity(tables: Tables) -> DataFrame:
     """The rules and transaction ids for which the legacy joins give another number of hits."""
-    # A terminal's winning version is one of all its versions, so these slots serve both sides.
-    slots = None if tables.traffic.is_light() else materialize(_mixed_slots(tables))
-    jobs = [partial(rules.Screening(tables).all_hits, tables.transactions, slots=slots)]
-    for rule in (bad_passport, expired_account, partial(multi_city, slots=slots), amount_probing):
-        jobs.append(partial(rule, tables))
+    screening = rules.Screening(tables, traffic=tables.traffic, columns=["trans_id"])
+    bounds = materialize(day_bounds(tables.transactions))
+    shortlist = _shortlist(tables, screening, latest_time(bounds, "day_last"))
+    jobs = [partial(screening.all_hits, tables.transactions, shortlist=shortlist)]
+    for rule in (bad_passport, expired_account, multi_city):
+        jobs.append(partial(rule, tables, shortlist))
+    jobs.append(partial(amount_probing, tables, bounds))
     current, *issued = concurrently(tables.transactions.sparkSession, jobs)
     marked = [current.selectExpr("event_type", "trans_id", "false AS is_legacy")]
     marked += [hits.selectExpr("event_type", "trans_id", "true AS is_legacy") for hits in issued]
@@ -153,6 +157,37 @@ def parity(tables: Tables) -> DataFrame:
     )
 
 
+def _shortlist(tables: Tables, screening: rules.Screening, latest: Column) -> rules.Shortlist:
+    """Pick rows once for both sides. A winning version is one of all, so none of them is lost."""
+    transactions, traffic = tables.transactions, tables.traffic
+    owners = screening.suspect_owners(latest)
+    successes = rules.suspect_successes(transactions, owners.cards.rows, traffic)
+    if traffic.is_light():
+        return rules.Shortlist(latest, owners, successes, None, _sightings(tables, None))
+    slots, kept = materialize(_mixed_slots(tables)), ["trans_id", "trans_date", "card_num"]
+    successes = materialize(successes.select(*kept, "oper_result"))
+    sightings = materialize(_sightings(tables, slots).select(*kept, "oper_result", "terminal"))
+    return rules.Shortlist(latest, owners, successes, slots, sightings)
+
+
+def _under_suspicion(
+    tables: Tables, shortlist: rules.Shortlist | None
+) -> tuple[DataFrame, Tables | Owners, Column]:
+    """The transactions and histories that a rule on documents reads, and the latest time."""
+    if shortlist:
+        return shortlist.successes, shortlist.owners, shortlist.latest
+    return tables.transactions, tables, latest_time(tables.transactions)
+
+
+def _sightings(tables: Tables, mixed: DataFrame | None) -> DataFrame:
+    """The card successes; given the mixed slots, those near them or near a repeated id."""
+    successes = card_successes(tables.transactions)
+    if mixed is None:
+        return successes
+    pooled = slots_of(_sharing_an_id(successes), TRAVEL_SECONDS)
+    return near_slots(successes, mixed.union(pooled), TRAVEL_SECONDS)
+
+
 def _all_cities(tables: Tables) -> Periods:
     return tables.terminals.versions(F.expr("terminal_city AS city"), deleted=False)
 
@@ -168,25 +203,24 @@ def _sharing_an_id(transactions: DataFrame) -> DataFrame:
     return sift(transactions, id_and_day, repeated.drop("count"))
 
 
-def _all_holders(tables: Tables) -> DataFrame:
+def _all_holders(owners: Tables | Owners) -> DataFrame:
     """Every account version that is not deleted, with every version of its client."""
-    accounts = tables.accounts.rows.where(NOT_DELETED).select("account_num", "valid_to", "client")
-    clients = tables.clients.rows.select(
+    accounts = owners.accounts.rows.where(NOT_DELETED).select("account_num", "valid_to", "client")
+    clients = owners.clients.rows.select(
         F.expr("client_id AS client"), *identity(), "passport_valid_to"
     )
     return accounts.join(clients, "client")
 
 
-def _expired(tables: Tables, holders: DataFrame, expiry: str) -> DataFrame:
+def _expired(holders: DataFrame, expiry: str, latest: Column) -> DataFrame:
     """The holders whose ``expiry`` is early enough for some transaction to come after it."""
-    latest = tables.transactions.select(F.max("trans_date")).scalar()
     return holders.selectExpr(
         "account_num", "passport", "fio", "phone", f"CAST({expiry} AS TIMESTAMP_NTZ) AS expiry"
     ).where(F.col("expiry") <= latest)
 
 
-def _cards_with(tables: Tables, holders: DataFrame) -> Periods:
-    cards = tables.cards.versions("account_num", deleted=False)
+def _cards_with(owners: Tables | Owners, holders: DataFrame) -> Periods:
+    cards = owners.cards.versions("account_num", deleted=False)
     return cards.transform(lambda rows: rows.join(holders, "account_num"))
 
 

@@ -24,7 +24,7 @@ class Owners:
     """The timelines that lead from a card through its account to a client."""
 
     def __init__(self, tables: Tables):
-        self._cards, self._accounts, self._clients = tables.cards, tables.accounts, tables.clients
+        self.cards, self.accounts, self.clients = tables.cards, tables.accounts, tables.clients
         self._spark = tables.cards.rows.sparkSession
         # Every timeline needs this answer, and it is quicker to get the three at once.
         concurrently(self._spark, (history.is_crowded for history in self._histories))
@@ -32,53 +32,53 @@ class Owners:
     def store(self) -> None:
         """Work out all timelines once, side by side, for a job that applies several rules."""
         jobs = [history.store_timeline for history in self._histories]
-        jobs.append(partial(self._cards.store_timeline, deleted=False))
+        jobs.append(partial(self.cards.store_timeline, deleted=False))
         concurrently(self._spark, jobs)
 
     def of_cards(self, rows: DataFrame) -> "Owners":
         """Timelines that are whole for the ``card_num`` of these rows. Others may have gaps."""
         part = copy(self)
-        part._cards = self._cards.narrowed(rows.select("card_num"))
-        part._accounts = self._accounts.narrowed(part._cards.rows.select("account_num"))
-        part._clients = self._clients.narrowed(part._accounts.rows.select("client"))
+        part.cards = self.cards.narrowed(rows.select("card_num")).copied()
+        part.accounts = self.accounts.narrowed(part.cards.rows.select("account_num")).copied()
+        part.clients = self.clients.narrowed(part.accounts.rows.select("client"))
         return part
 
     def of_suspects(self, blacklist: DataFrame, until: Column) -> "Owners":
         """``of_cards`` that ever led to a listed passport, or to an expiry up to that time."""
-        clients, accounts = self._clients.rows, self._accounts.rows
+        clients, accounts = self.clients.rows, self.accounts.rows
         listed = sift(clients, ["passport_num"], blacklist.select("passport_num"))
         people = listed.union(clients.where(midnight("passport_valid_to") <= until))
         held = sift(accounts, ["client"], people.select("client_id"))
         suspects = held.union(accounts.where(midnight("valid_to") <= until)).select("account_num")
-        return self.of_cards(sift(self._cards.rows, ["account_num"], suspects))
+        return self.of_cards(sift(self.cards.rows, ["account_num"], suspects))
 
     @property
     def any_card(self) -> Periods:
         """A card's account, also while it is deleted and before its first version."""
-        return self._cards.timeline("account_num", backdate=True)
+        return self.cards.timeline("account_num", backdate=True)
 
     @property
     def issued_card(self) -> Periods:
         """A card's account while the card exists."""
-        return self._cards.timeline("account_num", deleted=False)
+        return self.cards.timeline("account_num", deleted=False)
 
     @property
     def holder(self) -> Periods:
         """An account's client and their expiry dates. First versions also cover earlier times."""
-        accounts = self._accounts.timeline("client", "valid_to", backdate=True)
-        clients = self._clients.timeline(*identity(), "passport_valid_to", backdate=True)
+        accounts = self.accounts.timeline("client", "valid_to", backdate=True)
+        clients = self.clients.timeline(*identity(), "passport_valid_to", backdate=True)
         return intersect(accounts, clients, "client")
 
     def identity_links(self, *, backdate: bool) -> dict[str, Periods]:
         """The links from an account to its client's ``identity``, for ``join_chain``."""
         return {
-            "account_num": self._accounts.timeline("client", backdate=backdate),
-            "client": self._clients.timeline(*identity(), backdate=backdate),
+            "account_num": self.accounts.timeline("client", backdate=backdate),
+            "client": self.clients.timeline(*identity(), backdate=backdate),
         }
 
     @property
     def _histories(self) -> tuple[History, ...]:
-        return self._cards, self._accounts, self._clients
+        return self.cards, self.accounts, self.clients
 
 
 def blocked_passports(blacklist: DataFrame) -> DataFrame:

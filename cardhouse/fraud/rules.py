@@ -23,7 +23,7 @@ from cardhouse.fraud.cities import (
     near_slots,
 )
 from cardhouse.fraud.owners import Owners, blocked_passports
-from cardhouse.operators.days import on_days
+from cardhouse.operators.days import latest_time, on_days
 from cardhouse.operators.periods import Periods, intersect, join_at, join_chain
 from cardhouse.operators.rows import union_all
 from cardhouse.operators.sieve import sift
@@ -41,6 +41,9 @@ AMOUNT_PROBING = "4"
 DOCUMENT_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT)
 RULES = (*DOCUMENT_RULES, MULTI_CITY, AMOUNT_PROBING)
 
+# The date that each rule on documents tests beside the passport's expiry.
+_TESTED_DATE = {BAD_PASSPORT: "blocked_from", EXPIRED_ACCOUNT: "valid_to"}
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -56,6 +59,25 @@ class Thresholds:
         return max(self.travel_seconds, self.probing_seconds)
 
 
+@dataclass(frozen=True)
+class Shortlist:
+    """The rows that the rules on documents and on cities need, for several versions of those rules.
+
+    Attributes:
+        latest: The time of the last transaction.
+        owners: Histories that are whole for each card with a suspect document up to that time.
+        successes: At least the successes on those cards.
+        slots: At least the ``mixed_slots``; None in light traffic.
+        sightings: At least the successes ``near_slots``.
+    """
+
+    latest: Column
+    owners: Owners
+    successes: DataFrame
+    slots: DataFrame | None
+    sightings: DataFrame
+
+
 class Screening:
     """Applies the rules to transactions, against one state of the histories and the blacklist.
 
@@ -84,8 +106,17 @@ class Screening:
         probes = [partial(Owners, tables), probe]
         self._owners, _ = concurrently(tables.cards.rows.sparkSession, probes)
 
+    def suspect_owners(self, latest: Column) -> Owners:
+        """At least the ``Owners.of_suspects`` up to a time; in heavy traffic, few others."""
+        if self._traffic.is_light():
+            return self._owners
+        return self._owners.of_suspects(self._tables.blacklist, latest)
+
     def invalid_documents(
-        self, transactions: DataFrame, rules: Sequence[str] = DOCUMENT_RULES
+        self,
+        transactions: DataFrame,
+        rules: Sequence[str] = DOCUMENT_RULES,
+        shortlist: Shortlist | None = None,
     ) -> DataFrame:
         """Successes with a bad passport, or on an expired account. Works on a stream too.
 
@@ -95,14 +126,19 @@ class Screening:
         The expiry day itself counts as expired. The periods in which each card is suspect are
         worked out on the histories alone, and the transactions meet them in a single join.
         """
-        owners, latest = self._owners, None
-        if not transactions.isStreaming:
-            latest = transactions.select(F.max("trans_date")).scalar()
-            if not self._traffic.is_light():
-                owners = owners.of_suspects(self._tables.blacklist, latest)
+        if unknown := [rule for rule in rules if rule not in DOCUMENT_RULES]:
+            raise ValueError(f"Not a rule on documents: {unknown[0]!r}")
+        if shortlist:
+            transactions, owners, latest = shortlist.successes, shortlist.owners, shortlist.latest
+        elif transactions.isStreaming:
+            owners, latest = self._owners, None
+        else:
+            latest = latest_time(transactions)
+            owners = self.suspect_owners(latest)
         if len(rules) > 1:
             owners.store()
-        periods = [self._suspect_periods(owners, rule) for rule in rules]
+        holders = self._expiring_holders(owners, rules, latest)
+        periods = [self._suspect_periods(owners, holders, rule) for rule in rules]
         suspects = union_all(part.rows for part in periods)
         if latest is not None:
             suspects = suspects.where(F.col("valid_from") <= latest)
@@ -146,12 +182,16 @@ class Screening:
         return self._hits(named, F.lit(AMOUNT_PROBING))
 
     def all_hits(
-        self, transactions: DataFrame, tie_break: Sequence[str] = (), slots: DataFrame | None = None
+        self,
+        transactions: DataFrame,
+        tie_break: Sequence[str] = (),
+        shortlist: Shortlist | None = None,
     ) -> DataFrame:
         """The hits of all four rules, with the arguments of the single ones."""
+        sightings = shortlist.sightings if shortlist else transactions
         return self._together(
-            lambda: self.invalid_documents(transactions),
-            lambda: self.multi_city(transactions, slots),
+            lambda: self.invalid_documents(transactions, shortlist=shortlist),
+            lambda: self.multi_city(sightings, shortlist.slots if shortlist else None),
             lambda: self.amount_probing(transactions, tie_break),
         )
 
@@ -191,20 +231,24 @@ class Screening:
         stored = materialize(found)
         return stored, self._owners.of_cards(stored)
 
-    def _suspect_periods(self, owners: Owners, rule: str) -> Periods:
+    def _expiring_holders(
+        self, owners: Owners, rules: Sequence[str], latest: Column | None
+    ) -> Periods:
+        """The holders who break any of the rules by the ``latest`` time, joined once for all."""
         holders = owners.holder
-        if rule == BAD_PASSPORT:
+        if BAD_PASSPORT in rules:
             blocked = blocked_passports(self._tables.blacklist)
             same_passport = F.expr("passport = passport_num")
             holders = holders.transform(lambda rows: rows.join(blocked, same_passport, "left"))
-            cards, other_date = owners.any_card, "blocked_from"
-        elif rule == EXPIRED_ACCOUNT:
-            cards, other_date = owners.issued_card, "valid_to"
-        else:
-            raise ValueError(f"Not a rule on documents: {rule!r}")
+        until = F.col("valid_until") if latest is None else F.least("valid_until", latest)
+        holders = holders.transform(lambda rows: rows.where(F.expr(_expiry(rules)) <= until))
+        return holders.transform(materialize) if len(rules) > 1 else holders
+
+    def _suspect_periods(self, owners: Owners, holders: Periods, rule: str) -> Periods:
+        cards = owners.any_card if rule == BAD_PASSPORT else owners.issued_card
 
         def from_expiry(rows: DataFrame) -> DataFrame:
-            expiry = f"CAST(least(passport_valid_to, {other_date}) AS TIMESTAMP_NTZ)"
+            expiry = _expiry([rule])
             return rows.where(f"{expiry} <= valid_until").selectExpr(
                 "account_num",
                 "passport",
@@ -229,3 +273,9 @@ def suspect_successes(transactions: DataFrame, suspects: DataFrame, traffic: Tra
 def report_rows(hits: DataFrame, *extra: str | Column) -> DataFrame:
     """Hits with the columns of the report, followed by any ``extra`` ones."""
     return hits.withColumn("event_dt", F.col("trans_date")).select(*HIT, *extra)
+
+
+def _expiry(rules: Sequence[str]) -> str:
+    """SQL for the time from which a holder breaks any of these rules on documents."""
+    dates = ", ".join(_TESTED_DATE[rule] for rule in rules)
+    return f"CAST(least(passport_valid_to, {dates}) AS TIMESTAMP_NTZ)"

@@ -71,15 +71,27 @@ def day_bounds(transactions: DataFrame) -> DataFrame:
     )
 
 
-def daily_working_sets(transactions: DataFrame, lookback: int) -> DataFrame:
+def latest_time(rows: DataFrame, column: str = "trans_date") -> Column:
+    """The greatest time in a column, as a literal, so that no plan has to find it again."""
+    (latest,) = rows.select(F.max(column).cast("string")).first()
+    return F.lit(latest).cast("timestamp_ntz")
+
+
+def daily_working_sets(
+    transactions: DataFrame, lookback: int, bounds: DataFrame | None = None
+) -> DataFrame:
     """Each day's transactions and those up to ``lookback`` seconds before its first one.
 
     Rows gain ``day``, ``day_first``, ``day_last`` and ``is_lookback``. The bounds are one row per
     calendar day, so they are broadcast and the transactions are not shuffled.
+
+    Args:
+        bounds: The ``day_bounds`` of the transactions, if the caller has them already.
     """
+    bounds = day_bounds(transactions) if bounds is None else bounds
     return (
         in_day_groups(transactions, lookback)
         .withColumnRenamed("group_day", "day")
-        .join(F.broadcast(day_bounds(transactions)), "day")
+        .join(F.broadcast(bounds), "day")
         .where(F.col("trans_date") >= F.col("day_first") - seconds(lookback))
     )
