@@ -1,6 +1,8 @@
 """The nightly run: files and source changes in, fraud report out."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from cardhouse.runtime import concurrently, materialize, scratch_scope
 from cardhouse.sources.database import Source
 from cardhouse.sources.drop import DropFolder
 from cardhouse.warehouse.journal import STEPS, Run, begin_run, unfinished_run
+from cardhouse.warehouse.kept import KeptHistories
 from cardhouse.warehouse.marks import advance_marks, initial_marks
 from cardhouse.warehouse.store import Warehouse
 
@@ -49,6 +52,7 @@ class NightlyJob:
         self._drop = drop
         self._source = source
         self._thresholds = thresholds
+        self._kept = KeptHistories()
 
     def run(self, run_date: date, stop_after: str | None = None) -> None:
         """Load all pending files in one run. Without any, nothing happens.
@@ -58,17 +62,27 @@ class NightlyJob:
         """
         if stop_after not in (None, *STEPS):
             raise ValueError(f"No such step: {stop_after!r}")
-        self._recover()
-        files = self._pending_files()
-        if not files.isEmpty():
-            self._begin(run_date, files, stop_after)
+        with self._sharing_histories():
+            self._recover()
+            files = self._pending_files()
+            if not files.isEmpty():
+                self._begin(run_date, files, stop_after)
 
     def catch_up(self) -> None:
         """Run once for each date among the pending files, oldest first, with that date's files."""
-        self._recover()
-        files = self._pending_files()
-        for day in distinct_dates(files, "batch_date"):
-            self._begin(day, files.where(F.col("batch_date") == day))
+        with self._sharing_histories():
+            self._recover()
+            files = self._pending_files()
+            for day in distinct_dates(files, "batch_date"):
+                self._begin(day, files.where(F.col("batch_date") == day))
+
+    @contextmanager
+    def _sharing_histories(self) -> Iterator[None]:
+        """The reports made inside share each history's timelines until a merge alters it."""
+        try:
+            yield
+        finally:
+            self._kept.release()
 
     def _pending_files(self) -> DataFrame:
         return materialize(self._drop.files().where("status = 'pending'"))
@@ -88,8 +102,8 @@ class NightlyJob:
         steps = {
             "stage": lambda: self._stage(delivery),
             "store_facts": lambda: loads.store_facts(self.warehouse, delivery, run.date),
-            "merge_histories": lambda: merges.merge_staged(self.warehouse, run.date),
-            "report": lambda: publish_report(self.warehouse, run.date, self._thresholds),
+            "merge_histories": lambda: self._merge(run.date),
+            "report": lambda: self._report(run.date),
             "archive": lambda: self._drop.archive(delivery.files),
             "advance_marks": lambda: self._advance_marks(run.date),
         }
@@ -108,6 +122,13 @@ class NightlyJob:
         ]
         concurrently(self.warehouse.spark, jobs)
 
+    def _merge(self, run_date: date) -> None:
+        altered = merges.merge_staged(self.warehouse, run_date)
+        self._kept.release(altered)
+
+    def _report(self, run_date: date) -> None:
+        publish_report(self.warehouse, run_date, self._thresholds, self._kept)
+
     def _advance_marks(self, run_date: date) -> None:
         tables = self.warehouse.tables()
         staged = {d.name: tables.read(d.staged_changes) for d in schemas.SOURCE_DIMENSIONS}

@@ -12,25 +12,35 @@ from cardhouse.operators.skew import Traffic
 from cardhouse.schemas import LOADED_FILES, REPORT, TRANSACTIONS
 from cardhouse.warehouse.calendar import batches_with
 from cardhouse.warehouse.journal import runs
+from cardhouse.warehouse.kept import KeptHistories
 from cardhouse.warehouse.store import Warehouse
 
 
 def publish_report(
-    warehouse: Warehouse, report_date: date, thresholds: Thresholds = Thresholds()
+    warehouse: Warehouse,
+    report_date: date,
+    thresholds: Thresholds = Thresholds(),
+    kept: KeptHistories | None = None,
 ) -> None:
     """Store one night's hits, in place of any earlier report of that date."""
-    hits = hits_of_night(warehouse, report_date, thresholds)
+    hits = hits_of_night(warehouse, report_date, thresholds, kept)
     rows = report_rows(hits, instant(report_date).alias("report_dt"))
     warehouse[REPORT].replace_partitions(rows, [report_date])
 
 
 def hits_of_night(
-    warehouse: Warehouse, report_date: date, thresholds: Thresholds = Thresholds()
+    warehouse: Warehouse,
+    report_date: date,
+    thresholds: Thresholds = Thresholds(),
+    kept: KeptHistories | None = None,
 ) -> DataFrame:
     """The hits that belong in a date's report, read from only the partitions that bear on them.
 
     If that night had runs, it covers all files that they loaded: their rows have their documents
     checked, and their dates are searched for patterns. Otherwise it covers that date's batch.
+
+    Args:
+        kept: The histories that it shares with the reports of other nights.
     """
     if any(run.date == report_date for run in runs(warehouse)):
         tonight = F.col("load_date") == report_date
@@ -39,7 +49,8 @@ def hits_of_night(
         tonight, days = F.lit(True), [report_date]
     arrived = warehouse[TRANSACTIONS].read(days).where(tonight)
     stored = batches_with(warehouse, days_around(days, thresholds.lookback, 0))
-    screening = Screening(warehouse.tables(), thresholds, Traffic(stored))
+    tables = kept.among(warehouse.tables()) if kept else warehouse.tables()
+    screening = Screening(tables, thresholds, Traffic(stored))
     return screening.nightly_hits(arrived, stored, days)
 
 
